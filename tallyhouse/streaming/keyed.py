@@ -1,0 +1,48 @@
+"""A stored table with one current row per key, updated batch by batch."""
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.operators.frames import constant_rows
+from tallyhouse.sources.store import TableStore
+
+COMPACT_AFTER_BATCHES = 16
+
+
+class KeyedTable:
+    """A batch writes only the rows that it changes; every so often the changes are folded into one copy."""
+
+    def __init__(self, store: TableStore, name: str, key: str, columns: str) -> None:
+        self.store = store
+        self.name = name
+        self.key = key
+        self.columns = columns
+
+    def upsert(self, changes: DataFrame, batch: str) -> None:
+        """Make these rows current. A batch that has been applied before is ignored."""
+        if self.store.has_applied(self.name, batch):
+            return
+        revision = len(self.store.history(self.name)) + 1
+        conformed = changes.to(self._empty().schema).selectExpr("*", f"{revision} AS _revision")
+        self.store.append(self.name, conformed, batch)
+        if len(self.store.current_paths(self.name)) > COMPACT_AFTER_BATCHES:
+            self.compact()
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        parts = len(self.store.current_paths(self.name))
+        if not parts:
+            return self._empty()
+        rows = self.store.read(self.name, f"{self.columns}, _revision int")
+        if parts > 1:
+            recency = f"row_number() OVER (PARTITION BY {self.key} ORDER BY _revision DESC) AS _recency"
+            rows = rows.selectExpr("*", recency).where("_recency = 1")
+        return rows.drop("_revision", "_recency")
+
+    def compact(self) -> DataFrame:
+        """Store exactly one row per key, and return those rows."""
+        if len(self.store.current_paths(self.name)) > 1:
+            self.store.replace(self.name, self.read().selectExpr("*", "0 AS _revision"))
+        return self.read()
+
+    def _empty(self) -> DataFrame:
+        return constant_rows(self.store.spark, self.columns, [])

@@ -1,0 +1,28 @@
+"""A small stored table that each batch restates as a whole, exactly once."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.operators.frames import constant_rows
+from tallyhouse.sources.store import TableStore
+
+
+class RunningTable:
+    """The new contents and the record that the batch is done are one commit, so no stop can separate them."""
+
+    def __init__(self, store: TableStore, name: str, columns: str) -> None:
+        self.store = store
+        self.name = name
+        self.columns = columns
+
+    def read(self) -> DataFrame:
+        if not self.store.exists(self.name):
+            return constant_rows(self.store.spark, self.columns, [])
+        return self.store.read(self.name, self.columns)
+
+    def update(self, batch: str, restate: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the contents with ``restate(contents)``, unless this batch has been applied before."""
+        if not self.store.has_applied(self.name, batch):
+            earlier = self.read()
+            self.store.replace(self.name, restate(earlier).to(earlier.schema), batch)
