@@ -44,15 +44,14 @@ def replay_events(events: DataFrame) -> DataFrame:
         event_sequence="coalesce(event_sequence, 0)",
     )
     # Amounts travel as whole ten-thousandths, which keeps the arithmetic exact.
-    scales = f"{_SCALES_MRR} AND previous_mrr_* > 0"
     steps = usable.selectExpr(
         "subscription_id",
         *_ORDER,
         "event_type",
         *both(
             f"CASE WHEN event_type = 'new' THEN bigint(new_mrr_* * 10000) WHEN {_SETS_MRR} THEN 0 END AS set_to_*",
-            f"if({scales}, bigint(new_mrr_* * 10000), NULL) AS times_*",
-            f"if({scales}, bigint(previous_mrr_* * 10000), NULL) AS over_*",
+            "if(previous_mrr_* > 0, bigint(new_mrr_* * 10000), 1) AS times_*",
+            f"if({_SCALES_MRR}, greatest(bigint(previous_mrr_* * 10000), 1), NULL) AS over_*",
         ),
     )
     placed = with_preceding(
