@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import period_label
 from tallyhouse.functions.money import PENNY, both, in_both, in_either
 from tallyhouse.functions.sql import first_fit, literal, mapped, one_of
 from tallyhouse.ledger import accounts
-from tallyhouse.operators.frames import fan_out, summarise
+from tallyhouse.operators.frames import fan_out, filter_here, summarise
 from tallyhouse.operators.joins import lookup
 from tallyhouse.payables.ageing import IS_CLEARED
 from tallyhouse.payables.facts import LINE_COUNT, lines_total
@@ -59,7 +59,7 @@ def _credit(account: str, amount: str, source: str = "document_id") -> list[str]
 def _post(reviewed: DataFrame, *entries: Sequence[str]) -> DataFrame:
     """The given entries for each accepted row, without those that are zero in both currencies."""
     columns = "account_code, source_id, dc_indicator, amount_local, amount_gbp"
-    accepted = reviewed.where("reason IS NULL")
+    accepted = filter_here(reviewed, "reason IS NULL")
     posted = accepted.selectExpr("journal_id", "journal_date", "currency", fan_out(columns, *entries))
     return posted.where(in_either("amount_* <> 0"))
 
@@ -197,7 +197,7 @@ def journalise_vendor_payments(reviewed: DataFrame) -> DataFrame:
 
 
 def list_rejections(reviewed: DataFrame) -> DataFrame:
-    return reviewed.where("reason IS NOT NULL").selectExpr("document_id", "journal_date", "currency", "reason")
+    return filter_here(reviewed, "reason IS NOT NULL").selectExpr("document_id", "journal_date", "currency", "reason")
 
 
 _LINE_AMOUNTS = INVOICE_LINES.only("invoice_id, line_amount_local, line_amount_gbp, is_defect_flag")

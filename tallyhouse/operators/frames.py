@@ -21,6 +21,22 @@ def assign(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
+def filter_here(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on computed columns without computing them twice.
+
+    Spark pushes an ordinary filter towards the scan by copying into it the expressions behind each column
+    that it mentions. For long derivations that costs far more than it saves.
+    """
+    return rows.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out by a unique key over the whole cluster, ahead of a step that multiplies them."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, key)
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

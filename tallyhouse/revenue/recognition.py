@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.dates import month_number, month_of
+from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.keys import UNASSIGNED, or_unassigned
 from tallyhouse.functions.money import both
 from tallyhouse.functions.sql import first_fit, literal, mapped
@@ -26,6 +26,7 @@ METHODS = {"Recurring SaaS": OVER_TIME, "Legacy Subscription": OVER_TIME, "One-T
 IS_BILLED = "invoice_date IS NOT NULL"
 IS_SCHEDULED = "unscheduled_reason IS NULL"
 
+_MONTH_LENGTHS = (28, 29, 30, 31)
 _FEBRUARY = (2,)
 _THIRTY_DAY_MONTHS = (4, 6, 9, 11)
 
@@ -78,31 +79,32 @@ def spread_over_months(lines: DataFrame, calendar: Calendar) -> DataFrame:
     for that. But all months between the first and the last are whole, and whole months come in only four
     lengths, so the sum follows from counting the months of each length.
     """
-    scheduled = lines.where(IS_SCHEDULED).selectExpr(
+    periods = lines.selectExpr(
         "*",
-        "datediff(earned_to, earned_from) + 1 AS period_days",
-        "datediff(last_day(earned_from), earned_from) + 1 AS _first_days",
-        f"{month_number('earned_from')} + 1 AS _second_month",
-        *both("bigint(line_amount_* * 10000) AS _units_*"),
+        f"if({IS_SCHEDULED}, datediff(earned_to, earned_from) + 1, NULL) AS period_days",
+        f"if({IS_SCHEDULED}, {month_of('earned_from')}, NULL) AS _first_month",
+        "last_day(earned_from) + 1 AS _second_month",
+        "month(earned_from) AS _offset",
     )
-    months = each_month(scheduled, month_of("earned_from"), "earned_to").selectExpr(
+    months = each_month(_with_shares(periods), "_first_month", "earned_to").selectExpr(
         "*",
-        "datediff(least(last_day(month), earned_to), greatest(month, earned_from)) + 1 AS days",
-        "last_day(month) >= earned_to AS _is_last",
-        "greatest(months_elapsed - 1, 0) AS _whole_months",
+        "last_day(month) AS _month_end",
+        "datediff(least(_month_end, earned_to), greatest(month, earned_from)) + 1 AS days",
+        "months_elapsed - 1 AS _whole_months",
         f"{_count_months(_THIRTY_DAY_MONTHS)} AS _of_30",
         f"{_count_months(_FEBRUARY)} AS _februaries",
         "_whole_months - _of_30 - _februaries AS _of_31",
-        """greatest(datediff(month, earned_from) - _first_days, 0)
-            - 31 * _of_31 - 30 * _of_30 - 28 * _februaries AS _of_29""",
+        "datediff(month, _second_month) - 31 * _of_31 - 30 * _of_30 - 28 * _februaries AS _of_29",
         "_februaries - _of_29 AS _of_28",
     )
-    whole_months = " + ".join(f"_of_{length} * {_share(str(length))}" for length in (28, 29, 30, 31))
+    whole_months = " + ".join(f"_of_{length} * _share_{length}_*" for length in _MONTH_LENGTHS)
+    own_share = " ".join(f"WHEN days = {length} THEN _share_{length}_*" for length in _MONTH_LENGTHS)
     amounts = months.selectExpr(
         "*",
         *both(
-            f"if(months_elapsed = 0, 0, 100 * ({_share('_first_days')} + {whole_months})) AS _earlier_*",
-            f"if(_is_last, _units_* - _earlier_*, 100 * {_share('days')}) AS _current_*",
+            f"100 * if(months_elapsed = 0, 0, _share_first_* + {whole_months}) AS _earlier_*",
+            f"""if(_month_end >= earned_to, _units_* - _earlier_*,
+                100 * CASE WHEN months_elapsed = 0 THEN _share_first_* {own_share} END) AS _current_*""",
             "_current_* * 0.0001 AS recognised_*",
         ),
         "(_units_gbp - _earlier_gbp - _current_gbp) * 0.0001 AS deferred_after_gbp",
@@ -111,22 +113,34 @@ def spread_over_months(lines: DataFrame, calendar: Calendar) -> DataFrame:
     return amounts.drop(*(column for column in amounts.columns if column.startswith("_")))
 
 
-def _count_months(months_of_year: tuple[int, ...]) -> str:
-    """SQL: how many of the whole months before this row are one of the given months of the year."""
-    return " + ".join(
-        f"(_second_month + _whole_months + {12 - month}) DIV 12 - (_second_month + {12 - month}) DIV 12"
-        for month in months_of_year
-    )
+def _with_shares(periods: DataFrame) -> DataFrame:
+    """Add the pence that a line earns in its first month and in a whole month of each length.
 
+    Amounts are taken as whole ten-thousandths and divided before they are multiplied, so that 64-bit
+    integers round any decimal(18,4) exactly, half away from zero.
+    """
+    spans = {"first": "datediff(_second_month, earned_from)"} | {length: length for length in _MONTH_LENGTHS}
+    return periods.selectExpr(
+        "*",
+        "100L * period_days AS _divisor",
+        *both(
+            "bigint(line_amount_* * 10000) AS _units_*",
+            "_units_* DIV _divisor AS _daily_*",
+            "_units_* % _divisor AS _rest_*",
+            "if(_units_* < 0, -50L, 50L) * period_days AS _half_*",
+            *(
+                f"_daily_* * {days} + (_rest_* * {days} + _half_*) DIV _divisor AS _share_{name}_*"
+                for name, days in spans.items()
+            ),
+        ),
+    )
 
-def _share(days: str) -> str:
-    """SQL: the pence earned in ``days``, rounded half away from zero, from an amount in ten-thousandths.
 
-    The amount is divided before it is multiplied, so 64-bit integers are enough for any decimal(18,4).
-    """
-    divisor = "(100L * period_days)"
-    half = f"if(_units_* < 0, -{divisor}, {divisor}) DIV 2"
-    return f"(_units_* DIV {divisor} * {days} + (_units_* % {divisor} * {days} + {half}) DIV {divisor})"
+def _count_months(months_of_year: tuple[int, ...]) -> str:
+    """SQL: how many of the whole months before this row are one of the given months of the year."""
+    so_far = f"array({', '.join(str(sum(month <= past for month in months_of_year)) for past in range(13))})"
+    past = "(_offset + _whole_months)"
+    return f"{past} DIV 12 * {len(months_of_year)} + {so_far}[{past} % 12] - {so_far}[_offset]"
 
 
 REVENUE_RECOGNITION_SCHEDULE = Table(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import month_of, months_apart
 from tallyhouse.functions.money import both, pence
 from tallyhouse.functions.sql import between, first_fit, holds, literal
+from tallyhouse.operators.frames import spread
 from tallyhouse.operators.hierarchy import roll_up
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.months import each_month
@@ -41,7 +42,7 @@ EMPLOYMENT_SPELLS = Table("employment_spells", find_employment_spells, [EMPLOYEE
 
 def count_heads(spells: DataFrame) -> DataFrame:
     flagged = spells.selectExpr("*", "lower(employment_status) <=> 'terminated' AS is_status_mismatch")
-    return each_month(flagged, "first_month", "last_month").selectExpr(
+    return each_month(spread(flagged, "employee_id"), "first_month", "last_month").selectExpr(
         "*", "last_day(month) AS snapshot_date", f"{holds('termination_date <= snapshot_date')} AS is_ghost"
     )
 

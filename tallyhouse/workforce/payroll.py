@@ -9,7 +9,7 @@ from tallyhouse.functions.keys import hash_key
 from tallyhouse.functions.money import both, pence, ratio
 from tallyhouse.functions.sql import literal, mapped, total, totals
 from tallyhouse.ledger import accounts
-from tallyhouse.operators.frames import stack, summarise, unpivot
+from tallyhouse.operators.frames import spread, stack, summarise, unpivot
 from tallyhouse.operators.joins import with_group_totals
 from tallyhouse.operators.months import each_month
 from tallyhouse.plans.tables import Check, Keep, Table, every_row, ties_to
@@ -54,7 +54,7 @@ def cost_employees(spells: DataFrame) -> DataFrame:
         "BENEFITS": rate("region_id", BENEFIT_RATES, BENEFIT_RATES["UK"]),
         "BONUS_ACCRUAL": rate("seniority_level", BONUS_RATES, DEFAULT_BONUS_RATE),
     }
-    components = spells.selectExpr("*", unpivot("component", "rate", rates)).selectExpr(
+    components = spread(spells, "employee_id").selectExpr("*", unpivot("component", "rate", rates)).selectExpr(
         "*",
         "currency_code AS currency",
         *both(f"cast({pence('monthly_salary_* * rate')} AS decimal(18,4)) AS amount_*"),
