@@ -13,7 +13,7 @@ from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Check, Keep, Table, every_row
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.revenue.deferred import DEFERRED_BY_MONTH
-from tallyhouse.subscriptions.arr import ARR_BY_REGION, GROSS_RETENTION, NET_RETENTION
+from tallyhouse.subscriptions.arr import GROSS_RETENTION, NET_RETENTION
 
 COMPANY, REGION, BUSINESS_UNIT = "Company Total", "Region Total", "Business Unit Total"
 
@@ -28,7 +28,7 @@ SOURCES = {
     domains.WORKFORCE_BY_UNIT: ([COMPANY, BUSINESS_UNIT], ["payroll_gbp", "headcount"]),
     domains.COLLECTIONS_BY_REGION: ([COMPANY, REGION], ["billed_gbp", "allocated_gbp", "open_exposure_gbp"]),
     domains.REVENUE_BY_REGION: ([COMPANY, REGION], ["recognised_actual_gbp"]),
-    ARR_BY_REGION: ([COMPANY, REGION], ["net_arr", "ending_arr"]),
+    domains.ARR_BY_REGION: ([COMPANY, REGION], ["net_arr", "ending_arr"]),
     domains.RETENTION_BY_REGION: (
         [COMPANY, REGION],
         ["beginning_arr", "active_arr", "gross_retained_arr", "net_retained_arr"],

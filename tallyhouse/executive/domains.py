@@ -18,7 +18,7 @@ from tallyhouse.plans.tables import Keep, Table
 from tallyhouse.receivables.collections import MART_CUSTOMER_COLLECTIONS
 from tallyhouse.revenue.deferred import MART_DEFERRED_REVENUE_CONTROL
 from tallyhouse.revenue.waterfall import MART_REVENUE_WATERFALL
-from tallyhouse.subscriptions.arr import MART_CUSTOMER_RETENTION
+from tallyhouse.subscriptions.arr import MART_ARR_MOVEMENT, MART_CUSTOMER_RETENTION
 from tallyhouse.workforce.payroll import MART_WORKFORCE_COST
 
 # Plan measures: the amount behind each and the class of account that it covers.
@@ -80,6 +80,15 @@ def total_revenue(waterfall: DataFrame) -> DataFrame:
     )
 
 
+def total_arr(waterfall: DataFrame) -> DataFrame:
+    return summarise(
+        waterfall,
+        "month, region_id",
+        *totals("net_arr", "ending_arr", "active_arr"),
+        "count_if(has_control_issue) AS exception_count",
+    )
+
+
 def total_retention(retention: DataFrame) -> DataFrame:
     return summarise(
         retention,
@@ -111,6 +120,7 @@ PLAN_BY_UNIT = _summary("plan_by_unit", total_plan, SCENARIO_LINES)
 WORKFORCE_BY_UNIT = _summary("workforce_by_unit", total_workforce, MART_WORKFORCE_COST)
 COLLECTIONS_BY_REGION = _summary("collections_by_region", total_collections, MART_CUSTOMER_COLLECTIONS)
 REVENUE_BY_REGION = _summary("revenue_by_region", total_revenue, MART_REVENUE_WATERFALL)
+ARR_BY_REGION = _summary("arr_by_region", total_arr, MART_ARR_MOVEMENT)
 RETENTION_BY_REGION = _summary("retention_by_region", total_retention, MART_CUSTOMER_RETENTION)
 PAYABLES_BY_MONTH = _summary("payables_by_month", total_payables, MART_AP_WORKING_CAPITAL)
 DEFERRED_EXCEPTIONS = _summary("deferred_exceptions", total_deferred_exceptions, MART_DEFERRED_REVENUE_CONTROL)

@@ -9,7 +9,7 @@ from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Keep, Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.revenue.deferred import DEFERRED_BY_MONTH
-from tallyhouse.subscriptions.arr import ARR_BY_REGION, NET_RETENTION
+from tallyhouse.subscriptions.arr import NET_RETENTION
 
 # The controls that each domain summary reports, and the column that counts their exceptions.
 CONTROLS = {
@@ -22,7 +22,7 @@ CONTROLS = {
     domains.DEFERRED_EXCEPTIONS: {"deferred_revenue_control_exceptions": "exception_count"},
     domains.PAYABLES_BY_MONTH: {"ap_control_exceptions": "exception_count"},
     domains.WORKFORCE_BY_UNIT: {"workforce_control_issues": "exception_count"},
-    ARR_BY_REGION: {"saas_arr_control_issues": "exception_count"},
+    domains.ARR_BY_REGION: {"saas_arr_control_issues": "exception_count"},
     domains.RETENTION_BY_REGION: {"saas_retention_control_issues": "exception_count"},
 }
 
@@ -48,7 +48,7 @@ FEED_SOURCES = {
     DEFERRED_BY_MONTH: ["deferred_gbp"],
     domains.PAYABLES_BY_MONTH: ["spend_gbp", "paid_gbp", "open_ap_gbp"],
     domains.WORKFORCE_BY_UNIT: ["payroll_gbp", "headcount"],
-    ARR_BY_REGION: ["active_arr"],
+    domains.ARR_BY_REGION: ["active_arr"],
     domains.PLAN_BY_UNIT: ["actual_revenue", "actual_expense"],
     domains.RETENTION_BY_REGION: ["net_retained_arr", "beginning_arr"],
 }

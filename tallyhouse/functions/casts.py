@@ -28,7 +28,9 @@ def to_code(column: str) -> str:
 
 def to_number(column: str) -> str:
     """A decimal(18,4), rounded half away from zero. Thousands commas and exponents are accepted."""
-    return f"if({column} RLIKE r'{_NUMBER}', try_cast(replace({column}, ',', '') AS decimal(18,4)), NULL)"
+    parsed = f"try_cast(replace({column}, ',', '') AS decimal(18,4))"
+    # One side of every ledger line is zero, so half of all amounts need no parsing.
+    return f"if({column} = '0.00', 0, if({column} RLIKE r'{_NUMBER}', {parsed}, NULL))"
 
 
 def to_integer(column: str) -> str:

@@ -57,5 +57,5 @@ def pro_rata(amount: str, part: str, whole: str, places: int = 2) -> str:
 
     product = f"{whole_units(amount)} * {whole_units(part)} * {10 ** max(places - 3, 0)}"
     divisor = f"({whole_units(whole)} * {10 ** max(3 - places, 0)})"
-    one_digit_more = f"cast(({product} - {product} % {divisor}) / {divisor} AS decimal(29,0))"
-    return f"round({one_digit_more} * 0.{'0' * places}1, {places})"
+    one_digit_more = f"({product} - {product} % {divisor}) / {divisor}"
+    return f"cast(string({one_digit_more}) || 'e-{places + 1}' AS decimal(32,{places}))"

@@ -33,14 +33,18 @@ def previous(column: str, keys: str) -> str:
     return f"lag({column}) OVER (PARTITION BY {keys} ORDER BY month)"
 
 
+def standing_until(keys: str, last_month: str, order: str = "month") -> str:
+    """SQL: the month before the key's next row, or ``last_month`` if there is none."""
+    return f"coalesce(add_months(lead(month) OVER (PARTITION BY {keys} ORDER BY {order}), -1), {last_month})"
+
+
 def carry_forward(changes: DataFrame, keys: str, last_month: str, order: str = "month") -> DataFrame:
     """Repeat each row monthly until the key's next row, or through ``last_month`` if there is none.
 
     Only the sparse rows are shuffled and sorted; the dense series appears after the last shuffle.
     Of several rows in one month, the last in ``order`` is carried.
     """
-    following = f"lead(month) OVER (PARTITION BY {keys} ORDER BY {order})"
-    bounded = changes.selectExpr("*", f"coalesce(add_months({following}, -1), {last_month}) AS _until")
+    bounded = changes.selectExpr("*", f"{standing_until(keys, last_month, order)} AS _until")
     return each_month(bounded, "month", "_until").drop("_until")
 
 

@@ -11,7 +11,7 @@ SELECT budget_line_id, posting_period AS month, lines.department_id, lines.accou
     budget_amount_gbp AS budget_gbp,
     coalesce(CASE WHEN lines.account_code = '6100' THEN p.debit_gbp WHEN abs(pool) > 0.005 THEN round((
         (amount * 10000)::hugeint * (budget_amount_gbp::decimal(38,4) * 10000)::hugeint // (pool * 10000)::hugeint
-    )::decimal(33,0) * 0.0001, 2) END, 0) AS actual_gbp,
+    )::decimal(33,0) * 0.0001, 2) END, 0)::decimal(38,4) AS actual_gbp,
     if(lines.account_code = '6100', p.debit_gbp, amount) IS NOT NULL AS has_source
 FROM lines LEFT JOIN booked USING (posting_period, account_code)
 LEFT JOIN fct_payroll_expense_lines p ON p.month = posting_period AND p.department_id = lines.department_id

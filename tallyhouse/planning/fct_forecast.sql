@@ -14,7 +14,7 @@ WITH lines AS (
 )
 SELECT scenario, budget_line_id, posting_period AS month, lines.department_id, lines.account_code, account_class,
     coalesce(basis, 'SCENARIO_DRIVER_FORECAST') AS basis, budget_amount_gbp AS budget_gbp,
-    CASE WHEN has_source THEN actual_gbp::decimal(38,4) WHEN NOT has_source THEN budget_amount_gbp
+    CASE WHEN has_source THEN actual_gbp WHEN NOT has_source THEN budget_amount_gbp
         ELSE round(((budget_amount_gbp::decimal(38,4) * fraction[1] * 100000000)::hugeint // fraction[2]::hugeint
-            )::decimal(29,0) * 0.00000001, 2) END AS forecast_gbp
+            )::decimal(29,0) * 0.00000001, 2)::decimal(38,4) END AS forecast_gbp
 FROM lines LEFT JOIN actuals_allocation USING (budget_line_id)

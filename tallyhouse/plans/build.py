@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.dimensions.dates import FISCAL_CALENDAR
 from tallyhouse.functions.sql import names, one_of, total
 from tallyhouse.operators.frames import constant_rows, summarise
-from tallyhouse.plans.catalog import LAYER_OF, upstream
-from tallyhouse.plans.tables import Table
+from tallyhouse.plans.catalog import LAYER_OF
+from tallyhouse.plans.tables import Table, upstream
 from tallyhouse.plans.warehouse import STAGING_TABLES, SkippedError, ValidationError, Warehouse
+from tallyhouse.session import describe_error
 from tallyhouse.sources.staging import Extract
 
 RUN_REPORT = "build_runs"
@@ -63,13 +64,15 @@ def build_warehouse(warehouse: Warehouse, chosen: Iterable[Table] = LAYER_OF) ->
         else:
             status = "SKIPPED" if isinstance(error, SkippedError) else "FAILED"
         counts = measured.get(table, (None, None, None))
-        return warehouse.run_id, table.name, layers.get(table, "step"), status, *counts, error and str(error)
+        return warehouse.run_id, table.name, layers.get(table, "step"), status, *counts, error and describe_error(error)
 
     failed = [table for table, error in errors.items() if error]
     rows = map(outcome, dict.fromkeys([*layers, *failed]))
     report = warehouse.store.append(RUN_REPORT, constant_rows(warehouse.spark, _REPORT_COLUMNS, rows))
     if failed:
-        raise BuildError(f"Not built: {', '.join(table.name for table in failed)}", report) from errors[failed[0]]
+        cause = errors[failed[0]]
+        message = f"Not built: {', '.join(table.name for table in failed)}. {describe_error(cause)}"
+        raise BuildError(message, report) from cause
     return report
 
 

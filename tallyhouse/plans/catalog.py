@@ -1,27 +1,21 @@
-"""The tables that make up the warehouse, by layer."""
+"""The tables that make up the warehouse, by layer, and the reports that can be published beside them."""
 
-from collections.abc import Iterable
-
-from tallyhouse.dimensions import organisation, parties
-from tallyhouse.executive.command_center import MART_EXECUTIVE_COMMAND_CENTER
-from tallyhouse.executive.readiness import MART_MODEL_ACTUALS_FEED
-from tallyhouse.ledger.actuals import FCT_GL_ACTUALS
-from tallyhouse.ledger.balances import MART_OPENING_BALANCE_SHEET
+from tallyhouse.dimensions import dates, organisation, parties
+from tallyhouse.executive import command_center, readiness
+from tallyhouse.ledger import actuals, balances, close, controls, statements
+from tallyhouse.payables import ageing as payables_ageing
 from tallyhouse.payables import facts as payables
-from tallyhouse.payables.ageing import FCT_AP_AGEING_SNAPSHOT
-from tallyhouse.payables.working_capital import MART_AP_WORKING_CAPITAL
-from tallyhouse.planning.budget import FCT_BUDGET
-from tallyhouse.planning.forecast import FCT_FORECAST
-from tallyhouse.planning.variance import MART_FINANCIAL_PERFORMANCE
-from tallyhouse.plans.tables import Input, Table
+from tallyhouse.payables import working_capital
+from tallyhouse.planning import budget, forecast, variance
+from tallyhouse.plans.tables import Table
+from tallyhouse.prediction import churn, late_payment
+from tallyhouse.quality import exceptions, source_tests, tieouts
+from tallyhouse.receivables import ageing as receivables_ageing
+from tallyhouse.receivables import collections
 from tallyhouse.receivables import facts as receivables
-from tallyhouse.receivables.collections import MART_CUSTOMER_COLLECTIONS
-from tallyhouse.revenue.deferred import MART_DEFERRED_REVENUE_CONTROL
-from tallyhouse.revenue.recognition import FCT_REVENUE_RECOGNITION
-from tallyhouse.revenue.waterfall import MART_REVENUE_WATERFALL
-from tallyhouse.subscriptions.arr import MART_ARR_MOVEMENT, MART_CUSTOMER_RETENTION
-from tallyhouse.subscriptions.events import FCT_SUBSCRIPTION_EVENTS
-from tallyhouse.subscriptions.states import FCT_SUBSCRIPTION_MONTHLY_STATES
+from tallyhouse.revenue import deferred, recognition, waterfall
+from tallyhouse.serving import slices, trends
+from tallyhouse.subscriptions import arr, billing, events, replay, states
 from tallyhouse.workforce import headcount, payroll
 
 DIMENSIONS = (
@@ -35,12 +29,12 @@ DIMENSIONS = (
 )
 
 FACTS = (
-    FCT_GL_ACTUALS,
-    FCT_BUDGET,
-    FCT_FORECAST,
-    FCT_SUBSCRIPTION_EVENTS,
-    FCT_SUBSCRIPTION_MONTHLY_STATES,
-    FCT_REVENUE_RECOGNITION,
+    actuals.FCT_GL_ACTUALS,
+    budget.FCT_BUDGET,
+    forecast.FCT_FORECAST,
+    events.FCT_SUBSCRIPTION_EVENTS,
+    states.FCT_SUBSCRIPTION_MONTHLY_STATES,
+    recognition.FCT_REVENUE_RECOGNITION,
     receivables.FCT_BILLING_INVOICES,
     receivables.FCT_BILLING_INVOICE_LINES,
     receivables.FCT_BILLING_PAYMENTS,
@@ -48,7 +42,7 @@ FACTS = (
     payables.FCT_VENDOR_INVOICES,
     payables.FCT_VENDOR_INVOICE_LINES,
     payables.FCT_VENDOR_PAYMENTS,
-    FCT_AP_AGEING_SNAPSHOT,
+    payables_ageing.FCT_AP_AGEING_SNAPSHOT,
     headcount.FCT_HEADCOUNT_SNAPSHOT,
     headcount.FCT_HEADCOUNT_PLAN,
     payroll.FCT_EMPLOYEE_COMPENSATION,
@@ -56,32 +50,72 @@ FACTS = (
 )
 
 MARTS = (
-    MART_ARR_MOVEMENT,
-    MART_CUSTOMER_RETENTION,
-    MART_CUSTOMER_COLLECTIONS,
-    MART_REVENUE_WATERFALL,
-    MART_DEFERRED_REVENUE_CONTROL,
-    MART_AP_WORKING_CAPITAL,
+    arr.MART_ARR_MOVEMENT,
+    arr.MART_CUSTOMER_RETENTION,
+    collections.MART_CUSTOMER_COLLECTIONS,
+    waterfall.MART_REVENUE_WATERFALL,
+    deferred.MART_DEFERRED_REVENUE_CONTROL,
+    working_capital.MART_AP_WORKING_CAPITAL,
     payroll.MART_WORKFORCE_COST,
-    MART_FINANCIAL_PERFORMANCE,
-    MART_OPENING_BALANCE_SHEET,
-    MART_EXECUTIVE_COMMAND_CENTER,
-    MART_MODEL_ACTUALS_FEED,
+    variance.MART_FINANCIAL_PERFORMANCE,
+    balances.MART_OPENING_BALANCE_SHEET,
+    command_center.MART_EXECUTIVE_COMMAND_CENTER,
+    readiness.MART_MODEL_ACTUALS_FEED,
 )
 
 LAYER_OF = {
     table: layer for layer, tables in {"dimension": DIMENSIONS, "fact": FACTS, "mart": MARTS}.items() for table in tables
 }
 
+# Each report, with the tables that are published along with it.
+REPORTS: dict[Table, list[Table]] = {
+    replay.SUBSCRIPTION_TIMELINE_REPLAY: [replay.UNREPLAYED_EVENTS],
+    billing.BILLING_RUN: [billing.BILLING_RUN_LINES],
+    events.SUBSCRIPTION_CONTINUITY_BREAKS: [],
+    arr.ARR_WALK: [],
+    recognition.REVENUE_RECOGNITION_SCHEDULE: [recognition.UNSCHEDULED_LINES],
+    deferred.DEFERRED_REVENUE_ROLLFORWARD: [],
+    receivables_ageing.AR_AGEING_SNAPSHOTS: [],
+    receivables_ageing.AR_COLLECTION_STATUS: [],
+    collections.PAYMENT_DELAY_PERCENTILES: [],
+    payables.DUPLICATE_VENDOR_INVOICES: [],
+    close.JOURNAL: [close.REJECTED_DOCUMENTS, close.JOURNAL_SUMMARY],
+    balances.TRIAL_BALANCE: [balances.LINES_WITHOUT_PERIOD],
+    statements.INCOME_STATEMENT: [],
+    statements.BALANCE_SHEET: [],
+    statements.FINANCIAL_STATEMENT_EXTRACT: [],
+    controls.SUBLEDGER_TIEOUT: [],
+    controls.FINANCIAL_CONTROLS: [],
+    controls.CONTROL_FINDINGS_REGISTER: [controls.FINANCIAL_CONTROLS],
+    actuals.UNBALANCED_JOURNALS: [],
+    actuals.LEDGER_ACTIVITY_PROFILE: [],
+    dates.LEDGER_BY_FISCAL_PERIOD: [dates.FISCAL_CALENDAR],
+    headcount.MANAGEMENT_CHAIN_COST: [],
+    budget.OPERATING_PLAN: [budget.OPERATING_PLAN_VERSION],
+    variance.TOP_ACCOUNT_VARIANCES: [],
+    command_center.EXECUTIVE_KPIS: [],
+    readiness.CONTROL_HISTORY: [],
+    readiness.MODEL_READINESS: [readiness.CONTROL_POLICY],
+    source_tests.SOURCE_CONTRACT_TESTS: [],
+    tieouts.SOURCE_TO_MART_TIEOUTS: [],
+    exceptions.GRAIN_DUPLICATES: [],
+    exceptions.ORPHAN_RECORDS: [],
+    exceptions.BUSINESS_RULE_VIOLATIONS: [],
+    exceptions.INVOICE_LINE_RECONCILIATION: [],
+    exceptions.PAYMENT_OVER_ALLOCATION: [],
+    slices.TOP_OVERDUE_VENDORS: [],
+    trends.RECURRING_REVENUE_TREND: [],
+    trends.WORKFORCE_TREND: [],
+    trends.DEPARTMENT_COST_VARIANCE: [],
+    trends.AP_AGEING_PROFILE: [],
+    trends.AR_AGEING_PROFILE: [],
+    churn.CHURN_RISK: [churn.CHURN_BACK_TEST],
+    late_payment.LATE_PAYMENT_RISK: [late_payment.LATE_PAYMENT_BACK_TEST],
+}
+
 
 def named(name: str) -> Table:
-    for table in LAYER_OF:
+    for table in (*LAYER_OF, *REPORTS):
         if table.name == name:
             return table
     raise ValueError(f"The warehouse has no table {name}")
-
-
-def upstream(sources: Iterable[Input]) -> set[Input]:
-    """The given tables and everything that they are built from."""
-    found = set(sources)
-    return found.union(*(upstream(source.inputs) for source in found if isinstance(source, Table)))

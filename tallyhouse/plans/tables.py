@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
@@ -61,6 +61,12 @@ class Table:
 Input = Table | Extract | type[Calendar] | type[SparkSession]
 
 
+def upstream(sources: Iterable[Input]) -> set[Input]:
+    """The given inputs and everything that they are built from."""
+    found = set(sources)
+    return found.union(*(upstream(source.inputs) for source in found if isinstance(source, Table)))
+
+
 def same_rows(rows: DataFrame) -> DataFrame:
     """The transform of a table that only publishes some columns of its input."""
     return rows

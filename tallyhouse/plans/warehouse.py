@@ -98,8 +98,8 @@ class Warehouse:
         if self.run_id:
             self.attach(table for table in publish if self._is_from_this_run(table))
         pending = [table for table in publish if table not in self._published]
-        needs = self._dependencies([*pending, *read], pending)
-        readers = Counter(source for sources in [read, *needs.values()] for source in sources)
+        reads = self._trace([*pending, *read], pending)
+        written = _choose_written(reads, read, {*pending, *keep})
         store = self.store if pending else None
 
         def write(table: Table, inputs: dict[Table, Future]) -> None:
@@ -113,35 +113,33 @@ class Warehouse:
 
         started: dict[Table, Future] = {}
         awaited: dict[Table, dict[Table, Future]] = {}
-        with ThreadPoolExecutor(len(needs) or 1) as pool:
-            for table, sources in needs.items():
+        with ThreadPoolExecutor(len(written) or 1) as pool:
+            for table, sources in reads.items():
                 awaited[table] = {key: future for source in sources for key, future in awaited[source].items()}
-                is_shared = table.keep is Keep.IF_SHARED and readers[table] > 1
-                if table in pending or table in keep or table.keep is Keep.ALWAYS or is_shared:
+                if table in written:
                     started[table] = pool.submit(in_session(self.spark, write), table, awaited[table])
                     awaited[table] = {table: started[table]}
         return {table: future.exception() for table, future in started.items()}
 
-    def _dependencies(self, targets: Sequence[Input], pending: Collection[Table]) -> dict[Table, list[Table]]:
+    def _trace(self, targets: Sequence[Input], pending: Collection[Table]) -> dict[Table, list[Table]]:
         """The tables still to compute, inputs first, each with those of them that it reads."""
-        needs: dict[Table, list[Table]] = {}
+        reads: dict[Table, list[Table]] = {}
+
+        def still_to_compute(source: Input) -> Table | None:
+            if isinstance(source, Extract):
+                return _staging_table(source) if _staging_table(source) in pending else None
+            return source if isinstance(source, Table) and (source in pending or source not in self._stored) else None
 
         def visit(sources: Sequence[Input], reader: Table | None) -> list[Table]:
-            tables = (_staging_table(source) if isinstance(source, Extract) else source for source in sources)
-            open_tables = [
-                table
-                for table, source in zip(tables, sources)
-                if isinstance(table, Table) and table is not reader
-                if table in pending or (table is source and table not in self._stored)
-            ]
-            for table in open_tables:
-                if table not in needs:
+            tables = [table for table in map(still_to_compute, sources) if table not in (None, reader)]
+            for table in tables:
+                if table not in reads:
                     checked = [source for check in table.checks for source in check.inputs if table in pending]
-                    needs[table] = visit([*table.inputs, *checked], table)
-            return open_tables
+                    reads[table] = visit([*table.inputs, *checked], table)
+            return tables
 
         visit(targets, None)
-        return needs
+        return reads
 
     def _compose(self, source: Input) -> DataFrame | Calendar | SparkSession:
         if source is Calendar:
@@ -179,6 +177,19 @@ class Warehouse:
         return [commit.label for commit in self.store.history(table.name)[-1:]] == [self.run_id]
 
 
+def _choose_written(reads: dict[Table, list[Table]], returned: Sequence[Input], required: set[Table]) -> set[Table]:
+    """The tables to write. A table that is not written is computed again, with its inputs, for every reader."""
+    times_read = Counter(returned)
+    written = set()
+    for table in reversed(reads):
+        is_shared = table.keep is Keep.IF_SHARED and times_read[table] > 1
+        if table in required or table.keep is Keep.ALWAYS or is_shared:
+            written.add(table)
+        for source in reads[table]:
+            times_read[source] += 1 if table in written else times_read[table]
+    return written
+
+
 def _staging_table(extract: Extract) -> Table | None:
     """The staging table that can serve this extract; none where the reader wants repeats or raw text."""
     return None if extract.form in (Form.RAW, Form.TYPED) else STAGING_TABLES.get(extract.name)

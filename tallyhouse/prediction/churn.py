@@ -14,7 +14,7 @@ from tallyhouse.plans.tables import Keep, Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.prediction.logistic import back_test, fit_logistic
 from tallyhouse.sources.extracts import SUBSCRIPTIONS
-from tallyhouse.subscriptions.states import EVENT_MONTHS, FCT_SUBSCRIPTION_MONTHLY_STATES
+from tallyhouse.subscriptions.states import FCT_SUBSCRIPTION_MONTHLY_STATES, STATE_CHANGES
 
 HORIZON_MONTHS = 6
 
@@ -63,7 +63,7 @@ def observe_subscriptions(event_months: DataFrame, subscriptions: DataFrame, cal
 CHURN_OBSERVATIONS = Table(
     "churn_observations",
     observe_subscriptions,
-    [EVENT_MONTHS, SUBSCRIPTIONS.only("auto_renew_flag, customer_segment, billing_frequency"), Calendar],
+    [STATE_CHANGES, SUBSCRIPTIONS.only("auto_renew_flag, customer_segment, billing_frequency"), Calendar],
     key="subscription_id, horizons_back",
     keep=Keep.ALWAYS,
 )

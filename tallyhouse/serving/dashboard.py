@@ -206,9 +206,14 @@ def answer_all(spark: SparkSession, month: date | None = None) -> DataFrame:
     return stack(*side_by_side(spark, serialise, READS))
 
 
+def build_pack(warehouse: Warehouse, export_dir: str) -> DataFrame:
+    """Export the datasets, and publish beside them the answers that the exported files give."""
+    spark = warehouse.spark
+    export_tables(warehouse, export_dir, DATASETS)
+    register_views(spark, export_dir)
+    return TableStore(spark, export_dir).replace("dashboard_answers", answer_all(spark))
+
+
 def dashboard_query_pack(spark: SparkSession, source_dir: str, export_dir: str | None = None) -> DataFrame:
     """Export the dashboard's datasets, register the files as views and answer every read."""
-    export_dir = export_dir or scratch_path(spark, "dashboard")
-    export_tables(Warehouse(spark, source_dir), export_dir, DATASETS)
-    register_views(spark, export_dir)
-    return answer_all(spark)
+    return build_pack(Warehouse(spark, source_dir), export_dir or scratch_path(spark, "dashboard"))

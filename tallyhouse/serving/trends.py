@@ -14,7 +14,7 @@ from tallyhouse.plans.tables import Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.receivables.ageing import AR_AGEING_SNAPSHOTS
 from tallyhouse.serving.slices import pool_retention
-from tallyhouse.subscriptions.arr import ARR_BY_REGION
+from tallyhouse.subscriptions.arr import MART_ARR_MOVEMENT
 from tallyhouse.subscriptions.events import MOVEMENTS
 
 
@@ -22,8 +22,8 @@ def trace_recurring_revenue(arr: DataFrame, retention: DataFrame) -> DataFrame:
     movement = summarise(
         arr,
         "month",
-        *totals("subscription_count", "active_count", "exception_count"),
-        *totals(*MOVEMENTS, "net_arr", "ending_arr", "active_arr"),
+        *totals("subscription_count", "active_count", *MOVEMENTS, "net_arr", "ending_arr", "active_arr"),
+        "count_if(has_control_issue) AS exception_count",
     )
     return movement.join(pool_retention(retention, "month"), "month").selectExpr(
         "*", f"{ratio('churn_arr', 'beginning_arr')} AS gross_churn_rate"
@@ -33,7 +33,7 @@ def trace_recurring_revenue(arr: DataFrame, retention: DataFrame) -> DataFrame:
 RECURRING_REVENUE_TREND = Table(
     "recurring_revenue_trend",
     trace_recurring_revenue,
-    [ARR_BY_REGION, RETENTION_BY_REGION],
+    [MART_ARR_MOVEMENT, RETENTION_BY_REGION],
     key="month",
     columns="""month date, subscription_count bigint, active_count bigint, beginning_customers bigint,
         new_customers bigint, churned_customers bigint, paused_customers bigint, active_customers bigint,

@@ -46,3 +46,9 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in missing:
             spark.conf.unset(key)
+
+
+def describe_error(error: BaseException) -> str:
+    """An error's message without the JVM's stack frames, for audits and run reports."""
+    lines = (line for line in str(error).splitlines() if line and not line.startswith("\t"))
+    return " ".join(dict.fromkeys(lines)) or type(error).__name__

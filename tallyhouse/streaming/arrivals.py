@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import default_settings
-from tallyhouse.sources.staging import Extract
+from tallyhouse.sources.staging import Extract, Form
 
 # Finance rows can arrive months late and must still count once, so there is no watermark and state
 # never expires. It is therefore kept on disk, and each batch checkpoints only what it changed.
@@ -20,14 +20,14 @@ STATE_SETTINGS = {
 
 
 def read_arrivals(spark: SparkSession, extract: Extract, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The conformed rows of the all-text Parquet files that arrive below a folder, each row once."""
+    """The conformed rows of the all-text Parquet files that arrive below a folder. State holds only their ids."""
     reader = spark.readStream.schema(extract.text_schema).option("recursiveFileLookup", True)
     # By default Spark ignores files that are a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = extract.loose().stage(reader.parquet(folder))
-    return rows.dropDuplicates([extract.id_column])
+    raw = reader.parquet(folder)
+    return extract.loose().stage(raw if extract.form is Form.LOOSE else raw.dropDuplicates([extract.id_column]))
 
 
 def start_stream(

@@ -104,24 +104,20 @@ MART_CUSTOMER_RETENTION = Table(
 )
 
 
-def total_arr_by_region(waterfall: DataFrame) -> DataFrame:
-    return summarise(
-        waterfall,
-        "month, region_id",
-        *totals("subscription_count", "active_count", *_BALANCES, *MOVEMENTS, "net_arr"),
-        "count_if(has_control_issue) AS exception_count",
-    )
+def total_year_by_region(states: DataFrame, calendar: Calendar) -> DataFrame:
+    return summarise(states.where(calendar.in_year()), "month, region_id", *totals(*_BALANCES, *MOVEMENTS))
 
 
-ARR_BY_REGION = Table("arr_by_region", total_arr_by_region, [MART_ARR_MOVEMENT], "month, region_id", keep=Keep.ALWAYS)
+YEAR_BY_REGION = Table(
+    "arr_year_by_region", total_year_by_region, [FCT_SUBSCRIPTION_MONTHLY_STATES, Calendar], keep=Keep.ALWAYS
+)
 
 
-def walk_arr(regions: DataFrame, calendar: Calendar) -> DataFrame:
+def walk_arr(year: DataFrame) -> DataFrame:
     """Bridge from the first to the last month of the year in which the company has active ARR.
 
     Movements are added across the months; balances are taken from the two ends only.
     """
-    year = regions.where(calendar.in_year())
     live_months = summarise(year, "month", "sum(active_arr) AS company_arr").where("company_arr > 0")
     rows = with_overall(
         year.join(live_months, "month", "left_semi"), live_months, first_month="min(month)", last_month="max(month)"
@@ -140,7 +136,7 @@ def walk_arr(regions: DataFrame, calendar: Calendar) -> DataFrame:
 ARR_WALK = Table(
     "arr_walk",
     walk_arr,
-    [ARR_BY_REGION, Calendar],
+    [YEAR_BY_REGION],
     key="is_company, region_id",
     columns="""is_company boolean, region_id string, opening_arr money, new_arr money, expansion_arr money,
         price_increase_arr money, contraction_arr money, churn_arr money, pause_arr money, renewal_arr money,

@@ -33,6 +33,9 @@ EXPLAINED = f"({GAINED} + renewal_arr - {LOST})"
 
 ON_A_TIMELINE = "subscription_id IS NOT NULL AND event_date IS NOT NULL"
 
+EVENT_AMOUNTS = "previous_mrr_gbp, new_mrr_gbp, mrr_delta_gbp, previous_arr_gbp, new_arr_gbp, arr_delta_gbp"
+ACCOUNT_SOURCES = (SUBSCRIPTIONS.only("product_id, customer_segment"), CUSTOMERS.only("region_id"))
+
 _REPORTING_TYPE = mapped("lower(event_type)", EVENT_TYPES)
 
 
@@ -53,51 +56,55 @@ STG_SUBSCRIPTION_EVENTS = Table(
 )
 
 
-def split_movements(events: DataFrame, subscriptions: DataFrame, customers: DataFrame) -> DataFrame:
+def split_movements(events: DataFrame) -> DataFrame:
     """Put each event's ARR change into the waterfall column of its type.
 
     A change of the wrong sign or of an unknown type stays in ``net_arr`` alone, so that it later
     surfaces as an unexplained movement instead of distorting a named one.
     """
 
-    def movement(column: str, amount: str) -> str:
-        return f"if(lower(event_type) = {literal(column.removesuffix('_arr'))}, {amount}, 0) AS {column}"
+    def movement(column: str, amount: str, sign: str = "true") -> str:
+        event_type = EVENT_TYPES[column.removesuffix("_arr")]
+        return f"if(event_type = {literal(event_type)} AND {sign}, {amount}, 0) AS {column}"
 
     def misses_identity(unit: str) -> str:
-        return pence(f"previous_{unit}_gbp + {unit}_delta_gbp - new_{unit}_gbp") + " <> 0"
+        return f"abs(previous_{unit}_gbp + {unit}_delta_gbp - new_{unit}_gbp) >= 0.005"
 
-    contracts = subscriptions.selectExpr("subscription_id", "product_id", "customer_segment", "true AS is_known")
-    accounts = customers.selectExpr("customer_id", "customer_id AS known_customer_id", "region_id")
-    return lookup(lookup(events, contracts, "subscription_id"), accounts, "customer_id").selectExpr(
-        "event_id",
-        "subscription_id",
-        f"{or_unassigned('known_customer_id')} AS customer_id",
-        f"{or_unassigned('region_id')} AS region_id",
-        "coalesce(product_id, 'UNKNOWN_PRODUCT') AS product_id",
-        "coalesce(customer_segment, 'Unknown') AS customer_segment",
-        "event_date",
-        "event_sequence",
-        f"{_REPORTING_TYPE} AS event_type",
-        *(movement(column, "greatest(arr_delta_gbp, 0)") for column in GAINS),
-        *(movement(column, "greatest(-arr_delta_gbp, 0)") for column in LOSSES),
+    return assign(events, event_type=_REPORTING_TYPE).selectExpr(
+        "*",
+        *(movement(column, "arr_delta_gbp", "arr_delta_gbp > 0") for column in GAINS),
+        *(movement(column, "-arr_delta_gbp", "arr_delta_gbp < 0") for column in LOSSES),
         movement("renewal_arr", "arr_delta_gbp"),
         "arr_delta_gbp AS net_arr",
         "mrr_delta_gbp AS net_mrr",
-        "is_known IS NULL AS missing_subscription",
         f"{misses_identity('arr')} OR {misses_identity('mrr')} AS identity_break",
     )
 
 
+def attach_accounts(rows: DataFrame, subscriptions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the subscription's product and segment and the customer's region, with stand-ins for unknown ones."""
+    contracts = subscriptions.selectExpr("subscription_id", "product_id", "customer_segment", "true AS _is_known")
+    regions = customers.select("customer_id", "region_id")
+    return assign(
+        lookup(lookup(rows, contracts, "subscription_id"), regions, "customer_id"),
+        customer_id=or_unassigned("if(region_id IS NULL, NULL, customer_id)"),
+        region_id=or_unassigned("region_id"),
+        product_id="coalesce(product_id, 'UNKNOWN_PRODUCT')",
+        customer_segment="coalesce(customer_segment, 'Unknown')",
+        missing_subscription="_is_known IS NULL",
+    ).drop("_is_known")
+
+
+def conform_events(events: DataFrame, subscriptions: DataFrame, customers: DataFrame) -> DataFrame:
+    return attach_accounts(split_movements(events), subscriptions, customers)
+
+
 FCT_SUBSCRIPTION_EVENTS = Table(
     "fct_subscription_events",
-    split_movements,
+    conform_events,
     [
-        EVENTS.only(
-            """subscription_id, customer_id, event_sequence, event_date, event_type, previous_mrr_gbp,
-            new_mrr_gbp, mrr_delta_gbp, previous_arr_gbp, new_arr_gbp, arr_delta_gbp"""
-        ),
-        SUBSCRIPTIONS.only("product_id, customer_segment"),
-        CUSTOMERS.only("region_id"),
+        EVENTS.only(f"subscription_id, customer_id, event_sequence, event_date, event_type, {EVENT_AMOUNTS}"),
+        *ACCOUNT_SOURCES,
     ],
     key="event_id",
     columns="""event_id string, subscription_id string, customer_id string, region_id string, product_id string,

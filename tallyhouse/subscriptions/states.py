@@ -5,84 +5,120 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.sql import between, totals
 from tallyhouse.operators.frames import summarise, with_overall
-from tallyhouse.operators.months import carry_forward, to_date
+from tallyhouse.operators.months import each_month, standing_until, to_date
 from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Keep, Table, opens_at_previous_close
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.subscriptions.events import FCT_SUBSCRIPTION_EVENTS, MOVEMENTS
+from tallyhouse.sources.extracts import EVENTS
+from tallyhouse.subscriptions.events import (
+    ACCOUNT_SOURCES,
+    EVENT_AMOUNTS,
+    MOVEMENTS,
+    attach_accounts,
+    split_movements,
+)
 
+_KEY = "subscription_id"
 _FLOWS = ("event_count", *MOVEMENTS, "net_arr")
 
 
+def _in_calendar(events: DataFrame, calendar: Calendar) -> DataFrame:
+    return events.where(f"{_KEY} IS NOT NULL AND {between('event_date', calendar.first_day, calendar.last_day)}")
+
+
 def total_event_months(events: DataFrame, calendar: Calendar) -> DataFrame:
     """Reduce events to one row per subscription and month, however many a subscription has."""
-    in_range = between("event_date", calendar.first_day, calendar.last_day)
     return summarise(
-        events.where(f"subscription_id IS NOT NULL AND {in_range}"),
-        ["subscription_id", f"{month_of('event_date')} AS month"],
+        split_movements(_in_calendar(events, calendar)),
+        [_KEY, f"{month_of('event_date')} AS month"],
         "count(*) AS event_count",
         *totals(*MOVEMENTS, "net_arr", "net_mrr"),
         "bool_or(event_type <=> 'Churn') AS churns",
         "bool_or(event_type <=> 'Pause') AS pauses",
         "bool_or(identity_break) AS identity_break",
-        """max(struct(event_date, event_sequence, event_id, customer_id, region_id, product_id,
-            customer_segment, missing_subscription)) AS latest""",
     )
 
 
-EVENT_MONTHS = Table("subscription_event_months", total_event_months, [FCT_SUBSCRIPTION_EVENTS, Calendar], keep=Keep.ALWAYS)
+EVENT_MONTHS = Table(
+    "subscription_event_months",
+    total_event_months,
+    [EVENTS.only(f"subscription_id, event_date, event_type, {EVENT_AMOUNTS}"), Calendar],
+    key="subscription_id, month",
+)
 
 
-def roll_states_forward(event_months: DataFrame) -> DataFrame:
-    """Accumulate balances over the months with events, then carry them through the quiet months.
+def accumulate_states(
+    event_months: DataFrame, events: DataFrame, subscriptions: DataFrame, customers: DataFrame, calendar: Calendar
+) -> DataFrame:
+    """The state after each month with events, and the ``last_month`` for which it stands.
 
-    Churn and pause are final: the billing system has no event that resumes a subscription.
+    A subscription belongs to the customer of its latest event. Churn and pause are final: the billing
+    system has no event that resumes a subscription.
     """
-    key = "subscription_id"
-    balances = with_overall(event_months, event_months, last_month="max(month)").selectExpr(
-        key,
-        "month",
-        "last_month",
-        *_FLOWS,
-        "identity_break",
-        f"""last(latest) OVER (PARTITION BY {key} ORDER BY month
-            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS current""",
-        f"{to_date('sum(net_arr)', key)} AS ending_arr",
-        f"{to_date('sum(net_mrr)', key)} AS ending_mrr",
-        f"{to_date('max(churns)', key)} AS is_churned",
-        f"{to_date('max(pauses)', key)} AS is_paused",
+    dated = _in_calendar(events, calendar)
+    owners = summarise(dated, _KEY, "max(struct(event_date, event_sequence, event_id, customer_id)) AS latest")
+    accounts = attach_accounts(owners.select(_KEY, "latest.customer_id"), subscriptions, customers)
+    balances = with_overall(event_months, dated, latest_month=month_of("max(event_date)")).selectExpr(
+        *event_months.columns,
+        f"{standing_until(_KEY, 'latest_month')} AS last_month",
+        f"{to_date('sum(net_arr)', _KEY)} AS ending_arr",
+        f"{to_date('sum(net_mrr)', _KEY)} AS ending_mrr",
+        f"{to_date('max(churns)', _KEY)} AS is_churned",
+        f"{to_date('max(pauses)', _KEY)} AS is_paused",
+    )
+    return balances.join(accounts, _KEY).selectExpr(
+        "*",
+        "NOT (is_churned OR is_paused) AND ending_arr >= 0.005 AS is_active",
+        "missing_subscription OR least(ending_arr, ending_mrr) <= -0.005 AS has_lasting_issue",
     )
-    return carry_forward(balances, key, "last_month").selectExpr(
-        key,
+
+
+STATE_CHANGES = Table(
+    "subscription_state_changes",
+    accumulate_states,
+    [
+        EVENT_MONTHS,
+        EVENTS.only("subscription_id, customer_id, event_date, event_sequence").loose(),
+        *ACCOUNT_SOURCES,
+        Calendar,
+    ],
+    key="subscription_id, month",
+    keep=Keep.IF_SHARED,
+)
+
+
+def fill_quiet_months(changes: DataFrame) -> DataFrame:
+    """Carry each state through the months without events, in which nothing moves."""
+    return each_month(changes, "month", "last_month").selectExpr(
+        _KEY,
         "month",
-        "current.customer_id",
-        "current.region_id",
-        "current.product_id",
-        "current.customer_segment",
+        "customer_id",
+        "region_id",
+        "product_id",
+        "customer_segment",
         "if(months_elapsed = 0, ending_arr - net_arr, ending_arr) AS beginning_arr",
         *(f"if(months_elapsed = 0, {flow}, 0) AS {flow}" for flow in _FLOWS),
         "ending_arr",
         "ending_mrr",
+        "if(is_active, ending_arr, 0) AS active_arr",
         "is_churned",
         "is_paused",
-        "NOT (is_churned OR is_paused) AND ending_arr >= 0.005 AS is_active",
-        "if(is_active, ending_arr, 0) AS active_arr",
-        """current.missing_subscription OR (months_elapsed = 0 AND identity_break)
-            OR least(ending_arr, ending_mrr) <= -0.005 AS has_control_issue""",
+        "is_active",
+        "has_lasting_issue OR (months_elapsed = 0 AND identity_break) AS has_control_issue",
     )
 
 
 FCT_SUBSCRIPTION_MONTHLY_STATES = Table(
     "fct_subscription_monthly_states",
-    roll_states_forward,
-    [EVENT_MONTHS],
+    fill_quiet_months,
+    [STATE_CHANGES],
     key="subscription_id, month",
     columns="""subscription_id string, month date, customer_id string, region_id string, product_id string,
         customer_segment string, event_count bigint, beginning_arr money, new_arr money, expansion_arr money,
         price_increase_arr money, contraction_arr money, churn_arr money, pause_arr money, renewal_arr money,
         net_arr money, ending_arr money, ending_mrr money, active_arr money, is_churned boolean,
         is_paused boolean, is_active boolean, has_control_issue boolean""",
-    checks=[opens_at_previous_close("subscription_id", {"beginning_arr": "ending_arr"})],
+    checks=[opens_at_previous_close(_KEY, {"beginning_arr": "ending_arr"})],
 )
 
 

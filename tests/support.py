@@ -2,13 +2,14 @@
 
 import math
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.crosscheck import Statements
 from tallyhouse.sources.extracts import EXTRACTS
@@ -54,6 +55,12 @@ def rows_of(frame: DataFrame) -> list[dict[str, object]]:
     return frame.toArrow().to_pylist()
 
 
+def run_all(spark: SparkSession, queries: Mapping[str, Callable], source_dir: str) -> dict[str, Future]:
+    """Run queries concurrently. Each one's rows, or its error, wait in a future for the test that wants them."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda run: rows_of(run(spark, source_dir)), query) for name, query in queries.items()}
+
+
 def tuples(frame: DataFrame, columns: str) -> list[tuple]:
     """The space-separated columns of all rows, sorted with nulls first."""
     rows = map(tuple, frame.select(*columns.split()).collect())
