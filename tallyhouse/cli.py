@@ -21,6 +21,7 @@ from tallyhouse.quality.gate import GATE_VERDICT, SOURCE_QUALITY_GATE
 from tallyhouse.quality.suite import run_suite
 from tallyhouse.serving import dashboard, exports
 from tallyhouse.session import create_session
+from tallyhouse.sources.scratch import temporary_scratch
 from tallyhouse.sources.staging import MissingColumnError
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.event_intake import EventIntake
@@ -84,9 +85,9 @@ def build(spark: SparkSession, options: Namespace) -> DataFrame:
     return build_warehouse(_warehouse(spark, options), options.tables)
 
 
-def publish(spark: SparkSession, options: Namespace) -> None:
+def publish(spark: SparkSession, options: Namespace) -> DataFrame:
     """Compute, validate and publish one table or report, with its companion tables."""
-    _warehouse(spark, options).publish(options.table, *catalog.REPORTS.get(options.table, ())).show(options.rows)
+    return _warehouse(spark, options).publish(options.table, *catalog.REPORTS.get(options.table, ()))
 
 
 def close(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -157,6 +158,9 @@ COMMANDS: dict[Command, Sequence[str]] = {
     superseded: ["--target"],
 }
 
+# The commands whose result is a list of checks, any failure of which fails the command.
+JUDGING_COMMANDS = (inventory, validate, test, gate)
+
 
 def parse(arguments: Sequence[str] | None) -> Namespace:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
@@ -170,14 +174,19 @@ def parse(arguments: Sequence[str] | None) -> Namespace:
     return parser.parse_args(arguments)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = parse(arguments)
+def run(spark: SparkSession, options: Namespace) -> int:
     try:
-        result = options.command(create_session(), options)
+        result = options.command(spark, options)
     except (BuildError, LoadError, ValidationError, MissingColumnError, FileNotFoundError) as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return 1
-    if result is None:
-        return 0
-    result.show(options.rows, truncate=60)
-    return int("status" in result.columns and overall_verdict(result).first().verdict == "FAIL")
+    if result is not None:
+        result.show(options.rows, truncate=60)
+    return int(options.command in JUDGING_COMMANDS and overall_verdict(result).first().verdict == "FAIL")
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    options = parse(arguments)
+    spark = create_session()
+    with temporary_scratch(spark):
+        return run(spark, options)

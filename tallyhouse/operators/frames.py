@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import literal, names
+from tallyhouse.session import task_count
 
 
 def summarise(rows: DataFrame, by: str | Sequence[str], *measures: str) -> DataFrame:
@@ -31,10 +32,11 @@ def filter_here(rows: DataFrame, condition: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows out by a unique key over the whole cluster, ahead of a step that multiplies them."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, key)
+    """Deal rows out over the whole cluster ahead of a step that multiplies them. No key may have many rows.
+
+    Adaptive execution sizes tasks by the bytes that go in, and would leave such a step to too few.
+    """
+    return rows.repartition(task_count(rows.sparkSession), key)
 
 
 def stack(*frames: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.checks import count_failures
 from tallyhouse.periods import Calendar
-from tallyhouse.plans.tables import Input, Keep, Table, same_rows
+from tallyhouse.plans.tables import Input, Keep, Table, same_rows, upstream
 from tallyhouse.session import in_session
 from tallyhouse.sources.extracts import EXTRACTS
+from tallyhouse.sources.folder import SourceFolder
 from tallyhouse.sources.scratch import materialise, scratch_path
 from tallyhouse.sources.staging import Extract, Form
 from tallyhouse.sources.store import TableStore
@@ -36,7 +37,6 @@ class SkippedError(Exception):
 class Warehouse:
     """One run over one set of extracts.
 
-    ``source_dir`` holds either ``<extract>.parquet`` files or the raw tables of the CSV loader.
     Tables are published in ``target_dir``, by default a new folder in the shared scratch space.
     Repeating a ``run_id`` resumes that run: the tables it has already published are read, not rebuilt.
     """
@@ -52,9 +52,8 @@ class Warehouse:
         self.spark = spark
         self.calendar = calendar
         self.run_id = run_id
-        self._source = TableStore(spark, source_dir)
+        self._source = SourceFolder(spark, source_dir)
         self._target_dir = target_dir
-        self._raw: dict[str, DataFrame] = {}
         self._stored: dict[Table, DataFrame] = {}
         self._published: set[Table] = set()
 
@@ -113,7 +112,11 @@ class Warehouse:
 
         started: dict[Table, Future] = {}
         awaited: dict[Table, dict[Table, Future]] = {}
-        with ThreadPoolExecutor(len(written) or 1) as pool:
+        extracts = {source.name: source for source in upstream([*pending, *read]) if isinstance(source, Extract)}
+        with ThreadPoolExecutor(len(written) + len(extracts) or 1) as pool:
+            # Opening an extract takes a Spark job. If one fails here, it fails again for each table that reads it.
+            for extract in extracts.values():
+                pool.submit(in_session(self.spark, self._source.read), extract)
             for table, sources in reads.items():
                 awaited[table] = {key: future for source in sources for key, future in awaited[source].items()}
                 if table in written:
@@ -148,19 +151,11 @@ class Warehouse:
             return self.spark
         if isinstance(source, Extract):
             staged = self._stored.get(_staging_table(source))
-            return source.stage(self._read_raw(source)) if staged is None else source.restage(staged)
+            return source.stage(self._source.read(source)) if staged is None else source.restage(staged)
         if source in self._stored:
             return self._stored[source]
         return source(*map(self._compose, source.inputs))
 
-    def _read_raw(self, extract: Extract) -> DataFrame:
-        if extract.name not in self._raw:
-            path = f"{self._source.root}/{extract.name}.parquet"
-            is_loaded = not self._source.files.exists(path) and self._source.exists(extract.raw_table)
-            rows = self._source.read(extract.raw_table) if is_loaded else self.spark.read.parquet(path)
-            self._raw[extract.name] = rows
-        return self._raw[extract.name]
-
     def _publish(self, table: Table, store: TableStore, inspect: Inspection | None) -> None:
         draft = store.draft(table.name, self._compose(table))
         if table.checks:

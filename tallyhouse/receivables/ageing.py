@@ -7,7 +7,7 @@ from tallyhouse.functions.keys import stable_draw
 from tallyhouse.functions.money import both
 from tallyhouse.functions.sql import first_fit, literal, one_of
 from tallyhouse.operators.checks import tie_out
-from tallyhouse.operators.frames import stack, summarise
+from tallyhouse.operators.frames import spread, stack, summarise
 from tallyhouse.operators.months import carry_forward, to_date
 from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Check, Table
@@ -72,7 +72,7 @@ def age_receivables(invoices: DataFrame, allocations: DataFrame, calendar: Calen
         *both("sum(allocated_amount_*) AS received_*"),
     )
     order = "month, is_raised"
-    changes = stack(raised, paid).selectExpr("*", "header IS NOT NULL AS is_raised")
+    changes = spread(stack(raised, paid), "invoice_id").selectExpr("*", "header IS NOT NULL AS is_raised")
     balances = changes.selectExpr(
         "invoice_id",
         "month",

@@ -9,12 +9,12 @@ from tallyhouse.functions.sql import first_fit, total, totals
 from tallyhouse.operators.checks import tie_out
 from tallyhouse.operators.frames import assign, summarise
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.months import to_date
 from tallyhouse.plans.tables import Check, Keep, Table, ties_to
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import ALLOCATIONS, CUSTOMERS, INVOICE_LINES, INVOICES
 
-# A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 2000
+PERCENTS = (50, 90, 99)
 
 _IS_DATED = "invoice_date IS NOT NULL"
 
@@ -97,22 +97,36 @@ MART_CUSTOMER_COLLECTIONS = Table(
 )
 
 
-def estimate_delay_percentiles(allocations: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Median and tail of the days from due date to cash, from mergeable sketches of bounded size."""
-    receipts = allocations.where("allocated_amount_gbp > 0 AND allocation_date IS NOT NULL")
-    delays = lookup(receipts, invoices.where(f"{_IS_DATED} AND due_date IS NOT NULL"), "invoice_id", "inner")
-    delay = "datediff(allocation_date, due_date)"
+def find_delay_percentiles(allocations: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Median and tail of the days from due date to cash.
+
+    Delays are whole days, so counting them per day gives a summary as small as a sketch, without its error.
+    """
+    receipts = summarise(
+        allocations.where("allocated_amount_gbp > 0 AND allocation_date IS NOT NULL"),
+        "invoice_id, allocation_date",
+        "count(*) AS allocations",
+    )
+    delays = summarise(
+        receipts.join(invoices.where(f"{_IS_DATED} AND due_date IS NOT NULL"), "invoice_id"),
+        [f"{month_of('invoice_date')} AS month", "currency", "datediff(allocation_date, due_date) AS delay"],
+        *totals("allocations"),
+    )
+    ranked = delays.selectExpr(
+        "*",
+        f"{to_date('sum(allocations)', 'month, currency', order='delay')} AS rank",
+        "sum(allocations) OVER (PARTITION BY month, currency) AS allocation_count",
+    )
     return summarise(
-        delays,
-        [f"{month_of('invoice_date')} AS month", "currency"],
-        "count(*) AS allocation_count",
-        f"percentile_approx({delay}, array(0.5D, 0.9D, 0.99D), {PERCENTILE_ACCURACY}) AS days",
-    ).selectExpr("*", "days[0] AS p50_days", "days[1] AS p90_days", "days[2] AS p99_days")
+        ranked,
+        "month, currency, allocation_count",
+        *(f"min(if(100 * rank >= {percent} * allocation_count, delay, NULL)) AS p{percent}_days" for percent in PERCENTS),
+    )
 
 
 PAYMENT_DELAY_PERCENTILES = Table(
     "payment_delay_percentiles",
-    estimate_delay_percentiles,
+    find_delay_percentiles,
     [
         ALLOCATIONS.only("invoice_id, allocation_date, allocated_amount_gbp"),
         INVOICES.only("invoice_date, due_date, currency"),

@@ -22,6 +22,11 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough partitions to occupy the cluster, or the session's shuffle partitions if it asks for more."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
+
+
 def in_session(spark: SparkSession, action: Callable[..., Result]) -> Callable[..., Result]:
     """``action`` for one run on another thread, under the caller's job group, pool and tags."""
     wrap = inheritable_thread_target(spark)

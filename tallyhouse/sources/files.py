@@ -1,6 +1,9 @@
 """File operations through Hadoop, so that every path may be local, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -41,9 +44,16 @@ class Files:
         system, location = self._open(path)
         return system.getContentSummary(location).getLength()
 
-    def make_folder(self, path: str) -> None:
-        system, location = self._open(path)
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder with a random name, and remove it afterwards. Nothing else is ever removed."""
+        folder = f"{parent}/tallyhouse-{uuid4().hex}"
+        system, location = self._open(folder)
         system.mkdirs(location)
+        try:
+            yield folder
+        finally:
+            system.delete(location, True)
 
     def create(self, path: str, content: bytes = b"") -> None:
         """Write a small new file. An existing file is never overwritten."""

@@ -4,12 +4,19 @@ Intermediate results are written there instead of being cached, so they survive
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A local property of the Spark context, which the threads of a job inherit.
+_SCOPED_FOLDER = "tallyhouse.scratchFolder"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,7 +31,25 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, grouped with the others of this Spark application."""
-    return f"{_shared_folder(spark)}/tallyhouse-{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
+    context = spark.sparkContext
+    folder = context.getLocalProperty(_SCOPED_FOLDER) or f"{_shared_folder(spark)}/tallyhouse-{context.applicationId}"
+    return f"{folder}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the enclosed work a scratch folder of its own, which goes when the block ends.
+
+    DataFrames are lazy, so those made in the block must also be consumed or published in it.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPED_FOLDER)
+    with Files(spark).temporary_folder(_shared_folder(spark)) as folder:
+        context.setLocalProperty(_SCOPED_FOLDER, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPED_FOLDER, outer)
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:

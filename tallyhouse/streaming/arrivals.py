@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import default_settings
+from tallyhouse.session import default_settings, task_count
 from tallyhouse.sources.staging import Extract, Form
 
 # Finance rows can arrive months late and must still count once, so there is no watermark and state
@@ -49,5 +49,6 @@ def start_stream(
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(rows.sparkSession, STATE_SETTINGS):
+    spark = rows.sparkSession
+    with default_settings(spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(spark))}):
         return writer.foreachBatch(handle_once).start()

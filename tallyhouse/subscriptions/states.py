@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.sql import between, totals
-from tallyhouse.operators.frames import summarise, with_overall
+from tallyhouse.operators.frames import spread, summarise, with_overall
 from tallyhouse.operators.months import each_month, standing_until, to_date
 from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Keep, Table, opens_at_previous_close
@@ -58,7 +58,7 @@ def accumulate_states(
     dated = _in_calendar(events, calendar)
     owners = summarise(dated, _KEY, "max(struct(event_date, event_sequence, event_id, customer_id)) AS latest")
     accounts = attach_accounts(owners.select(_KEY, "latest.customer_id"), subscriptions, customers)
-    balances = with_overall(event_months, dated, latest_month=month_of("max(event_date)")).selectExpr(
+    balances = with_overall(spread(event_months, _KEY), dated, latest_month=month_of("max(event_date)")).selectExpr(
         *event_months.columns,
         f"{standing_until(_KEY, 'latest_month')} AS last_month",
         f"{to_date('sum(net_arr)', _KEY)} AS ending_arr",

@@ -3,8 +3,10 @@ import json
 import pytest
 
 from tallyhouse.operators.frames import constant_rows
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.extracts import PAYMENTS, VENDOR_INVOICES
-from tallyhouse.sources.scratch import CHECKPOINT_SETTING, materialise
+from tallyhouse.sources.folder import SourceFolder
+from tallyhouse.sources.scratch import CHECKPOINT_SETTING, materialise, temporary_scratch
 from tallyhouse.sources.staging import MissingColumnError
 from tallyhouse.sources.store import TableStore
 from tests.support import tuples
@@ -74,3 +76,17 @@ def test_supplier_lines_may_arrive_as_json(spark):
     raw = constant_rows(spark, "vendor_invoice_id string, invoice_lines string", [("V1", lines)])
     staged = VENDOR_INVOICES.only("invoice_lines").stage(raw).selectExpr("inline(invoice_lines)")
     assert tuples(staged, "account_code line_amount_gbp") == [("6100", 5), ("UNASSIGNED", 0)]
+
+
+def test_temporary_scratch_removes_only_what_was_made_inside_it(spark, store):
+    before = materialise(spark.range(1), "before")
+    with temporary_scratch(spark):
+        (inside,) = side_by_side(spark, lambda name: materialise(spark.range(1), name).inputFiles()[0], ["inside"])
+        assert store.files.exists(inside)
+    assert not store.files.exists(inside)
+    assert before.count() == materialise(spark.range(1), "after").count() == 1
+
+
+def test_a_missing_extract_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no extract billing_payments"):
+        SourceFolder(spark, str(tmp_path)).read(PAYMENTS)
