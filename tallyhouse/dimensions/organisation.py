@@ -97,7 +97,9 @@ def gather_accounts(ledger: DataFrame, budget: DataFrame) -> DataFrame:
     spellings = stack(ledger, budget).selectExpr("account_code", "account_name", "account_class")
     # Taking a minimum of text sorts its input, so the lines are first reduced to their few spellings.
     counted = summarise(spellings, _ACCOUNT, "count(*) AS lines").where(f"account_code <> '{UNASSIGNED}' AND lines > 0")
-    return summarise(counted, "account_code", "min(account_name) AS account_name", "min(account_class) AS account_class")
+    return summarise(
+        counted, "account_code", "min(account_name) AS account_name", "min(account_class) AS account_class"
+    )
 
 
 ACCOUNTS_IN_USE = Table(

@@ -1,5 +1,6 @@
 WITH treated AS (
-    SELECT *, CASE WHEN control_key IN ('financial_performance_defects', 'deferred_revenue_control_exceptions') THEN 'block'
+    SELECT *, CASE WHEN control_key IN ('financial_performance_defects',
+        'deferred_revenue_control_exceptions') THEN 'block'
         WHEN control_key IN ('ap_control_exceptions', 'workforce_control_issues', 'saas_arr_control_issues',
             'saas_retention_control_issues') THEN 'accept' ELSE 'review' END AS treatment
     FROM control_history

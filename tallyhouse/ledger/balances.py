@@ -108,7 +108,9 @@ def read_opening_position(ledger: DataFrame, calendar: Calendar) -> DataFrame:
     """The ledger's position at the end of the previous year, in pounds over all currencies."""
     as_of = literal(calendar.prior_year_end)
     is_equity = one_of("left(account_code, 1)", OPENING_EQUITY_PREFIXES)
-    balances = summarise(ledger.where(f"posting_period <= {as_of}"), "account_code", "sum(debit_gbp - credit_gbp) AS net")
+    balances = summarise(
+        ledger.where(f"posting_period <= {as_of}"), "account_code", "sum(debit_gbp - credit_gbp) AS net"
+    )
     return balances.selectExpr(
         f"{as_of} AS as_of_date",
         *(f"{total('net', one_of('account_code', codes))} AS {line}" for line, codes in OPENING_ASSETS.items()),

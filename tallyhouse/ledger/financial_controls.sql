@@ -8,7 +8,8 @@ WITH variances(control_check, period, currency, variance_gbp) AS (
     FROM trial_balance GROUP BY month, currency
     UNION ALL SELECT 'BALANCE_SHEET_EQUATION_CHECK', strftime(month, '%Y-%m'), currency, check_gbp FROM balance_sheet
     UNION ALL SELECT 'P_AND_L_NET_INCOME_CHECK', strftime(month, '%Y-%m'), currency,
-        sum(CASE WHEN line = 'Net Income' OR section = 'Expense' THEN amount_gbp WHEN section = 'Revenue' THEN -amount_gbp END)
+        sum(CASE WHEN line = 'Net Income' OR section = 'Expense' THEN amount_gbp
+            WHEN section = 'Revenue' THEN -amount_gbp END)
     FROM financial_statement_extract GROUP BY month, currency
     UNION ALL SELECT control_check, '2026-06', currency, variance_gbp FROM subledger_tieout
 )

@@ -3,7 +3,8 @@ WITH postable AS (
     WHERE invoice_date IS NOT NULL AND currency IN ('GBP', 'USD', 'EUR', 'SGD') AND NOT is_defect_flag
         AND total_local > 0 AND total_local = subtotal_local + tax_amount_local
         AND total_gbp > 0 AND total_gbp = subtotal_gbp + tax_amount_gbp
-        AND invoice_id IN (SELECT invoice_id FROM clean_billing_invoice_lines GROUP BY ALL HAVING NOT bool_or(is_defect_flag))
+        AND invoice_id IN (SELECT invoice_id FROM clean_billing_invoice_lines
+        GROUP BY ALL HAVING NOT bool_or(is_defect_flag))
 ), entries(invoice_id, account_code, source_id, dc_indicator, amount_local, amount_gbp) AS (
     SELECT invoice_id, '1100', invoice_id, 'D', total_local, total_gbp FROM postable
     UNION ALL SELECT invoice_id, '2500', invoice_id, 'C', tax_amount_local, tax_amount_gbp FROM postable

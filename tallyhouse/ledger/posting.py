@@ -212,7 +212,9 @@ REVIEWED_RECEIPTS = Table(
     keep=Keep.ALWAYS,
 )
 REVIEWED_RECOGNITION = Table("reviewed_recognition", review_recognition, [POSTING_SCHEDULE])
-REVIEWED_VENDOR_INVOICES = Table("reviewed_vendor_invoices", review_vendor_invoices, [VENDOR_INVOICES], keep=Keep.ALWAYS)
+REVIEWED_VENDOR_INVOICES = Table(
+    "reviewed_vendor_invoices", review_vendor_invoices, [VENDOR_INVOICES], keep=Keep.ALWAYS
+)
 REVIEWED_VENDOR_PAYMENTS = Table(
     "reviewed_vendor_payments", review_vendor_payments, [VENDOR_PAYMENTS.only(f"{_PAYMENT}, payment_status")]
 )

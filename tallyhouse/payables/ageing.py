@@ -52,7 +52,9 @@ FCT_AP_AGEING_SNAPSHOT = Table(
     age_payables,
     [
         VENDOR_INVOICES.only("vendor_id, currency, due_date, total_local, total_gbp, is_defect_flag"),
-        VENDOR_PAYMENTS.only("vendor_invoice_id, payment_date, payment_status, payment_amount_local, payment_amount_gbp"),
+        VENDOR_PAYMENTS.only(
+            "vendor_invoice_id, payment_date, payment_status, payment_amount_local, payment_amount_gbp"
+        ),
         Calendar,
     ],
     key="vendor_invoice_id",

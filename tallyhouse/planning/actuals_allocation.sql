@@ -1,7 +1,8 @@
 WITH lines AS (
     SELECT *, sum(budget_amount_gbp) OVER (PARTITION BY posting_period, account_code) AS pool
     FROM clean_budget_lines
-    WHERE budget_version_code = 'AOP_FY2026_BOARD_APPROVED' AND posting_period BETWEEN DATE '2026-01-01' AND DATE '2026-03-01'
+    WHERE budget_version_code = 'AOP_FY2026_BOARD_APPROVED'
+        AND posting_period BETWEEN DATE '2026-01-01' AND DATE '2026-03-01'
 ), booked AS (
     SELECT posting_period, account_code, sum((debit_gbp - credit_gbp) * if(account_class = 'Revenue', -1, 1)) AS amount
     FROM clean_gl_journal_lines WHERE account_class IN ('Revenue', 'Expense') GROUP BY ALL

@@ -79,12 +79,16 @@ FCT_BUDGET = Table(
 )
 
 
-def build_operating_plan(payroll: DataFrame, calendar: Calendar, plan: PlanAssumptions = PlanAssumptions()) -> DataFrame:
+def build_operating_plan(
+    payroll: DataFrame, calendar: Calendar, plan: PlanAssumptions = PlanAssumptions()
+) -> DataFrame:
     """Phase the revenue target, uplift the payroll run-rate, and derive the costs that follow from either."""
     weights = ((calendar.year_start.replace(month=number), weight) for number, weight in enumerate(plan.seasonality, 1))
     months = constant_rows(payroll.sparkSession, "month date, weight decimal(9,0)", weights)
     shares = [(SALES_DEPARTMENT, account, share) for account, share in plan.revenue_mix.items()]
-    lines = ([literal(owner), literal(account), share] for owner, account, share in [*shares, *plan.revenue_linked_costs])
+    lines = (
+        [literal(owner), literal(account), share] for owner, account, share in [*shares, *plan.revenue_linked_costs]
+    )
     from_revenue = months.selectExpr(
         "month",
         f"{pence(f'{plan.revenue_target} * weight / {sum(plan.seasonality)}')} AS base",
@@ -128,7 +132,8 @@ OPERATING_PLAN = Table(
     build_operating_plan,
     [FCT_PAYROLL_EXPENSE_LINES, Calendar],
     key="month, department_id, account_code, currency, component",
-    columns="month date, department_id string, account_code string, currency string, component string, budget_gbp money",
+    columns="""month date, department_id string, account_code string, currency string, component string,
+        budget_gbp money""",
     checks=[Check("revenue meets the annual target", find_missed_target)],
 )
 

@@ -9,7 +9,8 @@ SELECT * EXCLUDE (judged),
     CASE WHEN abs(budget_gbp) >= 0.005 THEN actual_vs_budget / budget_gbp END AS actual_vs_budget_pct,
     CASE WHEN abs(forecast_gbp) >= 0.005 THEN actual_vs_forecast / forecast_gbp END AS actual_vs_forecast_pct,
     CASE WHEN abs(budget_gbp) >= 0.005 THEN forecast_vs_budget / budget_gbp END AS forecast_vs_budget_pct,
-    CASE WHEN abs(judged) <= 0.05 THEN 'On Plan' WHEN account_class = 'Expense' THEN if(judged > 0, 'Adverse', 'Favourable')
+    CASE WHEN abs(judged) <= 0.05 THEN 'On Plan'
+        WHEN account_class = 'Expense' THEN if(judged > 0, 'Adverse', 'Favourable')
         ELSE if(judged > 0, 'Favourable', 'Adverse') END AS favourability,
     CASE account_class || ' ' || favourability
         WHEN 'Revenue Favourable' THEN 'Revenue Outperformance' WHEN 'Revenue Adverse' THEN 'Revenue Shortfall'

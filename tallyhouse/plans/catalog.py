@@ -64,7 +64,11 @@ MARTS = (
 )
 
 LAYER_OF = {
-    table: layer for layer, tables in {"dimension": DIMENSIONS, "fact": FACTS, "mart": MARTS}.items() for table in tables
+    table: layer for layer, tables in {
+        "dimension": DIMENSIONS,
+        "fact": FACTS,
+        "mart": MARTS,
+    }.items() for table in tables
 }
 
 # Each report, with the tables that are published along with it.

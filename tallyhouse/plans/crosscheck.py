@@ -27,7 +27,8 @@ _CASTS = {
     Kind.INTEGER: f"try_cast(round({_NUMBER}) AS integer)",
     Kind.DAY: rf"CASE WHEN regexp_full_match({_TEXT}, '\d{{4}}-\d\d?-\d\d?') THEN try_cast({_TEXT} AS date) END",
     Kind.PERIOD: rf"CASE WHEN regexp_full_match({_TEXT}, '\d{{4}}-\d\d?') THEN try_cast({_TEXT} || '-1' AS date) END",
-    Kind.FLAG: f"CASE WHEN lower({_TEXT}) IN {TRUE_SPELLINGS} THEN true WHEN lower({_TEXT}) IN {FALSE_SPELLINGS} THEN false END",
+    Kind.FLAG: f"""CASE WHEN lower({_TEXT}) IN {TRUE_SPELLINGS} THEN true
+        WHEN lower({_TEXT}) IN {FALSE_SPELLINGS} THEN false END""",
 }
 
 
@@ -47,7 +48,9 @@ class Statements(Mapping[str, str]):
     """The library's statements by name, together with those in any further folders."""
 
     def __init__(self, *folders: Path) -> None:
-        self._sql = {path.stem: path.read_text("utf-8") for root in (_PACKAGE, *folders) for path in root.rglob("*.sql")}
+        self._sql = {
+            path.stem: path.read_text("utf-8") for root in (_PACKAGE, *folders) for path in root.rglob("*.sql")
+        }
         for extract in EXTRACTS:
             self._sql[f"typed_{extract.name}"] = _staged(extract, conformed=False)
             self._sql[f"clean_{extract.name}"] = _staged(extract, conformed=True)

@@ -105,7 +105,8 @@ LATE_PAYMENT_RISK = Table(
     score_late_payment,
     [INVOICE_OBSERVATIONS, Calendar],
     key="invoice_id",
-    columns="invoice_id string, customer_id string, total_gbp decimal(18,4), paid_late boolean, late_probability double",
+    columns="""invoice_id string, customer_id string, total_gbp decimal(18,4), paid_late boolean,
+        late_probability double""",
 )
 
 

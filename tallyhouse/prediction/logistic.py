@@ -44,7 +44,9 @@ def _value(feature: str) -> str:
 def fit_logistic(history: DataFrame, features: Mapping[str, str], outcome: str) -> LogisticModel:
     """Fit on all of the history. Until it holds both outcomes, the model is just the smoothed base rate."""
     values = ", ".join(map(_value, features.values()))
-    examples = materialise(history.selectExpr(f"array({values}) AS features", f"double({outcome}) AS label"), "examples")
+    examples = materialise(
+        history.selectExpr(f"array({values}) AS features", f"double({outcome}) AS label"), "examples"
+    )
     positives, negatives = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     if not positives or not negatives:
         return LogisticModel(features, log((positives + 1) / (negatives + 1)), {})

@@ -1,6 +1,7 @@
 SELECT 'invoice_arithmetic' AS rule, invoice_id AS row_id, is_defect_flag AS is_flagged FROM clean_billing_invoices
 WHERE abs(subtotal_gbp + tax_amount_gbp - total_gbp) > 0.01
-UNION ALL SELECT 'due_before_invoice', invoice_id, is_defect_flag FROM clean_billing_invoices WHERE due_date < invoice_date
+UNION ALL SELECT 'due_before_invoice', invoice_id, is_defect_flag
+FROM clean_billing_invoices WHERE due_date < invoice_date
 UNION ALL SELECT 'line_arithmetic', invoice_line_id, is_defect_flag FROM clean_billing_invoice_lines
 WHERE abs(quantity::decimal(38,4) * unit_price_gbp - line_amount_gbp) > 0.01
 UNION ALL SELECT 'service_period_order', invoice_line_id, is_defect_flag FROM clean_billing_invoice_lines

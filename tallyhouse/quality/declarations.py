@@ -204,7 +204,9 @@ REQUIRED = {
         rule("gross retention is a share", "if(beginning_arr > 0, grr BETWEEN 0 AND 1, grr IS NULL)"),
         rule("new business is not retention", "logo_status <> 'New' OR nrr IS NULL"),
         rule("an unexplained exit is an issue", "logo_status <> 'Inactive' OR has_control_issue"),
-        _close_to("net retention follows its amounts", "nrr", "if(beginning_arr > 0, net_retained_arr / beginning_arr, NULL)"),
+        _close_to(
+            "net retention follows its amounts", "nrr", "if(beginning_arr > 0, net_retained_arr / beginning_arr, NULL)"
+        ),
         _MONTH_START,
     ],
     MART_CUSTOMER_COLLECTIONS: [
@@ -237,7 +239,10 @@ REQUIRED = {
     MART_AP_WORKING_CAPITAL: [
         *not_null("spend_share_pct, open_share_pct, has_exception"),
         rule("days payable need spend", "(dpo_days IS NOT NULL) = (spend_gbp > 0)"),
-        rule("cycle days are in order", "avg_cycle_days IS NULL OR avg_cycle_days BETWEEN min_cycle_days AND max_cycle_days"),
+        rule(
+            "cycle days are in order",
+            "avg_cycle_days IS NULL OR avg_cycle_days BETWEEN min_cycle_days AND max_cycle_days",
+        ),
         _MONTH_START,
     ],
     payroll.MART_WORKFORCE_COST: [
@@ -252,7 +257,10 @@ REQUIRED = {
         accepted_values("period_status", ["Actual", "Forecast"]),
         accepted_values("favourability", ["On Plan", "Favourable", "Adverse"]),
         rule("forecast variance adds up", "forecast_vs_budget = forecast_gbp - budget_gbp"),
-        rule("budget variance adds up", "actual_vs_budget <=> if(period_status = 'Actual', actual_gbp - budget_gbp, NULL)"),
+        rule(
+            "budget variance adds up",
+            "actual_vs_budget <=> if(period_status = 'Actual', actual_gbp - budget_gbp, NULL)",
+        ),
         rule("the three variances agree", "actual_vs_budget <=> actual_vs_forecast + forecast_vs_budget"),
         rule("a percentage needs a base", "(forecast_vs_budget_pct IS NULL) = (abs(budget_gbp) < 0.005)"),
         _KNOWN_ACCOUNT,

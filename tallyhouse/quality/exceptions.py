@@ -155,7 +155,9 @@ def reconcile_invoice_lines(invoices: DataFrame, lines: DataFrame) -> DataFrame:
         *both("sum(line_amount_*) AS lines_*"),
     )
     compared = invoices.where("NOT is_defect_flag").join(of_lines, "invoice_id", "left")
-    return compared.selectExpr("*", "coalesce(lines, 0) AS line_count", *both("subtotal_* - lines_* AS variance_*")).where(
+    return compared.selectExpr(
+        "*", "coalesce(lines, 0) AS line_count", *both("subtotal_* - lines_* AS variance_*")
+    ).where(
         f"line_count = 0 OR (NOT has_defective_line AND {in_either(beyond('variance_*'))})"
     )
 
@@ -181,7 +183,9 @@ def find_over_allocations(payments: DataFrame, allocations: DataFrame) -> DataFr
         "count_if(allocation_status = 'Over Applied') AS marked",
         *both("sum(allocated_amount_*) AS allocated_*"),
     ).where("marked = 0")
-    compared = payments.join(unmarked, "payment_id").selectExpr("*", *both("allocated_* - payment_amount_* AS excess_*"))
+    compared = payments.join(unmarked, "payment_id").selectExpr(
+        "*", *both("allocated_* - payment_amount_* AS excess_*")
+    )
     return compared.where(in_either(f"excess_* > {PENNY}"))
 
 

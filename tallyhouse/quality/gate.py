@@ -23,7 +23,11 @@ PLAN_TOLERANCE = "1"
 
 
 def check_ledger(
-    journal_gaps: DataFrame, trial_balance: DataFrame, balance_sheet: DataFrame, controls: DataFrame, findings: DataFrame
+    journal_gaps: DataFrame,
+    trial_balance: DataFrame,
+    balance_sheet: DataFrame,
+    controls: DataFrame,
+    findings: DataFrame,
 ) -> DataFrame:
     failed_controls = controls.where("status = 'FAIL'").select("control_check").distinct()
     counted = count_failures(
@@ -46,7 +50,9 @@ def check_plans(budget: DataFrame, performance: DataFrame, closed_results: DataF
     budgeted = budget.where(f"account_class = 'Revenue' AND {one_of('budget_version_code', REVENUE_TARGETS)}")
     is_closed_revenue = "account_class = 'Revenue' AND period_status = 'Actual'"
     scenarios = summarise(
-        performance, "scenario", *(f"{total(name, is_closed_revenue)} AS {name}" for name in ("forecast_gbp", "actual_gbp"))
+        performance, "scenario", *(
+            f"{total(name, is_closed_revenue)} AS {name}" for name in ("forecast_gbp", "actual_gbp")
+        )
     )
     compared = with_overall(scenarios, closed_results, booked_gbp=total("ledger_revenue_gbp"))
     counted = count_failures(

@@ -120,7 +120,10 @@ def find_delay_percentiles(allocations: DataFrame, invoices: DataFrame) -> DataF
     return summarise(
         ranked,
         "month, currency, allocation_count",
-        *(f"min(if(100 * rank >= {percent} * allocation_count, delay, NULL)) AS p{percent}_days" for percent in PERCENTS),
+        *(
+            f"min(if(100 * rank >= {percent} * allocation_count, delay, NULL)) AS p{percent}_days"
+            for percent in PERCENTS
+        ),
     )
 
 

@@ -120,7 +120,9 @@ FCT_PAYMENT_ALLOCATIONS = Table(
     "fct_payment_allocations",
     conform_allocations,
     [
-        ALLOCATIONS.only("payment_id, invoice_id, customer_id, allocation_date, allocation_status, allocated_amount_gbp"),
+        ALLOCATIONS.only(
+            "payment_id, invoice_id, customer_id, allocation_date, allocation_status, allocated_amount_gbp"
+        ),
         INVOICES.only("invoice_date, due_date, total_gbp"),
         PAYMENTS.only("payment_date, payment_amount_gbp"),
     ],

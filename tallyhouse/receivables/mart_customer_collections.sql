@@ -9,7 +9,8 @@ WITH per_invoice AS (
         FROM clean_payment_allocations a WHERE a.invoice_id = i.invoice_id) cash
     WHERE invoice_date IS NOT NULL
 )
-SELECT customer_id, date_trunc('month', invoice_date)::date AS month, coalesce(min(region_id), 'UNASSIGNED') AS region_id,
+SELECT customer_id, date_trunc('month', invoice_date)::date AS month,
+    coalesce(min(region_id), 'UNASSIGNED') AS region_id,
     count(*) AS invoice_count, count(*) FILTER (is_defect_flag) AS defective_count,
     count(*) FILTER (invoice_status = 'Overdue') AS overdue_count,
     count(*) FILTER (allocated < total_gbp - 0.01) AS under_allocated_count,

@@ -106,7 +106,8 @@ REPORTED_ROLLFORWARD = Table(
     read_reported_rollforward,
     [
         LEDGER.only(
-            "account_code, currency, journal_date, posting_period, source_document_type, debit_gbp, credit_gbp, defect_type"
+            """account_code, currency, journal_date, posting_period, source_document_type, debit_gbp, credit_gbp,
+            defect_type"""
         )
     ],
     key="currency, month",

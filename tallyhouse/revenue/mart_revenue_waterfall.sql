@@ -16,7 +16,8 @@ SELECT customer_id, month, currency, coalesce(region_id, 'UNASSIGNED') AS region
     coalesce(unscheduled, 0) AS unscheduled_lines, coalesce(billed.billed, 0) AS billed_gbp,
     coalesce(leaked, 0) AS leakage_gbp, coalesce(actual, 0) AS recognised_actual_gbp,
     coalesce(scheduled, 0) AS recognised_scheduled_gbp,
-    CASE WHEN lines IS NULL THEN 'Recognition Only' WHEN has_zero IS NULL THEN 'Billing Only' ELSE 'Both' END AS lifecycle,
+    CASE WHEN lines IS NULL THEN 'Recognition Only' WHEN has_zero IS NULL THEN 'Billing Only' ELSE 'Both' END
+        AS lifecycle,
     scheduled IS NOT NULL AND lines IS NULL AS is_backlog,
     coalesce(unscheduled > 0 OR has_zero, false) AS has_exception
 FROM billed FULL JOIN recognised USING (customer_id, month, currency)

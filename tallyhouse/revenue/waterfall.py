@@ -26,7 +26,9 @@ def build_revenue_waterfall(lines: DataFrame, schedule: DataFrame, customers: Da
         "sum(line_amount_gbp) AS billed_gbp",
         f"{total('line_amount_gbp', f'NOT {IS_SCHEDULED}')} AS leakage_gbp",
     )
-    recognised = schedule.selectExpr("customer_id", "month", "currency", "status = 'Actual' AS is_actual", "recognised_gbp")
+    recognised = schedule.selectExpr(
+        "customer_id", "month", "currency", "status = 'Actual' AS is_actual", "recognised_gbp"
+    )
     months = summarise(
         stack(billed, recognised),
         _KEY,

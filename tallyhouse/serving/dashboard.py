@@ -79,7 +79,9 @@ READS = {
         f"""SELECT month, actual_revenue, budget_revenue, forecast_revenue, actual_expense, budget_expense,
             forecast_expense FROM company_months WHERE month = {_SHOWN_MONTH}""",
     ),
-    "department_variances": Read("department_id", f"SELECT * FROM department_cost_variance WHERE month = {_SHOWN_MONTH}"),
+    "department_variances": Read(
+        "department_id", f"SELECT * FROM department_cost_variance WHERE month = {_SHOWN_MONTH}"
+    ),
     "account_variances": Read("position", f"SELECT * FROM top_account_variances WHERE month = {_SHOWN_MONTH}"),
     "subscription_tiles": Read(
         "", f"SELECT * FROM recurring_revenue_trend WHERE {_latest('company_months', 'active_arr > 0')}"
@@ -122,11 +124,13 @@ READS = {
     ),
     "revenue_tiles": Read(
         "",
-        f"""SELECT *, deferred_gbp - billed_gbp + recognised_actual_gbp + recognised_scheduled_gbp AS opening_deferred_gbp
+        f"""SELECT *,
+            deferred_gbp - billed_gbp + recognised_actual_gbp + recognised_scheduled_gbp AS opening_deferred_gbp
         FROM slice_revenue_quality WHERE {_latest('company_months', 'recognised_actual_gbp > 0')}""",
     ),
     "revenue_quality_trend": Read(
-        "month", "SELECT *, recognised_actual_gbp + recognised_scheduled_gbp AS recognised_gbp FROM slice_revenue_quality"
+        "month",
+        "SELECT *, recognised_actual_gbp + recognised_scheduled_gbp AS recognised_gbp FROM slice_revenue_quality",
     ),
     "working_capital_tiles": Read(
         "",
@@ -162,7 +166,9 @@ READS = {
         FROM control_history WHERE {_IN_YEAR} GROUP BY ALL""",
     ),
     "control_trend": Read("month, control_key", "SELECT * FROM control_history"),
-    "scope_counts": Read("scope", "SELECT scope, count(*) AS row_count FROM mart_executive_command_center GROUP BY ALL"),
+    "scope_counts": Read(
+        "scope", "SELECT scope, count(*) AS row_count FROM mart_executive_command_center GROUP BY ALL"
+    ),
     "data_as_at": Read(
         "",
         """SELECT max(if(is_latest_actuals, month, NULL)) AS latest_actuals_month, max(month) AS latest_reporting_month,

@@ -4,8 +4,10 @@ WITH movement AS (
     FROM mart_arr_movement GROUP BY ALL
 ), logos AS (
     SELECT month, count(*) FILTER (beginning_arr > 0) AS beginning_customers,
-        count(*) FILTER (logo_status = 'New') AS new_customers, count(*) FILTER (logo_status = 'Churned') AS churned_customers,
-        count(*) FILTER (logo_status = 'Paused') AS paused_customers, count(*) FILTER (active_arr > 0) AS active_customers,
+        count(*) FILTER (logo_status = 'New') AS new_customers,
+        count(*) FILTER (logo_status = 'Churned') AS churned_customers,
+        count(*) FILTER (logo_status = 'Paused') AS paused_customers,
+        count(*) FILTER (active_arr > 0) AS active_customers,
         CASE WHEN sum(beginning_arr) > 0 THEN least(sum(gross_retained_arr) / sum(beginning_arr), 1) END AS grr,
         CASE WHEN sum(beginning_arr) > 0 THEN sum(net_retained_arr) / sum(beginning_arr) END AS nrr,
         avg((logo_status = 'Retained')::int) FILTER (beginning_arr > 0) AS logo_retention,

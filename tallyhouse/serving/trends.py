@@ -115,7 +115,8 @@ AR_AGEING_PROFILE = Table(
     profile_receivables,
     [AR_AGEING_SNAPSHOTS],
     key="snapshot_date, currency, bucket",
-    columns="snapshot_date date, currency string, bucket string, invoice_count bigint, open_local money, open_gbp money",
+    columns="""snapshot_date date, currency string, bucket string, invoice_count bigint, open_local money,
+        open_gbp money""",
 )
 
 

@@ -37,7 +37,10 @@ class EventIntake:
         return self._movement.read()
 
     def _take_in(self, events: DataFrame, batch: str) -> None:
-        routes = {ACCEPTED: events.where("reason IS NULL").drop("reason"), QUARANTINED: events.where("reason IS NOT NULL")}
+        routes = {
+            ACCEPTED: events.where("reason IS NULL").drop("reason"),
+            QUARANTINED: events.where("reason IS NOT NULL"),
+        }
         for table, rows in routes.items():
             if not self.store.has_applied(table, batch):
                 self.store.append(table, rows, batch)

@@ -56,6 +56,8 @@ class InvoiceSettlement:
         spark = self.store.spark
         changes = settle_invoices(
             read_arrivals(spark, INVOICES.only("total_gbp").loose(), invoices_dir, files_per_batch),
-            read_arrivals(spark, ALLOCATIONS.only("invoice_id, allocated_amount_gbp"), allocations_dir, files_per_batch),
+            read_arrivals(
+                spark, ALLOCATIONS.only("invoice_id, allocated_amount_gbp"), allocations_dir, files_per_batch
+            ),
         )
         return start_stream(changes, f"{self.store.root}/_checkpoints/invoice_settlement", self.invoices.upsert, every)

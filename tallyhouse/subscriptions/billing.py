@@ -39,7 +39,9 @@ def bill_subscriptions(subscriptions: DataFrame, events: DataFrame, calendar: Ca
             new_mrr_local, new_mrr_gbp, new_arr_local, new_arr_gbp)) AS state""",
     )
     contracts = subscriptions.where("billing_frequency IN ('Monthly', 'Annual')")
-    months = carry_forward(states.join(contracts, "subscription_id"), "subscription_id", literal(calendar.current_month))
+    months = carry_forward(
+        states.join(contracts, "subscription_id"), "subscription_id", literal(calendar.current_month)
+    )
     due = months.where(
         """state.is_billable AND contract_start_date <= month
         AND (billing_frequency = 'Monthly' OR month(month) = month(contract_start_date))"""

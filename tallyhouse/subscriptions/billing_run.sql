@@ -4,7 +4,8 @@ WITH due AS (
         if(billing_frequency = 'Monthly', e.new_mrr_gbp, e.new_arr_gbp) AS line_gbp
     FROM generate_series(DATE '2023-01-01', DATE '2026-06-01', INTERVAL 1 MONTH) dates(bill_date)
     JOIN clean_billing_subscriptions s ON contract_start_date <= bill_date AND (
-        billing_frequency = 'Monthly' OR (billing_frequency = 'Annual' AND month(contract_start_date) = month(bill_date)))
+        billing_frequency = 'Monthly'
+        OR (billing_frequency = 'Annual' AND month(contract_start_date) = month(bill_date)))
     JOIN clean_subscription_events e
         ON e.subscription_id = s.subscription_id AND NOT e.is_defect_flag AND event_date <= bill_date
     QUALIFY row_number() OVER (PARTITION BY bill_date, s.subscription_id

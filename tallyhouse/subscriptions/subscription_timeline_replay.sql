@@ -15,8 +15,8 @@ WITH RECURSIVE ordered AS (
     UNION ALL
     SELECT s.subscription_id, s.unit, s.n, mrr,
         CASE WHEN kind = 'new' THEN stated_new WHEN kind IN ('churn', 'pause') THEN 0 WHEN kind = 'renewal' THEN mrr
-            WHEN stated_old > 0
-                THEN sign(mrr * stated_new) * ((2 * abs(mrr * stated_new) + 100 * stated_old) // (200 * stated_old)) * 100
+            WHEN stated_old > 0 THEN sign(mrr * stated_new)
+                * ((2 * abs(mrr * stated_new) + 100 * stated_old) // (200 * stated_old)) * 100
             ELSE sign(mrr) * ((abs(mrr) + 50) // 100) * 100 END
     FROM carried c JOIN steps s ON s.subscription_id = c.subscription_id AND s.unit = c.unit AND s.n = c.n + 1
 )

@@ -4,7 +4,8 @@ WITH positions AS (
             WHERE leaver.department_id = e.department_id AND leaver.seniority_level = e.seniority_level
                 AND leaver.termination_date BETWEEN DATE '2026-01-01' AND DATE '2026-06-03') AS follows_leaver
     FROM clean_hr_employees e
-    WHERE is_open OR employee_id IN (SELECT employee_id FROM fct_headcount_snapshot WHERE snapshot_date = DATE '2026-12-31')
+    WHERE is_open OR employee_id IN (SELECT employee_id
+    FROM fct_headcount_snapshot WHERE snapshot_date = DATE '2026-12-31')
 )
 SELECT if(is_open, 'POS-OPEN-', 'POS-ACTIVE-') || employee_id AS position_id,
     if(is_open, NULL, employee_id) AS employee_id, department_id,

@@ -1,7 +1,9 @@
 WITH paid AS (
     SELECT department_id, month, sum(debit_gbp) AS payroll,
-        sum(debit_gbp) FILTER (component = 'BASE_SALARY') AS salary, sum(debit_gbp) FILTER (component = 'EMPLOYER_TAX') AS tax,
-        sum(debit_gbp) FILTER (component = 'BENEFITS') AS benefits, sum(debit_gbp) FILTER (component = 'BONUS_ACCRUAL') AS bonus
+        sum(debit_gbp) FILTER (component = 'BASE_SALARY') AS salary,
+        sum(debit_gbp) FILTER (component = 'EMPLOYER_TAX') AS tax,
+        sum(debit_gbp) FILTER (component = 'BENEFITS') AS benefits,
+        sum(debit_gbp) FILTER (component = 'BONUS_ACCRUAL') AS bonus
     FROM fct_payroll_expense_lines GROUP BY ALL
 ), staffed AS (
     SELECT department_id, date_trunc('month', snapshot_date)::date AS month, count(*) AS heads,

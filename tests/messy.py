@@ -83,7 +83,9 @@ WORDS = {
     "seniority_level": ("Executive", "Senior", "Junior", "Intern"),
     "employment_status": ("Active", "Active", "Terminated", "TERMINATED", "On Leave"),
 }
-AWKWARD_TEXT = ("plain", "NA", 'say "hi", twice', "back\\slash", "two\nlines", "cr\r\nlf", "Zoë 請求 📎", "a/b\tc\x1f", "#1")
+AWKWARD_TEXT = (
+    "plain", "NA", 'say "hi", twice', "back\\slash", "two\nlines", "cr\r\nlf", "Zoë 請求 📎", "a/b\tc\x1f", "#1"
+)
 
 
 def _id(column: str, number: int) -> str:

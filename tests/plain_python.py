@@ -42,5 +42,7 @@ def typed(raw: str | None, kind: Kind) -> object:
         case Kind.PERIOD:
             return _day(f"{text}-1")
         case Kind.FLAG:
-            spellings = dict.fromkeys(["true", "t", "1", "yes", "y"], True) | dict.fromkeys(["false", "f", "0", "no", "n"], False)
+            spellings = dict.fromkeys(["true", "t", "1", "yes", "y"], True) | dict.fromkeys(
+                ["false", "f", "0", "no", "n"], False
+            )
             return spellings.get(text.lower())

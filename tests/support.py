@@ -58,7 +58,9 @@ def rows_of(frame: DataFrame) -> list[dict[str, object]]:
 def run_all(spark: SparkSession, queries: Mapping[str, Callable], source_dir: str) -> dict[str, Future]:
     """Run queries concurrently. Each one's rows, or its error, wait in a future for the test that wants them."""
     with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(lambda run: rows_of(run(spark, source_dir)), query) for name, query in queries.items()}
+        return {
+            name: pool.submit(lambda run: rows_of(run(spark, source_dir)), query) for name, query in queries.items()
+        }
 
 
 def tuples(frame: DataFrame, columns: str) -> list[tuple]:

@@ -19,8 +19,8 @@ AWKWARD_VALUES = [
     "Infinity", "1d", "0x10", "1_000", "\t12", "12\n", "١٢", ", 5", "1e", "e5", "-", ".", "1.2.3", "1e-400", "1e400",
     "99999999999999.9999", "99999999999999.99995", "2147483647.4", "2147483647.5", "-2147483648.4", "2.49995",
     "2025-3-7", " 2025-03-07 ", "2025-02-30", "2024-02-29", "2025-03-07 00:00:00", "2025-03-07T", "07/03/2025", "2025",
-    "2025-3", "2025-13", "202503", "0000-01-01", "0001-01-01", "9999-12-31", "+2025-03-07", "2025-03-07\n", "12025-03-07",
-    "TRUE", " y", "No", "1.0", "on", "t\t", " mixed Case ", "cust-1",
+    "2025-3", "2025-13", "202503", "0000-01-01", "0001-01-01", "9999-12-31", "+2025-03-07", "2025-03-07\n",
+    "12025-03-07", "TRUE", " y", "No", "1.0", "on", "t\t", " mixed Case ", "cust-1",
 ]
 
 
@@ -36,13 +36,20 @@ def test_casts_agree_with_plain_python(spark, kind, ansi):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
     frame = constant_rows(session, "raw string", [[value] for value in values])
-    assert dict(frame.selectExpr("raw", CASTS[kind]("raw")).collect()) == {value: typed(value, kind) for value in values}
+    assert dict(
+        frame.selectExpr("raw", CASTS[kind]("raw")).collect()
+    ) == {value: typed(value, kind) for value in values}
 
 
 @pytest.mark.parametrize("places", [2, 6])
 def test_pro_rata_rounds_the_exact_quotient_once(spark, places):
     random = Random(3)
-    cases = [("1", "1", "200"), ("-1", "1", "200"), ("1", "49999999", "10000000000"), ("99999999999999", "-9999999", "0.006")]
+    cases = [
+        ("1", "1", "200"),
+        ("-1", "1", "200"),
+        ("1", "49999999", "10000000000"),
+        ("99999999999999", "-9999999", "0.006"),
+    ]
     cases += [[f"{random.randrange(-10**digits, 10**digits) or 1}e-4" for digits in (14, 9, 10)] for _ in range(200)]
     numbers = [tuple(map(Decimal, case)) for case in cases]
     frame = constant_rows(spark, "a decimal(38,4), b decimal(18,4), c decimal(28,4)", numbers)
@@ -68,7 +75,9 @@ def test_keys_hash_iso_dates_and_fall_back_to_unassigned(spark):
     assert tuple(keys) == (md5("2025-03-07"), md5("UNASSIGNED"), int(md5("A")[:8], 16) % 10000)
 
 
-@pytest.mark.parametrize("value", ["it's \\ \"so\"\n", "${spark.app.name}", Decimal("1E-7"), -3, 0.1, True, date(2024, 2, 29), None])
+@pytest.mark.parametrize(
+    "value", ["it's \\ \"so\"\n", "${spark.app.name}", Decimal("1E-7"), -3, 0.1, True, date(2024, 2, 29), None]
+)
 def test_literals_read_back_unchanged(spark, value):
     assert spark.sql(f"SELECT {literal(value)}").first()[0] == value
 

@@ -34,7 +34,9 @@ def raw(spark, tmp_path):
 
 def test_extracts_are_found_at_any_depth_and_named_safely(spark, tmp_path, raw):
     landing = land(tmp_path, **{"Sales Ops/2026/Q1-Deals [new]": "a\n1\n", "top": "a\n", "_hidden/x": "a\n"})
-    assert [extract.table_name for extract in discover_extracts(spark, landing)] == ["sales_ops__2026__q1_deals_new", "top"]
+    assert [
+        extract.table_name for extract in discover_extracts(spark, landing)
+    ] == ["sales_ops__2026__q1_deals_new", "top"]
     assert tuples(load_extracts(spark, landing, raw.root), "rows_loaded") == [(0,), (1,)]
 
 
@@ -148,11 +150,16 @@ def test_source_tests_agree_with_plain_python(spark, messy_dir):
             kind = extract.columns[name]
             values = Counter(typed(row[name], kind) for row in tables[extract.name])
             if name == extract.id_column:
-                expected += [(extract.name, name, "unique", values.total() - len(values)), (extract.name, name, "not_null", 0)]
+                expected += [
+                    (extract.name, name, "unique", values.total() - len(values)),
+                    (extract.name, name, "not_null", 0),
+                ]
             elif kind in (Kind.DAY, Kind.PERIOD, Kind.NUMBER) and name != "termination_date":
                 expected.append((extract.name, name, "not_null", values[None]))
             elif name in allowed:
                 strangers = sum(count for value, count in values.items() if value not in {None, *allowed[name]})
-                expected.append((extract.name, name, "relationship" if name == "customer_id" else "accepted_values", strangers))
+                expected.append(
+                    (extract.name, name, "relationship" if name == "customer_id" else "accepted_values", strangers)
+                )
     results = tuples(source_contract_tests(spark, messy_dir), "table_name column_name test failing_rows status")
     assert results == sorted((*row, "FAIL" if row[-1] else "PASS") for row in expected)

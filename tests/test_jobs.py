@@ -153,5 +153,7 @@ def test_the_dashboard_answers_every_read_from_the_exported_files(spark, built,
     billed = sum(row["billed_gbp"] for row in second_opinion.rows("mart_customer_collections"))
     assert dashboard.answer(spark, "cash_conversion_trend").groupBy().sum("billed_gbp").first()[0] == billed
     assert_same_rows(rows_of(dashboard.answer(spark, "control_trend")), second_opinion.rows("control_history"))
-    assert_same_rows(rows_of(dashboard.answer(spark, "subscription_trend")), second_opinion.rows("recurring_revenue_trend"))
+    assert_same_rows(
+        rows_of(dashboard.answer(spark, "subscription_trend")), second_opinion.rows("recurring_revenue_trend")
+    )
     assert tuples(dashboard.answer(spark, "profit_and_loss", date(2026, 9, 1)), "month") == [(date(2026, 9, 1),)]

@@ -53,7 +53,10 @@ def test_a_receipt_may_be_over_allocated_by_a_penny_but_no_more(warehouse_of):
     warehouse = warehouse_of(
         billing_payments=[payment | {"currency": "EUR", "payment_date": "2026-01-05"} for payment in payments],
         payment_allocations=records(
-            "allocation_id payment_id allocated_amount_*", ("A1", "P1", "4"), ("A2", "P2", "10.01"), ("A3", "P3", "10.02")
+            "allocation_id payment_id allocated_amount_*",
+            ("A1", "P1", "4"),
+            ("A2", "P2", "10.01"),
+            ("A3", "P3", "10.02"),
         ),
     )
     entries, rejected = warehouse.frames(posting.RECEIPT_ENTRIES, posting.REJECTED_RECEIPTS)
@@ -77,7 +80,9 @@ def test_a_resumed_close_posts_every_document_once_or_says_why_not(spark, messy_
     assert len(store.history(close.JOURNAL.name)) == 1
     journal, rejected = store.read(close.JOURNAL.name), store.read(close.REJECTED_DOCUMENTS.name)
     assert journal.select("entry_id").distinct().count() == journal.count()
-    accounted = journal.select("document_type", "journal_id").distinct().union(rejected.select("document_type", "document_id"))
+    accounted = journal.select("document_type", "journal_id").distinct().union(
+        rejected.select("document_type", "document_id")
+    )
     assert dict(accounted.groupBy("document_type").count().collect()) == {
         "Invoice": 300,
         "Payment": 200,

@@ -29,7 +29,9 @@ def test_filter_here_drops_false_and_unknown(spark):
 
 
 def test_each_month_drops_empty_and_unknown_spans(spark):
-    spans = constant_rows(spark, "id int, a date, b date", [(1, JANUARY, FEBRUARY), (2, MARCH, JANUARY), (3, None, MARCH)])
+    spans = constant_rows(
+        spark, "id int, a date, b date", [(1, JANUARY, FEBRUARY), (2, MARCH, JANUARY), (3, None, MARCH)]
+    )
     assert tuples(each_month(spans, "a", "b"), "id month months_elapsed") == [(1, JANUARY, 0), (1, FEBRUARY, 1)]
 
 
@@ -79,12 +81,20 @@ def test_roll_up_agrees_with_walking_each_chain(spark, chain_length):
 
     chains = {node: chain(node) for node in parents}
     expected = [
-        (node, path[-1], len(path) - 1, path[-1] == 110, sum(other for other, above in chains.items() if node in (above or ())))
+        (
+            node,
+            path[-1],
+            len(path) - 1,
+            path[-1] == 110,
+            sum(other for other, above in chains.items() if node in (above or ())),
+        )
         if path
         else (node, None, None, None, None)
         for node, path in sorted(chains.items())
     ]
-    nodes = constant_rows(spark, "node int, parent int, weight bigint", [(n, parent, n) for n, parent in parents.items()])
+    nodes = constant_rows(
+        spark, "node int, parent int, weight bigint", [(n, parent, n) for n, parent in parents.items()]
+    )
     assert tuples(roll_up(nodes, ["weight"]), "node root depth is_broken weight") == expected
 
 
@@ -97,7 +107,11 @@ def test_tie_out_reports_gaps_and_groups_missing_on_either_side(spark):
 
 def test_continuity_breaks(spark):
     rows = constant_rows(
-        spark, "key int, month date, opening int, closing int", [(1, JANUARY, 0, 5), (1, FEBRUARY, 5, 6), (1, MARCH, 7, 7)]
+        spark, "key int, month date, opening int, closing int", [
+            (1, JANUARY, 0, 5),
+            (1, FEBRUARY, 5, 6),
+            (1, MARCH, 7, 7),
+        ]
     )
     assert tuples(checks.continuity_breaks(rows, "key", {"opening": "closing"}), "month") == [(MARCH,)]
 
@@ -108,7 +122,9 @@ def test_compare_rows_counts_multiplicity_and_matches_nulls(spark):
     assert tuple(checks.compare_rows(left, right).first()) == (4, 3)
 
 
-@pytest.mark.parametrize(("statuses", "verdict"), [(["PASS", "WARN"], "PASS"), (["PASS", "FAIL"], "FAIL"), ([], "PASS")])
+@pytest.mark.parametrize(
+    ("statuses", "verdict"), [(["PASS", "WARN"], "PASS"), (["PASS", "FAIL"], "FAIL"), ([], "PASS")]
+)
 def test_only_a_failure_fails_the_overall_verdict(spark, statuses, verdict):
     results = constant_rows(spark, "status string", [[status] for status in statuses])
     assert checks.overall_verdict(results).first().verdict == verdict

@@ -13,7 +13,11 @@ from tests.support import records, tuples
 
 def test_a_leaver_still_flagged_active_stays_on_the_books_as_a_ghost(warehouse_of):
     employees = records(
-        "employee_id active_flag", ("GHOST", "y"), ("LEAVER", "n"), hire_date="2026-10-31", termination_date="2026-11-30"
+        "employee_id active_flag",
+        ("GHOST", "y"),
+        ("LEAVER", "n"),
+        hire_date="2026-10-31",
+        termination_date="2026-11-30",
     )
     snapshot = warehouse_of(hr_employees=employees).frame(FCT_HEADCOUNT_SNAPSHOT)
     assert tuples(snapshot, "employee_id snapshot_date is_ghost") == [
@@ -37,7 +41,9 @@ def test_forecasts_use_allocated_actuals_then_exact_multipliers(warehouse_of):
             planning_driver="HOSTING_COGS_PERCENT_OF_REVENUE",
         ),
         gl_journal_lines=records(
-            "journal_line_id posting_period account_code account_class debit_*", ("J1", "2026-03", "5100", "Expense", "100")
+            "journal_line_id posting_period account_code account_class debit_*", (
+                "J1", "2026-03", "5100", "Expense", "100"
+            )
         ),
     )
     upside = warehouse.publish(FCT_FORECAST).where("scenario = 'FC_UPSIDE_CASE'")
@@ -50,7 +56,9 @@ def test_forecasts_use_allocated_actuals_then_exact_multipliers(warehouse_of):
 
 
 def test_an_operating_plan_follows_its_own_assumptions(warehouse_of):
-    flat = PlanAssumptions(revenue_target=1200, seasonality=[1] * 12, revenue_mix={"4100": "1"}, revenue_linked_costs=())
+    flat = PlanAssumptions(
+        revenue_target=1200, seasonality=[1] * 12, revenue_mix={"4100": "1"}, revenue_linked_costs=()
+    )
     plan = build_operating_plan(warehouse_of().frame(FCT_PAYROLL_EXPENSE_LINES), Calendar(), flat)
     assert tuples(plan, "budget_gbp") == [(100,)] * 12
     assert find_missed_target(plan, flat).isEmpty()

@@ -65,7 +65,12 @@ def test_the_whole_population_is_scored(spark, request, source, model, probabili
 @pytest.mark.parametrize(
     ("model", "columns", "extract", "is_later"),
     [
-        (churn_risk_model, "subscription_id churn_probability", "subscription_events", "event_date ~ ' *(2026|2025-12)-.*'"),
+        (
+            churn_risk_model,
+            "subscription_id churn_probability",
+            "subscription_events",
+            "event_date ~ ' *(2026|2025-12)-.*'",
+        ),
         (late_payment_model, "invoice_id late_probability", "payment_allocations", "allocation_date ~ ' *2026-.*'"),
     ],
     ids=["churn", "late payment"],

@@ -34,11 +34,15 @@ def test_the_schedule_agrees_with_counting_days(warehouse_of):
     lines = {f"L{n:03d}-{amount}": (*period, amount) for n, period in enumerate(periods) for amount in amounts}
     warehouse = warehouse_of(
         billing_invoices=INVOICES,
-        billing_invoice_lines=records(LINE, *((key, "I1", "Recurring SaaS", *map(str, line)) for key, line in lines.items())),
+        billing_invoice_lines=records(
+            LINE, *((key, "I1", "Recurring SaaS", *map(str, line)) for key, line in lines.items())
+        ),
     )
     schedule = warehouse.publish(REVENUE_RECOGNITION_SCHEDULE)
     assert tuples(schedule, "invoice_line_id month days recognised_gbp deferred_after_gbp") == sorted(
-        (key, *row) for key, (first, last, amount) in lines.items() for row in spread_day_by_day(first, last, Decimal(amount))
+        (key, *row) for key, (first, last, amount) in lines.items() for row in spread_day_by_day(
+            first, last, Decimal(amount)
+        )
     )
 
 

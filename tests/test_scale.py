@@ -48,7 +48,9 @@ def test_only_the_replay_leaves_the_jvm(plans):
     assert [table for table, plan in plans.items() if "MapInArrow" in plan] == [SUBSCRIPTION_TIMELINE_REPLAY]
 
 
-@pytest.mark.parametrize("table", [REVENUE_RECOGNITION_SCHEDULE, AR_AGEING_SNAPSHOTS, FCT_SUBSCRIPTION_MONTHLY_STATES], ids=repr)
+@pytest.mark.parametrize(
+    "table", [REVENUE_RECOGNITION_SCHEDULE, AR_AGEING_SNAPSHOTS, FCT_SUBSCRIPTION_MONTHLY_STATES], ids=repr
+)
 def test_rows_are_not_shuffled_after_they_multiply_into_months(plans, table):
     after_expansion, found, _ = plans[table].partition("Generate explode")
     assert found and "Exchange" not in after_expansion
@@ -60,7 +62,9 @@ def test_the_ledger_is_read_once_and_without_its_free_text(plans):
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(large):
-    rows = large.range(0, 60000, numPartitions=8).selectExpr("if(id % 3 < 2, 0, id) AS key", "xxhash64(id) % 1000 AS amount")
+    rows = large.range(0, 60000, numPartitions=8).selectExpr(
+        "if(id % 3 < 2, 0, id) AS key", "xxhash64(id) % 1000 AS amount"
+    )
     shares = summarise(with_group_totals(rows, "key", whole="amount"), "key", "sum(amount * whole) AS weighted")
     shares.collect()
     assert "skew=true" in plan_of(shares)

@@ -87,13 +87,21 @@ def test_a_journal_leaves_the_unbalanced_list_once_it_is_complete(spark, tmp_pat
     assert tuples(watch(debit, stray).unbalanced.read(), "journal_id gap_gbp") == [("J1", 10), ("J2", 3)]
     monitor = watch(debit, credit)
     assert tuples(monitor.unbalanced.read(), "journal_id gap_gbp") == [("J2", 3)]
-    assert tuples(monitor.by_period(), "period line_count unbalanced_count gap_gbp") == [("2026-04", 2, 0, 0), ("NONE", 1, 1, 3)]
+    assert tuples(
+        monitor.by_period(), "period line_count unbalanced_count gap_gbp"
+    ) == [("2026-04", 2, 0, 0), ("NONE", 1, 1, 3)]
 
 
 def test_a_keyed_table_ignores_repeated_batches_and_compacts_itself(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "COMPACT_AFTER_BATCHES", 2)
     table = keyed.KeyedTable(TableStore(spark, str(tmp_path)), "scores", "name", "name string, score int")
-    for batch, rows in [("1", [("a", 1), ("b", 1)]), ("2", [("a", 2)]), ("3", [("c", 3)]), ("1", [("a", 0)]), ("4", [("b", 4)])]:
+    for batch, rows in [
+        ("1", [("a", 1), ("b", 1)]),
+        ("2", [("a", 2)]),
+        ("3", [("c", 3)]),
+        ("1", [("a", 0)]),
+        ("4", [("b", 4)]),
+    ]:
         table.upsert(constant_rows(spark, table.columns, rows), batch)
     assert tuples(table.read(), "name score") == [("a", 2), ("b", 4), ("c", 3)]
     assert len(table.store.current_paths("scores")) == 2
@@ -112,7 +120,9 @@ def test_an_older_event_never_rolls_a_subscription_back(spark, warehouse_of, tmp
     for batch, ids in [("1", "'E1', 'E3'"), ("2", "'E2', 'E4', 'E5'"), ("1 again", "'E1', 'E3'")]:
         states = SubscriptionStates(spark, str(tmp_path))
         states.apply(conformed.where(f"event_id IN ({ids})"), batch)
-    assert tuples(states.current(), "subscription_id event_id state") == [("S1", "E1", "Churned"), ("S2", "E4", "Paused")]
+    assert tuples(
+        states.current(), "subscription_id event_id state"
+    ) == [("S1", "E1", "Churned"), ("S2", "E4", "Paused")]
 
 
 def test_a_late_posting_restates_later_months_once(spark, warehouse_of, tmp_path):
@@ -121,4 +131,7 @@ def test_a_late_posting_restates_later_months_once(spark, warehouse_of, tmp_path
     for number in (1, 2, 2, 1):
         balances = RunningBalances(spark, str(tmp_path))
         balances.apply(conformed.where(f"journal_line_id = 'L{number}'"), number)
-    assert tuples(balances.current(), "month closing_gbp last_batch") == [(date(2026, 1, 1), 5, 2), (date(2026, 3, 1), 15, 1)]
+    assert tuples(balances.current(), "month closing_gbp last_batch") == [
+        (date(2026, 1, 1), 5, 2),
+        (date(2026, 3, 1), 15, 1),
+    ]

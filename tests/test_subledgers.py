@@ -92,7 +92,8 @@ def test_a_missing_rate_is_surfaced_and_never_taken_as_one(spark, warehouse_of):
 def test_delay_percentiles_lie_within_half_a_percent_of_their_rank(spark):
     source = sample_dir("sf0.1")
     groups = SecondOpinion(source).query(
-        """SELECT date_trunc('month', invoice_date)::date AS month, i.currency, list(allocation_date - due_date) AS delays
+        """SELECT date_trunc('month', invoice_date)::date AS month, i.currency,
+            list(allocation_date - due_date) AS delays
         FROM clean_payment_allocations JOIN clean_billing_invoices i USING (invoice_id)
         WHERE allocated_amount_gbp > 0 AND allocation_date - due_date IS NOT NULL AND invoice_date IS NOT NULL
         GROUP BY ALL""",

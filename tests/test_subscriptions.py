@@ -2,13 +2,13 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
+from tallyhouse.operators.frames import constant_rows
 from tallyhouse.session import default_settings
+from tallyhouse.sources.store import TableStore
 from tallyhouse.subscriptions.arr import MART_ARR_MOVEMENT, MART_CUSTOMER_RETENTION
 from tallyhouse.subscriptions.billing import BILLING_RUN, BILLING_RUN_LINES, billing_run
 from tallyhouse.subscriptions.pricing import look_up_prices
 from tallyhouse.subscriptions.replay import SUBSCRIPTION_TIMELINE_REPLAY, UNREPLAYED_EVENTS
-from tallyhouse.operators.frames import constant_rows
-from tallyhouse.sources.store import TableStore
 from tests.support import records, tuples, write_extracts
 
 
@@ -16,7 +16,12 @@ def test_replay_of_a_hot_subscription_agrees_with_a_simple_loop(spark, warehouse
     random = Random(2)
     kinds = ["expansion", "contraction", "price_increase", "renewal"] * 30 + ["new", "new", "churn", "pause"]
     events = [
-        (f"E{n:04d}", random.choice(["HOT", "HOT", f"S{n % 9}"]), random.choice(kinds), *random.choices(["0", "97", "100.005", "103"], [1, 99, 99, 99], k=2))
+        (
+            f"E{n:04d}",
+            random.choice(["HOT", "HOT", f"S{n % 9}"]),
+            random.choice(kinds),
+            *random.choices(["0", "97", "100.005", "103"], [1, 99, 99, 99], k=2),
+        )
         for n in range(1500)
     ]
     expected, carried, counts = [], {}, {}
@@ -62,7 +67,13 @@ def test_a_customers_life_in_the_waterfall_and_in_retention(warehouse_of):
     )
     waterfall, retention = warehouse_of(subscription_events=events).frames(MART_ARR_MOVEMENT, MART_CUSTOMER_RETENTION)
     balances = [row[1:] for row in tuples(waterfall, "month beginning_arr ending_arr active_arr waterfall_variance")]
-    assert balances == [(0, 1200, 1200, 0), (1200, 1200, 1200, 0), (1200, 800, 800, -100), (800, 0, 0, 0), (0, 50, 0, 0)]
+    assert balances == [
+        (0, 1200, 1200, 0),
+        (1200, 1200, 1200, 0),
+        (1200, 800, 800, -100),
+        (800, 0, 0, 0),
+        (0, 50, 0, 0),
+    ]
     logos = [row[1:] for row in tuples(retention, "month logo_status grr")]
     assert logos == [("New", None), ("Retained", 1), ("Retained", 0.75), ("Churned", 0), ("None", None)]
 

@@ -20,7 +20,9 @@ NAMES = Table("names", same_rows, [CUSTOMERS.only("")], key="customer_id")
 def test_a_table_that_fails_a_check_keeps_its_earlier_contents(warehouse_of):
     warehouse = warehouse_of(billing_customers=CUSTOMER_ROWS)
     warehouse.publish(NAMES)
-    broken = replace(NAMES, build=lambda rows: rows.limit(1), checks=[every_row("is a vendor", "customer_id LIKE 'V%'")])
+    broken = replace(
+        NAMES, build=lambda rows: rows.limit(1), checks=[every_row("is a vendor", "customer_id LIKE 'V%'")]
+    )
     with pytest.raises(ValidationError, match=r"is a vendor \(1\)"):
         warehouse.publish(broken)
     assert warehouse.store.read("names").count() == 2
