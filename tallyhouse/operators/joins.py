@@ -18,6 +18,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> Dat
     Where both sides have one row per key there is no skew, and a plain join is the better choice.
     """
     keys = names(on)
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"Both sides of a lookup must have the same types for {on}")
     routed = [side.selectExpr("*", f"hash({on}) AS _route") for side in (rows, table)]
     return routed[0].join(routed[1], [*keys, "_route"], how).drop("_route")
 

@@ -19,7 +19,7 @@ _PACKAGE = Path(__file__).parent.parent
 _TEXT = "nullif(trim(@, ' '), '')"
 _DIGITS = f"replace({_TEXT}, ',', '')"
 _NUMBER = rf"""CASE WHEN regexp_full_match({_DIGITS}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-    THEN try_cast(round(try_cast({_DIGITS} AS decimal(38,16)), 4) AS decimal(18,4)) END"""
+    THEN try_cast(round(try_cast({_DIGITS} AS decimal(38,16)), 4) AS decimal(18,4))::decimal(20,4) END"""
 _CASTS = {
     Kind.TEXT: _TEXT,
     Kind.CODE: f"upper({_TEXT})",

@@ -80,10 +80,25 @@ def replay_events(events: DataFrame) -> DataFrame:
 def _mrr_carrier() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The sequential step, as a closure so that executors need not have this package installed."""
     kept, suffixes = _KEPT, AMOUNT_SUFFIXES
+    exact, too_large = Context(prec=38), 10**36
+
+    def advance(mrr: int | None, set_to: int | None, times: int, over: int | None) -> int | None:
+        """The MRR after one event. One that outgrows a decimal is unknown until it is next set."""
+        if set_to is not None:
+            return set_to
+        if mrr is None or over is None:
+            return mrr
+        size = 100 * ((abs(mrr * times) + 50 * over) // (100 * over))
+        if size >= too_large:
+            return None
+        return size if mrr * times >= 0 else -size
+
+    def as_money(units: list[int | None]) -> pa.Array:
+        amounts = [None if value is None else Decimal(value).scaleb(-4, exact) for value in units]
+        return pa.array(amounts, pa.decimal128(38, 4))
 
     def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        exact = Context(prec=38)
-        state = dict.fromkeys(suffixes, (None, 0))
+        state = dict.fromkeys(suffixes, (None, None))
         for batch in batches:
             result = batch.select(kept)
             stretches = batch["stretch"].to_pylist()
@@ -95,17 +110,11 @@ def _mrr_carrier() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
                     if stretch != current:
                         current, mrr = stretch, opening
                     before.append(mrr)
-                    if set_to is not None:
-                        mrr = set_to
-                    elif over is not None:
-                        scaled = mrr * times
-                        whole_pence = (abs(scaled) + 50 * over) // (100 * over)
-                        mrr = 100 * (whole_pence if scaled >= 0 else -whole_pence)
+                    mrr = advance(mrr, set_to, times, over)
                     after.append(mrr)
                 state[suffix] = current, mrr
-                for name, units in (("previous", before), ("new", after)):
-                    amounts = pa.array([Decimal(value).scaleb(-4, exact) for value in units], pa.decimal128(38, 4))
-                    result = result.append_column(f"{name}_mrr_{suffix}", amounts)
+                result = result.append_column(f"previous_mrr_{suffix}", as_money(before))
+                result = result.append_column(f"new_mrr_{suffix}", as_money(after))
             yield result
 
     return carry

@@ -66,7 +66,7 @@ def accumulate_states(
         f"{to_date('max(churns)', _KEY)} AS is_churned",
         f"{to_date('max(pauses)', _KEY)} AS is_paused",
     )
-    return balances.join(accounts, _KEY).selectExpr(
+    return balances.join(spread(accounts, _KEY), _KEY).selectExpr(
         "*",
         "NOT (is_churned OR is_paused) AND ending_arr >= 0.005 AS is_active",
         "missing_subscription OR least(ending_arr, ending_mrr) <= -0.005 AS has_lasting_issue",

@@ -23,6 +23,11 @@ def test_lookup_keeps_every_row_and_never_matches_null(spark):
     assert tuples(orphans(rows, "key", table, "key"), "id") == [(3,), (4,)]
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
 def test_filter_here_drops_false_and_unknown(spark):
     rows = constant_rows(spark, "n int", [(1,), (2,), (None,)])
     assert tuples(filter_here(rows, "n > 1"), "n") == [(2,)]

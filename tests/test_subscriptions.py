@@ -42,6 +42,14 @@ def test_replay_of_a_hot_subscription_agrees_with_a_simple_loop(spark, warehouse
     assert tuples(replayed, "event_id position previous_mrr_local new_mrr_local arr_delta_gbp") == expected
 
 
+def test_runaway_ratios_leave_the_revenue_unknown_until_it_is_set_again(warehouse_of):
+    kinds = ["new", "expansion", "expansion", "renewal", "churn"]
+    events = ((f"E{n}", kind, "0.0001", "1e13") for n, kind in enumerate(kinds))
+    rows = records("event_id event_type previous_mrr_* new_mrr_*", *events, subscription_id="S1", event_date="2025-1-1")
+    replayed = warehouse_of(subscription_events=rows).frame(SUBSCRIPTION_TIMELINE_REPLAY)
+    assert [mrr for _, mrr in tuples(replayed, "position new_mrr_gbp")] == [10**13, 10**30, None, None, 0]
+
+
 def test_events_that_cannot_be_replayed_are_reported(warehouse_of):
     events = records(
         "event_id subscription_id event_date event_type",
