@@ -11,6 +11,7 @@ from tallyhouse.planning.forecast import FORECAST_VERSIONS
 from tallyhouse.plans.tables import Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import BUDGET_LINES, CUSTOMERS, EMPLOYEES, LEDGER
+from tallyhouse.sources.masters import CHART_OF_ACCOUNTS
 
 # The markets: name, operating region and currency.
 MARKETS = {
@@ -103,7 +104,11 @@ def gather_accounts(ledger: DataFrame, budget: DataFrame) -> DataFrame:
 
 
 ACCOUNTS_IN_USE = Table(
-    "accounts_in_use", gather_accounts, [LEDGER.only(_ACCOUNT).loose(), BUDGET_LINES.only(_ACCOUNT)], "account_code"
+    "accounts_in_use",
+    gather_accounts,
+    [LEDGER.only(_ACCOUNT).loose(), BUDGET_LINES.only(_ACCOUNT)],
+    key="account_code",
+    stands_in_for=CHART_OF_ACCOUNTS,
 )
 
 

@@ -7,7 +7,6 @@ from tallyhouse.functions.sql import mapped
 from tallyhouse.operators.frames import assign, summarise, with_member
 from tallyhouse.operators.joins import with_row_counts
 from tallyhouse.payables.ageing import FCT_AP_AGEING_SNAPSHOT
-from tallyhouse.payables.facts import LINE_COUNT
 from tallyhouse.plans.tables import Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import (
@@ -19,6 +18,7 @@ from tallyhouse.sources.extracts import (
     VENDOR_INVOICES,
     VENDOR_PAYMENTS,
 )
+from tallyhouse.sources.masters import VENDOR_MASTER
 from tallyhouse.workforce.headcount import EMPLOYMENT_SPELLS
 
 # The order of customer segments in reports; any other sorts last.
@@ -74,40 +74,43 @@ DIM_CUSTOMER = Table(
 
 def gather_vendors(invoices: DataFrame) -> DataFrame:
     """The vendors that have sent an invoice, each under the name that it uses most."""
-    spellings = summarise(
-        invoices.where(f"vendor_id <> '{UNASSIGNED}'"),
-        "vendor_id, vendor_name",
-        "count(*) AS invoices",
-        f"sum({LINE_COUNT}) AS lines",
-    )
+    known = invoices.where(f"vendor_id <> '{UNASSIGNED}'")
     return summarise(
-        spellings,
+        summarise(known, "vendor_id, vendor_name", "count(*) AS uses"),
         "vendor_id",
-        "min_by(vendor_name, struct(-invoices, vendor_name)) FILTER (WHERE vendor_name IS NOT NULL) AS vendor_name",
-        "sum(invoices) AS invoice_rows",
-        "sum(lines) AS line_rows",
+        "min_by(vendor_name, struct(-uses, vendor_name)) FILTER (WHERE vendor_name IS NOT NULL) AS vendor_name",
     )
 
 
-VENDORS = Table("vendors", gather_vendors, [VENDOR_INVOICES.only("vendor_id, vendor_name, invoice_lines")], "vendor_id")
+VENDORS = Table(
+    "vendors",
+    gather_vendors,
+    [VENDOR_INVOICES.only("vendor_id, vendor_name")],
+    key="vendor_id",
+    stands_in_for=VENDOR_MASTER,
+)
 
 
-def describe_vendors(vendors: DataFrame, payments: DataFrame, ageing: DataFrame) -> DataFrame:
+def describe_vendors(vendors: DataFrame, invoices: DataFrame, payments: DataFrame, ageing: DataFrame) -> DataFrame:
+    lines = invoices.selectExpr("vendor_id", "explode(invoice_lines)")
+    sources = {"invoice_rows": invoices, "line_rows": lines, "payment_rows": payments, "ageing_rows": ageing}
     return with_member(
-        with_row_counts(vendors, "vendor_id", payment_rows=payments, ageing_rows=ageing),
+        with_row_counts(vendors, "vendor_id", **sources),
         vendor_id=UNASSIGNED,
         vendor_name="Unassigned Vendor",
-        invoice_rows=0,
-        line_rows=0,
-        payment_rows=0,
-        ageing_rows=0,
+        **dict.fromkeys(sources, 0),
     ).selectExpr("*", f"{hash_key('vendor_id')} AS vendor_hk")
 
 
 DIM_VENDOR = Table(
     "dim_vendor",
     describe_vendors,
-    [VENDORS, VENDOR_PAYMENTS.only("vendor_id"), FCT_AP_AGEING_SNAPSHOT],
+    [
+        VENDORS,
+        VENDOR_INVOICES.only("vendor_id, invoice_lines.account_code"),
+        VENDOR_PAYMENTS.only("vendor_id"),
+        FCT_AP_AGEING_SNAPSHOT,
+    ],
     key="vendor_id",
     columns="""vendor_id string, vendor_hk string, vendor_name string, invoice_rows bigint, line_rows bigint,
         payment_rows bigint, ageing_rows bigint""",

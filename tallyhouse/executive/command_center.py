@@ -20,7 +20,9 @@ COMPANY, REGION, BUSINESS_UNIT = "Company Total", "Region Total", "Business Unit
 # Scopes overlap, so their rows must never be added together.
 IS_COMPANY = f"scope = {literal(COMPANY)}"
 
-_MEMBER_OF_SCOPE = {COMPANY: "'ALL'", REGION: "region_id", BUSINESS_UNIT: "business_unit"}
+# The column that tells a scope's members apart. The company is one member.
+_MEMBER_COLUMNS = {REGION: "region_id", BUSINESS_UNIT: "business_unit"}
+WHOLE_COMPANY = "ALL"
 
 # For each domain summary: the scopes at which it can be reported, and the measures that it supplies.
 SOURCES = {
@@ -38,18 +40,26 @@ SOURCES = {
 }
 MEASURES = [measure for _, measures in SOURCES.values() for measure in measures]
 
+_EXCERPTS = [
+    domains.excerpt(summary, [*filter(None, map(_MEMBER_COLUMNS.get, scopes)), *measures], this_year_only=True)
+    for summary, (scopes, measures) in SOURCES.items()
+]
+
 
 def build_command_center(calendar: Calendar, *summaries: DataFrame) -> DataFrame:
-    """Each summary row counts once towards each of its scopes. Takes the summaries in the order of ``SOURCES``."""
-    in_year = {source: rows.where(calendar.in_year()) for source, rows in zip(SOURCES, summaries, strict=True)}
+    """Each row counts once towards each of its scopes. Takes the year's summaries in the order of ``SOURCES``."""
+
+    def in_scopes(scopes: list[str]) -> str:
+        members = ([literal(scope), _MEMBER_COLUMNS.get(scope, literal(WHOLE_COMPANY))] for scope in scopes)
+        return fan_out("scope, member", *members)
+
+    given = dict(zip(SOURCES, summaries, strict=True))
     contributions = [
-        in_year[source].selectExpr(
-            "month", *measures, fan_out("scope, member", *([literal(s), _MEMBER_OF_SCOPE[s]] for s in scopes))
-        )
+        given[source].selectExpr("month", *measures, in_scopes(scopes))
         for source, (scopes, measures) in SOURCES.items()
     ]
-    regions = in_year[domains.RETENTION_BY_REGION].selectExpr(f"{literal(REGION)} AS scope", "region_id AS member")
-    standing = [(COMPANY, "ALL"), *((BUSINESS_UNIT, unit) for unit in BUSINESS_UNITS)]
+    regions = given[domains.RETENTION_BY_REGION].selectExpr(f"{literal(REGION)} AS scope", "region_id AS member")
+    standing = [(COMPANY, WHOLE_COMPANY), *((BUSINESS_UNIT, unit) for unit in BUSINESS_UNITS)]
     members = regions.unionByName(constant_rows(regions.sparkSession, "scope string, member string", standing))
     reported = each_month(members, literal(calendar.year_start), literal(calendar.year_end))
     return summarise(
@@ -60,10 +70,8 @@ def build_command_center(calendar: Calendar, *summaries: DataFrame) -> DataFrame
     ).where("is_reported")
 
 
-def find_untied_totals(center: DataFrame, calendar: Calendar, *summaries: DataFrame) -> DataFrame:
-    supplied = (rows.selectExpr("month", *measures) for rows, (_, measures) in zip(summaries, SOURCES.values()))
-    same = {measure: measure for measure in MEASURES}
-    return tie_out(center.where(IS_COMPANY), stack(*supplied).where(calendar.in_year()), same, by="month")
+def find_untied_totals(center: DataFrame, *summaries: DataFrame) -> DataFrame:
+    return tie_out(center.where(IS_COMPANY), stack(*summaries), {name: name for name in MEASURES}, by="month")
 
 
 _WITHIN_SCOPES = " AND ".join(
@@ -73,7 +81,7 @@ _WITHIN_SCOPES = " AND ".join(
 MART_EXECUTIVE_COMMAND_CENTER = Table(
     "mart_executive_command_center",
     build_command_center,
-    [Calendar, *SOURCES],
+    [Calendar, *_EXCERPTS],
     key="month, scope, member",
     columns="""month date, scope string, member string, actual_revenue money, actual_expense money,
         budget_revenue money, budget_expense money, forecast_revenue money, forecast_expense money,
@@ -82,7 +90,7 @@ MART_EXECUTIVE_COMMAND_CENTER = Table(
         gross_retained_arr money, net_retained_arr money, deferred_gbp money, open_ap_gbp money,
         overdue_ap_gbp money""",
     checks=[
-        Check("company totals tie to the domains", find_untied_totals, [Calendar, *SOURCES]),
+        Check("company totals tie to the domains", find_untied_totals, _EXCERPTS),
         every_row("no measure appears outside its scopes", _WITHIN_SCOPES),
     ],
     keep=Keep.IF_SHARED,

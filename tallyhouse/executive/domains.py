@@ -4,7 +4,7 @@ Company-wide reports combine these summaries and never the detailed marts, so no
 or be counted twice. The summaries do not depend on each other and are computed side by side.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +12,7 @@ from tallyhouse.dimensions.organisation import BUSINESS_UNIT
 from tallyhouse.functions.sql import literal, total, totals
 from tallyhouse.operators.frames import summarise
 from tallyhouse.payables.working_capital import MART_AP_WORKING_CAPITAL
+from tallyhouse.periods import Calendar
 from tallyhouse.planning.forecast import SCENARIO_LINES
 from tallyhouse.planning.variance import IS_BASE_CASE
 from tallyhouse.plans.tables import Keep, Table
@@ -113,7 +114,17 @@ def total_deferred_exceptions(control: DataFrame) -> DataFrame:
 
 
 def _summary(name: str, build: Callable[[DataFrame], DataFrame], detail: Table) -> Table:
-    return Table(name, build, [detail], keep=Keep.ALWAYS)
+    return Table(name, build, [detail], keep=Keep.IF_SHARED)
+
+
+def excerpt(summary: Table, columns: Iterable[str], this_year_only: bool = False) -> Table:
+    """The part of a summary that one report needs. Unless another report reads it too, no more is computed."""
+    selected = ["month", *columns]
+
+    def select(rows: DataFrame, calendar: Calendar) -> DataFrame:
+        return (rows.where(calendar.in_year()) if this_year_only else rows).select(selected)
+
+    return Table(f"excerpt_of_{summary.name}", select, [summary, Calendar], keep=Keep.IF_DEEP)
 
 
 PLAN_BY_UNIT = _summary("plan_by_unit", total_plan, SCENARIO_LINES)

@@ -9,6 +9,7 @@ from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Keep, Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.revenue.deferred import DEFERRED_BY_MONTH
+from tallyhouse.sources.masters import CONTROL_RULES
 from tallyhouse.subscriptions.arr import NET_RETENTION
 
 # The controls that each domain summary reports, and the column that counts their exceptions.
@@ -26,20 +27,16 @@ CONTROLS = {
     domains.RETENTION_BY_REGION: {"saas_retention_control_issues": "exception_count"},
 }
 
-BLOCKING, ACCEPTED, REVIEW = "Model Blocking", "Accepted Limitation", "Usable with review"
-
-# How each control's exceptions are treated. A control that is not listed needs review.
-TREATMENTS = {
-    "financial_performance_defects": BLOCKING,
-    "deferred_revenue_control_exceptions": BLOCKING,
-    "ap_control_exceptions": ACCEPTED,
-    "workforce_control_issues": ACCEPTED,
-    "saas_arr_control_issues": ACCEPTED,
-    "saas_retention_control_issues": ACCEPTED,
-    "o2c_over_applied_cash": REVIEW,
-    "o2c_collection_defects": REVIEW,
-    "revenue_governance_exceptions": REVIEW,
-}
+BLOCKING, ACCEPTED = "Model Blocking", "Accepted Limitation"
+
+# The default policy: the controls that block a month, and those whose exceptions are a known limitation.
+BLOCKING_CONTROLS = ("financial_performance_defects", "deferred_revenue_control_exceptions")
+ACCEPTED_CONTROLS = (
+    "ap_control_exceptions",
+    "workforce_control_issues",
+    "saas_arr_control_issues",
+    "saas_retention_control_issues",
+)
 
 # The measures that each domain summary supplies to the financial model.
 FEED_SOURCES = {
@@ -66,28 +63,50 @@ def count_exceptions(*summaries: DataFrame) -> DataFrame:
 CONTROL_HISTORY = Table(
     "control_history",
     count_exceptions,
-    list(CONTROLS),
+    [domains.excerpt(summary, counts.values()) for summary, counts in CONTROLS.items()],
     key="month, control_key",
     columns="month date, control_key string, exception_count bigint",
     keep=Keep.IF_SHARED,
 )
 
 
-def state_policy(spark: SparkSession) -> DataFrame:
-    return constant_rows(spark, "control_key string, treatment string", TREATMENTS.items())
+def list_default_rules(spark: SparkSession) -> DataFrame:
+    keys = [key for counts in CONTROLS.values() for key in counts]
+    return constant_rows(
+        spark,
+        "control_key string, is_blocking boolean, is_accepted boolean",
+        [(key, key in BLOCKING_CONTROLS, key in ACCEPTED_CONTROLS) for key in keys],
+    ).selectExpr("*", "if(is_blocking, 'High', 'Medium') AS severity")
 
 
-CONTROL_POLICY = Table("control_policy", state_policy, [SparkSession], key="control_key")
+DEFAULT_RULES = Table("default_control_rules", list_default_rules, [SparkSession], stands_in_for=CONTROL_RULES)
 
 
-def judge_readiness(history: DataFrame, policy: DataFrame) -> DataFrame:
-    """A month takes the status of the most serious treatment among its exceptions."""
+def decide_treatments(rules: DataFrame) -> DataFrame:
+    treatment = {
+        BLOCKING: "is_blocking",
+        ACCEPTED: "is_accepted",
+        "Usable with review": "severity IN ('High', 'Medium')",
+    }
+    return rules.selectExpr("*", f"{first_fit(treatment, 'Monitor')} AS treatment")
 
-    def treated_as(treatment: str) -> str:
-        return f"coalesce(treatment, {literal(REVIEW)}) = {literal(treatment)}"
 
-    def controls(treatment: str) -> str:
-        return listed(f"if({treated_as(treatment)} AND exception_count > 0, control_key, NULL)", "; ")
+CONTROL_POLICY = Table(
+    "control_policy",
+    decide_treatments,
+    [DEFAULT_RULES],
+    key="control_key",
+    columns="control_key string, severity string, treatment string",
+)
+
+
+def judge_readiness(history: DataFrame, policy: DataFrame) -> DataFrame:
+    """A month takes the status of its most serious exception. Any that is not blocking or accepted needs review."""
+    blocks, is_accepted = f"treatment <=> {literal(BLOCKING)}", f"treatment <=> {literal(ACCEPTED)}"
+    needs_review = f"NOT ({blocks} OR {is_accepted})"
+
+    def controls(condition: str) -> str:
+        return listed(f"if({condition} AND exception_count > 0, control_key, NULL)", "; ")
 
     status = {
         "Blocked": "blocking_count > 0",
@@ -97,11 +116,11 @@ def judge_readiness(history: DataFrame, policy: DataFrame) -> DataFrame:
     return summarise(
         history.join(policy, "control_key", "left"),
         "month",
-        f"{total('exception_count', treated_as(BLOCKING))} AS blocking_count",
-        f"{total('exception_count', treated_as(ACCEPTED))} AS accepted_count",
-        f"{total('exception_count', treated_as(REVIEW))} AS review_count",
-        f"{controls(BLOCKING)} AS blocking_controls",
-        f"{controls(REVIEW)} AS review_controls",
+        f"{total('exception_count', blocks)} AS blocking_count",
+        f"{total('exception_count', is_accepted)} AS accepted_count",
+        f"{total('exception_count', needs_review)} AS review_count",
+        f"{controls(blocks)} AS blocking_controls",
+        f"{controls(needs_review)} AS review_controls",
     ).selectExpr("*", f"{first_fit(status, 'Ready')} AS readiness_status")
 
 
@@ -141,7 +160,7 @@ def build_actuals_feed(readiness: DataFrame, calendar: Calendar, *summaries: Dat
 MART_MODEL_ACTUALS_FEED = Table(
     "mart_model_actuals_feed",
     build_actuals_feed,
-    [MODEL_READINESS, Calendar, *FEED_SOURCES],
+    [MODEL_READINESS, Calendar, *(domains.excerpt(summary, names) for summary, names in FEED_SOURCES.items())],
     key="month",
     columns="""month date, period_status string, readiness_status string, recognised_actual_gbp money,
         billed_gbp money, allocated_gbp money, open_exposure_gbp money, deferred_gbp money, spend_gbp money,

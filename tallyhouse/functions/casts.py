@@ -26,9 +26,9 @@ def to_code(column: str) -> str:
     return f"upper({to_text(column)})"
 
 
-def to_number(column: str) -> str:
-    """A decimal(18,4), rounded half away from zero. Thousands commas and exponents are accepted."""
-    parsed = f"try_cast(replace({column}, ',', '') AS decimal(18,4))"
+def to_number(column: str, places: int = 4) -> str:
+    """A decimal of 18 digits, rounded half away from zero. Thousands commas and exponents are accepted."""
+    parsed = f"try_cast(replace({column}, ',', '') AS decimal(18,{places}))"
     # One side of every ledger line is zero, so half of all amounts need no parsing.
     return f"if({column} = '0.00', 0, if({column} RLIKE r'{_NUMBER}', {parsed}, NULL))"
 

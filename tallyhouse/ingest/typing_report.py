@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.casts import to_text
 from tallyhouse.functions.sql import literal, total
 from tallyhouse.operators.frames import constant_rows, fan_out
 from tallyhouse.plans.warehouse import Warehouse
@@ -22,7 +21,7 @@ def report_typing(raw: DataFrame, extract: Extract) -> DataFrame:
     }
     values = raw.selectExpr(
         *(f"{CASTS[kind](name)} AS {name}" for name, kind in kinds.items()),
-        *(f"{to_text(name)} AS {name}_text" for name in kinds),
+        *(f"trim({name}) <> '' AS has_{name}" for name in kinds),
     )
 
     def measures(name: str, kind: Kind) -> list[str]:
@@ -32,8 +31,8 @@ def report_typing(raw: DataFrame, extract: Extract) -> DataFrame:
             literal(extract.name),
             literal(name),
             "count(*)",
-            f"count(*) - count({name}_text)",
-            f"count({name}_text) - count({name})",
+            f"count(*) - count_if(has_{name})",
+            f"count_if(has_{name}) - count({name})",
             f"cast({value_sum} AS decimal(38,4))",
             *(f"{bound}({name})" if is_date else "date(NULL)" for bound in ("min", "max")),
         ]

@@ -11,6 +11,7 @@ from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Keep, Table, opens_at_previous_close, ties_to
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import LEDGER
+from tallyhouse.sources.masters import OPENING_BALANCES
 
 _SIDES = both("debits_*", "credits_*")
 _ACCOUNT = "account_code, currency"
@@ -124,6 +125,7 @@ OPENING_POSITION = Table(
     read_opening_position,
     [LEDGER.only("posting_period, account_code, debit_gbp, credit_gbp"), Calendar],
     key="as_of_date",
+    stands_in_for=OPENING_BALANCES,
 )
 
 

@@ -213,7 +213,15 @@ REVIEWED_RECEIPTS = Table(
 )
 REVIEWED_RECOGNITION = Table("reviewed_recognition", review_recognition, [POSTING_SCHEDULE])
 REVIEWED_VENDOR_INVOICES = Table(
-    "reviewed_vendor_invoices", review_vendor_invoices, [VENDOR_INVOICES], keep=Keep.ALWAYS
+    "reviewed_vendor_invoices",
+    review_vendor_invoices,
+    [
+        VENDOR_INVOICES.only(
+            """posting_date, currency, total_local, total_gbp, invoice_lines.account_code,
+            invoice_lines.line_amount_local, invoice_lines.line_amount_gbp"""
+        )
+    ],
+    keep=Keep.ALWAYS,
 )
 REVIEWED_VENDOR_PAYMENTS = Table(
     "reviewed_vendor_payments", review_vendor_payments, [VENDOR_PAYMENTS.only(f"{_PAYMENT}, payment_status")]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import holds, literal, names, one_of
 from tallyhouse.operators.checks import repeated_keys
-from tallyhouse.operators.frames import fan_out, stack
+from tallyhouse.operators.frames import fan_out, filter_here, stack
 from tallyhouse.operators.joins import orphans
 
 
@@ -63,7 +63,7 @@ def find_failures(
     per_row = [each for each in expectations if each.fails_if]
     if per_row:
         outcomes = ([literal(each.test), literal(each.subject), each.fails_if] for each in per_row)
-        suspects = rows.where(f"array_contains(array({', '.join(each.fails_if for each in per_row)}), true)")
+        suspects = filter_here(rows, " OR ".join(f"({each.fails_if})" for each in per_row))
         judged = suspects.selectExpr("struct(*) AS row", fan_out("test, subject, fails", *outcomes)).where("fails")
         failures.append(judged.selectExpr("test", "subject", "1L AS failing_rows", "to_json(row) AS evidence"))
     for each in expectations:

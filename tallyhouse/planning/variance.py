@@ -13,6 +13,19 @@ from tallyhouse.plans.warehouse import Warehouse
 # A variance within this many pounds of zero is on plan.
 ON_PLAN_WITHIN = "0.05"
 
+# A plan line belongs to the first group with a keyword in its planning driver or a matching account code.
+DRIVER_GROUPS = {
+    "Revenue": (["REVENUE"], "41%"),
+    "Payroll": (["PAYROLL"], "6100"),
+    "Cloud Infrastructure": (["HOSTING", "CLOUD"], "5100"),
+    "Sales & Marketing": (["MARKETING"], "6200"),
+    "Customer Support": (["SUPPORT"], "5200"),
+    "Software Tools": (["SOFTWARE"], "6300"),
+    "Facilities": (["OFFICE"], "6400"),
+    "Professional Fees": (["PROFESSIONAL"], "6500"),
+    "Travel & Entertainment": (["TRAVEL"], "6600"),
+}
+
 # Every scenario repeats the same actuals and budget, so totals must be taken from one of them only.
 IS_BASE_CASE = f"scenario = {literal(BASE_CASE)}"
 
@@ -83,6 +96,33 @@ TOP_ACCOUNT_VARIANCES = Table(
 )
 
 
+def explain_variances(lines: DataFrame) -> DataFrame:
+    """The effect of each group of planning drivers on profit against budget, in each scenario and month."""
+    fits = {
+        group: " OR ".join(
+            [f"account_code LIKE {literal(accounts)}", *(f"planning_driver ILIKE '%{word}%'" for word in keywords)]
+        )
+        for group, (keywords, accounts) in DRIVER_GROUPS.items()
+    }
+    return summarise(
+        judge_performance(lines),
+        ["scenario", "month", f"{first_fit(fits, 'Other')} AS driver_group", "period_status"],
+        "count(*) AS line_count",
+        "count_if(favourability = 'Adverse') AS adverse_lines",
+        "sum(if(account_class = 'Expense', -judged, judged)) AS profit_effect_gbp",
+    )
+
+
+VARIANCE_BY_CAUSE = Table(
+    "variance_by_cause",
+    explain_variances,
+    [SCENARIO_LINES],
+    key="scenario, month, driver_group",
+    columns="""scenario string, month date, driver_group string, period_status string, line_count bigint,
+        adverse_lines bigint, profit_effect_gbp money""",
+)
+
+
 def mart_financial_performance(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Publish actual, budget and forecast with their variances for every plan line and scenario."""
     return Warehouse(spark, source_dir, target_dir).publish(MART_FINANCIAL_PERFORMANCE)
@@ -91,3 +131,8 @@ def mart_financial_performance(spark: SparkSession, source_dir: str, target_dir:
 def top_account_variances(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twelve largest department and account variances against budget in each closed month."""
     return Warehouse(spark, source_dir).frame(TOP_ACCOUNT_VARIANCES)
+
+
+def variance_by_cause(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bridge from budgeted to actual or forecast profit, by group of planning drivers."""
+    return Warehouse(spark, source_dir).frame(VARIANCE_BY_CAUSE)

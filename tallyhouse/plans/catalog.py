@@ -11,11 +11,11 @@ from tallyhouse.plans.tables import Table
 from tallyhouse.prediction import churn, late_payment
 from tallyhouse.quality import exceptions, source_tests, tieouts
 from tallyhouse.receivables import ageing as receivables_ageing
-from tallyhouse.receivables import collections
+from tallyhouse.receivables import collections, exchange
 from tallyhouse.receivables import facts as receivables
 from tallyhouse.revenue import deferred, recognition, waterfall
 from tallyhouse.serving import slices, trends
-from tallyhouse.subscriptions import arr, billing, events, replay, states
+from tallyhouse.subscriptions import arr, billing, events, pricing, replay, states
 from tallyhouse.workforce import headcount, payroll
 
 DIMENSIONS = (
@@ -77,11 +77,13 @@ REPORTS: dict[Table, list[Table]] = {
     billing.BILLING_RUN: [billing.BILLING_RUN_LINES],
     events.SUBSCRIPTION_CONTINUITY_BREAKS: [],
     arr.ARR_WALK: [],
+    pricing.SUBSCRIPTION_PRICES: [],
     recognition.REVENUE_RECOGNITION_SCHEDULE: [recognition.UNSCHEDULED_LINES],
     deferred.DEFERRED_REVENUE_ROLLFORWARD: [],
     receivables_ageing.AR_AGEING_SNAPSHOTS: [],
     receivables_ageing.AR_COLLECTION_STATUS: [],
     collections.PAYMENT_DELAY_PERCENTILES: [],
+    exchange.CONVERTED_RECEIPTS: [exchange.MISSING_RATES],
     payables.DUPLICATE_VENDOR_INVOICES: [],
     close.JOURNAL: [close.REJECTED_DOCUMENTS, close.JOURNAL_SUMMARY],
     balances.TRIAL_BALANCE: [balances.LINES_WITHOUT_PERIOD],
@@ -97,6 +99,7 @@ REPORTS: dict[Table, list[Table]] = {
     headcount.MANAGEMENT_CHAIN_COST: [],
     budget.OPERATING_PLAN: [budget.OPERATING_PLAN_VERSION],
     variance.TOP_ACCOUNT_VARIANCES: [],
+    variance.VARIANCE_BY_CAUSE: [],
     command_center.EXECUTIVE_KPIS: [],
     readiness.CONTROL_HISTORY: [],
     readiness.MODEL_READINESS: [readiness.CONTROL_POLICY],

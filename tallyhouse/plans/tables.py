@@ -20,7 +20,8 @@ class Keep(Enum):
 
     NEVER = "cheap to recompute, or much larger than its inputs"
     IF_SHARED = "when several tables of one run read it"
-    ALWAYS = "each reader scans it more than once, or it sums up a long plan"
+    IF_DEEP = "unless its inputs are written: a small result that ends a long plan"
+    ALWAYS = "its readers scan it more than once, or it sums up whole extracts"
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,8 @@ class Table:
     checks: Sequence[Check] = ()
     """Invariants of the transform. Faults in the source data are flagged in columns and never fail these."""
     keep: Keep = Keep.NEVER
+    stands_in_for: Extract | None = None
+    """Master data that is read instead of this table when the source folder holds it."""
 
     def __call__(self, *arguments: DataFrame | Calendar | SparkSession) -> DataFrame:
         rows = self.build(*arguments)

@@ -75,6 +75,10 @@ class Warehouse:
         _raise_first(self.run(publish=[table, *companions], keep=keep))
         return self._stored[table]
 
+    def provide(self, table: Table, rows: DataFrame) -> None:
+        """Use these rows wherever the table is an input, instead of computing it."""
+        self._stored[table] = rows
+
     def attach(self, tables: Iterable[Table]) -> None:
         """Read those of the tables that an earlier run has published instead of computing them."""
         for table in tables:
@@ -97,6 +101,8 @@ class Warehouse:
         if self.run_id:
             self.attach(table for table in publish if self._is_from_this_run(table))
         pending = [table for table in publish if table not in self._published]
+        needed = upstream([*pending, *read])
+        self._use_supplied_masters(needed)
         reads = self._trace([*pending, *read], pending)
         written = _choose_written(reads, read, {*pending, *keep})
         store = self.store if pending else None
@@ -112,7 +118,7 @@ class Warehouse:
 
         started: dict[Table, Future] = {}
         awaited: dict[Table, dict[Table, Future]] = {}
-        extracts = {source.name: source for source in upstream([*pending, *read]) if isinstance(source, Extract)}
+        extracts = {source.name: source for source in needed if isinstance(source, Extract)}
         with ThreadPoolExecutor(len(written) + len(extracts) or 1) as pool:
             # Opening an extract takes a Spark job. If one fails here, it fails again for each table that reads it.
             for extract in extracts.values():
@@ -124,6 +130,12 @@ class Warehouse:
                     awaited[table] = {table: started[table]}
         return {table: future.exception() for table, future in started.items()}
 
+    def _use_supplied_masters(self, sources: Iterable[Input]) -> None:
+        for table in sources:
+            master = isinstance(table, Table) and table not in self._stored and table.stands_in_for
+            if master and self._source.holds(master):
+                self.provide(table, self._compose(master))
+
     def _trace(self, targets: Sequence[Input], pending: Collection[Table]) -> dict[Table, list[Table]]:
         """The tables still to compute, inputs first, each with those of them that it reads."""
         reads: dict[Table, list[Table]] = {}
@@ -178,11 +190,12 @@ def _choose_written(reads: dict[Table, list[Table]], returned: Sequence[Input],
     written = set()
     for table in reversed(reads):
         is_shared = table.keep is Keep.IF_SHARED and times_read[table] > 1
-        if table in required or table.keep is Keep.ALWAYS or is_shared:
+        if table in required or table.keep in (Keep.ALWAYS, Keep.IF_DEEP) or is_shared:
             written.add(table)
         for source in reads[table]:
             times_read[source] += 1 if table in written else times_read[table]
-    return written
+    shallow = {table for table in written - required if table.keep is Keep.IF_DEEP and written.issuperset(reads[table])}
+    return written - shallow
 
 
 def _staging_table(extract: Extract) -> Table | None:

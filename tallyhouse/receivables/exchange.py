@@ -2,11 +2,27 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.casts import to_number
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.money import pence
 from tallyhouse.operators.frames import summarise
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.store import TableStore
+from tallyhouse.plans.tables import Table
+from tallyhouse.sources.extracts import PAYMENTS
+from tallyhouse.sources.masters import RATES
+
+
+def average_rates(quotes: DataFrame) -> DataFrame:
+    """Each currency's mean rate per month, from daily or monthly quotes. Unreadable quotes are ignored."""
+    readable = quotes.selectExpr("*", f"{to_number('rate_to_gbp', places=6)} AS quote")
+    return summarise(
+        readable.where("quote > 0 AND rate_date IS NOT NULL AND currency <> 'UNKNOWN'"),
+        ["currency", f"{month_of('rate_date')} AS month"],
+        "round(avg(quote), 6) AS rate",
+    )
+
+
+MONTHLY_RATES = Table("monthly_rates", average_rates, [RATES], key="currency, month")
 
 
 def convert_receipts(payments: DataFrame, rates: DataFrame) -> DataFrame:
@@ -25,19 +41,25 @@ def convert_receipts(payments: DataFrame, rates: DataFrame) -> DataFrame:
         "currency",
         "month",
         "cast(if(currency = 'GBP', 1, quoted_rate) AS decimal(38,6)) AS rate",
-        f"cast({pence(product)} AS decimal(38,4)) AS converted_gbp",
+        f"{pence(product)} AS converted_gbp",
         "payment_amount_gbp - converted_gbp AS difference_gbp",
         "rate IS NULL AS rate_missing",
     )
 
 
+CONVERTED_RECEIPTS = Table(
+    "converted_receipts",
+    convert_receipts,
+    [PAYMENTS.only("payment_date, currency, payment_amount_local, payment_amount_gbp"), MONTHLY_RATES],
+    key="payment_id",
+    columns="""payment_id string, currency string, month date, rate decimal(38,6), converted_gbp money,
+        difference_gbp money, rate_missing boolean""",
+)
+
+
 def list_missing_rates(converted: DataFrame) -> DataFrame:
     """The currency and month pairs for which treasury still has to supply a rate."""
     return summarise(converted.where("rate_missing"), "currency, month", "count(*) AS payment_count")
 
 
-def publish_conversion(store: TableStore, payments: DataFrame, rates: DataFrame) -> DataFrame:
-    """Publish the converted receipts and the missing rates, and return the former."""
-    converted = store.replace("converted_receipts", convert_receipts(payments, rates))
-    store.replace("missing_rates", list_missing_rates(converted))
-    return converted
+MISSING_RATES = Table("missing_rates", list_missing_rates, [CONVERTED_RECEIPTS], key="currency, month")

@@ -13,6 +13,7 @@ from tallyhouse.plans.tables import Keep, Table, every_row, opens_at_previous_cl
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.revenue.recognition import EARNING_LINES, IS_BILLED, REVENUE_RECOGNITION_SCHEDULE
 from tallyhouse.sources.extracts import LEDGER
+from tallyhouse.sources.masters import DEFERRED_REVENUE_REPORT
 
 _SERIES = "currency, revenue_category"
 _FLOWS = both("billings_*", "recognised_*")
@@ -111,6 +112,7 @@ REPORTED_ROLLFORWARD = Table(
         )
     ],
     key="currency, month",
+    stands_in_for=DEFERRED_REVENUE_REPORT,
 )
 
 

@@ -13,13 +13,19 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 12
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A build compiles over a thousand generated classes, and by default Spark remembers a hundred.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and tests. Without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("tallyhouse").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def task_count(spark: SparkSession) -> int:

@@ -26,16 +26,21 @@ class SourceFolder:
         self._opened: dict[str, DataFrame] = {}
         self._opening: dict[str, Lock] = defaultdict(Lock)
 
+    def holds(self, extract: Extract) -> bool:
+        return bool(self._paths(extract))
+
     def read(self, extract: Extract) -> DataFrame:
         with self._opening[extract.name]:
             if extract.name not in self._opened:
                 self._opened[extract.name] = self._open(extract)
             return self._opened[extract.name]
 
+    def _paths(self, extract: Extract) -> list[str]:
+        delivered = f"{self._store.root}/{extract.name}.parquet"
+        return [delivered] if self._store.files.exists(delivered) else self._store.current_paths(extract.raw_table)
+
     def _open(self, extract: Extract) -> DataFrame:
-        store = self._store
-        delivered = f"{store.root}/{extract.name}.parquet"
-        paths = [delivered] if store.files.exists(delivered) else store.current_paths(extract.raw_table)
+        store, paths = self._store, self._paths(extract)
         if not paths:
             raise FileNotFoundError(f"{store.root} holds no extract {extract.name}")
         rows = store.spark.read.parquet(*paths)

@@ -103,8 +103,12 @@ class Extract:
         return [name for name, kind in self.columns.items() if kind in kinds]
 
     def only(self, columns: str) -> "Extract":
-        """The id and the given columns. Removing repeats shuffles every column, so ask for few."""
-        return replace(self, columns={name: self.columns[name] for name in [self.id_column, *names(columns)]})
+        """The id and the given columns or ``list.field``s. Removing repeats shuffles them all, so ask for few."""
+        chosen = {}
+        for name, _, field in (column.partition(".") for column in [self.id_column, *names(columns)]):
+            kind = self.columns[name]
+            chosen[name] = {**chosen.get(name, {}), field: kind[field]} if field else kind
+        return replace(self, columns=chosen)
 
     def raw(self) -> "Extract":
         return replace(self, form=Form.RAW)

@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import first_fit
 from tallyhouse.operators.frames import summarise
 from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.tables import Table
+from tallyhouse.sources.extracts import SUBSCRIPTIONS
+from tallyhouse.sources.masters import PRICES
 
 
 def look_up_prices(subscriptions: DataFrame, price_book: DataFrame) -> DataFrame:
     """Price each subscription from the latest active row for its product, segment and currency.
 
-    Without one, the GBP price of the same product and segment stands in, unconverted. ``price_book`` has
-    ``price_id``, ``product_id``, ``customer_segment``, ``currency``, ``effective_date``, ``list_price``
-    and ``is_active``; of rows with the same date, the greatest ``price_id`` wins.
+    Without one, the GBP price of the same product and segment stands in, unconverted. Of price rows with
+    the same date, the greatest ``price_id`` wins.
     """
     offer = "product_id, customer_segment"
     current = summarise(
@@ -30,3 +32,13 @@ def look_up_prices(subscriptions: DataFrame, price_book: DataFrame) -> DataFrame
         "price.list_price",
         "price.effective_date",
     )
+
+
+SUBSCRIPTION_PRICES = Table(
+    "subscription_prices",
+    look_up_prices,
+    [SUBSCRIPTIONS.only("product_id, customer_segment, currency"), PRICES],
+    key="subscription_id",
+    columns="""subscription_id string, price_source string, price_currency string, list_price decimal(18,4),
+        effective_date date""",
+)

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.crosscheck import Statements
+from tallyhouse.sources import masters
 from tallyhouse.sources.extracts import EXTRACTS
 from tallyhouse.sources.staging import Extract, Kind
 
@@ -34,10 +35,10 @@ def write_extract(path: Path, extract: Extract, rows: Sequence[Mapping[str, obje
 
 
 def write_extracts(folder: Path, **rows_by_extract: Sequence[Mapping[str, object]]) -> str:
-    """A source folder with all twelve extracts, empty unless rows are given."""
-    assert set(rows_by_extract) <= {extract.name for extract in EXTRACTS}
-    for extract in EXTRACTS:
-        write_extract(folder / f"{extract.name}.parquet", extract, rows_by_extract.get(extract.name, []))
+    """A source folder with all twelve extracts, empty unless rows are given, and any master data that is given."""
+    known = {each.name: each for each in (*EXTRACTS, *vars(masters).values()) if isinstance(each, Extract)}
+    for name, rows in ({extract.name: [] for extract in EXTRACTS} | rows_by_extract).items():
+        write_extract(folder / f"{name}.parquet", known[name], rows)
     return str(folder)
 
 

@@ -13,6 +13,8 @@ from tallyhouse.revenue.recognition import REVENUE_RECOGNITION_SCHEDULE
 from tallyhouse.serving.slices import SLICES
 from tallyhouse.subscriptions.replay import SUBSCRIPTION_TIMELINE_REPLAY
 from tallyhouse.subscriptions.states import FCT_SUBSCRIPTION_MONTHLY_STATES
+from tests.messy import messy_extracts
+from tests.support import write_extracts
 
 
 def plan_of(frame) -> str:
@@ -31,11 +33,14 @@ def large(spark):
 
 
 @pytest.fixture(scope="module")
-def plans(large, messy_dir):
+def plans(large, tmp_path_factory):
     """Each table's own plan, over stored inputs."""
+    source_dir = write_extracts(
+        tmp_path_factory.mktemp("all"), **messy_extracts(seed=1), price_book=[], exchange_rates=[]
+    )
     tables = [source for source in upstream([*LAYER_OF, *REPORTS, *SLICES]) if isinstance(source, Table)]
     inputs = list({source for table in tables for source in table.inputs})
-    frames = dict(zip(inputs, Warehouse(large, messy_dir).frames(*inputs, keep=tables)))
+    frames = dict(zip(inputs, Warehouse(large, source_dir).frames(*inputs, keep=tables)))
     return {table: plan_of(table(*map(frames.get, table.inputs))) for table in tables}
 
 

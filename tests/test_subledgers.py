@@ -1,12 +1,10 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
-from tallyhouse.operators.frames import constant_rows
 from tallyhouse.payables.ageing import FCT_AP_AGEING_SNAPSHOT
 from tallyhouse.receivables.ageing import AR_AGEING_SNAPSHOTS
 from tallyhouse.receivables.collections import MART_CUSTOMER_COLLECTIONS, payment_delay_percentiles
-from tallyhouse.receivables.exchange import publish_conversion
-from tallyhouse.sources.extracts import PAYMENTS
+from tallyhouse.receivables.exchange import CONVERTED_RECEIPTS, MISSING_RATES
 from tests.support import SecondOpinion, records, sample_dir, tuples
 
 
@@ -64,7 +62,7 @@ def test_payables_buckets_change_at_their_edges(warehouse_of):
     assert tuples(aged, "days_past_due bucket") == [(None, "Unknown"), *expected.items()]
 
 
-def test_a_missing_rate_is_surfaced_and_never_taken_as_one(spark, warehouse_of):
+def test_a_missing_rate_is_surfaced_and_never_taken_as_one(warehouse_of):
     warehouse = warehouse_of(
         billing_payments=records(
             "payment_id currency payment_date payment_amount_*",
@@ -72,14 +70,16 @@ def test_a_missing_rate_is_surfaced_and_never_taken_as_one(spark, warehouse_of):
             ("P2", "USD", "2026-02-01", "100"),
             ("P3", "GBP", None, "100.005"),
             ("P4", "EUR", "2026-01-01", "0.005"),
-        )
-    )
-    rates = constant_rows(
-        spark,
-        "currency string, month date, rate decimal(18,6)",
-        [("USD", date(2026, 1, 1), Decimal("1.234550")), ("EUR", date(2026, 1, 1), Decimal("0.999999"))],
+        ),
+        exchange_rates=records(
+            "rate_id currency rate_date rate_to_gbp",
+            ("R1", "USD", "2026-01-02", "1.234549"),
+            ("R2", "USD", "2026-01-30", "1.234551"),
+            ("R3", "USD", "2026-02-02", "n/a"),
+            ("R4", "EUR", "2026-01-02", "0.999999"),
+        ),
     )
-    converted = publish_conversion(warehouse.store, warehouse.frame(PAYMENTS), rates)
+    converted = warehouse.publish(CONVERTED_RECEIPTS, MISSING_RATES)
     assert tuples(converted, "payment_id converted_gbp rate_missing") == [
         ("P1", Decimal("123.46"), False),
         ("P2", None, True),
