@@ -16,7 +16,7 @@ from tallyhouse.operators.checks import overall_verdict
 from tallyhouse.periods import Calendar
 from tallyhouse.plans import catalog
 from tallyhouse.plans.build import BuildError, build_warehouse
-from tallyhouse.plans.warehouse import ValidationError, Warehouse
+from tallyhouse.plans.warehouse import STAGING_TABLES, ValidationError, Warehouse
 from tallyhouse.quality.gate import GATE_VERDICT, SOURCE_QUALITY_GATE
 from tallyhouse.quality.suite import run_suite
 from tallyhouse.serving import dashboard, exports
@@ -56,7 +56,7 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     target = getattr(options, "target", built)
     warehouse = Warehouse(spark, options.source, target, calendar, getattr(options, "run_id", ""))
     if built:
-        warehouse.attach(catalog.LAYER_OF)
+        warehouse.attach([*STAGING_TABLES.values(), *catalog.LAYER_OF])
     return warehouse
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import assign, summarise
 from tallyhouse.sources.scratch import materialise
 
+ROWS_PER_BLOCK = 2**13
+
 # How the aggregate over earlier blocks and the aggregate within a block combine.
 _COMBINE = {
     "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
@@ -22,23 +24,19 @@ def with_preceding(rows: DataFrame, key: str, order: Sequence[str], **aggregates
     struct that starts with the ``order`` columns is the latest earlier row. ``order`` must be unique
     within a key, and keys must not be null.
 
-    The rows are cut into blocks of even size by range of key and order, so a hot key spreads over
-    many. Windows run within a block, and each block is then given the aggregate of the blocks before it.
+    The rows are sorted and cut into small blocks, so a hot key spreads over many. Windows run within a
+    block, and each block is then given the aggregate of the key's blocks before it.
     """
-    ranged = rows.repartitionByRange(key, *order).selectExpr("*", "spark_partition_id() AS _block")
+    ordered = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    numbered = ordered.selectExpr("*", f"monotonically_increasing_id() DIV {ROWS_PER_BLOCK} AS _block")
     # Range boundaries come from a sample; writing the blocks makes both readers below agree on them.
-    blocks = materialise(ranged, "blocks")
+    blocks = materialise(numbered, "blocks")
 
     def before(partition: str, ordering: str) -> str:
         return f"OVER (PARTITION BY {partition} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
-    # Only the first and last key of a block can reach into another block, so these two broadcasts
-    # hold at most two rows per block.
-    edges = summarise(blocks, "_block", f"array(min({key}), max({key})) AS ends").selectExpr(f"explode(ends) AS {key}")
     per_block = summarise(
-        blocks.join(F.broadcast(edges), key, "left_semi"),
-        [key, "_block"],
-        *(f"{function}({value}) AS {name}" for name, (function, value) in aggregates.items()),
+        blocks, [key, "_block"], *(f"{function}({value}) AS {name}" for name, (function, value) in aggregates.items())
     )
     carried = per_block.selectExpr(
         key,
@@ -50,7 +48,7 @@ def with_preceding(rows: DataFrame, key: str, order: Sequence[str], **aggregates
         name: _COMBINE[function].format(f"_{name}", f"{function}({value}) {window}")
         for name, (function, value) in aggregates.items()
     }
-    joined = blocks.join(F.broadcast(carried), [key, "_block"], "left")
+    joined = blocks.join(carried, [key, "_block"], "left")
     return assign(joined, **combined).drop("_block", *(f"_{name}" for name in aggregates))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.checks import count_failures
 from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Input, Keep, Table, same_rows, upstream
-from tallyhouse.session import in_session
+from tallyhouse.session import in_session, side_by_side
 from tallyhouse.sources.extracts import EXTRACTS
 from tallyhouse.sources.folder import SourceFolder
 from tallyhouse.sources.scratch import materialise, scratch_path
@@ -81,10 +81,9 @@ class Warehouse:
 
     def attach(self, tables: Iterable[Table]) -> None:
         """Read those of the tables that an earlier run has published instead of computing them."""
-        for table in tables:
-            if self.store.exists(table.name):
-                self._stored[table] = self.store.read(table.name)
-                self._published.add(table)
+        found = [table for table in tables if self.store.exists(table.name)]
+        self._stored.update(zip(found, side_by_side(self.spark, lambda table: self.store.read(table.name), found)))
+        self._published.update(found)
 
     def run(
         self,

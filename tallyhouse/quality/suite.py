@@ -14,7 +14,7 @@ from tallyhouse.operators.frames import constant_rows, stack, summarise, with_ov
 from tallyhouse.payables.facts import DUPLICATE_VENDOR_INVOICES
 from tallyhouse.plans.catalog import LAYER_OF
 from tallyhouse.plans.tables import Check, Keep, Table
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.plans.warehouse import STAGING_TABLES, Warehouse
 from tallyhouse.quality import exceptions
 from tallyhouse.quality.declarations import DESIRED, REQUIRED
 from tallyhouse.quality.source_tests import SOURCE_EXPECTATIONS
@@ -110,7 +110,7 @@ def run_suite(warehouse: Warehouse, subjects: Sequence[Subject] = SUBJECTS) -> D
     Tables that the warehouse has already published are tested as stored; the others are computed first.
     """
 
-    def judge(failures: DataFrame) -> DataFrame:
+    def tally(failures: DataFrame) -> DataFrame:
         declared = constant_rows(
             warehouse.spark,
             "layer string, table_name string, test string, subject string, severity string",
@@ -126,9 +126,9 @@ def run_suite(warehouse: Warehouse, subjects: Sequence[Subject] = SUBJECTS) -> D
         ).selectExpr("*", f"{status} AS status")
 
     failing_rows = Table("test_failures", stack, [subject.failures() for subject in subjects])
-    results = Table("test_results", judge, [failing_rows], key="table_name, test, subject")
+    results = Table("test_results", tally, [failing_rows], key="table_name, test, subject")
     verdict = Table("test_verdict", overall_verdict, [results])
-    warehouse.attach(TESTED_TABLES)
+    warehouse.attach([*STAGING_TABLES.values(), *TESTED_TABLES])
     published = warehouse.publish(results, failing_rows, verdict, keep=TESTED_TABLES)
     return with_overall(published, warehouse.frame(verdict), overall_verdict="max(verdict)")
 

@@ -39,6 +39,11 @@ class Files:
             for name, status in found
         )
 
+    def count(self, folder: str) -> int:
+        """The number of :meth:`entries`, without fetching each from the JVM."""
+        system, location = self._open(folder)
+        return len(system.listStatus(location)) if system.exists(location) else 0
+
     def size(self, path: str) -> int:
         """Bytes in a file, or in everything below a folder."""
         system, location = self._open(path)

@@ -5,7 +5,7 @@ that folder. A job that stops halfway leaves the previous contents in place, a r
 half-written table, and nothing has to be renamed or deleted.
 
     <root>/<table>/<version>/part-*
-    <root>/<table>/_commits/<sequence>.<replace|append>.<version>.<label>
+    <root>/<table>/_commits/<sequence>.<replace|append>.<version>.<label>.commit
 
 One writer per table is assumed.
 """
@@ -44,6 +44,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.format = file_format
         self.files = Files(spark)
+        self._histories: dict[str, list[Commit]] = {}
 
     def draft(self, table: str, rows: DataFrame) -> Draft:
         """Write rows that can be inspected before :meth:`commit` publishes them."""
@@ -54,8 +55,11 @@ class TableStore:
 
     def commit(self, draft: Draft, mode: str = REPLACE, label: str = "") -> DataFrame:
         """Publish a draft. ``label`` names the run or batch, so that a restart can tell what is done."""
-        marker = f"{len(self.history(draft.table)) + 1:08d}.{mode}.{draft.version}.{quote(label, safe='')}"
+        history = self.history(draft.table)
+        commit = Commit(len(history) + 1, mode, draft.version, label)
+        marker = f"{commit.sequence:08d}.{mode}.{draft.version}.{quote(label, safe='')}.commit"
         self.files.create(f"{self._path(draft.table, '_commits')}/{marker}")
+        self._histories[draft.table] = [*history, commit]
         return draft.rows
 
     def replace(self, table: str, rows: DataFrame, label: str = "") -> DataFrame:
@@ -77,8 +81,14 @@ class TableStore:
         return bool(self.history(table))
 
     def history(self, table: str) -> list[Commit]:
-        markers = (entry.name.split(".", 3) for entry in self.files.entries(self._path(table, "_commits")))
-        return [Commit(int(number), mode, version, unquote(label)) for number, mode, version, label in markers]
+        """A table's commits, oldest first. A stream makes many, so they are read again only if there are new ones."""
+        folder = self._path(table, "_commits")
+        if self.files.count(folder) != len(self._histories.setdefault(table, [])):
+            markers = (entry.name.removesuffix(".commit").split(".", 3) for entry in self.files.entries(folder))
+            self._histories[table] = [
+                Commit(int(sequence), mode, version, unquote(label)) for sequence, mode, version, label in markers
+            ]
+        return self._histories[table]
 
     def has_applied(self, table: str, label: str) -> bool:
         return any(commit.label == label for commit in self.history(table))

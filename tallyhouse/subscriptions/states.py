@@ -58,7 +58,9 @@ def accumulate_states(
     dated = _in_calendar(events, calendar)
     owners = summarise(dated, _KEY, "max(struct(event_date, event_sequence, event_id, customer_id)) AS latest")
     accounts = attach_accounts(owners.select(_KEY, "latest.customer_id"), subscriptions, customers)
-    balances = with_overall(spread(event_months, _KEY), dated, latest_month=month_of("max(event_date)")).selectExpr(
+    balances = with_overall(
+        spread(event_months, _KEY), owners, latest_month=month_of("max(latest.event_date)")
+    ).selectExpr(
         *event_months.columns,
         f"{standing_until(_KEY, 'latest_month')} AS last_month",
         f"{to_date('sum(net_arr)', _KEY)} AS ending_arr",

@@ -4,7 +4,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import checks
+from tallyhouse.operators import checks, ordered
 from tallyhouse.operators.expectations import accepted_values, find_failures, not_null, relationship, rule, unique
 from tallyhouse.operators.frames import constant_rows, filter_here
 from tallyhouse.operators.hierarchy import roll_up
@@ -55,7 +55,8 @@ def test_fill_months_gives_every_key_every_month_in_every_currency(spark):
     assert [row for row in filled if row[3]] == [(1, "GBP", JANUARY, 5), (2, "USD", MARCH, 7)]
 
 
-def test_preceding_aggregates_cross_the_blocks_of_a_hot_key(spark):
+def test_preceding_aggregates_cross_the_blocks_of_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_BLOCK", 64)
     rows = spark.range(3000).selectExpr("if(id % 3 < 2, 500, id % 700) AS key", "nullif(id % 5, 0) AS day", "id")
     result = with_preceding(rows, "key", ["day", "id"], earlier=("sum", "1"), prior=("max", "struct(day, id)"))
     window = "OVER (PARTITION BY key ORDER BY day, id)"

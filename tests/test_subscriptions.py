@@ -2,6 +2,7 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
+from tallyhouse.operators import ordered
 from tallyhouse.operators.frames import constant_rows
 from tallyhouse.session import default_settings
 from tallyhouse.sources.store import TableStore
@@ -12,7 +13,8 @@ from tallyhouse.subscriptions.replay import SUBSCRIPTION_TIMELINE_REPLAY, UNREPL
 from tests.support import records, tuples, write_extracts
 
 
-def test_replay_of_a_hot_subscription_agrees_with_a_simple_loop(spark, warehouse_of):
+def test_replay_of_a_hot_subscription_agrees_with_a_simple_loop(spark, warehouse_of, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_BLOCK", 64)
     random = Random(2)
     kinds = ["expansion", "contraction", "price_increase", "renewal"] * 30 + ["new", "new", "churn", "pause"]
     events = [
