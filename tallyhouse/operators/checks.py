@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.money import beyond, verdict
-from tallyhouse.functions.sql import holds, literal, names, total
+from tallyhouse.functions.sql import holds, literal, names, quoted, total
 from tallyhouse.operators.frames import stack, summarise
 from tallyhouse.operators.months import previous
 
@@ -51,6 +51,13 @@ def continuity_breaks(rows: DataFrame, keys: str, balances: Mapping[str, str]) -
     return rows.selectExpr("*", f"{broken} AS _broken").where("_broken").drop("_broken")
 
 
+def checksum(rows: DataFrame) -> DataFrame:
+    """One row: the ``row_count`` and a ``checksum`` that does not depend on row order. Needs no shuffle."""
+    # Spark's hashes skip nulls, so each value is preceded by whether it is there.
+    values = ", ".join(f"isnull({quoted(name)}), {quoted(name)}" for name in rows.columns)
+    return rows.selectExpr("count(*) AS row_count", f"sum(cast(xxhash64({values}) AS decimal(28,0))) AS checksum")
+
+
 def compare_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row: the left ``row_count``, and the ``differing_rows`` that only one side holds, with multiplicity."""
     sides = left.selectExpr("*", "true AS _is_left").unionByName(right.selectExpr("*", "false AS _is_left"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.executive.command_center import MART_EXECUTIVE_COMMAND_CENTER
 from tallyhouse.executive.readiness import CONTROL_HISTORY, MART_MODEL_ACTUALS_FEED
-from tallyhouse.operators.checks import compare_rows
+from tallyhouse.operators.checks import checksum, compare_rows
 from tallyhouse.operators.frames import constant_rows
 from tallyhouse.plans.catalog import DIMENSIONS, MARTS
 from tallyhouse.plans.tables import Table
@@ -40,6 +40,12 @@ def export_store(spark: SparkSession, output_dir: str, format_name: str) -> Tabl
     return TableStore(spark, f"{output_dir}/{format_name}", FORMATS[format_name])
 
 
+def count_differences(exported: DataFrame, source: DataFrame) -> tuple[int, int]:
+    """The exported rows, and those found on one side only. Rows are matched one by one only if the checksums differ."""
+    read_back, original = checksum(exported).first(), checksum(source).first()
+    return (read_back.row_count, 0) if read_back == original else tuple(compare_rows(exported, source).first())
+
+
 def export_tables(warehouse: Warehouse, output_dir: str, tables_by_format: Mapping[str, Sequence[Table]]) -> DataFrame:
     """Export tables to ``<output_dir>/<format>/<name>``, and prove by reading them back that nothing was lost."""
     spark = warehouse.spark
@@ -55,7 +61,7 @@ def export_tables(warehouse: Warehouse, output_dir: str, tables_by_format: Mappi
         path = store.path_of(draft)
         # The draft is read with the table's schema; without one, the files have to name their own columns.
         columns = store.format.read(spark, [path]).columns
-        row_count, differing = compare_rows(draft.rows, rows).first()
+        row_count, differing = count_differences(draft.rows, rows)
         if differing or columns != rows.columns:
             raise ValidationError(f"The {format_name} export of {table.name} does not read back as it was written")
         store.commit(draft)

@@ -6,7 +6,7 @@ from tallyhouse.functions.sql import totals
 from tallyhouse.operators.frames import stack, summarise
 from tallyhouse.operators.months import to_date
 from tallyhouse.sources.store import TableStore
-from tallyhouse.streaming.running import RunningTable
+from tallyhouse.streaming.sinks import RunningTable
 
 _ACCOUNT = "account_code, currency"
 

@@ -9,7 +9,7 @@ from tallyhouse.operators.frames import stack, summarise
 from tallyhouse.sources.extracts import EVENTS
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.arrivals import read_arrivals, start_stream
-from tallyhouse.streaming.running import RunningTable
+from tallyhouse.streaming.sinks import RunningTable
 from tallyhouse.subscriptions.replay import UNUSABLE_REASON
 
 ACCEPTED = "accepted_events"

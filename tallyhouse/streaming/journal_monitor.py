@@ -4,53 +4,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import period_label
-from tallyhouse.functions.money import PENNY
-from tallyhouse.functions.sql import total
-from tallyhouse.operators.frames import summarise
+from tallyhouse.functions.money import beyond
+from tallyhouse.functions.sql import total, totals
+from tallyhouse.operators.frames import stack, summarise
 from tallyhouse.sources.extracts import LEDGER
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.arrivals import read_arrivals, start_stream
-from tallyhouse.streaming.keyed import KeyedTable
-from tallyhouse.streaming.running import RunningTable
+from tallyhouse.streaming.sinks import AppendedTable, RunningTable
 
-_IS_UNBALANCED = f"gap_gbp > {PENNY}"
-_JOURNAL_COLUMNS = "journal_id string, first_period date, line_count bigint, gap_gbp decimal(38,4)"
+_IS_UNBALANCED = beyond("net_gbp")
+
+
+def _total_by_journal(rows: DataFrame) -> DataFrame:
+    return summarise(rows, "journal_id", "min(first_period) AS first_period", *totals("line_count", "net_gbp"))
 
 
 class JournalMonitor:
-    """Keeps every journal's current gap, and a short stored list of those that are unbalanced now."""
+    """Logs what each batch adds to each journal, and keeps a stored list of the journals that are out now.
+
+    A journal that nets to exactly zero has nothing to remember, so the list holds only the others. A batch
+    therefore reads its own lines and that short list, however many journals there have been.
+    """
 
     def __init__(self, spark: SparkSession, target_dir: str) -> None:
         self.store = TableStore(spark, target_dir)
-        self.journals = KeyedTable(self.store, "monitored_journals", "journal_id", _JOURNAL_COLUMNS)
-        self.unbalanced = RunningTable(self.store, "currently_unbalanced_journals", _JOURNAL_COLUMNS)
+        self._arrivals = AppendedTable(
+            self.store,
+            "journal_arrivals",
+            "journal_id string, first_period date, line_count bigint, net_gbp decimal(38,4)",
+        )
+        self._open = RunningTable(self.store, "open_journals", "journal_id string, net_gbp decimal(38,4)")
 
     def start(self, arrivals_dir: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
         needed = LEDGER.only("journal_id, posting_period, debit_gbp, credit_gbp")
         lines = read_arrivals(self.store.spark, needed, arrivals_dir, files_per_batch)
-        changes = summarise(
-            lines.where("journal_id IS NOT NULL"),
-            "journal_id",
-            "min(posting_period) AS first_period",
-            "count(*) AS line_count",
-            "abs(sum(debit_gbp - credit_gbp)) AS gap_gbp",
+        signed = lines.where("journal_id IS NOT NULL").selectExpr(
+            "journal_id", "posting_period AS first_period", "1 AS line_count", "debit_gbp - credit_gbp AS net_gbp"
         )
-        return start_stream(changes, f"{self.store.root}/_checkpoints/journal_monitor", self._record, every)
+        return start_stream(signed, f"{self.store.root}/_checkpoints/journal_monitor", self._record, every)
+
+    def unbalanced(self) -> DataFrame:
+        """The journals whose debits and credits so far differ by more than a penny."""
+        return self._open.read().where(_IS_UNBALANCED)
 
     def by_period(self) -> DataFrame:
         """Journals, lines and remaining gaps by the earliest posting period of each journal."""
         return summarise(
-            self.journals.read(),
+            _total_by_journal(self._arrivals.read()),
             [f"coalesce({period_label('first_period')}, 'NONE') AS period"],
             "count(*) AS journal_count",
             "sum(line_count) AS line_count",
             f"count_if({_IS_UNBALANCED}) AS unbalanced_count",
-            f"{total('gap_gbp', _IS_UNBALANCED)} AS gap_gbp",
+            f"{total('abs(net_gbp)', _IS_UNBALANCED)} AS gap_gbp",
         )
 
-    def _record(self, changed: DataFrame, batch: str) -> None:
-        self.journals.upsert(changed, batch)
-        self.unbalanced.update(
-            batch,
-            lambda listed: changed.where(_IS_UNBALANCED).unionByName(listed.join(changed, "journal_id", "left_anti")),
-        )
+    def _record(self, lines: DataFrame, batch: str) -> None:
+        arrived = self._arrivals.append(_total_by_journal(lines), batch)
+
+        def still_open(listed: DataFrame) -> DataFrame:
+            nets = stack(arrived.where("net_gbp <> 0"), listed)
+            return summarise(nets, "journal_id", *totals("net_gbp")).where("net_gbp <> 0")
+
+        self._open.update(batch, still_open)

@@ -9,7 +9,7 @@ from tallyhouse.operators.frames import stack, summarise
 from tallyhouse.sources.extracts import ALLOCATIONS, INVOICES
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.arrivals import read_arrivals, start_stream
-from tallyhouse.streaming.keyed import KeyedTable
+from tallyhouse.streaming.sinks import KeyedTable
 
 
 def settle_invoices(invoices: DataFrame, allocations: DataFrame) -> DataFrame:

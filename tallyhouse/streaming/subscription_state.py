@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.sql import mapped
 from tallyhouse.operators.frames import summarise
 from tallyhouse.sources.store import TableStore
-from tallyhouse.streaming.keyed import KeyedTable
+from tallyhouse.streaming.sinks import KeyedTable
 from tallyhouse.subscriptions.events import ON_A_TIMELINE
 
 _BUSINESS_ORDER = "struct(event_date, event_sequence, event_id)"

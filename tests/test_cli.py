@@ -6,6 +6,7 @@ import pytest
 from tallyhouse.cli import COMMANDS, main, parse
 from tallyhouse.sources.extracts import EXTRACTS, LEDGER
 from tallyhouse.sources.store import TableStore
+from tallyhouse.streaming.journal_monitor import JournalMonitor
 from tests.messy import messy_extracts
 from tests.support import SecondOpinion, assert_same_rows, records, rows_of, write_extract
 
@@ -51,7 +52,7 @@ def test_following_a_stream_until_it_has_caught_up(spark, tmp_path):
     lines = records("journal_line_id journal_id debit_*", ("L1", "J1", "5"))
     write_extract(tmp_path / "arrivals" / LEDGER.name / "first.parquet", LEDGER, lines)
     assert main(["follow", "journals", "--arrivals", str(tmp_path / "arrivals"), "--target", str(tmp_path)]) == 0
-    assert TableStore(spark, str(tmp_path)).read("currently_unbalanced_journals").count() == 1
+    assert JournalMonitor(spark, str(tmp_path)).unbalanced().count() == 1
 
 
 @pytest.mark.parametrize("command", [command.__name__ for command in COMMANDS])

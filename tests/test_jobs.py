@@ -16,9 +16,10 @@ from tallyhouse.plans.catalog import LAYER_OF, REPORTS
 from tallyhouse.plans.warehouse import ValidationError, Warehouse
 from tallyhouse.quality.suite import SUBJECTS, run_suite, warehouse_test_suite
 from tallyhouse.serving import dashboard, exports
+from tallyhouse.sources.formats import CSV
 from tallyhouse.sources.store import TableStore
 from tallyhouse.subscriptions.arr import MART_ARR_MOVEMENT
-from tests.support import SecondOpinion, assert_same_rows, rows_of, tuples
+from tests.support import SecondOpinion, assert_same_rows, records, rows_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -113,6 +114,15 @@ def test_exports_read_back_in_other_tools(built, second_opinion, tmp_path):
     assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
 
 
+def test_an_export_that_loses_data_is_refused(warehouse_of, tmp_path, monkeypatch):
+    lossy = replace(CSV, options={**CSV.options, "nullValue": "NA"})
+    monkeypatch.setitem(exports.FORMATS, "csv", lossy)
+    warehouse = warehouse_of(billing_customers=records("customer_id industry", ("C1", "NA")))
+    with pytest.raises(ValidationError, match="dim_customer does not read back"):
+        exports.export_tables(warehouse, str(tmp_path), {"csv": [DIM_CUSTOMER]})
+    assert exports.export_store(warehouse.spark, str(tmp_path), "csv").tables() == []
+
+
 def test_exporting_again_replaces_the_earlier_export(spark, built, warehouse_of, tmp_path):
     for warehouse in (built, warehouse_of()):
         exports.export_tables(warehouse, str(tmp_path), {"csv": [DIM_CUSTOMER, MART_ARR_MOVEMENT]})

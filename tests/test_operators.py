@@ -122,6 +122,15 @@ def test_continuity_breaks(spark):
     assert tuples(checks.continuity_breaks(rows, "key", {"opening": "closing"}), "month") == [(MARCH,)]
 
 
+def test_checksums_ignore_order_but_not_repeats_or_the_place_of_a_null(spark):
+    def of(*rows):
+        return checks.checksum(constant_rows(spark, "a string, b string", rows)).first()
+
+    first, second = ("x", None), (None, "x")
+    assert of(first, second) == of(second, first)
+    assert len({of(first, second), of(first, first), of(second, second)}) == 3
+
+
 def test_compare_rows_counts_multiplicity_and_matches_nulls(spark):
     left = constant_rows(spark, "n int", [(1,), (1,), (1,), (None,)])
     right = constant_rows(spark, "n int", [(1,), (2,), (None,)])

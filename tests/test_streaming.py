@@ -1,4 +1,5 @@
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from tallyhouse.operators.frames import constant_rows
 from tallyhouse.sources.extracts import ALLOCATIONS, EVENTS, INVOICES, LEDGER
 from tallyhouse.sources.staging import Extract
 from tallyhouse.sources.store import TableStore
-from tallyhouse.streaming import keyed
+from tallyhouse.streaming import sinks
 from tallyhouse.streaming.balances import RunningBalances
 from tallyhouse.streaming.event_intake import ACCEPTED, QUARANTINED, EventIntake
 from tallyhouse.streaming.journal_monitor import JournalMonitor
@@ -84,17 +85,25 @@ def test_a_journal_leaves_the_unbalanced_list_once_it_is_complete(spark, tmp_pat
         monitor.start(deliver(tmp_path, LEDGER, list(lines))).awaitTermination()
         return monitor
 
-    assert tuples(watch(debit, stray).unbalanced.read(), "journal_id gap_gbp") == [("J1", 10), ("J2", 3)]
+    assert tuples(watch(debit, stray).unbalanced(), "journal_id net_gbp") == [("J1", 10), ("J2", -3)]
     monitor = watch(debit, credit)
-    assert tuples(monitor.unbalanced.read(), "journal_id gap_gbp") == [("J2", 3)]
+    assert tuples(monitor.unbalanced(), "journal_id net_gbp") == [("J2", -3)]
     assert tuples(
         monitor.by_period(), "period line_count unbalanced_count gap_gbp"
     ) == [("2026-04", 2, 0, 0), ("NONE", 1, 1, 3)]
 
 
+def test_gaps_within_tolerance_are_remembered_and_add_up(spark, tmp_path):
+    for line in records("journal_line_id", ["L1"], ["L2"], journal_id="J1", debit_gbp="0.01"):
+        arrivals = deliver(tmp_path, LEDGER, [line])
+    monitor = JournalMonitor(spark, str(tmp_path / "target"))
+    monitor.start(arrivals, files_per_batch=1).awaitTermination()
+    assert tuples(monitor.unbalanced(), "journal_id net_gbp") == [("J1", Decimal("0.02"))]
+
+
 def test_a_keyed_table_ignores_repeated_batches_and_compacts_itself(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "COMPACT_AFTER_BATCHES", 2)
-    table = keyed.KeyedTable(TableStore(spark, str(tmp_path)), "scores", "name", "name string, score int")
+    monkeypatch.setattr(sinks, "COMPACT_AFTER_BATCHES", 2)
+    table = sinks.KeyedTable(TableStore(spark, str(tmp_path)), "scores", "name", "name string, score int")
     for batch, rows in [
         ("1", [("a", 1), ("b", 1)]),
         ("2", [("a", 2)]),
