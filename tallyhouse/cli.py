@@ -21,15 +21,26 @@ from tallyhouse.quality.gate import GATE_VERDICT, SOURCE_QUALITY_GATE
 from tallyhouse.quality.suite import run_suite
 from tallyhouse.serving import dashboard, exports
 from tallyhouse.session import create_session
+from tallyhouse.sources.extracts import ALLOCATIONS, EVENTS, INVOICES, LEDGER
 from tallyhouse.sources.scratch import temporary_scratch
 from tallyhouse.sources.staging import MissingColumnError
 from tallyhouse.sources.store import TableStore
+from tallyhouse.streaming.balances import RunningBalances
 from tallyhouse.streaming.event_intake import EventIntake
 from tallyhouse.streaming.journal_monitor import JournalMonitor
 from tallyhouse.streaming.settlement import InvoiceSettlement
+from tallyhouse.streaming.subscription_state import SubscriptionStates
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+# Each stream and the extracts that it follows.
+STREAMS = {
+    "events": (EventIntake, [EVENTS]),
+    "settlement": (InvoiceSettlement, [INVOICES, ALLOCATIONS]),
+    "journals": (JournalMonitor, [LEDGER]),
+}
+INCREMENTAL_TABLES = {"balances": RunningBalances, "subscriptions": SubscriptionStates}
+
 OPTIONS = {
     "--landing": {"required": True, "help": "folder tree of CSV extracts"},
     "--source": {"required": True, "help": "folder of raw tables, or of <extract>.parquet files"},
@@ -44,8 +55,10 @@ OPTIONS = {
     "--cutover-month": {"type": date.fromisoformat, "default": Calendar.cutover_month, "help": "last closed month"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, as in '1 minute'; by default stop once caught up"},
     "--arrivals": {"required": True, "help": "folder in which each extract's files arrive in a subfolder of its name"},
+    "--batch": {"required": True, "type": int, "help": "number of the batch that the source folder holds"},
     "table": {"type": catalog.named},
-    "stream": {"choices": ["events", "settlement", "journals"]},
+    "stream": {"choices": STREAMS},
+    "into": {"choices": INCREMENTAL_TABLES},
 }
 DATES = ("--extract-date", "--cutover-month")
 
@@ -124,15 +137,18 @@ def pack(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def follow(spark: SparkSession, options: Namespace) -> None:
     """Run a stream over arriving files, resuming where it last stopped."""
-    job, extracts = {
-        "events": (EventIntake, ["subscription_events"]),
-        "settlement": (InvoiceSettlement, ["billing_invoices", "payment_allocations"]),
-        "journals": (JournalMonitor, ["gl_journal_lines"]),
-    }[options.stream]
-    folders = (f"{options.arrivals}/{extract}" for extract in extracts)
+    job, extracts = STREAMS[options.stream]
+    folders = (f"{options.arrivals}/{extract.name}" for extract in extracts)
     job(spark, options.target).start(*folders, every=options.every).awaitTermination()
 
 
+def merge(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge one delivered batch into a stored table. A batch number that is already in changes nothing."""
+    table = INCREMENTAL_TABLES[options.into](spark, options.target)
+    table.apply(Warehouse(spark, options.source).frame(table.reads), options.batch)
+    return table.current()
+
+
 def superseded(spark: SparkSession, options: Namespace) -> None:
     """Print the folders of replaced table versions, for a retention job to act on."""
     store = TableStore(spark, options.target)
@@ -155,6 +171,7 @@ COMMANDS: dict[Command, Sequence[str]] = {
     refresh: ["--source", "--built", "--output", *DATES],
     pack: ["--source", "--built", "--output", *DATES],
     follow: ["stream", "--arrivals", "--target", "--every"],
+    merge: ["into", "--source", "--target", "--batch"],
     superseded: ["--target"],
 }
 

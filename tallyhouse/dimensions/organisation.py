@@ -95,11 +95,14 @@ _ACCOUNT = "account_code, account_name, account_class"
 
 def gather_accounts(ledger: DataFrame, budget: DataFrame) -> DataFrame:
     """The chart of accounts in use. Where rows disagree on a name or class, the least wins."""
-    spellings = stack(ledger, budget).selectExpr("account_code", "account_name", "account_class")
-    # Taking a minimum of text sorts its input, so the lines are first reduced to their few spellings.
-    counted = summarise(spellings, _ACCOUNT, "count(*) AS lines").where(f"account_code <> '{UNASSIGNED}' AND lines > 0")
+    # Taking a minimum of text sorts its input, so the lines are first counted down to their few spellings.
+    # The filter on the count stops Spark from merging the two aggregations again.
+    spellings = summarise(stack(ledger, budget), _ACCOUNT, "count(*) AS lines").where("lines > 0")
     return summarise(
-        counted, "account_code", "min(account_name) AS account_name", "min(account_class) AS account_class"
+        spellings.where(f"account_code <> '{UNASSIGNED}'"),
+        "account_code",
+        "min(account_name) AS account_name",
+        "min(account_class) AS account_class",
     )
 
 

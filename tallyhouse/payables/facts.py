@@ -78,11 +78,8 @@ FCT_VENDOR_INVOICE_LINES = Table(
 
 def match_vendor_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     """Set each payment against its invoice and against everything else paid on that invoice."""
-    paid = summarise(
-        payments.where(
-            "vendor_invoice_id IS NOT NULL"
-        ), "vendor_invoice_id", "sum(payment_amount_gbp) AS invoice_paid_gbp"
-    )
+    on_an_invoice = payments.where("vendor_invoice_id IS NOT NULL")
+    paid = summarise(on_an_invoice, "vendor_invoice_id", "sum(payment_amount_gbp) AS invoice_paid_gbp")
     billed = invoices.selectExpr(
         "vendor_invoice_id", "invoice_date", "total_gbp AS invoice_total_gbp", "is_defect_flag AS invoice_defect"
     )

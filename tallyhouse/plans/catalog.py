@@ -63,13 +63,7 @@ MARTS = (
     readiness.MART_MODEL_ACTUALS_FEED,
 )
 
-LAYER_OF = {
-    table: layer for layer, tables in {
-        "dimension": DIMENSIONS,
-        "fact": FACTS,
-        "mart": MARTS,
-    }.items() for table in tables
-}
+LAYER_OF = dict.fromkeys(DIMENSIONS, "dimension") | dict.fromkeys(FACTS, "fact") | dict.fromkeys(MARTS, "mart")
 
 # Each report, with the tables that are published along with it.
 REPORTS: dict[Table, list[Table]] = {

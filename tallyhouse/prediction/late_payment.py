@@ -27,7 +27,7 @@ FEATURES = {
     "invoices_so_far": "log1p(judged_before)",
     "is_new_customer": "judged_before IS NULL",
     "has_no_credit_period": "due_date <= invoice_date",
-    "invoice_size": "ln(total_gbp)",
+    "invoice_size": "round(ln(total_gbp))",
     "is_small_business": "customer_segment = 'SMB'",
 }
 

@@ -42,15 +42,17 @@ def _value(feature: str) -> str:
 
 
 def fit_logistic(history: DataFrame, features: Mapping[str, str], outcome: str) -> LogisticModel:
-    """Fit on all of the history. Until it holds both outcomes, the model is just the smoothed base rate."""
+    """Fit on all of the history. Until it holds both outcomes, the model is just the smoothed base rate.
+
+    Equal examples become one with a weight, so the optimiser's many passes run over far fewer rows.
+    """
     values = ", ".join(map(_value, features.values()))
-    examples = materialise(
-        history.selectExpr(f"array({values}) AS features", f"double({outcome}) AS label"), "examples"
-    )
-    positives, negatives = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    counted = summarise(history, [f"array({values}) AS features", f"double({outcome}) AS label"], "count(*) AS weight")
+    examples = materialise(counted, "examples")
+    positives, negatives = examples.selectExpr(total("weight", "label = 1"), total("weight", "label = 0")).first()
     if not positives or not negatives:
         return LogisticModel(features, log((positives + 1) / (negatives + 1)), {})
-    regression = LogisticRegression(regParam=PRIOR_STRENGTH / (positives + negatives), tol=1e-5)
+    regression = LogisticRegression(regParam=PRIOR_STRENGTH / (positives + negatives), tol=1e-5, weightCol="weight")
     fitted = regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
     weights = (round(float(weight), WEIGHT_DECIMALS) for weight in fitted.coefficients.toArray())
     return LogisticModel(features, round(fitted.intercept, WEIGHT_DECIMALS), dict(zip(features, weights)))

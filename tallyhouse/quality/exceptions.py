@@ -154,12 +154,9 @@ def reconcile_invoice_lines(invoices: DataFrame, lines: DataFrame) -> DataFrame:
         "bool_or(is_defect_flag) AS has_defective_line",
         *both("sum(line_amount_*) AS lines_*"),
     )
-    compared = invoices.where("NOT is_defect_flag").join(of_lines, "invoice_id", "left")
-    return compared.selectExpr(
-        "*", "coalesce(lines, 0) AS line_count", *both("subtotal_* - lines_* AS variance_*")
-    ).where(
-        f"line_count = 0 OR (NOT has_defective_line AND {in_either(beyond('variance_*'))})"
-    )
+    joined = invoices.where("NOT is_defect_flag").join(of_lines, "invoice_id", "left")
+    compared = joined.selectExpr("*", "coalesce(lines, 0) AS line_count", *both("subtotal_* - lines_* AS variance_*"))
+    return compared.where(f"line_count = 0 OR (NOT has_defective_line AND {in_either(beyond('variance_*'))})")
 
 
 INVOICE_LINE_RECONCILIATION = Table(

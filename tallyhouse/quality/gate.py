@@ -49,11 +49,8 @@ def check_plans(budget: DataFrame, performance: DataFrame, closed_results: DataF
     targets = constant_rows(budget.sparkSession, "budget_version_code string, target bigint", REVENUE_TARGETS.items())
     budgeted = budget.where(f"account_class = 'Revenue' AND {one_of('budget_version_code', REVENUE_TARGETS)}")
     is_closed_revenue = "account_class = 'Revenue' AND period_status = 'Actual'"
-    scenarios = summarise(
-        performance, "scenario", *(
-            f"{total(name, is_closed_revenue)} AS {name}" for name in ("forecast_gbp", "actual_gbp")
-        )
-    )
+    revenues = (f"{total(name, is_closed_revenue)} AS {name}" for name in ("forecast_gbp", "actual_gbp"))
+    scenarios = summarise(performance, "scenario", *revenues)
     compared = with_overall(scenarios, closed_results, booked_gbp=total("ledger_revenue_gbp"))
     counted = count_failures(
         {

@@ -41,7 +41,7 @@ class Draft(NamedTuple):
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, file_format: Format = PARQUET) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self.format = file_format
         self.files = Files(spark)
         self._histories: dict[str, list[Commit]] = {}

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.sql import totals
 from tallyhouse.operators.frames import stack, summarise
 from tallyhouse.operators.months import to_date
+from tallyhouse.sources.extracts import LEDGER
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.sinks import RunningTable
 
@@ -14,6 +15,8 @@ _ACCOUNT = "account_code, currency"
 class RunningBalances:
     """A batch reads its own lines and the stored monthly totals, never the lines of earlier batches."""
 
+    reads = LEDGER.only("posting_period, account_code, currency, debit_gbp, credit_gbp")
+
     def __init__(self, spark: SparkSession, target_dir: str) -> None:
         self._table = RunningTable(
             TableStore(spark, target_dir),

@@ -54,10 +54,9 @@ class InvoiceSettlement:
         self, invoices_dir: str, allocations_dir: str, files_per_batch: int | None = None, every: str | None = None
     ) -> StreamingQuery:
         spark = self.store.spark
+        invoices, allocations = INVOICES.only("total_gbp").loose(), ALLOCATIONS.only("invoice_id, allocated_amount_gbp")
         changes = settle_invoices(
-            read_arrivals(spark, INVOICES.only("total_gbp").loose(), invoices_dir, files_per_batch),
-            read_arrivals(
-                spark, ALLOCATIONS.only("invoice_id, allocated_amount_gbp"), allocations_dir, files_per_batch
-            ),
+            read_arrivals(spark, invoices, invoices_dir, files_per_batch),
+            read_arrivals(spark, allocations, allocations_dir, files_per_batch),
         )
         return start_stream(changes, f"{self.store.root}/_checkpoints/invoice_settlement", self.invoices.upsert, every)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import mapped
 from tallyhouse.operators.frames import summarise
+from tallyhouse.sources.extracts import EVENTS
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.sinks import KeyedTable
 from tallyhouse.subscriptions.events import ON_A_TIMELINE
@@ -14,6 +15,8 @@ _BUSINESS_ORDER = "struct(event_date, event_sequence, event_id)"
 class SubscriptionStates:
     """A subscription changes only for an event that is later in business order, whenever it arrives."""
 
+    reads = EVENTS.loose()
+
     def __init__(self, spark: SparkSession, target_dir: str) -> None:
         self._table = KeyedTable(
             TableStore(spark, target_dir),
@@ -23,8 +26,8 @@ class SubscriptionStates:
             event_type string, state string, arr_gbp decimal(18,4)""",
         )
 
-    def apply(self, events: DataFrame, batch: str) -> None:
-        """Merge conformed events. A finished ``batch`` is skipped, and old or re-sent events change nothing."""
+    def apply(self, events: DataFrame, batch_number: int) -> None:
+        """Merge conformed events. A finished batch is skipped, and old or re-sent events change nothing."""
         candidates = summarise(
             events.where(f"NOT is_defect_flag AND {ON_A_TIMELINE}"),
             "subscription_id",
@@ -34,7 +37,7 @@ class SubscriptionStates:
         held = self._table.read().selectExpr("subscription_id", f"{_BUSINESS_ORDER} AS held")
         newer = candidates.join(held, "subscription_id", "left").where(f"held IS NULL OR {_BUSINESS_ORDER} > held")
         state = mapped("event_type", {"churn": "Churned", "pause": "Paused"}, "Active")
-        self._table.upsert(newer.selectExpr("*", f"{state} AS state"), batch)
+        self._table.upsert(newer.selectExpr("*", f"{state} AS state"), f"batch-{batch_number}")
 
     def current(self) -> DataFrame:
         return self._table.read().drop("event_sequence")

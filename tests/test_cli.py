@@ -55,6 +55,14 @@ def test_following_a_stream_until_it_has_caught_up(spark, tmp_path):
     assert JournalMonitor(spark, str(tmp_path)).unbalanced().count() == 1
 
 
+def test_merging_a_batch_twice_counts_it_once(spark, tmp_path):
+    lines = records("journal_line_id posting_period debit_*", ("L1", "2026-01", "5"))
+    write_extract(tmp_path / "batch" / f"{LEDGER.name}.parquet", LEDGER, lines)
+    arguments = ["merge", "balances", "--source", str(tmp_path / "batch"), "--target", str(tmp_path), "--batch", "1"]
+    assert main(arguments) == main(arguments) == 0
+    assert TableStore(spark, str(tmp_path)).read("running_balances").first().closing_gbp == 5
+
+
 @pytest.mark.parametrize("command", [command.__name__ for command in COMMANDS])
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -126,7 +126,7 @@ def test_an_older_event_never_rolls_a_subscription_back(spark, warehouse_of, tmp
         ("E5", "S2", "2025-03-01", "new", "1"),
     )
     conformed = warehouse_of(subscription_events=events).frame(EVENTS)
-    for batch, ids in [("1", "'E1', 'E3'"), ("2", "'E2', 'E4', 'E5'"), ("1 again", "'E1', 'E3'")]:
+    for batch, ids in [(1, "'E1', 'E3'"), (2, "'E2', 'E4', 'E5'"), (3, "'E1', 'E3'")]:
         states = SubscriptionStates(spark, str(tmp_path))
         states.apply(conformed.where(f"event_id IN ({ids})"), batch)
     assert tuples(
