@@ -1,5 +1,6 @@
 """The command line. Every command prints its result, and exits with 1 if the job or its verdict failed."""
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -204,6 +205,8 @@ def run(spark: SparkSession, options: Namespace) -> int:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = parse(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = create_session()
     with temporary_scratch(spark):
         return run(spark, options)

@@ -62,6 +62,7 @@ def describe_days(days: DataFrame, fiscal_start_month: int = FISCAL_YEAR_START_M
 
 
 def list_days(spark: SparkSession, calendar: Calendar) -> DataFrame:
+    """Every day of the calendar's span, and the unassigned member."""
     day_count = (calendar.last_day - calendar.first_day).days + 1
     days = spark.range(day_count, numPartitions=1).selectExpr(f"{literal(calendar.first_day)} + int(id) AS date_day")
     return describe_days(with_member(days, date_day=None))

@@ -45,6 +45,7 @@ BUSINESS_UNIT = first_fit(
 
 
 def describe_regions(customers: DataFrame, employees: DataFrame) -> DataFrame:
+    """Every region in use. One that is not a known market stays, marked as unknown."""
     used = count_rows_by("region_id", customer_rows=customers, employee_rows=employees)
     regions = with_member(
         used.where(f"region_id <> '{UNASSIGNED}'"), region_id=UNASSIGNED, customer_rows=0, employee_rows=0
@@ -72,6 +73,7 @@ DIM_REGION = Table(
 
 
 def describe_departments(employees: DataFrame, budget: DataFrame) -> DataFrame:
+    """One row per department, even where its employees disagree on the functional group."""
     return summarise(
         with_member(stack(employees, budget), department_id=UNASSIGNED),
         "department_id",
@@ -116,6 +118,7 @@ ACCOUNTS_IN_USE = Table(
 
 
 def describe_accounts(chart: DataFrame) -> DataFrame:
+    """Place each account of a chart on its statement and in reporting order."""
     class_order = {name: number for number, name in enumerate(STATEMENT_BY_CLASS, 1)}
     classified = chart.selectExpr(
         "*",

@@ -28,6 +28,7 @@ SEGMENT_SORT = {"Enterprise": 10, "Mid-Market": 20, "SMB": 30}
 def describe_customers(
     customers: DataFrame, subscriptions: DataFrame, invoices: DataFrame, lines: DataFrame, payments: DataFrame
 ) -> DataFrame:
+    """The master decides who is a customer: an id seen only on transactions adds no row."""
     sources = {
         "subscription_rows": subscriptions,
         "invoice_rows": invoices,
@@ -92,6 +93,7 @@ VENDORS = Table(
 
 
 def describe_vendors(vendors: DataFrame, invoices: DataFrame, payments: DataFrame, ageing: DataFrame) -> DataFrame:
+    """Count each vendor's rows in every payables source. A vendor seen only on payments adds no row."""
     lines = invoices.selectExpr("vendor_id", "explode(invoice_lines)")
     sources = {"invoice_rows": invoices, "line_rows": lines, "payment_rows": payments, "ageing_rows": ageing}
     return with_member(
@@ -118,6 +120,7 @@ DIM_VENDOR = Table(
 
 
 def describe_employees(spells: DataFrame) -> DataFrame:
+    """A ghost has a termination date but is still flagged active. The manager need not exist."""
     employees = with_member(
         spells, employee_id=UNASSIGNED, employee_name="Unassigned Employee", active_flag=False, months_employed=0
     )

@@ -98,6 +98,7 @@ MART_EXECUTIVE_COMMAND_CENTER = Table(
 
 
 def score_company(center: DataFrame) -> DataFrame:
+    """Results and ratios for the company scope alone. A ratio without a meaningful divisor is null."""
     latest_actuals = "max(if(actual_revenue > 0, month, NULL)) OVER (PARTITION BY member)"
     return center.where(IS_COMPANY).selectExpr(
         "month",

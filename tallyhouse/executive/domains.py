@@ -42,6 +42,7 @@ _BY_UNIT = ["month", f"{BUSINESS_UNIT} AS business_unit"]
 
 
 def total_plan(scenario_lines: DataFrame) -> DataFrame:
+    """Revenue and expense by business unit, from the base case alone."""
     return summarise(
         scenario_lines.where(IS_BASE_CASE),
         _BY_UNIT,
@@ -91,6 +92,7 @@ def total_arr(waterfall: DataFrame) -> DataFrame:
 
 
 def total_retention(retention: DataFrame) -> DataFrame:
+    """Retained amounts and customer counts, from which the rates of any coarser group can be worked out."""
     return summarise(
         retention,
         "month, region_id, customer_segment",

@@ -83,6 +83,7 @@ DEFAULT_RULES = Table("default_control_rules", list_default_rules, [SparkSession
 
 
 def decide_treatments(rules: DataFrame) -> DataFrame:
+    """A control's treatment follows from its flags, or else from its severity."""
     treatment = {
         BLOCKING: "is_blocking",
         ACCEPTED: "is_accepted",

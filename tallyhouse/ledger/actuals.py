@@ -20,6 +20,7 @@ _JOURNAL_AMOUNTS = LEDGER.only("journal_id, debit_local, credit_local, debit_gbp
 
 
 def conform_ledger(ledger: DataFrame) -> DataFrame:
+    """Net amounts come from the debit and credit columns, whatever the line's indicator says."""
     return ledger.selectExpr(
         "*",
         f"{hash_key('journal_line_id')} AS gl_actual_hk",
@@ -52,6 +53,7 @@ FCT_GL_ACTUALS = Table(
 
 
 def find_unbalanced_journals(ledger: DataFrame) -> DataFrame:
+    """Journals are totalled across periods and currencies. Lines without one form a group of their own."""
     return summarise(
         ledger,
         [f"{or_unassigned('journal_id')} AS journal_id"],

@@ -70,6 +70,7 @@ REJECTED_DOCUMENTS = Table(
 
 
 def summarise_journal(journal: DataFrame) -> DataFrame:
+    """Control totals of the stored journal by month, account and currency."""
     return summarise(
         journal,
         [f"{month_of('journal_date')} AS month", "account_code", "currency"],

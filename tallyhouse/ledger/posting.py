@@ -111,6 +111,7 @@ def journalise_invoices(reviewed: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def review_receipts(payments: DataFrame, allocations: DataFrame) -> DataFrame:
+    """A receipt may be allocated up to a penny beyond its amount. Defective allocations and refunds are ignored."""
     applied = summarise(
         allocations.where(_COUNTS_AS_APPLIED), "payment_id", *both("sum(allocated_amount_*) AS applied_*")
     )
@@ -145,6 +146,7 @@ def journalise_receipts(reviewed: DataFrame, allocations: DataFrame) -> DataFram
 
 
 def review_recognition(schedule: DataFrame) -> DataFrame:
+    """Credits and empty months of the schedule are not posted."""
     faults = {"NEGATIVE_AMOUNT": in_either("recognised_* < 0"), "NOTHING_TO_POST": in_both("recognised_* = 0")}
     return _review(schedule, "GL-REV-", f"invoice_line_id || '-' || {period_label('month')}", "month", faults)
 
@@ -185,6 +187,7 @@ def journalise_vendor_invoices(reviewed: DataFrame) -> DataFrame:
 
 
 def review_vendor_payments(payments: DataFrame) -> DataFrame:
+    """Only money that has left the bank is posted, whether or not its invoice is known."""
     faults = {"NOT_CLEARED": f"NOT {IS_CLEARED}", "AMOUNT_NOT_POSITIVE": in_either("payment_amount_* <= 0")}
     return _review(payments, "GL-VPMT-", "vendor_payment_id", "payment_date", faults)
 

@@ -13,6 +13,8 @@ from tallyhouse.operators.joins import orphans
 
 @dataclass(frozen=True)
 class Expectation:
+    """One declared test of a table."""
+
     test: str
     subject: str
     """The column or columns tested, or the name of a rule."""
@@ -27,14 +29,17 @@ def not_null(columns: str) -> list[Expectation]:
 
 
 def unique(key: str) -> Expectation:
+    """No two rows share the comma-separated key. Each row beyond the first fails."""
     return Expectation("unique", key)
 
 
 def accepted_values(column: str, values: Iterable[object]) -> Expectation:
+    """The column is null or one of the values."""
     return Expectation("accepted_values", column, f"NOT {one_of(column, values)}")
 
 
 def relationship(column: str, parent_table: str, parent_key: str | None = None) -> Expectation:
+    """The column is null or a key of the parent table."""
     return Expectation("relationship", column, parent=(parent_table, parent_key or column))
 
 

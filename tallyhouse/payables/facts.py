@@ -25,6 +25,7 @@ def lines_total(amount: str) -> str:
 
 
 def conform_vendor_invoices(invoices: DataFrame) -> DataFrame:
+    """The duplicate and cut-off flags follow the defect type, even where the defect flag is not set."""
     return assign(invoices, payment_status="coalesce(payment_status, 'Unknown')").selectExpr(
         "*",
         f"{hash_key('vendor_invoice_id')} AS vendor_invoice_hk",

@@ -56,6 +56,7 @@ class PlanAssumptions:
 
 
 def conform_budget(lines: DataFrame) -> DataFrame:
+    """A line without a readable period or code is kept, under the unassigned member's key."""
     return lines.selectExpr(
         "*",
         f"{hash_key('budget_version_code')} AS version_hk",
@@ -123,6 +124,7 @@ def build_operating_plan(
 
 
 def find_missed_target(budget: DataFrame, plan: PlanAssumptions = PlanAssumptions()) -> DataFrame:
+    """A row if planned revenue is more than a pound from the annual target."""
     revenue = budget.selectExpr(f"{total('budget_gbp', one_of('account_code', plan.revenue_mix))} AS revenue_gbp")
     return revenue.where(beyond(f"revenue_gbp - {plan.revenue_target}", "1"))
 

@@ -78,6 +78,7 @@ MART_FINANCIAL_PERFORMANCE = Table(
 
 
 def rank_variances(performance: DataFrame, count: int = 12) -> DataFrame:
+    """The largest variances of each closed month, whatever their sign."""
     variances = summarise(
         performance.where(f"{IS_BASE_CASE} AND period_status = 'Actual'"),
         "month, department_id, account_code",

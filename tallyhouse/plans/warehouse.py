@@ -1,10 +1,15 @@
 """Computing declared tables from a folder of extracts, and publishing them once their checks pass."""
 
+import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 from functools import cached_property
+from time import monotonic
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.checks import count_failures
@@ -17,6 +22,8 @@ from tallyhouse.sources.scratch import materialise, scratch_path
 from tallyhouse.sources.staging import Extract, Form
 from tallyhouse.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 # Once one of these is published, the warehouse reads it in place of the raw extract.
 STAGING_TABLES = {
     extract.name: Table(f"stg_{extract.name}", same_rows, [extract.stated()], key=extract.id_column)
@@ -100,8 +107,7 @@ class Warehouse:
         if self.run_id:
             self.attach(table for table in publish if self._is_from_this_run(table))
         pending = [table for table in publish if table not in self._published]
-        needed = upstream([*pending, *read])
-        self._use_supplied_masters(needed)
+        self._open_sources(upstream([*pending, *read]))
         reads = self._trace([*pending, *read], pending)
         written = _choose_written(reads, read, {*pending, *keep})
         store = self.store if pending else None
@@ -110,18 +116,16 @@ class Warehouse:
             failed = sorted(source.name for source, future in inputs.items() if future.exception())
             if failed:
                 raise SkippedError(f"{table.name} needs {', '.join(failed)}")
+            began = monotonic()
             if table in pending:
                 self._publish(table, store, inspect)
             else:
                 self._stored[table] = materialise(self._compose(table), table.name)
+            log.info("Finished %s in %.1f s", table.name, monotonic() - began)
 
         started: dict[Table, Future] = {}
         awaited: dict[Table, dict[Table, Future]] = {}
-        extracts = {source.name: source for source in needed if isinstance(source, Extract)}
-        with ThreadPoolExecutor(len(written) + len(extracts) or 1) as pool:
-            # Opening an extract takes a Spark job. If one fails here, it fails again for each table that reads it.
-            for extract in extracts.values():
-                pool.submit(in_session(self.spark, self._source.read), extract)
+        with ThreadPoolExecutor(len(written) or 1) as pool:
             for table, sources in reads.items():
                 awaited[table] = {key: future for source in sources for key, future in awaited[source].items()}
                 if table in written:
@@ -129,8 +133,17 @@ class Warehouse:
                     awaited[table] = {table: started[table]}
         return {table: future.exception() for table, future in started.items()}
 
-    def _use_supplied_masters(self, sources: Iterable[Input]) -> None:
-        for table in sources:
+    def _open_sources(self, needed: Collection[Input]) -> None:
+        """Open the extracts side by side, as each takes a Spark job, and put supplied master data in place."""
+
+        def try_to_open(extract: Extract) -> None:
+            # The same error is raised again, and reported, for each table that reads the extract.
+            with suppress(FileNotFoundError, PySparkException, Py4JJavaError):
+                self._source.read(extract)
+
+        extracts = {source.name: source for source in needed if isinstance(source, Extract)}
+        side_by_side(self.spark, try_to_open, extracts.values())
+        for table in needed:
             master = isinstance(table, Table) and table not in self._stored and table.stands_in_for
             if master and self._source.holds(master):
                 self.provide(table, self._compose(master))

@@ -95,6 +95,7 @@ INVOICE_OBSERVATIONS = Table(
 
 
 def score_late_payment(observations: DataFrame, calendar: Calendar) -> DataFrame:
+    """Fit on the invoices that were decided before the cut-off, and score those raised after it."""
     known_before_cutoff = f"half < 0 AND deadline < {literal(calendar.year_start)}"
     model = fit_logistic(observations.where(known_before_cutoff), FEATURES, "paid_late")
     return observations.where("half = 0").selectExpr("*", f"{model.probability} AS late_probability")

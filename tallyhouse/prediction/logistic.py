@@ -26,6 +26,8 @@ RANKING_DECIMALS = 4
 
 @dataclass(frozen=True)
 class LogisticModel:
+    """A fitted model: the SQL of each feature and its weight."""
+
     features: Mapping[str, str]
     intercept: float
     weights: Mapping[str, float]

@@ -147,6 +147,7 @@ BUSINESS_RULE_VIOLATIONS = Table(
 
 
 def reconcile_invoice_lines(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """An invoice with a flagged header or line is already known to be wrong, and is left out."""
     of_lines = summarise(
         lines,
         "invoice_id",
@@ -173,6 +174,7 @@ INVOICE_LINE_RECONCILIATION = Table(
 
 
 def find_over_allocations(payments: DataFrame, allocations: DataFrame) -> DataFrame:
+    """One allocation marked as over-applied explains the excess on its whole receipt."""
     unmarked = summarise(
         allocations,
         "payment_id",

@@ -29,6 +29,7 @@ def check_ledger(
     controls: DataFrame,
     findings: DataFrame,
 ) -> DataFrame:
+    """Journals, trial balance and balance sheet balance, and every failed control has its finding."""
     failed_controls = controls.where("status = 'FAIL'").select("control_check").distinct()
     counted = count_failures(
         {
@@ -41,11 +42,13 @@ def check_ledger(
 
 
 def check_payroll(payroll: DataFrame, compensation: DataFrame) -> DataFrame:
+    """Each payroll line equals the compensation behind it."""
     gaps = tie_out(payroll, compensation, {"debit_gbp": "amount_gbp"}, FCT_PAYROLL_EXPENSE_LINES.key, PLAN_TOLERANCE)
     return count_failures({"payroll": gaps})
 
 
 def check_plans(budget: DataFrame, performance: DataFrame, closed_results: DataFrame) -> DataFrame:
+    """Budgets meet their targets, closed months' revenue ties to the ledger, and open months hold no actuals."""
     targets = constant_rows(budget.sparkSession, "budget_version_code string, target bigint", REVENUE_TARGETS.items())
     budgeted = budget.where(f"account_class = 'Revenue' AND {one_of('budget_version_code', REVENUE_TARGETS)}")
     is_closed_revenue = "account_class = 'Revenue' AND period_status = 'Actual'"

@@ -67,6 +67,7 @@ def summarise_collections(
 
 
 def find_lost_allocations(mart: DataFrame, allocations: DataFrame, invoices: DataFrame) -> DataFrame:
+    """A row if the mart lacks cash that was allocated to a dated invoice."""
     applied = lookup(allocations, invoices.where(_IS_DATED), "invoice_id", "left_semi")
     return tie_out(mart, applied, {"allocated_gbp": "allocated_amount_gbp"})
 

@@ -15,6 +15,7 @@ REALISED_STATUSES = ("Fully Applied", "Partially Applied", "Unapplied")
 
 
 def conform_invoices(invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    """An unknown customer keeps a key of its own, but its region is the unassigned one."""
     return lookup(invoices, customers.selectExpr("customer_id", "region_id"), "customer_id").selectExpr(
         "*",
         f"{hash_key('invoice_id')} AS invoice_hk",
@@ -42,6 +43,7 @@ FCT_BILLING_INVOICES = Table(
 
 
 def conform_invoice_lines(lines: DataFrame, invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    """The region is that of the line's own customer, which need not be the invoice's."""
     headers = invoices.selectExpr("invoice_id", "invoice_date", "invoice_status", "true AS has_invoice")
     regions = customers.selectExpr("customer_id", "region_id AS known_region_id")
     return lookup(lookup(lines, headers, "invoice_id"), regions, "customer_id").selectExpr(
@@ -104,6 +106,7 @@ FCT_BILLING_PAYMENTS = Table(
 
 
 def conform_allocations(allocations: DataFrame, invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Day counts may be negative, as cash is sometimes recorded before its invoice."""
     billed = invoices.selectExpr("invoice_id", "invoice_date", "due_date", "total_gbp AS invoice_total_gbp")
     received = payments.selectExpr("payment_id", "payment_date", "payment_amount_gbp")
     return lookup(lookup(allocations, billed, "invoice_id"), received, "payment_id").selectExpr(

@@ -31,6 +31,7 @@ PRODUCT_FAMILIES = {
 
 
 def rank_debtors(collections: DataFrame, customers: DataFrame, calendar: Calendar, count: int = 25) -> DataFrame:
+    """The largest open balances from the year's latest month with billing, named from the master where possible."""
     year = collections.where(calendar.in_year())
     latest_billed_month = year.where("billed_gbp > 0").selectExpr("max(month)").scalar()
     debtors = year.where("open_exposure_gbp > 0").where(F.col("month") == latest_billed_month)
@@ -54,6 +55,7 @@ SLICE_TOP_AR_CUSTOMERS = Table(
 
 
 def total_cash_conversion(collections: DataFrame, customers: DataFrame) -> DataFrame:
+    """The collection rate is a ratio of the group's totals, never a mean of its customers' rates."""
     return summarise(
         lookup(collections, customers.select("customer_id", "customer_segment"), "customer_id"),
         ["month", "region_id", "coalesce(customer_segment, 'Unknown') AS customer_segment"],
@@ -75,6 +77,7 @@ SLICE_CASH_CONVERSION = Table(
 
 
 def total_product_families(waterfall: DataFrame) -> DataFrame:
+    """Gains and losses are both positive amounts. Renewals and unexplained changes are in the net only."""
     family = first_fit({name: one_of("product_id", ids) for name, ids in PRODUCT_FAMILIES.items()}, "Other")
     return summarise(
         waterfall,
@@ -122,6 +125,7 @@ SLICE_RETENTION_BY_SEGMENT = Table(
 
 
 def total_revenue_quality(revenue: DataFrame, deferred: DataFrame, calendar: Calendar) -> DataFrame:
+    """From month to month, deferred revenue moves by what is billed less what is recognised."""
     months = summarise(
         revenue,
         "month",
@@ -147,6 +151,7 @@ SLICE_REVENUE_QUALITY = Table(
 
 
 def rank_creditors(ageing: DataFrame, vendors: DataFrame, count: int = 10) -> DataFrame:
+    """Vendors who are owed money on balance, by overdue and then by open amount."""
     creditors = profile_ageing(ageing, "vendor_id").where("open_ap_gbp > 0")
     named = creditors.join(vendors.select("vendor_id", "vendor_name"), "vendor_id", "left")
     largest = top(named, count, F.desc("overdue_ap_gbp"), F.desc("open_ap_gbp"), "vendor_id")

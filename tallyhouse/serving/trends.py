@@ -19,6 +19,7 @@ from tallyhouse.subscriptions.events import MOVEMENTS
 
 
 def trace_recurring_revenue(arr: DataFrame, retention: DataFrame) -> DataFrame:
+    """A customer with subscriptions in several segments counts once in each."""
     movement = summarise(
         arr,
         "month",
@@ -68,6 +69,7 @@ WORKFORCE_TREND = Table(
 
 
 def total_department_variances(performance: DataFrame) -> DataFrame:
+    """A positive variance is an overspend."""
     return summarise(
         performance.where(f"{IS_BASE_CASE} AND account_class = 'Expense'"),
         "month, department_id, period_status",

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Format:
+    """A Spark data source, with the options under which it reads back what it writes."""
+
     name: str
     options: Mapping[str, str]
 

@@ -41,6 +41,7 @@ EMPLOYMENT_SPELLS = Table("employment_spells", find_employment_spells, [EMPLOYEE
 
 
 def count_heads(spells: DataFrame) -> DataFrame:
+    """One full-time head per employee and month end. A mismatch is a head whose status says terminated."""
     flagged = spells.selectExpr("*", "lower(employment_status) <=> 'terminated' AS is_status_mismatch")
     return each_month(spread(flagged, "employee_id"), "first_month", "last_month").selectExpr(
         "*", "last_day(month) AS snapshot_date", f"{holds('termination_date <= snapshot_date')} AS is_ghost"

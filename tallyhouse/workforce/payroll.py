@@ -124,6 +124,7 @@ DEPARTMENT_MONTHS = Table(
 
 
 def measure_workforce_cost(departments: DataFrame) -> DataFrame:
+    """Add cost per head, each department's share of the month, and whether it needs a look."""
     return with_group_totals(departments, "month", all_payroll="payroll_gbp", all_heads="headcount").selectExpr(
         "*",
         f"{ratio('payroll_gbp', 'headcount', otherwise='0')} AS cost_per_head",
