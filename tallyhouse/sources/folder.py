@@ -47,4 +47,5 @@ class SourceFolder:
         size, cores = sum(map(store.files.size, paths)), store.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
         is_underused = size < cores * _ENOUGH_BYTES_PER_CORE and tasks >= _LEAST_TASKS_WORTH_A_SHUFFLE
-        return rows.repartition(tasks) if is_underused else rows
+        # Dealing by position is even whatever the keys, and needs no sort to be repeatable after a retry.
+        return rows.repartition(tasks, "_metadata.row_index") if is_underused else rows

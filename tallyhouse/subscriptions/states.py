@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.sql import between, totals
-from tallyhouse.operators.frames import spread, summarise, with_overall
+from tallyhouse.operators.frames import spread, stack, summarise, with_overall
 from tallyhouse.operators.months import each_month, standing_until, to_date
 from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Keep, Table, opens_at_previous_close
@@ -58,17 +58,18 @@ def accumulate_states(
     dated = _in_calendar(events, calendar)
     owners = summarise(dated, _KEY, "max(struct(event_date, event_sequence, event_id, customer_id)) AS latest")
     accounts = attach_accounts(owners.select(_KEY, "latest.customer_id"), subscriptions, customers)
-    balances = with_overall(
-        spread(event_months, _KEY), owners, latest_month=month_of("max(latest.event_date)")
-    ).selectExpr(
+    # A subscription's account row has no month and so sorts first. The window hands it on, which saves a join.
+    timeline = spread(stack(accounts, event_months), _KEY)
+    balances = with_overall(timeline, owners, latest_month=month_of("max(latest.event_date)")).selectExpr(
         *event_months.columns,
+        *(f"{to_date(f'first({name})', _KEY)} AS {name}" for name in accounts.columns if name != _KEY),
         f"{standing_until(_KEY, 'latest_month')} AS last_month",
         f"{to_date('sum(net_arr)', _KEY)} AS ending_arr",
         f"{to_date('sum(net_mrr)', _KEY)} AS ending_mrr",
         f"{to_date('max(churns)', _KEY)} AS is_churned",
         f"{to_date('max(pauses)', _KEY)} AS is_paused",
     )
-    return balances.join(spread(accounts, _KEY), _KEY).selectExpr(
+    return balances.where("month IS NOT NULL").selectExpr(
         "*",
         "NOT (is_churned OR is_paused) AND ending_arr >= 0.005 AS is_active",
         "missing_subscription OR least(ending_arr, ending_mrr) <= -0.005 AS has_lasting_issue",

@@ -120,8 +120,9 @@ def test_controls_tolerate_a_penny(warehouse_of, credit, findings):
     assert warehouse_of(gl_journal_lines=lines).publish(CONTROL_FINDINGS_REGISTER).count() == findings
 
 
-def test_activity_estimates_lie_within_five_percent(spark):
-    source = sample_dir("sf0.1")
+@pytest.mark.parametrize("is_messy", [False, True], ids=["sample", "messy"])
+def test_activity_estimates_lie_within_five_percent(spark, messy_dir, is_messy):
+    source = messy_dir if is_messy else sample_dir("sf0.1")
     exact = SecondOpinion(source).query(
         """SELECT account_code, coalesce(strftime(posting_period, '%Y-%m'), 'ALL') AS period,
             count(DISTINCT journal_id) AS journals, count(DISTINCT nullif(customer_id, 'UNASSIGNED')) AS customers,
