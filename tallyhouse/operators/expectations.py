@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import holds, literal, names, one_of
 from tallyhouse.operators.checks import repeated_keys
-from tallyhouse.operators.frames import fan_out, filter_here, stack
+from tallyhouse.operators.frames import fan_out, filter_here, stack, summarise
 from tallyhouse.operators.joins import orphans
 
 
@@ -53,7 +53,8 @@ def find_failures(
 ) -> DataFrame:
     """One row per failure: ``test``, ``subject``, how many ``failing_rows`` it stands for, and ``evidence`` as JSON.
 
-    All tests that look at single rows share one scan.
+    All tests that look at single rows share one scan. ``key`` identifies each orphan in the evidence.
+    Without one, rows are counted per value before they meet the parent, which is cheaper.
     """
 
     def found(failing: DataFrame, expectation: Expectation, weight: str, evidence: str) -> DataFrame:
@@ -76,6 +77,10 @@ def find_failures(
             failures.append(found(repeated_keys(rows, each.subject), each, "row_count - 1", "*"))
         elif each.parent:
             table, parent_key = each.parent
-            lost = orphans(rows.where(f"{each.subject} IS NOT NULL"), each.subject, parents[table], parent_key)
-            failures.append(found(lost, each, "1L", ", ".join(dict.fromkeys([*names(key), each.subject]))))
+            referring = rows.where(f"{each.subject} IS NOT NULL")
+            if not key:
+                referring = summarise(referring, each.subject, "count(*) AS row_count")
+            lost = orphans(referring, each.subject, parents[table], parent_key)
+            evidence = ", ".join(dict.fromkeys([*names(key), each.subject]))
+            failures.append(found(lost, each, "1L" if key else "row_count", evidence))
     return stack(*failures)

@@ -42,7 +42,7 @@ SOURCE_EXPECTATIONS = {extract: expectations_of(extract) for extract in EXTRACTS
 
 def _failure_counts(extract: Extract) -> Table:
     def count(rows: DataFrame, customers: DataFrame) -> DataFrame:
-        failures = find_failures(rows, extract.id_column, SOURCE_EXPECTATIONS[extract], {CUSTOMERS.name: customers})
+        failures = find_failures(rows, "", SOURCE_EXPECTATIONS[extract], {CUSTOMERS.name: customers})
         counts = summarise(failures, ["subject AS column_name", "test"], *totals("failing_rows"))
         return counts.selectExpr(f"{literal(extract.name)} AS table_name", "*")
 
