@@ -1,9 +1,20 @@
 """Joins that hold up when one key owns a large share of the rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import names, or_zero
 from tallyhouse.operators.frames import stack, summarise
+from tallyhouse.session import task_count
+
+HOT_KEYS = 1000
+ROWS_PER_SALT = 256
+
+
+def _routed(rows: DataFrame, table: DataFrame, on: str) -> list[DataFrame]:
+    if any(rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString() for key in names(on)):
+        raise TypeError(f"Both sides of a lookup must have the same types for {on}")
+    return [side.selectExpr("*", f"hash({on}) AS _route") for side in (rows, table)]
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
@@ -17,11 +28,32 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> Dat
 
     Where both sides have one row per key there is no skew, and a plain join is the better choice.
     """
-    keys = names(on)
-    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
-        raise TypeError(f"Both sides of a lookup must have the same types for {on}")
-    routed = [side.selectExpr("*", f"hash({on}) AS _route") for side in (rows, table)]
-    return routed[0].join(routed[1], [*keys, "_route"], how).drop("_route")
+    many, one = _routed(rows, table, on)
+    return many.join(one, [*names(on), "_route"], how).drop("_route")
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str = "left", repeats: bool = False
+) -> DataFrame:
+    """A :func:`lookup` that splits its hot keys itself, for keys that are expected to be skewed.
+
+    The rows of the ``HOT_KEYS`` most frequent keys are dealt over many tasks by the expression ``spread_by``,
+    and the key's row of ``table`` is copied to each of them. Only that bounded list of keys is broadcast, and
+    any other key holds under a thousandth of the rows. ``rows`` is read twice, so it should be cheap to read.
+    With ``repeats``, ``table`` may hold a row several times.
+    """
+    many, one = _routed(rows, table, on)
+    sizes = summarise(many, "_route", "count(*) AS size").where(f"size > {ROWS_PER_SALT}")
+    salts = f"int(least(size DIV {ROWS_PER_SALT} + 1, {task_count(rows.sparkSession)})) AS _salts"
+    hot = F.broadcast(sizes.orderBy(F.desc("size"), "_route").limit(HOT_KEYS).selectExpr("_route", salts))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(hot, "_route", "left").selectExpr("*", f"{salt} AS _salt").drop("_route", "_salts")
+
+    keys = [*names(on), "_salt"]
+    copies = salted(one, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    dealt = salted(many, f"pmod(hash({spread_by}), coalesce(_salts, 1))")
+    return dealt.join(copies.dropDuplicates(keys) if repeats else copies, keys, how).drop("_salt")
 
 
 def orphans(rows: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
