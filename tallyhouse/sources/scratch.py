@@ -3,9 +3,12 @@
 Intermediate results are written there instead of being cached, so they survive the loss of any executor.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
+from tempfile import TemporaryDirectory
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +20,34 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A local property of the Spark context, which the threads of a job inherit.
 _SCOPED_FOLDER = "tallyhouse.scratchFolder"
 
+_CHOOSING_FOLDER = Lock()
+
+
+@cache
+def _own_folder() -> TemporaryDirectory:
+    """Stands in for the shared folder when Spark runs in this one process. It goes when the process ends."""
+    return TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    with _CHOOSING_FOLDER:
+        return Path(_own_folder().name).as_uri()
+
+
+def application_folder(spark: SparkSession) -> str:
+    """The part of the shared folder that belongs to this Spark application."""
+    return f"{_shared_folder(spark)}/tallyhouse-{spark.sparkContext.applicationId}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, grouped with the others of this Spark application."""
-    context = spark.sparkContext
-    folder = context.getLocalProperty(_SCOPED_FOLDER) or f"{_shared_folder(spark)}/tallyhouse-{context.applicationId}"
+    folder = spark.sparkContext.getLocalProperty(_SCOPED_FOLDER) or application_folder(spark)
     return f"{folder}/{purpose}-{uuid4().hex}"
 
 
