@@ -98,8 +98,12 @@ class SecondOpinion:
     def __init__(self, source_dir: str, *more_statements: Path) -> None:
         self.statements = Statements(*more_statements)
         self._database = duckdb.connect()
-        for extract in EXTRACTS:
-            self._database.read_parquet(f"{source_dir}/{extract.name}.parquet").create_view(extract.name)
+        self._source_dir = source_dir
+        self.register(*(extract.name for extract in EXTRACTS))
+
+    def register(self, *tables: str) -> None:
+        for name in tables:
+            self._database.read_parquet(f"{self._source_dir}/{name}.parquet").create_view(name)
 
     def rows(self, name: str) -> list[dict[str, object]]:
         return self.query(f"SELECT * FROM {name}", name)
