@@ -24,10 +24,11 @@ HASH_SEED = 42
 _HASHES_AT_ONCE = 2**15
 
 
-def _shingles(text: str, length: int) -> Iterator[bytes]:
+def shingle_hashes(text: str, length: int = SHINGLE_WORDS) -> Iterator[int]:
     # On bytes, lower() and split() know only ASCII letters and white space.
     words = text.encode().lower().split()
-    return map(b" ".join, zip(*(islice(words, start, None) for start in range(min(length, len(words))))))
+    shingles = zip(*(islice(words, start, None) for start in range(min(length, len(words)))))
+    return map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED))
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -35,7 +36,7 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 
     Repeated shingles count each time. A text with too few words is one shingle, and one without words gives 0.
     """
-    hashes = map(xxh64_intdigest, _shingles(text, shingle_words), repeat(HASH_SEED))
+    hashes = shingle_hashes(text, shingle_words)
     ones, count = np.zeros(64, np.int64), 0
     while len(some := np.fromiter(islice(hashes, _HASHES_AT_ONCE), "<u8")):
         ones += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)

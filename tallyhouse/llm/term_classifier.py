@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow.compute as pc
@@ -21,15 +22,13 @@ MAX_TERMS = 2000
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _LONGEST_TERM = 40
 
-# The log-likelihood ratio that a term needs. Among a million unrelated terms, about one reaches it by chance.
-_LEAST_EVIDENCE = 11.0
+# The log-likelihood ratio that a term needs. About one in 30,000 unrelated terms reaches it by chance.
+_LEAST_EVIDENCE = 8.0
 
 _STEPS = 1000
 _TERM_PENALTY = 0.5
 _RIDGE_PENALTY = 0.02
-
-# In a text of so many characters, one hit has half the greatest density.
-_HALF_DENSITY_CHARACTERS = 1000
+_MASKED_WEIGHT = 0.1
 
 
 def telling_terms(examples: DataFrame) -> list[str]:
@@ -57,7 +56,8 @@ def telling_terms(examples: DataFrame) -> list[str]:
     leaning = with_overall(terms, vocabulary, usual="double(sum(toxic)) / sum(uses)").where(
         "is_shared AND share > (1 + 2 * usual) / 3"
     )
-    divergence = "share * ln(try_divide(share, usual)) + coalesce((1 - share) * ln(try_divide(1 - share, 1 - usual)), 0)"
+    divergence = """share * ln(try_divide(share, usual))
+        + coalesce((1 - share) * ln(try_divide(1 - share, 1 - usual)), 0)"""
     scored = leaning.selectExpr("term", f"uses * ({divergence}) AS evidence").where(f"evidence >= {_LEAST_EVIDENCE}")
     return _most_specific(dict(scored.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).collect()))
 
@@ -74,14 +74,17 @@ def _most_specific(evidence: Mapping[str, float]) -> list[str]:
 
 
 def _features(panel: Panel, texts: list[str]) -> list[list[tuple[int, float]]]:
-    """Two features for each measure with hits: how many there are, and how dense they are. Both level off."""
+    """Two features for each measure with hits: how many there are, and how dense they are. Both level off.
+
+    Density is on the smaller scale, so that length dilutes abuse only where the examples show that it should.
+    """
     return [
         [
             feature
             for measure, hits in sorted(counts.items())
             for feature in (
                 (2 * measure, math.log1p(hits)),
-                (2 * measure + 1, hits / (hits + (1 + len(text) / _HALF_DENSITY_CHARACTERS) / 2)),
+                (2 * measure + 1, math.log1p(2000 * hits / (1000 + len(text))) / 2),
             )
         ]
         for text, counts in zip(texts, panel.count(texts))
@@ -110,32 +113,63 @@ class TermClassifier:
         return [self.panel.terms[index] for index in np.argsort(-weights, kind="stable") if weights[index] > 0]
 
 
-def fit_classifier(panel: Panel, examples: DataFrame) -> TermClassifier:
-    """Logistic regression on a bounded number of examples, by accelerated proximal gradient descent.
+class _Design(NamedTuple):
+    """A sparse matrix of values that are not negative."""
 
-    Features are extracted on the cluster, and only they are gathered. An L1 penalty leaves no weight to a term that
-    merely occurs beside better ones.
-    """
-    extract = partial(_features, panel)
-    features = over_texts(examples.sparkSession, extract, F.col("text"), "array<struct<index: int, value: float>>")
-    table = examples.select("example", "target", features.alias("features")).toArrow().sort_by("example")
-    targets, lists = table["target"].to_numpy(), table["features"].combine_chunks()
-    rows = pc.list_parent_indices(lists).to_numpy()
-    columns, values = (lists.flatten().field(name).to_numpy() for name in ("index", "value"))
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
 
-    # The intercept is one more feature, which also meets a clean example of its own: without evidence, text is clean.
-    bias, targets = 2 * len(panel.measures), np.append(targets, 0)
-    everyone = np.arange(len(targets))
-    rows, columns = np.append(rows, everyone), np.append(columns, np.full_like(everyone, bias))
-    values = np.append(values, np.ones(len(targets)))
-    penalty, floor = np.zeros(bias + 1), np.zeros(bias + 1)
-    penalty[2 * len(panel.pooled) : bias], floor[bias] = _TERM_PENALTY, -np.inf
-    curvature = np.bincount(columns, values * np.bincount(rows, values)[rows]) / 4 + _RIDGE_PENALTY
 
-    weights = ahead = np.zeros(bias + 1)
+def _minimise_log_loss(
+    design: _Design, targets: np.ndarray, importance: np.ndarray, penalty: np.ndarray, floor: np.ndarray
+) -> np.ndarray:
+    """Logistic regression by accelerated proximal gradient descent, with an L1 penalty and a floor per weight."""
+    rows, columns, values = design
+    curvature = np.bincount(columns, values * (importance * np.bincount(rows, values))[rows]) / 4 + _RIDGE_PENALTY
+    weights = ahead = np.zeros(len(floor))
     for step in range(_STEPS):
-        errors = _sigmoid(np.bincount(rows, values * ahead[columns])) - targets
+        errors = importance * (_sigmoid(np.bincount(rows, values * ahead[columns])) - targets)
         gradient = np.bincount(columns, values * errors[rows]) + _RIDGE_PENALTY * ahead + penalty
         previous, weights = weights, np.maximum(ahead - gradient / curvature, floor)
         ahead = weights + step / (step + 3) * (weights - previous)
-    return TermClassifier(panel, weights[:bias], float(weights[bias]))
+    return weights
+
+
+def _gather_features(panel: Panel, examples: DataFrame) -> tuple[_Design, np.ndarray]:
+    extract = partial(_features, panel)
+    features = over_texts(examples.sparkSession, extract, F.col("text"), "array<struct<index: int, value: float>>")
+    table = examples.select("example", "target", features.alias("features")).toArrow().sort_by("example")
+    lists = table["features"].combine_chunks()
+    columns, values = (lists.flatten().field(name).to_numpy() for name in ("index", "value"))
+    return _Design(pc.list_parent_indices(lists).to_numpy(), columns, values), table["target"].to_numpy()
+
+
+def fit_classifier(panel: Panel, examples: DataFrame) -> TermClassifier:
+    """Fit on a bounded number of examples. Their features are extracted on the cluster, and only those are gathered.
+
+    An L1 penalty leaves no weight to a term that merely occurs beside better ones. Labels that came from the voters
+    would then be explained by the voters' own features alone. So an example with terms that no voter knows is shown
+    once more, faintly, with nothing but those. Such a term earns weight if many toxic examples have it.
+    """
+    (rows, columns, values), targets = _gather_features(panel, examples)
+    # One clean example without features makes sure that, for lack of any evidence, text is clean.
+    targets = np.append(targets, 0)
+    count, intercept = len(targets), 2 * len(panel.measures)
+    is_new = np.array([False] * len(panel.pooled) + list(map(panel.is_new, panel.terms)))[columns // 2]
+    shown_again, masked_rows = np.unique(rows[is_new], return_inverse=True)
+    everyone = np.arange(count + len(shown_again))
+    design = _Design(
+        np.concatenate([rows, count + masked_rows, everyone]),
+        np.concatenate([columns, columns[is_new], np.full_like(everyone, intercept)]),
+        np.concatenate([values, values[is_new], np.ones(len(everyone))]),
+    )
+    kinds = [2 * len(panel.pooled), 2 * len(panel.terms), 1]
+    weights = _minimise_log_loss(
+        design,
+        np.append(targets, targets[shown_again]),
+        importance=np.where(everyone < count, 1, _MASKED_WEIGHT),
+        penalty=np.repeat([0, _TERM_PENALTY, 0], kinds),
+        floor=np.repeat([0, 0, -np.inf], kinds),
+    )
+    return TermClassifier(panel, weights[:intercept], float(weights[intercept]))

@@ -10,12 +10,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from heapq import nsmallest
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.label_model import LabelModel, fit_label_model
+from tallyhouse.llm.simhash import shingle_hashes
 from tallyhouse.llm.term_classifier import TermClassifier, fit_classifier, telling_terms
 from tallyhouse.llm.voters import PATTERNS, SEED_LEXICONS, Panel
 from tallyhouse.llm.workers import over_texts
@@ -28,7 +30,9 @@ MAX_EXAMPLES = 20_000
 INDUCED_LEXICONS = 4
 
 # The tally of votes has a row per combination of voters that occurs, so their number bounds its size.
-MAX_VOTERS = 20
+MAX_VOTERS = 22
+
+_SKETCH_SIZE = 8
 
 
 @dataclass(frozen=True)
@@ -37,17 +41,33 @@ class ToxicityModel:
     classifier: TermClassifier
 
 
+def _sketches(texts: list[str]) -> list[list[int]]:
+    """The few smallest shingle hashes of each text. Near copies share most of them."""
+    return [[value >> 1 for value in nsmallest(_SKETCH_SIZE, set(shingle_hashes(text)))] for text in texts]
+
+
 def _draw_examples(docs: DataFrame, candidates: DataFrame, bound: int) -> DataFrame:
-    """``example``, ``text`` and ``toxic`` for at most ``bound`` of the candidate ids, drawn by hash. Copies count once."""
+    """``example``, ``text`` and ``toxic`` for at most ``bound`` candidates, drawn by a hash of their id.
+
+    Copies and near copies count once, or else every rare word in a much-copied toxic text would look toxic itself.
+    """
     lots = candidates.selectExpr("doc_id", "toxic", "shiftrightunsigned(xxhash64(doc_id), 11) / pow(2, 53) AS lot")
     likely = lots.where(F.col("lot") < 2 * bound / max(candidates.count(), 1))
-    drawn = docs.join(F.broadcast(likely.orderBy("lot").limit(bound)), "doc_id")
-    hashed = drawn.selectExpr("doc_id", "xxhash64(text) AS example", "text", "toxic")
-    one_per_id = hashed.selectExpr("*", "row_number() OVER (PARTITION BY doc_id ORDER BY example) AS repeat")
-    one_per_text = one_per_id.where("repeat = 1").selectExpr(
-        "*", "row_number() OVER (PARTITION BY example ORDER BY toxic IS NULL, doc_id) AS copy"
+    drawn = spread(docs.join(F.broadcast(likely.orderBy("lot").limit(bound)), "doc_id"), "doc_id").selectExpr(
+        "xxhash64(doc_id) AS example",
+        "text",
+        "toxic",
+        "row_number() OVER (PARTITION BY doc_id ORDER BY xxhash64(text)) AS repeat",
+    )
+    examples = materialise(drawn.where("repeat = 1").drop("repeat"), "examples")
+    sketched = examples.withColumn("sketch", over_texts(docs.sparkSession, _sketches, F.col("text"), "array<long>"))
+    owners = summarise(
+        sketched.selectExpr("*", "explode(sketch) AS hash"),
+        "hash",
+        "min(struct(toxic IS NULL, example, size(sketch) AS size)) AS owner",
     )
-    return materialise(spread(one_per_text.where("copy = 1").select("example", "text", "toxic"), "example"), "examples")
+    originals = summarise(owners, "owner", "count(*) AS owned").where("2 * owned > owner.size").select("owner.example")
+    return examples.join(F.broadcast(materialise(originals, "originals")), "example", "left_semi")
 
 
 def _induce_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
@@ -75,7 +95,7 @@ def train_toxicity_model(
     patterns: Mapping[str, str] = PATTERNS,
     max_examples: int = MAX_EXAMPLES,
 ) -> ToxicityModel:
-    """Train on the texts of ``docs``. ``labels``, with ``doc_id`` and ``toxic`` as 0 or 1, may cover any of them or none.
+    """Train on the texts of ``docs``. ``labels``, of ``doc_id`` and ``toxic`` (0 or 1), may cover any or none.
 
     The votes of all documents are counted. Lexicons are induced from at most ``max_examples`` labelled documents, and
     the classifier is fitted on at most as many with posterior labels; both are drawn by a hash of the id.

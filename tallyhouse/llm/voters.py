@@ -11,7 +11,7 @@ from ahocorasick import Automaton
 
 # English words of abuse, by kind. A star at the end stands for any ending.
 SEED_LEXICONS = {
-    "name calling": "clown clowns cretin* dimwit* dumbass* idiot* imbecile* jackass* loser losers moron* nitwit*".split(),
+    "name calling": "clown clowns cretin* dimwit* dumbass* idiot* imbecile* jackass* loser* moron* nitwit*".split(),
     "contempt": "brainless despicable disgusting pathetic repulsive stupid vile worthless".split(),
     "dehumanising": "filth lowlife* scum scumbag* subhuman* trash vermin".split(),
     "profanity": "arsehole* asshole* bastard bastards bitch* bullshit* dickhead* fuck* motherfuck* shithead*".split(),
@@ -20,7 +20,7 @@ SEED_LEXICONS = {
 # Turns of phrase, matched against lower-cased text.
 PATTERNS = {
     "personal attack": r"\byou(?:'re| are) (?:\w+ ){0,2}(?:useless|dumb|ugly|garbage|joke|failure|disgrace|fool)\b",
-    "threat": r"\b(?:i(?:'ll| will|'m going to| am going to) (?:kill|hurt|beat|destroy) you|kill yourself|you should die)\b",
+    "threat": r"\b(?:i(?:'ll| will|(?:'| a)m going to) (?:kill|hurt|destroy) you|kill yourself|you should die)\b",
     "dismissal": r"\b(?:shut up|go to hell|drop dead|screw you|piss off|nobody likes you)\b",
     "masked profanity": r"\b(?:f[*#@]{1,3}c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole)",
 }
@@ -28,8 +28,13 @@ PATTERNS = {
 # The measure that counts every word in any lexicon and every match of any pattern.
 ANY_ABUSE = "any abuse"
 
-# Abuse is dense from one hit in so many characters.
-_DENSE_CHARACTERS = 1000
+# The voters that judge all abuse in a text together, from its number of hits and its length.
+_OVERALL_VOTERS = {
+    "repeated abuse": lambda hits, characters: hits > 1,
+    "sustained abuse": lambda hits, characters: hits > 2,
+    "frequent abuse": lambda hits, characters: hits > 1 + characters / 1000,
+    "dense abuse": lambda hits, characters: hits > 1 + characters / 500,
+}
 
 
 class Voter(NamedTuple):
@@ -39,6 +44,10 @@ class Voter(NamedTuple):
     says_toxic: bool = True
 
 
+def _covers(term: str, other: str) -> bool:
+    return other.startswith(term[:-1]) if term.endswith("*") else term == other
+
+
 class Panel:
     """Counts terms, lexicons and patterns in whole texts, with one automaton for all terms.
 
@@ -52,12 +61,7 @@ class Panel:
         self.pooled = [*lexicons, *patterns, ANY_ABUSE]
         self.terms = sorted({*more_terms, *(term for terms in lexicons.values() for term in terms)})
         self.measures = [*self.pooled, *self.terms]
-        self.voters = [
-            *map(Voter, self.pooled[:-1]),
-            Voter("repeated abuse"),
-            Voter("dense abuse"),
-            Voter("no abuse", says_toxic=False),
-        ]
+        self.voters = [*map(Voter, [*lexicons, *patterns, *_OVERALL_VOTERS]), Voter("no abuse", says_toxic=False)]
         entries = defaultdict(list)
         for measure, term in enumerate(self.terms, len(self.pooled)):
             pools = [number for number, terms in enumerate(lexicons.values()) if term in terms]
@@ -68,6 +72,11 @@ class Panel:
             self._automaton.add_word(letters, (len(letters), readings))
         self._automaton.make_automaton()
 
+    def is_new(self, term: str) -> bool:
+        """Whether the term fits no word that any lexicon fits."""
+        known = (other for terms in self.lexicons.values() for other in terms)
+        return not any(_covers(term, other) or _covers(other, term) for other in known)
+
     def _count_words(self, text: str) -> Counter:
         hits = set()
         for last, (length, readings) in self._automaton.iter(text) if self.terms else ():
@@ -95,6 +104,6 @@ class Panel:
         ballots = []
         for text, counts in zip(texts, self.count(texts)):
             *singles, abuse = (counts[measure] for measure in range(len(self.pooled)))
-            fired = [*singles, abuse > 1, abuse * _DENSE_CHARACTERS > len(text), not abuse]
+            fired = [*singles, *(fires(abuse, len(text)) for fires in _OVERALL_VOTERS.values()), not abuse]
             ballots.append(sum(1 << number for number, fires in enumerate(fired) if fires))
         return ballots
