@@ -34,7 +34,7 @@ def fetch_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
     Texts are shuffled once. Identical rows are reduced to one in each task before that, so none can be hot.
     """
-    keyed = docs.selectExpr("struct(*) AS document", f"struct(doc_id, {_row_hash(docs)} AS row_hash) AS row_key")
+    keyed = docs.selectExpr("struct(*) AS document", f"concat_ws(':', {_row_hash(docs)}, doc_id) AS row_key")
     distinct = keyed.selectExpr("*", "row_number() OVER (PARTITION BY row_key ORDER BY row_key) AS repeat")
-    wanted = decisions.selectExpr("*", "struct(doc_id, row_hash) AS row_key")
+    wanted = decisions.selectExpr("*", "concat_ws(':', row_hash, doc_id) AS row_key")
     return distinct.where("repeat = 1").join(wanted, "row_key").drop("row_key", "repeat")
