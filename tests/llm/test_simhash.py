@@ -1,33 +1,16 @@
 import random
-import re
 from itertools import combinations
 
 import pytest
-from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.gray_index import build_index, close_pairs, with_gray_rank
 from tallyhouse.llm.simhash import drop_near_duplicates, find_near_duplicates, fingerprint
 from tallyhouse.session import default_settings
-from tests.llm.support import ODD_ROWS, frame, nulls_first, prose, smallest_linked, words_of
+from tests.llm.support import ODD_ROWS, distance, frame, nulls_first, plain_fingerprint, prose, signed, smallest_linked
 from tests.support import rows_of, tuples
 
 
-def signed(bits: int) -> int:
-    return (bits + 2**63) % 2**64 - 2**63
-
-
-def distance(left: int, right: int) -> int:
-    return ((left ^ right) % 2**64).bit_count()
-
-
-def plain_fingerprint(text: str | None) -> int:
-    words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [words[start : start + 3] for start in range(max(len(words) - 2, 1))] if words else []
-    hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    return signed(sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes)))
-
-
 def clustered_fingerprints(seed: int) -> list[int]:
     """Random values, each with a chain of others a few bits apart, and a dense cluster in the lowest bits."""
     chance, values = random.Random(seed), {0, -1, *range(1000, 1100)}
