@@ -54,9 +54,8 @@ def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
         .sortWithinPartitions("left")
         .mapInArrow(partial(_contract, depth), "node long, root long, priority long")
     )
-    seen = materialise(
-        merged.selectExpr("node", "root", "min_by(root, priority) OVER (PARTITION BY node) AS label").distinct(), "roots"
-    )
+    chosen = merged.selectExpr("node", "root", "min_by(root, priority) OVER (PARTITION BY node) AS label")
+    seen = materialise(chosen.distinct(), "roots")
     labelled = seen.where("root = label").select("node", "label")
     bridges = seen.where("root != label").selectExpr("root AS left", "label AS right")
     if bridges.isEmpty():
@@ -71,4 +70,4 @@ def smallest_reachable(nodes: DataFrame, links: DataFrame, value: str) -> DataFr
     members = materialise(connected_components(links).join(nodes.select("node", value), "node"), "members")
     least = summarise(members, "component", f"min({value}) AS reached")
     reached = salted_lookup(members.drop(value), least, "component", "node").drop("component")
-    return nodes.join(reached, "node", "left").selectExpr("*", f"coalesce(reached, {value}) AS smallest").drop("reached")
+    return nodes.join(reached, "node", "left").selectExpr(*nodes.columns, f"coalesce(reached, {value}) AS smallest")

@@ -70,7 +70,9 @@ def _with_positions(draws: DataFrame) -> DataFrame:
     """
     demanded = assign(draws, demand="consumed / target * element_at(areas, -1)")
     stepped = assign(demanded, step="greatest(size(filter(areas, area -> area < demand)) - 1, 0)")
-    local = assign(stepped, rest="demand - areas[step]", level="weights[step]", slope="weights[step + 1] - weights[step]")
+    local = stepped.selectExpr(
+        "*", "demand - areas[step] AS rest", "weights[step] AS level", "weights[step + 1] - weights[step] AS slope"
+    )
     within = "2 * rest / (level + sqrt(greatest(level * level + 2 * slope * rest, 0)))"
     return assign(local, position=f"(step + {within}) / (size(weights) - 1)")
 
@@ -106,7 +108,8 @@ def plan_curriculum(
     sized = materialise(
         measured.selectExpr("*", f"xxhash64({seed}, doc_id) AS lot", "monotonically_increasing_id() AS serial"), "sizes"
     )
-    weighted = summarise(sized, "source_key", "sum(size) AS source_size").join(_integrate(schedules), "source_key", "left")
+    supplies = summarise(sized, "source_key", "sum(size) AS source_size")
+    weighted = supplies.join(_integrate(schedules), "source_key", "left")
     sources = materialise(assign(weighted, weight="coalesce(weight, 0)"), "sources")
 
     queued = with_preceding(sized, "source_key", ["lot", "row_hash", "serial"], ahead=("sum", "size"))

@@ -193,7 +193,8 @@ def find_similar_embeddings(
     schema = ", ".join(f"{name} {kind}" for name, kind in [*plain.dtypes, ("buckets", "array<int>")])
     hashed = materialise(plain.mapInArrow(partial(_hash_vectors, hashing), schema), "buckets")
     tiles = _into_tiles(hashed, block_rows).repartition(task_count(spark), *_TILE).sortWithinPartitions(*_TILE, "block")
-    found = materialise(tiles.mapInArrow(partial(_compare_tiles, threshold), "node long, root long, links long"), "links")
+    compared = tiles.mapInArrow(partial(_compare_tiles, threshold), "node long, root long, links long")
+    found = materialise(compared, "links")
 
     forest = found.where("node != root").selectExpr("node AS left", "root AS right")
     groups = smallest_reachable(vectors.drop("embedding"), forest, "first_id")

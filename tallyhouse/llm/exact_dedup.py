@@ -50,8 +50,8 @@ def _count_hashes(hashed: DataFrame) -> DataFrame:
 def _compare_bytes(candidates: DataFrame) -> DataFrame:
     """Split the rows of each hash into its different texts, and choose the row to keep for each."""
     same_text = "PARTITION BY content_hash, salt, variant"
-    variants = candidates.selectExpr("*", "dense_rank() OVER (PARTITION BY content_hash, salt ORDER BY text) AS variant")
-    ranked = variants.selectExpr(
+    variant = "dense_rank() OVER (PARTITION BY content_hash, salt ORDER BY text)"
+    ranked = assign(candidates, variant=variant).selectExpr(
         "*",
         f"row_number() OVER ({same_text} ORDER BY {PRECEDENCE}) = 1 AS leads",
         f"count(*) OVER ({same_text}) AS size",

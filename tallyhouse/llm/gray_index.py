@@ -81,11 +81,11 @@ def _descend(pairs: DataFrame, level: DataFrame, max_distance: int) -> DataFrame
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, fan_out: int = FAN_OUT) -> DataFrame:
-    """Every pair ``left < right`` of the distinct values of ``fingerprint`` that differ in ``max_distance`` bits or fewer."""
+    """Every pair ``left < right`` within ``max_distance`` bits. No value of ``fingerprint`` may occur twice."""
     if not 0 <= max_distance < 64:
         raise ValueError("The distance must be from 0 to 63 bits")
     levels = build_index(fingerprints, max_distance, fan_out)
-    pairs = levels[0].selectExpr("rotation", "struct(node, pattern, mask) AS left", "struct(node, pattern, mask) AS right")
+    pairs = levels[0].selectExpr("rotation", "struct(node, pattern, mask) AS left").selectExpr("*", "left AS right")
     for level in levels:
         pairs = _descend(pairs, level, max_distance)
     ends = ", ".join(_rotated(f"{side}.pattern", "64 - rotation") for side in ("left", "right"))

@@ -90,8 +90,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Returns one row per revisit: ``record_id``, ``url``, ``captured_at``, ``outcome``, ``validator``, ``response_id``,
     ``response_captured_at``, and if resolved ``headers`` and ``payload``, of any size. The outcome is ``resolved``,
-    ``validator_mismatch``, ``no_earlier_response``, or ``unusable`` without a URL or a time. A response without these or
-    with a null payload is no candidate, and null headers are none. Repeated revisits each get a row, and repeated
+    ``validator_mismatch``, ``no_earlier_response``, or ``unusable`` without a URL or a time. A response without these
+    or with a null payload is no candidate, and null headers are none. Repeated revisits each get a row, and repeated
     responses add none. Further columns are ignored, and an empty table gives no rows.
     """
     relevant = records.selectExpr(

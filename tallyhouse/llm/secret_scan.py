@@ -1,4 +1,4 @@
-"""Finding credentials in text, including those whose parts only look like secrets together. DataFrame functions only."""
+"""Finding credentials in text, also those whose parts only look secret together. DataFrame functions only."""
 
 from typing import NamedTuple
 
@@ -78,10 +78,8 @@ def _matches(detector: Detector) -> str:
     """SQL for a detector's matches. Spark gives no offsets, so each says how far its end lies after the last one's."""
     pattern = literal(detector.pattern)
     has_cue = " OR ".join(f"contains(text, {literal(cue)})" for cue in detector.cues)
-    gaps, wholes, spans = (
-        f"transform({pieces}, piece -> length(piece))"
-        for pieces in (f"split(text, {pattern})", *(f"regexp_extract_all(text, {pattern}, {group})" for group in (0, 1)))
-    )
+    cuts = [f"split(text, {pattern})", *(f"regexp_extract_all(text, {pattern}, {group})" for group in (0, 1))]
+    gaps, wholes, spans = (f"transform({pieces}, piece -> length(piece))" for pieces in cuts)
     found = f"""transform(
         zip_with(zip_with({gaps}, {wholes}, (gap, whole) -> gap + whole), {spans}, (advance, size) -> (advance, size)),
         (match, ordinal) -> struct({_DETECTORS.index(detector)} AS detector, ordinal, match.advance, match.size))"""
@@ -129,7 +127,8 @@ def scan_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
 
     Returns one row per input row: ``doc_id`` and ``spans``, a list of ``kind``, ``start``, ``end`` (in code points,
     exclusive) and ``is_strong``, sorted by start and on a tie in the order of the detectors. A null or empty text has
-    none. Rows with null or repeated ids are scanned apart, further columns are ignored, and an empty table gives no rows.
+    none. Rows with null or repeated ids are scanned apart, further columns are ignored, and an empty table gives
+    no rows.
     """
     if reach < 1:
         raise ValueError("The reach must be at least one character")

@@ -45,9 +45,10 @@ def test_a_crowded_bucket_is_compared_in_full_and_each_pair_counts_once(spark):
     random = np.random.default_rng(3)
     crowd = random.standard_normal(16) + 0.3 * random.standard_normal((300, 16))
     vectors = np.vstack([random.standard_normal((300, 16)), crowd, np.tile(crowd[0], (300, 1))])
+    rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
     # Small Arrow batches make tiles straddle them.
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "333"}):
-        found = find_similar_embeddings(frame(spark, enumerate(vectors.tolist()), VECTORS), recall=1 - 1e-8, block_rows=40)
+        found = find_similar_embeddings(rows, recall=1 - 1e-8, block_rows=40)
     linked = units(vectors) @ units(vectors).T >= 0.9
     groups = smallest_linked(range(len(vectors)), zip(*np.nonzero(linked)))
     assert tuples(found, "vec_id n_links component_id kept") == [

@@ -98,7 +98,7 @@ def test_odd_rows_come_back_whole_without_a_shuffle(odd_docs):
 def test_no_sequence_mixes_phases(spark):
     docs = frame(spark, [(number, "short") for number in range(30)]).coalesce(1)
     sequences = grouped(rows_of(pack_examples(docs, TOKENIZER, 1, phase="doc_id DIV 10")), "sequence_id", "offset")
-    assert sorted(sorted(piece["phase"] for piece in sequence) for sequence in sequences) == [[0] * 10, [1] * 10, [2] * 10]
+    assert sorted([piece["phase"] for piece in sequence] for sequence in sequences) == [[0] * 10, [1] * 10, [2] * 10]
 
 
 def test_an_empty_table_gives_no_rows(no_docs):

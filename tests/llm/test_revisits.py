@@ -25,7 +25,8 @@ def fields(headers: dict[str, str]) -> list[dict] | None:
 
 
 def response(name, path, when, payload=b"body", status=200, is_truncated=None, **headers):
-    return name, "response", path and f"http://a.test/{path}", day(when), None, is_truncated, status, fields(headers), payload
+    url = path and f"http://a.test/{path}"
+    return name, "response", url, day(when), None, is_truncated, status, fields(headers), payload
 
 
 def revisit(name, path, when, profile="server-not-modified", **headers):
@@ -52,10 +53,13 @@ def test_records_are_parsed_with_their_bytes_intact(spark):
     payload = b"\xff\x00binary\r\n\r\nmore"
     block = "HTTP/1.1 200 OK\r\nETag: \"é:1\"\r\nVary: a,\r\n\tb\r\n\r\n".encode() + payload
     head = "WARC/1.0\r\nwarc-type: Response\r\nWARC-Record-ID: <urn:1>\r\nWARC-Target-URI: <http://a.test/é>\r\n"
-    whole = f"{head}WARC-Date: 2025-01-03T00:00:00Z\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
-    good, cut, *broken = rows_of(parse_records(frame(spark, [(whole,), (whole[:-9],), (b"junk",), (None,)], "record binary")))
+    head += f"WARC-Date: 2025-01-03T00:00:00Z\r\nContent-Length: {len(block)}\r\n\r\n"
+    whole = head.encode() + block + b"\r\n\r\n"
+    raw = frame(spark, [(whole,), (whole[:-9],), (b"junk",), (None,)], "record binary")
+    good, cut, *broken = rows_of(parse_records(raw))
     headers = fields({"ETag": '"é:1"', "Vary": "a, b"})
-    assert tuple(good.values()) == ("<urn:1>", "response", "http://a.test/é", day(2), None, False, 200, headers, payload)
+    assert good.pop("payload") == payload
+    assert tuple(good.values()) == ("<urn:1>", "response", "http://a.test/é", day(2), None, False, 200, headers)
     assert cut["is_truncated"] and [row["warc_type"] for row in broken] == [None, None]
 
 
@@ -120,9 +124,10 @@ CASES = {
 @pytest.fixture(scope="module")
 def resolved(spark):
     records = [record for responses, visit, _ in CASES.values() for record in (*responses, visit)]
+    twice = revisit("merge", "m", 2, content_length="0", cache_control="new", Connection="a, X-Hop", X_Hop="1", Age="3")
     records += [
         response("stored", "m", 1, Content_Length="4", Cache_Control="old", Server="s", X_Hop="stored"),
-        *2 * [revisit("merge", "m", 2, content_length="0", cache_control="new", Connection="a, X-Hop", X_Hop="1", Age="3")],
+        *2 * [twice],
         revisit("another profile", "m", 2, profile="identical-payload-digest"),
         (None,) * 9,
     ]
@@ -148,7 +153,8 @@ def test_a_hot_url_across_many_blocks_equals_a_plain_search(spark, monkeypatch):
     records = [response(*each, each[0].encode()) for each in stored] + [revisit(*each) for each in visits]
     expected = []
     for name, path, when in visits:
-        _, latest = max(((time, each) for each, where, time in stored if where == path and time < when), default=(0, None))
+        earlier = [(time, each) for each, where, time in stored if where == path and time < when]
+        _, latest = max(earlier, default=(0, None))
         expected.append((name, latest and latest.encode()))
     assert tuples(resolve_revisits(frame(spark, records, RECORDS)), "record_id payload") == nulls_first(expected)
 

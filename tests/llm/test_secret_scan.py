@@ -82,7 +82,7 @@ def test_the_interval_join_equals_comparing_all_parts(spark):
     chance = random.Random(1)
     pieces = [ACCESS, OPAQUE, HEX, "user=bob", "pwd=abc", "secret: 'abcdefg'", "token=", "http://a.test", "AKIA1", "é😀"]
     fillers = ["", " ", "\n", "\n\n", "\n[x]\n", " " * 19, " . " * 11]
-    texts = ["".join(chance.choice(pieces) + chance.choice(fillers) for _ in range(number % 25)) for number in range(300)]
+    texts = ["".join(chance.choice(pieces) + chance.choice(fillers) for _ in range(n % 25)) for n in range(300)]
     assert spans_of(spark, texts, reach=20) == [plain_scan(text, 20) for text in texts]
 
 
@@ -92,7 +92,8 @@ def test_odd_rows_each_get_an_answer(odd_docs):
 
 def test_rows_that_share_an_id_do_not_complete_each_other(spark):
     found = scan_secrets(frame(spark, [(1, ACCESS), (1, OPAQUE), (None, ACCESS), (None, ACCESS)]))
-    assert tuples(found.selectExpr("doc_id", "size(spans) AS found"), "doc_id found") == [(None, 1), (None, 1), (1, 0), (1, 1)]
+    counts = found.selectExpr("doc_id", "size(spans) AS found")
+    assert tuples(counts, "doc_id found") == [(None, 1), (None, 1), (1, 0), (1, 1)]
 
 
 def test_an_empty_table_gives_no_rows(no_docs):

@@ -28,7 +28,8 @@ def shard_items(spark, items, shards):
 
 def test_a_worked_example(spark):
     items = [(number, number, size) for number, size in enumerate([7, 2, 5, 10, 8])]
-    assert tuples(shard_items(spark, items, 2), "id shard slot") == [(0, 0, 0), (1, 0, 1), (2, 0, 2), (3, 1, 0), (4, 1, 1)]
+    sharded = shard_items(spark, items, 2)
+    assert tuples(sharded, "id shard slot") == [(0, 0, 0), (1, 0, 1), (2, 0, 2), (3, 1, 0), (4, 1, 1)]
 
 
 @pytest.mark.parametrize(("seed", "shards", "hot_share"), [(1, 7, 0), (2, 40, 0), (3, 12, 1 / 3), (4, 1, 0)])
@@ -43,7 +44,8 @@ def test_the_largest_shard_is_optimal(spark, monkeypatch, seed, shards, hot_shar
     rows = sorted(rows_of(shard_items(spark, items, shards)), key=lambda row: (row["unit"], row["id"]))
 
     counts = Counter(row["shard"] for row in rows)
-    assert [(row["shard"], row["slot"]) for row in rows] == [(n, slot) for n in range(shards) for slot in range(counts[n])]
+    places = [(shard, slot) for shard in range(shards) for slot in range(counts[shard])]
+    assert [(row["shard"], row["slot"]) for row in rows] == places
     assert len(rows) == len(items) and len(counts) == shards
     assert len({(row["unit"], row["shard"]) for row in rows}) == len({row["unit"] for row in rows})
     group_bytes, shard_bytes = defaultdict(int), defaultdict(int)

@@ -57,7 +57,8 @@ def test_odd_rows_are_counted_without_a_shuffle(odd_docs):
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     # The text is corrupted on purpose.
     broken = spark.sql("SELECT string(X'61FF62') AS text")
-    assert count_tokens(broken, MODEL).select("n_tokens").first()[0] == len(LIBRARY.encode("a\N{REPLACEMENT CHARACTER}b"))
+    (count,) = count_tokens(broken, MODEL).select("n_tokens").first()
+    assert count == len(LIBRARY.encode("a\N{REPLACEMENT CHARACTER}b"))
 
 
 def test_an_empty_table_gives_no_rows(no_docs):
