@@ -26,7 +26,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, white space aside: that with the smallest id, and a null id only if there is no other."""
+    """Keep one row of each text, white space aside: that with the smallest id, null ids coming last."""
     return drop_exact_duplicates(docs)
 
 
