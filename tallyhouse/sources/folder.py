@@ -8,12 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.staging import Extract
 from tallyhouse.sources.store import TableStore
 
-# Parsing text is the costliest step of most jobs, and Spark reads a few megabytes in a single task. An
-# extract with less than one megabyte per core is therefore dealt out first, in shares of at least this size.
-_ENOUGH_BYTES_PER_CORE = 1024 * 1024
-_LEAST_BYTES_PER_TASK = 150 * 1024
-_LEAST_TASKS_WORTH_A_SHUFFLE = 4
-
 
 class SourceFolder:
     """Holds either ``<extract>.parquet`` files or the raw tables of the CSV loader.
@@ -43,9 +37,4 @@ class SourceFolder:
         store, paths = self._store, self._paths(extract)
         if not paths:
             raise FileNotFoundError(f"{store.root} holds no extract {extract.name}")
-        rows = store.spark.read.parquet(*paths)
-        size, cores = sum(map(store.files.size, paths)), store.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-        is_underused = size < cores * _ENOUGH_BYTES_PER_CORE and tasks >= _LEAST_TASKS_WORTH_A_SHUFFLE
-        # Dealing by position is even whatever the keys, and needs no sort to be repeatable after a retry.
-        return rows.repartition(tasks, "_metadata.row_index") if is_underused else rows
+        return store.spark.read.parquet(*paths)
