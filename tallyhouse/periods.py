@@ -23,8 +23,15 @@ class Calendar:
     """The first month of headcount history."""
 
     first_day: date = date(2018, 1, 1)
-    last_day: date = date(2027, 12, 31)
-    """The span of the date dimension. Subscription events outside it are taken to be typing errors."""
+    """The start of the date dimension. Subscription events outside that dimension are reported as typing errors."""
+
+    training_half_years: int | None = None
+    """How many half-years of history the prediction models learn from; by default all that there is."""
+
+    @property
+    def last_day(self) -> date:
+        """The end of the date dimension: that of the year after the extract, and no earlier than 2027."""
+        return date(max(self.extract_date.year + 1, 2027), 12, 31)
 
     @property
     def current_month(self) -> date:

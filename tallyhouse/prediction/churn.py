@@ -18,9 +18,6 @@ from tallyhouse.subscriptions.states import FCT_SUBSCRIPTION_MONTHLY_STATES, STA
 
 HORIZON_MONTHS = 6
 
-# How many earlier, non-overlapping horizons serve as training examples.
-TRAINING_HORIZONS = 7
-
 FEATURES = {
     "renews_automatically": "auto_renew_flag",
     "is_small_business": "customer_segment = 'SMB'",
@@ -42,7 +39,9 @@ def _cutoff(calendar: Calendar, horizons_back: str = "0") -> str:
 
 def observe_subscriptions(event_months: DataFrame, subscriptions: DataFrame, calendar: Calendar) -> DataFrame:
     """Each subscription as it was known at the cut-off and at earlier ones, and whether it then churned."""
-    seen_from = event_months.selectExpr("*", f"explode(sequence(0, {TRAINING_HORIZONS})) AS horizons_back").selectExpr(
+    reached = f"greatest(int(ceil({months_apart('month', _cutoff(calendar))} / {HORIZON_MONTHS})), 0)"
+    horizons = f"least({reached}, {literal(calendar.training_half_years)})"
+    seen_from = event_months.selectExpr("*", f"explode(sequence(0, {horizons})) AS horizons_back").selectExpr(
         "*", f"{months_apart('month', _cutoff(calendar, 'horizons_back'))} AS age"
     )
     is_known, is_recent = "age > 0", f"age BETWEEN 1 AND {HORIZON_MONTHS}"
@@ -97,6 +96,12 @@ def back_test_churn(scored: DataFrame) -> DataFrame:
 CHURN_BACK_TEST = Table("churn_risk_back_test", back_test_churn, [CHURN_RISK])
 
 
-def churn_risk_model(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Publish each active subscription's churn probability beside its outcome, and the back-test's quality."""
-    return Warehouse(spark, source_dir, target_dir).publish(CHURN_RISK, CHURN_BACK_TEST)
+def churn_risk_model(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, training_half_years: int | None = None
+) -> DataFrame:
+    """Publish each active subscription's churn probability beside its outcome, and the back-test's quality.
+
+    The model learns from all history, or from the last ``training_half_years`` before the cut-off.
+    """
+    calendar = Calendar(training_half_years=training_half_years)
+    return Warehouse(spark, source_dir, target_dir, calendar).publish(CHURN_RISK, CHURN_BACK_TEST)

@@ -19,9 +19,6 @@ from tallyhouse.sources.extracts import ALLOCATIONS, CUSTOMERS, INVOICES
 
 GRACE_DAYS = 7
 
-# How many half-years before the cut-off serve as training examples.
-TRAINING_HALVES = 6
-
 FEATURES = {
     "late_odds_so_far": "ln((late_before + 1) / (judged_before - late_before + 1.5))",
     "invoices_so_far": "log1p(judged_before)",
@@ -70,9 +67,10 @@ def add_payment_records(judged: DataFrame, customers: DataFrame, calendar: Calen
     def half(day: str) -> str:
         return f"int(floor({months_apart(literal(calendar.year_start), day)} / 6))"
 
+    first_half = f"-int({literal(calendar.training_half_years)})"
     outcomes = summarise(
         judged,
-        ["customer_id", f"greatest({half('greatest(deadline, invoice_date)')} + 1, -{TRAINING_HALVES}) AS known_from"],
+        ["customer_id", f"greatest({half('greatest(deadline, invoice_date)')} + 1, {first_half}) AS known_from"],
         "count(*) AS judged",
         "count_if(paid_late) AS late",
     )
@@ -82,8 +80,9 @@ def add_payment_records(judged: DataFrame, customers: DataFrame, calendar: Calen
         "sum(judged) AS judged_before",
         "sum(late) AS late_before",
     )
-    invoices = judged.selectExpr("*", f"least({half('invoice_date')}, 0) AS half").where(f"half >= -{TRAINING_HALVES}")
-    return lookup(lookup(invoices, records, "customer_id, half"), customers, "customer_id")
+    invoices = judged.selectExpr("*", f"least({half('invoice_date')}, 0) AS half")
+    in_history = invoices.where(f"half >= coalesce({first_half}, half)")
+    return lookup(lookup(in_history, records, "customer_id, half"), customers, "customer_id")
 
 
 INVOICE_OBSERVATIONS = Table(
@@ -118,6 +117,12 @@ def back_test_lateness(scored: DataFrame) -> DataFrame:
 LATE_PAYMENT_BACK_TEST = Table("late_payment_back_test", back_test_lateness, [LATE_PAYMENT_RISK])
 
 
-def late_payment_model(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Publish each recent invoice's probability of late payment beside its outcome, and the back-test's quality."""
-    return Warehouse(spark, source_dir, target_dir).publish(LATE_PAYMENT_RISK, LATE_PAYMENT_BACK_TEST)
+def late_payment_model(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, training_half_years: int | None = None
+) -> DataFrame:
+    """Publish each recent invoice's probability of late payment beside its outcome, and the back-test's quality.
+
+    The model learns from all history, or from the last ``training_half_years`` before the reporting year.
+    """
+    calendar = Calendar(training_half_years=training_half_years)
+    return Warehouse(spark, source_dir, target_dir, calendar).publish(LATE_PAYMENT_RISK, LATE_PAYMENT_BACK_TEST)

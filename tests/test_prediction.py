@@ -6,11 +6,12 @@ from statistics import fmean
 import duckdb
 import pytest
 
-from tallyhouse.prediction.churn import CHURN_BACK_TEST, churn_risk_model
-from tallyhouse.prediction.late_payment import LATE_PAYMENT_BACK_TEST, late_payment_model
+from tallyhouse.periods import Calendar
+from tallyhouse.prediction.churn import CHURN_BACK_TEST, CHURN_OBSERVATIONS, churn_risk_model
+from tallyhouse.prediction.late_payment import INVOICE_OBSERVATIONS, LATE_PAYMENT_BACK_TEST, late_payment_model
 from tallyhouse.sources.extracts import EXTRACTS
 from tallyhouse.sources.store import TableStore
-from tests.support import SecondOpinion, assert_same_rows, rows_of, sample_dir, tuples
+from tests.support import SecondOpinion, assert_same_rows, records, rows_of, sample_dir, tuples
 
 CHURN_OUTCOMES = """
     SELECT subscription_id, active_arr, EXISTS (
@@ -82,3 +83,19 @@ def test_nothing_after_the_cut_off_changes_a_probability(spark, tmp_path, model,
     earlier = duckdb.sql(f"SELECT * FROM '{original}/{extract}.parquet' WHERE ({is_later}) IS NOT TRUE")
     earlier.write_parquet(str(tmp_path / f"{extract}.parquet"))
     assert tuples(model(spark, str(tmp_path)), columns) == tuples(model(spark, str(original)), columns)
+
+
+@pytest.mark.parametrize(("half_years", "oldest"), [(None, 12), (3, 3)])
+def test_all_history_is_learned_from_unless_a_window_is_asked_for(warehouse_of, half_years, oldest):
+    warehouse = warehouse_of(
+        subscription_events=records("event_id subscription_id event_date arr_delta_*", ("E1", "S1", "2019-11-30", "1")),
+        billing_invoices=records(
+            "invoice_id invoice_date due_date total_*",
+            ("I1", "2020-01-05", "2020-02-04", "10"),
+            ("I2", "2024-07-05", "2024-08-04", "10"),
+        ),
+    )
+    warehouse.calendar = Calendar(training_half_years=half_years)
+    subscriptions, invoices = warehouse.frames(CHURN_OBSERVATIONS, INVOICE_OBSERVATIONS)
+    assert tuples(subscriptions, "horizons_back") == [(back,) for back in range(oldest + 1)]
+    assert tuples(invoices, "half")[0] == (-oldest,)
