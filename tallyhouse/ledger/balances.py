@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.money import PENNY, both
 from tallyhouse.functions.sql import holds, listed, literal, one_of, total
 from tallyhouse.ledger import accounts
+from tallyhouse.operators.checks import tie_out
 from tallyhouse.operators.frames import summarise
 from tallyhouse.operators.months import fill_months, to_date
 from tallyhouse.periods import Calendar
-from tallyhouse.plans.tables import Keep, Table, opens_at_previous_close, ties_to
+from tallyhouse.plans.tables import Check, Input, Keep, Table, opens_at_previous_close
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import LEDGER
 from tallyhouse.sources.masters import OPENING_BALANCES
@@ -72,8 +73,13 @@ def strike_trial_balance(movements: DataFrame) -> DataFrame:
     )
 
 
-def declare_trial_balance(name: str, movements: Table) -> Table:
-    """A trial balance over any ledger's movements, checked against that ledger's monthly totals."""
+def declare_trial_balance(name: str, movements: Table, lines: Input, month: str) -> Table:
+    """A trial balance over any ledger's movements, checked against the ``lines`` themselves, totalled by ``month``."""
+
+    def find_untied_months(balance: DataFrame, ledger: DataFrame) -> DataFrame:
+        posted = ledger.selectExpr("*", f"{month} AS month").where("month IS NOT NULL")
+        return tie_out(balance, posted, dict(zip(_SIDES, both("debit_*", "credit_*"))), by="month")
+
     return Table(
         name,
         strike_trial_balance,
@@ -83,14 +89,19 @@ def declare_trial_balance(name: str, movements: Table) -> Table:
             credits_local money, closing_local money, opening_gbp money, debits_gbp money, credits_gbp money,
             closing_gbp money, has_defect boolean, defect_types string""",
         checks=[
-            ties_to(movements, {side: side for side in _SIDES}, by="month"),
+            Check("ties to the ledger's lines", find_untied_months, [lines]),
             opens_at_previous_close(_ACCOUNT, {"opening_local": "closing_local", "opening_gbp": "closing_gbp"}),
         ],
         keep=Keep.IF_SHARED,
     )
 
 
-TRIAL_BALANCE = declare_trial_balance("trial_balance", LEDGER_MOVEMENTS)
+TRIAL_BALANCE = declare_trial_balance(
+    "trial_balance",
+    LEDGER_MOVEMENTS,
+    LEDGER.only("posting_period, debit_local, credit_local, debit_gbp, credit_gbp"),
+    "posting_period",
+)
 
 
 def list_lines_without_period(ledger: DataFrame) -> DataFrame:

@@ -106,7 +106,9 @@ def total_journal_movements(journal: DataFrame) -> DataFrame:
 
 
 JOURNAL_MOVEMENTS = Table("journal_movements", total_journal_movements, [JOURNAL], keep=Keep.ALWAYS)
-CLOSING_TRIAL_BALANCE = declare_trial_balance("closing_trial_balance", JOURNAL_MOVEMENTS)
+CLOSING_TRIAL_BALANCE = declare_trial_balance(
+    "closing_trial_balance", JOURNAL_MOVEMENTS, JOURNAL, month_of("journal_date")
+)
 CLOSING_FIGURES = Table("closing_figures", draw_up_statements, [JOURNAL_MOVEMENTS], keep=Keep.IF_SHARED)
 CLOSING_INCOME_STATEMENT = replace(
     INCOME_STATEMENT,

@@ -10,7 +10,6 @@ from tallyhouse.ledger.actuals import JOURNAL_GAPS
 from tallyhouse.ledger.balances import LEDGER_MOVEMENTS, TRIAL_BALANCE
 from tallyhouse.ledger.statements import BALANCE_SHEET, FINANCIAL_STATEMENT_EXTRACT, gap_to_accounts
 from tallyhouse.operators.frames import fan_out, stack, summarise
-from tallyhouse.operators.ordered import top
 from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Keep, Table, ties_to
 from tallyhouse.plans.warehouse import Warehouse
@@ -35,7 +34,6 @@ CONTROL_ACCOUNTS = {
 
 # A failure of these means that double entry itself is broken, which is high risk at any amount.
 INTEGRITY_CONTROLS = (ACCOUNTING_EQUATION, TRIAL_BALANCE_GBP, JOURNAL_BALANCE)
-CONTROLS = (*INTEGRITY_CONTROLS, TRIAL_BALANCE_LOCAL, NET_INCOME, *CONTROL_ACCOUNTS.values())
 
 HIGH_RISK_FROM_GBP = 1_000_000
 MEDIUM_RISK_FROM_GBP = 100_000
@@ -170,8 +168,9 @@ def register_findings(controls: DataFrame) -> DataFrame:
         "High": f"largest_variance_gbp >= {HIGH_RISK_FROM_GBP} OR {one_of('control_check', INTEGRITY_CONTROLS)}",
         "Medium": f"largest_variance_gbp >= {MEDIUM_RISK_FROM_GBP}",
     }
-    numbered = top(findings, len(CONTROLS), "control_check")
-    return numbered.selectExpr("*", "position AS finding_number", f"{first_fit(rating, 'Low')} AS risk_rating")
+    # There is one row per kind of control here, however large the ledger.
+    number = "row_number() OVER (ORDER BY control_check) AS finding_number"
+    return findings.selectExpr("*", number, f"{first_fit(rating, 'Low')} AS risk_rating")
 
 
 CONTROL_FINDINGS_REGISTER = Table(

@@ -137,3 +137,12 @@ def test_activity_estimates_lie_within_five_percent(spark, messy_dir, is_messy):
         assert (row.first_date, row.last_date) == (true["first_date"], true["last_date"])
         for measure in ("journals", "customers"):
             assert abs(row[measure] - true[measure]) <= (max(2, 0.05 * true[measure]) if true[measure] else 0)
+
+
+def test_every_failed_control_gets_a_finding_however_many_there_are(spark):
+    controls = spark.sql(
+        """SELECT 'CHECK_' || id AS control_check, '2026-01' AS period, 'GBP' AS currency, id AS variance_gbp,
+            'FAIL' AS status FROM range(10)"""
+    )
+    findings = tuples(CONTROL_FINDINGS_REGISTER(controls), "control_check finding_number")
+    assert findings == [(f"CHECK_{number}", number + 1) for number in range(10)]
