@@ -13,18 +13,8 @@ from tallyhouse.plans.warehouse import Warehouse
 # A variance within this many pounds of zero is on plan.
 ON_PLAN_WITHIN = "0.05"
 
-# A plan line belongs to the first group with a keyword in its planning driver or a matching account code.
-DRIVER_GROUPS = {
-    "Revenue": (["REVENUE"], "41%"),
-    "Payroll": (["PAYROLL"], "6100"),
-    "Cloud Infrastructure": (["HOSTING", "CLOUD"], "5100"),
-    "Sales & Marketing": (["MARKETING"], "6200"),
-    "Customer Support": (["SUPPORT"], "5200"),
-    "Software Tools": (["SOFTWARE"], "6300"),
-    "Facilities": (["OFFICE"], "6400"),
-    "Professional Fees": (["PROFESSIONAL"], "6500"),
-    "Travel & Entertainment": (["TRAVEL"], "6600"),
-}
+# A planning driver is named <what is spent>_PERCENT_OF_<what it scales with>, and only the first part is its cause.
+_SPENT_ON = "regexp_replace(substring_index(upper(planning_driver), '_PERCENT_OF_', 1), '_(COGS|COST|SPEND)$', '')"
 
 # Every scenario repeats the same actuals and budget, so totals must be taken from one of them only.
 IS_BASE_CASE = f"scenario = {literal(BASE_CASE)}"
@@ -98,16 +88,19 @@ TOP_ACCOUNT_VARIANCES = Table(
 
 
 def explain_variances(lines: DataFrame) -> DataFrame:
-    """The effect of each group of planning drivers on profit against budget, in each scenario and month."""
-    fits = {
-        group: " OR ".join(
-            [f"account_code LIKE {literal(accounts)}", *(f"planning_driver ILIKE '%{word}%'" for word in keywords)]
-        )
-        for group, (keywords, accounts) in DRIVER_GROUPS.items()
-    }
+    """The effect of each cause on profit against budget, in each scenario and month.
+
+    All income is one cause. A cost is named after what its driver says is spent, with the parts of payroll together.
+    """
+    caused = judge_performance(lines).selectExpr("*", f"replace({_SPENT_ON}, '_', ' ') AS spent_on")
+    group = """CASE
+        WHEN account_class = 'Revenue' THEN 'Revenue'
+        WHEN startswith(spent_on, 'PAYROLL ') THEN 'Payroll'
+        WHEN spent_on NOT IN ('', 'REVENUE') THEN left(spent_on, 1) || lower(substring(spent_on, 2))
+        ELSE 'Other' END"""
     return summarise(
-        judge_performance(lines),
-        ["scenario", "month", f"{first_fit(fits, 'Other')} AS driver_group", "period_status"],
+        caused,
+        ["scenario", "month", f"{group} AS driver_group", "period_status"],
         "count(*) AS line_count",
         "count_if(favourability = 'Adverse') AS adverse_lines",
         "sum(if(account_class = 'Expense', -judged, judged)) AS profit_effect_gbp",

@@ -1,16 +1,14 @@
-WITH rules AS (
-    SELECT * FROM (VALUES
-        (1, 'Revenue', 'REVENUE', '41.*'), (2, 'Payroll', 'PAYROLL', '6100'),
-        (3, 'Cloud Infrastructure', 'HOSTING|CLOUD', '5100'), (4, 'Sales & Marketing', 'MARKETING', '6200'),
-        (5, 'Customer Support', 'SUPPORT', '5200'), (6, 'Software Tools', 'SOFTWARE', '6300'),
-        (7, 'Facilities', 'OFFICE', '6400'), (8, 'Professional Fees', 'PROFESSIONAL', '6500'),
-        (9, 'Travel & Entertainment', 'TRAVEL', '6600'), (10, 'Other', '', '.*')
-    ) listed(priority, label, keywords, accounts)
-), grouped AS (
-    SELECT budget_line_id, arg_min(label, priority) AS driver_group
+WITH worded AS (
+    SELECT budget_line_id, account_class,
+        lower(planning_driver).regexp_replace('(?s)(_cogs|_cost|_spend)?(_percent_of_.*)?$', '').replace('_', ' ') AS words
     FROM clean_budget_lines
-    JOIN rules ON regexp_matches(upper(planning_driver), keywords) OR regexp_full_match(account_code, accounts)
-    GROUP BY ALL
+), grouped AS (
+    SELECT budget_line_id,
+        CASE WHEN account_class = 'Revenue' THEN 'Revenue'
+            WHEN coalesce(words, '') IN ('', 'revenue') THEN 'Other'
+            WHEN words LIKE 'payroll %' THEN 'Payroll'
+            ELSE upper(words[1]) || words[2:] END AS driver_group
+    FROM worded
 )
 SELECT scenario, month, driver_group, period_status, count(*) AS line_count,
     count(*) FILTER (favourability = 'Adverse') AS adverse_lines,

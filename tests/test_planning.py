@@ -1,14 +1,18 @@
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 
 from tallyhouse.dimensions.dates import describe_days, list_days
+from tallyhouse.operators.checks import tie_out
 from tallyhouse.operators.frames import constant_rows
 from tallyhouse.periods import Calendar
 from tallyhouse.planning.budget import PlanAssumptions, build_operating_plan, find_missed_target
 from tallyhouse.planning.forecast import FCT_FORECAST
+from tallyhouse.planning.variance import IS_BASE_CASE, MART_FINANCIAL_PERFORMANCE, VARIANCE_BY_CAUSE
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.workforce.headcount import FCT_HEADCOUNT_SNAPSHOT
 from tallyhouse.workforce.payroll import FCT_PAYROLL_EXPENSE_LINES
-from tests.support import records, tuples
+from tests.support import records, sample_dir, tuples
 
 
 def test_a_leaver_still_flagged_active_stays_on_the_books_as_a_ghost(warehouse_of):
@@ -82,3 +86,48 @@ def test_the_date_dimension_agrees_with_pythons_calendar(spark):
 def test_a_fiscal_year_may_be_the_calendar_year(spark):
     days = constant_rows(spark, "date_day date", [(date(2026, 12, 31),)])
     assert describe_days(days, fiscal_start_month=1).first().fiscal_period == "FY2026-M12"
+
+
+def test_each_driver_is_grouped_by_what_is_spent(warehouse_of):
+    costs = {
+        "HOSTING_COGS_PERCENT_OF_REVENUE": "Hosting",
+        "PRODUCT_CLOUD_COGS_PERCENT_OF_REVENUE": "Product cloud",
+        "CUSTOMER_SUPPORT_COGS_PERCENT_OF_REVENUE": "Customer support",
+        "MARKETING_SPEND_PERCENT_OF_REVENUE": "Marketing",
+        "PAYROLL_BASE_SALARY": "Payroll",
+        "PAYROLL_BENEFITS": "Payroll",
+        "PAYROLL_BONUS_ACCRUAL": "Payroll",
+        "PAYROLL_EMPLOYER_TAX": "Payroll",
+        "SOFTWARE_TOOLS_PERCENT_OF_PAYROLL": "Software tools",
+        "OFFICE_COST_PERCENT_OF_PAYROLL": "Office",
+        "PROFESSIONAL_FEES_PERCENT_OF_PAYROLL": "Professional fees",
+        "TRAVEL_PERCENT_OF_PAYROLL": "Travel",
+        "DEPRECIATION_PERCENT_OF_PAYROLL": "Depreciation",
+        "MANUAL_PROVISION": "Manual provision",
+        "REVENUE": "Other",
+        None: "Other",
+    }
+    lines = [("Expense", driver, group) for driver, group in costs.items()]
+    lines += [("Revenue", "SUBSCRIPTION_REVENUE_TARGET", "Revenue"), ("Revenue", None, "Revenue")]
+    # Nothing was booked, so each line varies by its whole budget. Powers of two show which lines a group holds.
+    budget = records(
+        "budget_line_id account_class planning_driver budget_amount_*",
+        *((f"B{number}", kind, driver, str(2**number)) for number, (kind, driver, _) in enumerate(lines)),
+        budget_version_code=Calendar().approved_budget,
+        posting_period="2026-01",
+    )
+    expected = Counter()
+    for number, (kind, _, group) in enumerate(lines):
+        expected[group] += 2**number if kind == "Expense" else -(2**number)
+    causes = warehouse_of(budget_lines=budget).frame(VARIANCE_BY_CAUSE).where(IS_BASE_CASE)
+    assert dict(tuples(causes, "driver_group profit_effect_gbp")) == expected
+
+
+def test_the_causes_add_up_to_the_variance_of_the_mart(spark):
+    causes, mart = Warehouse(spark, sample_dir("sf0.01")).frames(VARIANCE_BY_CAUSE, MART_FINANCIAL_PERFORMANCE)
+    variance = "coalesce(actual_vs_budget, forecast_vs_budget)"
+    amounts = {
+        "profit_effect_gbp": f"if(account_class = 'Expense', -1, 1) * {variance}",
+        "if(driver_group = 'Revenue', line_count, 0)": "int(account_class <=> 'Revenue')",
+    }
+    assert tie_out(causes, mart, amounts, by="scenario, month").isEmpty()
