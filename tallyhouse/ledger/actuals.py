@@ -49,6 +49,7 @@ FCT_GL_ACTUALS = Table(
         date_hk string, journal_id string, journal_date date, posting_period date, account_code string,
         currency string, net_local money, net_gbp money, has_customer boolean, has_vendor boolean,
         is_reversal boolean, is_defect boolean""",
+    partition_by="posting_period",
 )
 
 

@@ -49,6 +49,8 @@ class Table:
     keep: Keep = Keep.NEVER
     stands_in_for: Extract | None = None
     """Master data that is read instead of this table when the source folder holds it."""
+    partition_by: str = ""
+    """The month column by which a large table is stored, so that a reader of a few months opens only their files."""
 
     def __call__(self, *arguments: DataFrame | Calendar | SparkSession) -> DataFrame:
         rows = self.build(*arguments)

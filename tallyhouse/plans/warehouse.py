@@ -16,7 +16,7 @@ from tallyhouse.operators.checks import count_failures
 from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Input, Keep, Table, same_rows, upstream
 from tallyhouse.session import in_session, side_by_side
-from tallyhouse.sources.extracts import EXTRACTS
+from tallyhouse.sources.extracts import EXTRACTS, LEDGER
 from tallyhouse.sources.folder import SourceFolder
 from tallyhouse.sources.scratch import materialise, scratch_path
 from tallyhouse.sources.staging import Extract, Form
@@ -24,9 +24,16 @@ from tallyhouse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-# Once one of these is published, the warehouse reads it in place of the raw extract.
+# Once one of these is written, the warehouse reads it in place of the raw extract.
+TYPED_TABLES = {extract.name: Table(f"typed_{extract.name}", same_rows, [extract.typed()]) for extract in EXTRACTS}
 STAGING_TABLES = {
-    extract.name: Table(f"stg_{extract.name}", same_rows, [extract.stated()], key=extract.id_column)
+    extract.name: Table(
+        f"stg_{extract.name}",
+        same_rows,
+        [extract.stated()],
+        key=extract.id_column,
+        partition_by="posting_period" if extract is LEDGER else "",
+    )
     for extract in EXTRACTS
 }
 
@@ -108,7 +115,7 @@ class Warehouse:
             self.attach(table for table in publish if self._is_from_this_run(table))
         pending = [table for table in publish if table not in self._published]
         self._open_sources(upstream([*pending, *read]))
-        reads = self._trace([*pending, *read], pending)
+        reads = self._trace([*pending, *read], pending, keep)
         written = _choose_written(reads, read, {*pending, *keep})
         store = self.store if pending else None
 
@@ -148,17 +155,20 @@ class Warehouse:
             if master and self._source.holds(master):
                 self.provide(table, self._compose(master))
 
-    def _trace(self, targets: Sequence[Input], pending: Collection[Table]) -> dict[Table, list[Table]]:
+    def _trace(
+        self, targets: Sequence[Input], pending: Collection[Table], keep: Collection[Table]
+    ) -> dict[Table, list[Table]]:
         """The tables still to compute, inputs first, each with those of them that it reads."""
         reads: dict[Table, list[Table]] = {}
+        available = {*pending, *keep, *self._stored}
 
-        def still_to_compute(source: Input) -> Table | None:
+        def still_to_compute(source: Input, reader: Table | None) -> Table | None:
             if isinstance(source, Extract):
-                return _staging_table(source) if _staging_table(source) in pending else None
+                source = next((table for table in _stand_ins(source) if table in available - {reader}), None)
             return source if isinstance(source, Table) and (source in pending or source not in self._stored) else None
 
         def visit(sources: Sequence[Input], reader: Table | None) -> list[Table]:
-            tables = [table for table in map(still_to_compute, sources) if table not in (None, reader)]
+            tables = [table for source in sources if (table := still_to_compute(source, reader)) not in (None, reader)]
             for table in tables:
                 if table not in reads:
                     checked = [source for check in table.checks for source in check.inputs if table in pending]
@@ -174,14 +184,16 @@ class Warehouse:
         if source is SparkSession:
             return self.spark
         if isinstance(source, Extract):
-            staged = self._stored.get(_staging_table(source))
-            return source.stage(self._source.read(source)) if staged is None else source.restage(staged)
+            table = next((table for table in _stand_ins(source) if table in self._stored), None)
+            if table is None:
+                return source.stage(self._source.read(source))
+            return source.restage(self._stored[table], has_repeats=table is TYPED_TABLES[source.name])
         if source in self._stored:
             return self._stored[source]
         return source(*map(self._compose, source.inputs))
 
     def _publish(self, table: Table, store: TableStore, inspect: Inspection | None) -> None:
-        draft = store.draft(table.name, self._compose(table))
+        draft = store.draft(table.name, self._compose(table), table.partition_by)
         if table.checks:
             found = {check.name: check.find(draft.rows, *map(self._compose, check.inputs)) for check in table.checks}
             failed = [f"{name} ({count})" for name, count in count_failures(found).collect() if count]
@@ -210,9 +222,10 @@ def _choose_written(reads: dict[Table, list[Table]], returned: Sequence[Input],
     return written - shallow
 
 
-def _staging_table(extract: Extract) -> Table | None:
-    """The staging table that can serve this extract; none where the reader wants repeats or raw text."""
-    return None if extract.form in (Form.RAW, Form.TYPED) else STAGING_TABLES.get(extract.name)
+def _stand_ins(extract: Extract) -> list[Table]:
+    """The tables that can serve this form of an extract without parsing its text, best first."""
+    usable = {Form.RAW: [], Form.TYPED: [TYPED_TABLES]}.get(extract.form, [STAGING_TABLES, TYPED_TABLES])
+    return [tables[extract.name] for tables in usable if extract.name in tables]
 
 
 def _raise_first(outcomes: dict[Table, BaseException | None]) -> None:

@@ -198,6 +198,7 @@ FCT_REVENUE_RECOGNITION = Table(
     columns="""invoice_line_id string, month date, invoice_id string, invoice_date date, invoice_status string,
         customer_id string, region_id string, account_code string, status string, recognised_gbp money,
         day_ratio double, orphan_customer boolean, invoice_defect boolean, line_defect boolean""",
+    partition_by="month",
 )
 
 

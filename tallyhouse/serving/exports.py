@@ -1,7 +1,7 @@
 """Files for reporting tools and dashboards.
 
-Exports are stored tables like any other: the new files are written beside the old, read back and
-verified, and only then take their place. A tool that is reading during a refresh is not disturbed.
+The new files are written out of sight, read back and verified. Only when all of them are sound do they take the
+place of the earlier ones, at the same paths.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,11 +16,12 @@ from tallyhouse.operators.frames import constant_rows
 from tallyhouse.plans.catalog import DIMENSIONS, MARTS
 from tallyhouse.plans.tables import Table
 from tallyhouse.plans.warehouse import ValidationError, Warehouse
+from tallyhouse.serving.folders import replacing
 from tallyhouse.serving.slices import SLICES
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.files import Files
 from tallyhouse.sources.formats import CSV, ZSTD_PARQUET
 from tallyhouse.sources.scratch import scratch_path
-from tallyhouse.sources.store import Draft, TableStore
 
 FORMATS = {"parquet": ZSTD_PARQUET, "csv": CSV}
 
@@ -30,14 +31,15 @@ ROW_ORDER = {MART_MODEL_ACTUALS_FEED: "month"}
 REPORTING_TABLES = (*DIMENSIONS, *MARTS)
 DASHBOARD_SLICES = (MART_EXECUTIVE_COMMAND_CENTER, CONTROL_HISTORY, *SLICES)
 
-# Lists the exported tables with the folder that currently holds each.
+# Lists the exported tables with the folder that holds each.
 MANIFEST = "manifest"
+SLICE_MANIFEST = "manifest_of_slices"
 MANIFEST_COLUMNS = """table_name string, format string, row_count bigint, column_count int, differing_rows bigint,
     size_bytes bigint, exported_on date, path string"""
 
 
-def export_store(spark: SparkSession, output_dir: str, format_name: str) -> TableStore:
-    return TableStore(spark, f"{output_dir}/{format_name}", FORMATS[format_name])
+def read_export(spark: SparkSession, output_dir: str, format_name: str, table: Table) -> DataFrame:
+    return FORMATS[format_name].read(spark, [f"{output_dir}/{format_name}/{table.name}"], table.schema())
 
 
 def count_differences(exported: DataFrame, source: DataFrame) -> tuple[int, int]:
@@ -55,44 +57,47 @@ def export_tables(warehouse: Warehouse, output_dir: str, tables_by_format: Mappi
 
     def export(job: tuple[Table, str]) -> tuple:
         table, format_name = job
-        store = export_store(spark, output_dir, format_name)
-        rows = sources[table]
-        draft = store.draft(table.name, rows.orderBy(ROW_ORDER[table]) if table in ROW_ORDER else rows)
-        path = store.path_of(draft)
-        # The draft is read with the table's schema; without one, the files have to name their own columns.
-        columns = store.format.read(spark, [path]).columns
-        row_count, differing = count_differences(draft.rows, rows)
+        rows, file_format, name = sources[table], FORMATS[format_name], f"{format_name}/{table.name}"
+        draft = draft_of(name)
+        file_format.write(rows.orderBy(ROW_ORDER[table]) if table in ROW_ORDER else rows, draft)
+        # Without a schema, the files have to name their own columns.
+        columns = file_format.read(spark, [draft]).columns
+        row_count, differing = count_differences(file_format.read(spark, [draft], rows.schema), rows)
         if differing or columns != rows.columns:
             raise ValidationError(f"The {format_name} export of {table.name} does not read back as it was written")
-        store.commit(draft)
-        return table.name, format_name, row_count, len(columns), differing, store.size(table.name), date.today(), path
+        size = Files(spark).size(draft)
+        return table.name, format_name, row_count, len(columns), differing, size, date.today(), f"{output_dir}/{name}"
 
-    manifest = constant_rows(spark, MANIFEST_COLUMNS, side_by_side(spark, export, jobs))
-    return TableStore(spark, output_dir, CSV).replace(MANIFEST, manifest)
+    with replacing(spark, output_dir) as draft_of:
+        manifest = constant_rows(spark, MANIFEST_COLUMNS, side_by_side(spark, export, jobs))
+        CSV.write(manifest, draft_of(MANIFEST))
+    return manifest
 
 
 def refresh_slices(warehouse: Warehouse, output_dir: str, slices: Sequence[Table] = DASHBOARD_SLICES) -> DataFrame:
-    """Write each slice as a single Parquet file. None replaces its predecessor until all have been read back.
+    """Write each slice as the single file ``<output_dir>/<name>/<name>.parquet``.
 
     Slices are aggregated to months and a few small attributes, so one file each holds at any source size.
     """
     spark = warehouse.spark
-    store = TableStore(spark, output_dir, ZSTD_PARQUET)
+    files = Files(spark)
 
-    def write(job: tuple[Table, DataFrame]) -> tuple[Draft, tuple]:
+    def write(job: tuple[Table, DataFrame]) -> tuple:
         table, rows = job
-        draft = store.draft(table.name, rows.repartition(1))
-        files = [entry for entry in store.files.entries(store.path_of(draft)) if entry.name.endswith(".parquet")]
-        if len(files) != 1:
-            raise ValidationError(f"Slice {table.name} was written as {len(files)} files")
-        extent = spark.read.parquet(files[0].path).selectExpr("count(*)", "min(month)", "max(month)").first()
-        return draft, (table.name, *extent, files[0].size, files[0].path)
-
-    written = side_by_side(spark, write, zip(slices, warehouse.frames(*slices)))
-    for draft, _ in written:
-        store.commit(draft)
+        draft, file_name = draft_of(table.name), f"{table.name}.parquet"
+        ZSTD_PARQUET.write(rows.repartition(1), draft)
+        parts = [entry for entry in files.entries(draft) if entry.name.endswith(".parquet")]
+        if len(parts) != 1:
+            raise ValidationError(f"Slice {table.name} was written as {len(parts)} files")
+        files.move(parts[0].path, f"{draft}/{file_name}")
+        extent = spark.read.parquet(f"{draft}/{file_name}").selectExpr("count(*)", "min(month)", "max(month)").first()
+        return table.name, *extent, parts[0].size, f"{output_dir}/{table.name}/{file_name}"
+
     schema = "slice_name string, row_count bigint, first_month date, last_month date, size_bytes bigint, path string"
-    return store.replace(MANIFEST, constant_rows(spark, schema, [measured for _, measured in written]))
+    with replacing(spark, output_dir) as draft_of:
+        manifest = constant_rows(spark, schema, side_by_side(spark, write, zip(slices, warehouse.frames(*slices))))
+        CSV.write(manifest, draft_of(SLICE_MANIFEST))
+    return manifest
 
 
 def reporting_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

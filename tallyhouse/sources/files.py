@@ -18,6 +18,7 @@ class Entry(NamedTuple):
 class Files:
     def __init__(self, spark: SparkSession) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def _open(self, path: str):
@@ -68,3 +69,21 @@ class Files:
             stream.write(bytearray(content))
         finally:
             stream.close()
+
+    def head(self, path: str, length: int) -> bytes:
+        """Up to ``length`` bytes from the start of a file, decompressed if its name says that it is compressed."""
+        system, location = self._open(path)
+        codec = self._codecs(self._configuration).getCodec(location)
+        stream = system.open(location)
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(length))
+        finally:
+            stream.close()
+
+    def move(self, path: str, target: str) -> None:
+        """Give a file or folder a new name, which must be free."""
+        system, location = self._open(path)
+        destination = self._path(target)
+        system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(location, destination):
+            raise OSError(f"Could not move {path} to {target}")

@@ -14,9 +14,13 @@ class Format:
     name: str
     options: Mapping[str, str]
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write to a new folder; an existing one is an error."""
-        rows.write.format(self.name).options(**self.options).save(path)
+    def write(self, rows: DataFrame, path: str, partition_by: str = "") -> None:
+        """Write to a new folder; an existing one is an error.
+
+        With ``partition_by``, each value of that column gets a folder of few large files; a hot value gets more.
+        """
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+        writer.format(self.name).options(**self.options).save(path)
 
     def read(
         self, spark: SparkSession, paths: Sequence[str], schema: StructType | str | None = None

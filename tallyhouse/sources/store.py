@@ -5,11 +5,14 @@ that folder. A job that stops halfway leaves the previous contents in place, a r
 half-written table, and nothing has to be renamed or deleted.
 
     <root>/<table>/<version>/part-*
-    <root>/<table>/_commits/<sequence>.<replace|append>.<version>.<label>.commit
+    <root>/<table>/_commits/<sequence>.<mode>.<version>.<label>.commit
 
-One writer per table is assumed.
+The mode says what the new folder takes the place of: all current ones (``replace``), none (``append``) or the
+latest few (``merge<count>``). One writer per table is assumed.
 """
 
+import json
+from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -18,9 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import Files
-from tallyhouse.sources.formats import PARQUET, Format
+from tallyhouse.sources.formats import PARQUET
 
-REPLACE, APPEND = "replace", "append"
+REPLACE, APPEND, MERGE = "replace", "append", "merge"
+
+# The files of a partitioned folder lack one column, and an empty one has no files, so its schema lies beside them.
+_SCHEMA_FILE = "_schema.json"
+_LARGEST_SCHEMA = 2**24
 
 
 class Commit(NamedTuple):
@@ -39,40 +46,56 @@ class Draft(NamedTuple):
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str, file_format: Format = PARQUET) -> None:
+    """With ``sole_writer``, the commits of a table that it has written are tracked in memory, not listed."""
+
+    def __init__(self, spark: SparkSession, root: str, sole_writer: bool = False) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.format = file_format
         self.files = Files(spark)
+        self._sole_writer = sole_writer
+        self._written: set[str] = set()
         self._histories: dict[str, list[Commit]] = {}
 
-    def draft(self, table: str, rows: DataFrame) -> Draft:
+    def draft(self, table: str, rows: DataFrame, partition_by: str = "") -> Draft:
         """Write rows that can be inspected before :meth:`commit` publishes them."""
         version = uuid4().hex[:16]
         path = self._path(table, version)
-        self.format.write(rows, path)
-        return Draft(table, version, self.format.read(self.spark, [path], rows.schema))
+        PARQUET.write(rows, path, partition_by)
+        written = PARQUET.read(self.spark, [path], rows.schema)
+        if partition_by:
+            self.files.create(f"{path}/{_SCHEMA_FILE}", rows.schema.json().encode())
+        return Draft(table, version, written.select(rows.columns) if partition_by else written)
 
     def commit(self, draft: Draft, mode: str = REPLACE, label: str = "") -> DataFrame:
         """Publish a draft. ``label`` names the run or batch, so that a restart can tell what is done."""
         history = self.history(draft.table)
         commit = Commit(len(history) + 1, mode, draft.version, label)
         marker = f"{commit.sequence:08d}.{mode}.{draft.version}.{quote(label, safe='')}.commit"
+        self._written.discard(draft.table)
         self.files.create(f"{self._path(draft.table, '_commits')}/{marker}")
         self._histories[draft.table] = [*history, commit]
+        self._written.add(draft.table)
         return draft.rows
 
     def replace(self, table: str, rows: DataFrame, label: str = "") -> DataFrame:
         return self.commit(self.draft(table, rows), REPLACE, label)
 
-    def append(self, table: str, rows: DataFrame, label: str = "") -> DataFrame:
-        return self.commit(self.draft(table, rows), APPEND, label)
+    def append(self, table: str, rows: DataFrame, label: str = "", partition_by: str = "") -> DataFrame:
+        return self.commit(self.draft(table, rows, partition_by), APPEND, label)
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         paths = self.current_paths(table)
         if not paths:
             raise FileNotFoundError(f"No table {table} has been published in {self.root}")
-        return self.format.read(self.spark, paths, schema)
+        return self.read_folders(paths, schema)
+
+    def read_folders(self, paths: list[str], schema: StructType | str | None = None) -> DataFrame:
+        """The rows in some of one table's folders."""
+        if not self.files.exists(schema_file := f"{paths[-1]}/{_SCHEMA_FILE}"):
+            return PARQUET.read(self.spark, paths, schema)
+        stored = StructType.fromJson(json.loads(self.files.head(schema_file, _LARGEST_SCHEMA)))
+        folders = (PARQUET.read(self.spark, [path], stored).select(stored.names) for path in paths)
+        return reduce(DataFrame.union, folders)
 
     def tables(self) -> list[str]:
         return [entry.name for entry in self.files.entries(self.root) if self.exists(entry.name)]
@@ -81,7 +104,9 @@ class TableStore:
         return bool(self.history(table))
 
     def history(self, table: str) -> list[Commit]:
-        """A table's commits, oldest first. A stream makes many, so they are read again only if there are new ones."""
+        """A table's commits, oldest first. They are read again only if there are new ones."""
+        if self._sole_writer and table in self._written:
+            return self._histories[table]
         folder = self._path(table, "_commits")
         if self.files.count(folder) != len(self._histories.setdefault(table, [])):
             markers = (entry.name.removesuffix(".commit").split(".", 3) for entry in self.files.entries(folder))
@@ -94,11 +119,13 @@ class TableStore:
         return any(commit.label == label for commit in self.history(table))
 
     def current_paths(self, table: str) -> list[str]:
-        """The folders that make up the table now: the last replacement and all appends since."""
+        """The folders that make up the table now, oldest first."""
         versions: list[str] = []
         for commit in self.history(table):
             if commit.mode == REPLACE:
                 versions.clear()
+            elif commit.mode.startswith(MERGE):
+                del versions[-int(commit.mode.removeprefix(MERGE)) :]
             versions.append(commit.version)
         return [self._path(table, version) for version in versions]
 
@@ -108,11 +135,5 @@ class TableStore:
         paths = (self._path(table, commit.version) for commit in self.history(table))
         return [path for path in paths if path not in current]
 
-    def path_of(self, draft: Draft) -> str:
-        return self._path(draft.table, draft.version)
-
-    def size(self, table: str) -> int:
-        return sum(self.files.size(path) for path in self.current_paths(table))
-
     def _path(self, table: str, child: str) -> str:
         return f"{self.root}/{table}/{child}"
