@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +31,7 @@ def filter_here(rows: DataFrame, condition: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, key: str | Column) -> DataFrame:
     """Deal rows out over the whole cluster ahead of a step that multiplies them. No key may have many rows.
 
     Adaptive execution sizes tasks by the bytes that go in, and would leave such a step to too few.

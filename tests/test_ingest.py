@@ -3,17 +3,17 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.ingest.landing import INVENTORY, discover_extracts, take_inventory
+from tallyhouse.ingest.landing import INVENTORY, discover_extracts, read_extract, take_inventory
 from tallyhouse.ingest.load import AUDIT, VALIDATION_VERDICT, LoadError, load_extracts
 from tallyhouse.ingest.typing_report import staging_build
 from tallyhouse.ingest.validation import validate_load
 from tallyhouse.quality.source_tests import source_contract_tests
 from tallyhouse.sources.extracts import EXTRACTS
-from tallyhouse.sources.staging import Kind
+from tallyhouse.sources.staging import LINEAGE_COLUMNS, Kind
 from tallyhouse.sources.store import TableStore
 from tests.messy import messy_extracts
 from tests.plain_python import typed
-from tests.support import tuples
+from tests.support import assert_same_rows, rows_of, tuples
 
 # Made up for the test: a byte-order mark, padding, quotes, a backslash, line breaks and a repeated row.
 AWKWARD_CSV = '﻿id,note\n1, padded \n2,NA\n3,\n4,"a, ""b"" \\ c\r\nd\né📎"\n2,NA\n'
@@ -72,9 +72,41 @@ def test_values_load_unchanged_and_loading_again_replaces_them(spark, tmp_path,
     assert raw.read(AUDIT).count() == 2
 
 
-def test_windows_line_endings_are_not_part_of_the_values(spark, tmp_path, raw):
-    load_extracts(spark, land(tmp_path, notes='"id","note"\r\n1,x\r\n'), raw.root)
-    assert tuples(raw.read("notes"), "id note") == [("1", "x")]
+@pytest.mark.parametrize(
+    ("content", "rows"),
+    [
+        ('"id","note"\r\n1,x\r\n', [{"id": "1", "note": "x"}]),
+        ('id,note\r\n1,"x\r\ny\nz"\r\n', [{"id": "1", "note": "x\r\ny\nz"}]),
+        ('id,"long\nnote"\n1,x\n', [{"id": "1", "long\nnote": "x"}]),
+        ("id,note\r1,x\r", [{"id": "1", "note": "x"}]),
+        ('note\nx\n\n \n"a\n\nb"\n\n""', [{"note": note} for note in ("x", "", " ", "a\n\nb", "", "")]),
+        ("note\r\n\r\nx\r\n", [{"note": ""}, {"note": "x"}]),
+    ],
+    ids=["CRLF", "CRLF in a value", "break in the header", "CR", "one column", "one column with CRLF"],
+)
+def test_line_endings_end_records_and_nothing_else(spark, tmp_path, raw, content, rows):
+    load_extracts(spark, land(tmp_path, notes=content), raw.root)
+    assert_same_rows(rows_of(raw.read("notes").drop(*LINEAGE_COLUMNS)), rows)
+
+
+@pytest.mark.parametrize("single_line", [False, True])
+def test_one_large_file_is_loaded_by_many_tasks(spark, tmp_path, single_line):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    expected = [(f"{number:04d}", f'say "{number}", ok') for number in range(3000)]
+    content = "\N{BYTE ORDER MARK}id,note\r\n" + "".join(f'{key},"say ""{int(key)}"", ok"\r\n' for key, _ in expected)
+    (extract,) = discover_extracts(session, land(tmp_path, notes=content))
+    rows = read_extract(session, extract, single_line)
+    assert tuples(rows, "id note") == expected
+    assert rows.selectExpr("spark_partition_id()").distinct().count() >= 8
+    assert ("Exchange" in rows._jdf.queryExecution().executedPlan().toString()) != single_line
+
+
+def test_an_extract_may_be_a_folder_of_compressed_parts(spark, tmp_path, raw):
+    notes = spark.range(0, 10, numPartitions=3).selectExpr("id", "'a\nb' AS note")
+    notes.write.csv(str(tmp_path / "landing" / "notes.csv"), header=True, compression="gzip")
+    load_extracts(spark, str(tmp_path / "landing"), raw.root)
+    assert tuples(raw.read("notes"), "id note") == [(str(number), "a\nb") for number in range(10)]
 
 
 def test_failures_are_audited_and_reported(spark, tmp_path, raw):
