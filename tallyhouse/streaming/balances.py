@@ -2,24 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.sql import totals
+from tallyhouse.functions.dates import month_number
+from tallyhouse.functions.sql import one_of, totals
 from tallyhouse.operators.frames import stack, summarise
 from tallyhouse.operators.months import to_date
 from tallyhouse.sources.extracts import LEDGER
+from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.store import TableStore
-from tallyhouse.streaming.sinks import RunningTable
+from tallyhouse.streaming.sinks import KeyedTable, RunningTable
 
 _ACCOUNT = "account_code, currency"
 
 
 class RunningBalances:
-    """A batch reads its own lines and the stored monthly totals, never the lines of earlier batches."""
+    """A batch reads its own lines, the stored monthly totals, and the line ids of only the months that it posts to."""
 
     reads = LEDGER.only("posting_period, account_code, currency, debit_gbp, credit_gbp")
 
     def __init__(self, spark: SparkSession, target_dir: str) -> None:
+        store = TableStore(spark, target_dir)
+        self._counted = KeyedTable(
+            store,
+            "counted_lines",
+            "journal_line_id",
+            "journal_line_id string, month date, last_batch int",
+            month_number("month"),
+        )
         self._table = RunningTable(
-            TableStore(spark, target_dir),
+            store,
             "running_balances",
             """month date, account_code string, currency string, line_count bigint, debits_gbp decimal(38,4),
             credits_gbp decimal(38,4), closing_gbp decimal(38,4), last_batch int""",
@@ -28,9 +38,13 @@ class RunningBalances:
     def apply(self, lines: DataFrame, batch_number: int) -> None:
         """Add the conformed lines of one batch; a late posting restates all later months of its account.
 
-        A line belongs to one batch only. A batch that is delivered again changes nothing.
+        A batch that is delivered again changes nothing, and nor does a line that is sent again in another batch.
         """
-        arrived = lines.where("posting_period IS NOT NULL").selectExpr(
+        batch = f"batch-{batch_number}"
+        if not self._table.is_new(batch):
+            return
+        posted = lines.where("posting_period IS NOT NULL").selectExpr(
+            "journal_line_id",
             "posting_period AS month",
             "account_code",
             "currency",
@@ -39,6 +53,8 @@ class RunningBalances:
             "credit_gbp AS credits_gbp",
             f"{batch_number:d} AS last_batch",
         )
+        arrived = self._not_yet_counted(materialise(posted, "posted"))
+        self._counted.upsert(arrived, batch)
 
         def restate(stored: DataFrame) -> DataFrame:
             return summarise(
@@ -48,7 +64,14 @@ class RunningBalances:
                 "max(last_batch) AS last_batch",
             ).selectExpr("*", f"{to_date('sum(debits_gbp - credits_gbp)', _ACCOUNT)} AS closing_gbp")
 
-        self._table.update(f"batch-{batch_number}", restate)
+        self._table.update(batch, restate)
+
+    def _not_yet_counted(self, lines: DataFrame) -> DataFrame:
+        """Ids are recorded before their amounts, so those of a batch that stopped between the two do not count."""
+        recorded, finished = ({commit.label for commit in sink.history()} for sink in (self._counted, self._table))
+        is_unfinished = one_of("'batch-' || last_batch", ["", *recorded - finished])
+        counted = self._counted.rows_for(lines).where(f"NOT ({is_unfinished})")
+        return materialise(lines.join(counted, "journal_line_id", "left_anti"), "arrived")
 
     def current(self) -> DataFrame:
         return self._table.read()

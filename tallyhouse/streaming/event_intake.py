@@ -9,7 +9,7 @@ from tallyhouse.operators.frames import stack, summarise
 from tallyhouse.sources.extracts import EVENTS
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.arrivals import read_arrivals, start_stream
-from tallyhouse.streaming.sinks import RunningTable
+from tallyhouse.streaming.sinks import RunningTable, append_batch
 from tallyhouse.subscriptions.replay import UNUSABLE_REASON
 
 ACCEPTED = "accepted_events"
@@ -20,7 +20,7 @@ class EventIntake:
     """Stores usable events, sets the others aside with their reason, and keeps monthly ARR movement current."""
 
     def __init__(self, spark: SparkSession, target_dir: str) -> None:
-        self.store = TableStore(spark, target_dir)
+        self.store = TableStore(spark, target_dir, sole_writer=True)
         self._movement = RunningTable(
             self.store,
             "event_intake_totals",
@@ -42,8 +42,7 @@ class EventIntake:
             QUARANTINED: events.where("reason IS NOT NULL"),
         }
         for table, rows in routes.items():
-            if not self.store.has_applied(table, batch):
-                self.store.append(table, rows, batch)
+            append_batch(self.store, table, rows, batch)
         arrived = events.selectExpr(
             "coalesce(reason, 'ACCEPTED') AS outcome",
             f"if(reason IS NULL, {period_label('event_date')}, 'NONE') AS period",

@@ -41,7 +41,7 @@ class InvoiceSettlement:
     """Keeps one current stored row per invoice."""
 
     def __init__(self, spark: SparkSession, target_dir: str) -> None:
-        self.store = TableStore(spark, target_dir)
+        self.store = TableStore(spark, target_dir, sole_writer=True)
         self.invoices = KeyedTable(
             self.store,
             "invoice_settlement",

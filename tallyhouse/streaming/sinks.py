@@ -9,10 +9,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.sql import one_of
 from tallyhouse.operators.frames import constant_rows
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import APPEND, MERGE, Commit, TableStore
 
-COMPACT_AFTER_BATCHES = 16
+# So many batches are merged into one folder, so many of those folders into a larger one, and so on. The number of
+# current folders, and the number of times that a row is rewritten, thus grow with the logarithm of the batches.
+MERGE_FAN_IN = 4
+
+BUCKETS = 16
+
+
+def hash_bucket(key: str, buckets: int = BUCKETS) -> str:
+    return f"pmod(xxhash64({key}), {buckets})"
 
 
 class _Sink:
@@ -25,65 +34,82 @@ class _Sink:
         """The current rows; none before the first batch."""
         return self._read(self.columns)
 
+    def history(self) -> list[Commit]:
+        return self.store.history(self.name)
+
+    def is_new(self, batch: str) -> bool:
+        return not self.store.has_applied(self.name, batch)
+
     def _read(self, columns: str) -> DataFrame:
         if not self.store.exists(self.name):
             return constant_rows(self.store.spark, columns, [])
         return self.store.read(self.name, columns)
 
-    def _is_new(self, batch: str) -> bool:
-        return not self.store.has_applied(self.name, batch)
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.columns))
 
 
-class AppendedTable(_Sink):
-    """A log to which each batch adds rows."""
-
-    def append(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Add the batch's rows and return them."""
-        return self.store.append(self.name, self._conform(rows), batch) if self._is_new(batch) else rows
-
-
 class RunningTable(_Sink):
     """A small table that each batch restates as a whole."""
 
     def update(self, batch: str, restate: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the contents with ``restate(contents)``."""
-        if self._is_new(batch):
+        if self.is_new(batch):
             self.store.replace(self.name, self._conform(restate(self.read())), batch)
 
 
+def append_batch(
+    store: TableStore,
+    table: str,
+    rows: DataFrame,
+    batch: str,
+    partition_by: str = "",
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Add a batch to a log unless it is in already, and merge the latest folders through ``reduce`` when it is due."""
+    if not store.has_applied(table, batch):
+        store.append(table, rows, batch, partition_by)
+    # The folders that should be left are counted by the digits of the number of batches.
+    batches, folders = sum(commit.mode == APPEND for commit in store.history(table)), 0
+    while batches:
+        batches, digit = divmod(batches, MERGE_FAN_IN)
+        folders += digit
+    latest = store.current_paths(table)[folders - 1 :]
+    if len(latest) > 1:
+        merged = store.draft(table, reduce(store.read_folders(latest, rows.schema)), partition_by)
+        store.commit(merged, f"{MERGE}{len(latest)}")
+
+
 class KeyedTable(_Sink):
-    """A large table with one current row per key.
+    """A large table with one current row per key. A batch writes only the rows that it changes.
 
-    A batch writes only the rows that it changes; every so often the changes are folded into one copy.
+    ``bucket`` is an integer expression that is the same for all rows of a key, and must stay the same for the table's
+    life. Rows are stored by it, so that looking up some keys opens only the files of their buckets.
     """
 
-    def __init__(self, store: TableStore, name: str, key: str, columns: str) -> None:
+    def __init__(self, store: TableStore, name: str, key: str, columns: str, bucket: str = "0") -> None:
         super().__init__(store, name, columns)
         self.key = key
+        self._bucket = f"int({bucket})"
 
     def upsert(self, changes: DataFrame, batch: str) -> None:
         """Make these rows current."""
-        if self._is_new(batch):
-            revision = len(self.store.history(self.name)) + 1
-            self.store.append(self.name, self._conform(changes).selectExpr("*", f"{revision} AS _revision"), batch)
-        if self._part_count() > COMPACT_AFTER_BATCHES:
-            self.compact()
+        revision = len(self.history()) + 1
+        rows = self._conform(changes).selectExpr("*", f"{revision} AS _revision", f"{self._bucket} AS bucket")
+        append_batch(self.store, self.name, rows, batch, "bucket", self._latest)
 
     def read(self) -> DataFrame:
-        if self._part_count() <= 1:
-            return super().read()
-        recency = f"row_number() OVER (PARTITION BY {self.key} ORDER BY _revision DESC) AS _recency"
-        revisions = self._read(f"{self.columns}, _revision int").selectExpr("*", recency)
-        return revisions.where("_recency = 1").drop("_revision", "_recency")
+        return self._conform(self._latest(self._revisions()))
 
-    def compact(self) -> DataFrame:
-        """Store exactly one row per key, and return those rows."""
-        if self._part_count() > 1:
-            self.store.replace(self.name, self.read().selectExpr("*", "0 AS _revision"))
-        return self.read()
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``, which should be cheap to read twice."""
+        buckets = [bucket for (bucket,) in wanted.selectExpr(self._bucket).distinct().collect()]
+        touched = self._revisions().where(one_of("bucket", buckets or [None]))
+        return self._conform(self._latest(touched.join(wanted.select(self.key), self.key, "left_semi")))
 
-    def _part_count(self) -> int:
-        return len(self.store.current_paths(self.name))
+    def _revisions(self) -> DataFrame:
+        return self._read(f"{self.columns}, _revision int, bucket int")
+
+    def _latest(self, revisions: DataFrame) -> DataFrame:
+        recency = f"row_number() OVER (PARTITION BY {self.key} ORDER BY _revision DESC) AS _recency"
+        return revisions.selectExpr("*", recency).where("_recency = 1").drop("_recency")

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -24,6 +25,10 @@ def deliver(folder: Path, extract: Extract, rows: list[dict]) -> str:
     return str(arrivals)
 
 
+def fail(*arguments):
+    raise OSError("storage is unavailable")
+
+
 def test_intake_counts_each_event_once_across_deliveries_and_a_crash(spark, tmp_path, monkeypatch):
     first, late, undated = records(
         "event_id event_date event_type arr_delta_*",
@@ -39,10 +44,10 @@ def test_intake_counts_each_event_once_across_deliveries_and_a_crash(spark, tmp_
     crashing = EventIntake(spark, target)
     append = crashing.store.append
 
-    def fail_halfway(table, rows, batch):
+    def fail_halfway(table, *arguments):
         if table == QUARANTINED:
             raise OSError("storage is unavailable")
-        return append(table, rows, batch)
+        return append(table, *arguments)
 
     monkeypatch.setattr(crashing.store, "append", fail_halfway)
     with pytest.raises(StreamingQueryException):
@@ -102,7 +107,7 @@ def test_gaps_within_tolerance_are_remembered_and_add_up(spark, tmp_path):
 
 
 def test_a_keyed_table_ignores_repeated_batches_and_compacts_itself(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "COMPACT_AFTER_BATCHES", 2)
+    monkeypatch.setattr(sinks, "MERGE_FAN_IN", 3)
     table = sinks.KeyedTable(TableStore(spark, str(tmp_path)), "scores", "name", "name string, score int")
     for batch, rows in [
         ("1", [("a", 1), ("b", 1)]),
@@ -116,6 +121,35 @@ def test_a_keyed_table_ignores_repeated_batches_and_compacts_itself(spark, tmp_p
     assert len(table.store.current_paths("scores")) == 2
 
 
+def test_a_log_keeps_few_folders_however_many_batches_it_takes(spark, tmp_path):
+    store, folder_counts = TableStore(spark, str(tmp_path), sole_writer=True), []
+    for number in range(50):
+        sinks.append_batch(store, "log", constant_rows(spark, "number int", [[number]]), f"batch-{number}")
+        folder_counts.append(len(store.current_paths("log")))
+    assert (max(folder_counts), folder_counts[-1]) == (8, 5)
+    assert tuples(TableStore(spark, str(tmp_path)).read("log"), "number") == [(number,) for number in range(50)]
+
+
+def test_looking_up_keys_reads_only_their_buckets(spark, tmp_path):
+    table = sinks.KeyedTable(TableStore(spark, str(tmp_path)), "scores", "id", "id long, score long", "id % 5")
+    table.upsert(spark.range(100).selectExpr("id", "0 AS score"), "first")
+    table.upsert(spark.range(10).selectExpr("id", "1 AS score"), "second")
+    found = table.rows_for(constant_rows(spark, "id long", [[7], [12], [502]]))
+    assert tuples(found, "id score") == [(7, 1), (12, 0)]
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", found._jdf.queryExecution().executedPlan().toString())
+    assert len(filters) == 2 and all(re.search(r"bucket#\d+ = 2", each) for each in filters)
+
+
+def test_the_monitor_counts_a_batch_once_when_it_stops_between_its_tables(spark, tmp_path, monkeypatch):
+    arrivals = deliver(tmp_path, LEDGER, records("journal_line_id journal_id debit_*", ("L1", "J1", "5")))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(sinks.KeyedTable, "upsert", fail)
+        JournalMonitor(spark, str(tmp_path / "target")).start(arrivals).awaitTermination()
+    monitor = JournalMonitor(spark, str(tmp_path / "target"))
+    monitor.start(arrivals).awaitTermination()
+    assert tuples(monitor.by_period(), "journal_count line_count gap_gbp") == [(1, 1, 5)]
+
+
 def test_an_older_event_never_rolls_a_subscription_back(spark, warehouse_of, tmp_path):
     events = records(
         "event_id subscription_id event_date event_type is_defect_flag",
@@ -144,3 +178,20 @@ def test_a_late_posting_restates_later_months_once(spark, warehouse_of, tmp_path
         (date(2026, 1, 1), 5, 2),
         (date(2026, 3, 1), 15, 1),
     ]
+
+
+def test_a_line_that_is_sent_again_counts_once_even_after_a_stop(spark, warehouse_of, tmp_path, monkeypatch):
+    lines = records("journal_line_id debit_*", ("L1", "1"), ("L2", "20"), ("L3", "300"), posting_period="2026-01")
+    conformed = warehouse_of(gl_journal_lines=lines).frame(LEDGER)
+
+    def send(batch: int, ids: str) -> None:
+        RunningBalances(spark, str(tmp_path)).apply(conformed.where(f"contains('{ids}', journal_line_id)"), batch)
+
+    send(1, "L1")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="unavailable"):
+        patch.setattr(sinks.RunningTable, "update", fail)
+        send(2, "L1 L2 L3")
+    send(3, "L1 L2")
+    send(2, "L1 L2 L3")
+    send(4, "L2 L3")
+    assert tuples(RunningBalances(spark, str(tmp_path)).current(), "line_count closing_gbp") == [(3, 321)]
