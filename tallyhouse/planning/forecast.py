@@ -15,7 +15,7 @@ from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Check, Keep, Table, same_rows
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import BUDGET_LINES, LEDGER
-from tallyhouse.workforce.payroll import FCT_PAYROLL_EXPENSE_LINES
+from tallyhouse.workforce.payroll import CLOSED_PAYROLL
 
 # Where a line's figure comes from.
 FROM_PAYROLL = "ACTUAL_WORKFORCE_SUBLEDGER"
@@ -91,14 +91,12 @@ CLOSED_RESULTS = Table(
 )
 
 
-def allocate_actuals(lines: DataFrame, results: DataFrame, payroll: DataFrame, calendar: Calendar) -> DataFrame:
+def allocate_actuals(lines: DataFrame, results: DataFrame, payroll: DataFrame) -> DataFrame:
     """Give each plan line its actual: payroll directly, any other account by the line's share of its budget.
 
     Lines of open months find no source and get 0. Rounding residues are not redistributed.
     """
-    paid = payroll.where(
-        f"month BETWEEN {literal(calendar.year_start)} AND {literal(calendar.cutover_month)}"
-    ).selectExpr(
+    paid = payroll.selectExpr(
         "month", "department_id", "currency", "'PAYROLL_' || component AS planning_driver", "debit_gbp AS payroll_gbp"
     )
     shared = with_group_totals(lines, "month, account_code", account_budget="budget_gbp")
@@ -118,7 +116,7 @@ def allocate_actuals(lines: DataFrame, results: DataFrame, payroll: DataFrame, c
 PLAN_ACTUALS = Table(
     "plan_actuals",
     allocate_actuals,
-    [PLAN_LINES, CLOSED_RESULTS, FCT_PAYROLL_EXPENSE_LINES, Calendar],
+    [PLAN_LINES, CLOSED_RESULTS, CLOSED_PAYROLL],
     key="budget_line_id",
     keep=Keep.IF_SHARED,
 )

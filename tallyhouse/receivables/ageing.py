@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import month_of, months_apart
 from tallyhouse.functions.keys import stable_draw
 from tallyhouse.functions.money import both
-from tallyhouse.functions.sql import first_fit, literal, one_of
+from tallyhouse.functions.sql import first_fit, literal, one_of, totals
 from tallyhouse.operators.checks import tie_out
 from tallyhouse.operators.frames import spread, stack, summarise
-from tallyhouse.operators.months import carry_forward, to_date
+from tallyhouse.operators.months import each_month, standing_until, to_date
 from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Check, Table
 from tallyhouse.plans.warehouse import Warehouse
@@ -54,11 +54,10 @@ def _first_snapshot_month(day: str, calendar: Calendar) -> str:
     return f"greatest({month_of(day)}, {literal(calendar.billing_start)})"
 
 
-def age_receivables(invoices: DataFrame, allocations: DataFrame, calendar: Calendar) -> DataFrame:
-    """Each invoice as it stood at every month end since it was raised, and at the extract date.
+def trace_balances(invoices: DataFrame, allocations: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each balance that an invoice has had, with the ``month`` and the ``last_month`` at whose end it stood.
 
-    An invoice's balance changes only when it is raised or paid. Those few changes are accumulated in one
-    window and then carried through the months between them, so the many snapshot rows are never shuffled.
+    A balance changes only when the invoice is raised or paid, and those few changes are accumulated in one window.
     """
     today = literal(calendar.extract_date)
     raised = invoices.where(f"invoice_date <= {today}").selectExpr(
@@ -84,8 +83,33 @@ def age_receivables(invoices: DataFrame, allocations: DataFrame, calendar: Calen
     known = balances.where("invoice IS NOT NULL").selectExpr(
         "invoice_id", "month", "is_raised", "invoice.*", "paid_gbp", *both("invoice.total_* - paid_* AS open_*")
     )
-    snapshots = carry_forward(known, "invoice_id", literal(calendar.current_month), order)
-    return snapshots.selectExpr("*", f"least(last_day(month), {today}) AS snapshot_date", *_AGE)
+    last_month = standing_until("invoice_id", literal(calendar.current_month), order)
+    return known.selectExpr("*", f"{last_month} AS last_month")
+
+
+INVOICE_BALANCES = Table(
+    "invoice_balances",
+    trace_balances,
+    [INVOICES, ALLOCATIONS.only("invoice_id, allocation_date, allocated_amount_local, allocated_amount_gbp"), Calendar],
+)
+
+
+def age_receivables(balances: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each balance at every month end at which it stood, and at the extract date. These rows are never shuffled."""
+    snapshot_date = f"least(last_day(month), {literal(calendar.extract_date)}) AS snapshot_date"
+    return each_month(balances, "month", "last_month").selectExpr("*", snapshot_date, *_AGE)
+
+
+def profile_receivables(balances: DataFrame, calendar: Calendar) -> DataFrame:
+    """Settled balances are dropped, and those that age alike are added up, before they multiply into months."""
+    alike = summarise(
+        balances.where(f"abs(open_gbp) > {SETTLED_WITHIN}"),
+        ["month", "last_month", "currency", "due_date", "open_gbp < 0 AS is_overpaid"],
+        "count(*) AS invoice_count",
+        *totals("open_local", "open_gbp"),
+    )
+    aged = age_receivables(alike, calendar)
+    return summarise(aged, "snapshot_date, currency, bucket", *totals("invoice_count", "open_local", "open_gbp"))
 
 
 def find_misstated_balances(snapshots: DataFrame, invoices: DataFrame, calendar: Calendar) -> DataFrame:
@@ -102,7 +126,7 @@ def find_misstated_balances(snapshots: DataFrame, invoices: DataFrame, calendar:
 AR_AGEING_SNAPSHOTS = Table(
     "ar_ageing_snapshots",
     age_receivables,
-    [INVOICES, ALLOCATIONS.only("invoice_id, allocation_date, allocated_amount_local, allocated_amount_gbp"), Calendar],
+    [INVOICE_BALANCES, Calendar],
     key="invoice_id, snapshot_date",
     columns="""invoice_id string, snapshot_date date, customer_id string, currency string, paid_gbp money,
         open_gbp money, open_local money, days_past_due int, bucket string""",

@@ -1,15 +1,16 @@
 """The ARR waterfall and revenue retention."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.money import pence, ratio
 from tallyhouse.functions.sql import first_fit, total, totals
 from tallyhouse.operators.frames import fan_out, summarise, with_overall
-from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Keep, Table, ties_to
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.subscriptions.events import EXPLAINED, LOST, MOVEMENTS
-from tallyhouse.subscriptions.states import FCT_SUBSCRIPTION_MONTHLY_STATES
+from tallyhouse.subscriptions.states import FCT_SUBSCRIPTION_MONTHLY_STATES, STATES_OF_YEAR
 
 _BALANCES = ("beginning_arr", "ending_arr", "active_arr")
 _MOVEMENT_RATES = {
@@ -24,6 +25,18 @@ _MOVEMENT_RATES = {
 NET_RETENTION = ratio("net_retained_arr", "beginning_arr")
 GROSS_RETENTION = ratio("least(greatest(gross_retained_arr, 0), beginning_arr)", "beginning_arr")
 
+# SQL: what became of a customer in a month, from the totals of the subscriptions in question.
+LOGO_STATUS = first_fit(
+    {
+        "Retained": "beginning_arr > 0 AND active_arr > 0",
+        "Churned": "beginning_arr > 0 AND churn_arr > 0",
+        "Paused": "beginning_arr > 0 AND pause_arr > 0",
+        "Inactive": "beginning_arr > 0",
+        "New": "beginning_arr = 0 AND active_arr > 0 AND new_arr > 0",
+    },
+    "None",
+)
+
 
 def build_arr_waterfall(states: DataFrame) -> DataFrame:
     """Opening ARR, each movement and closing ARR, with whatever the movements leave unexplained."""
@@ -64,16 +77,6 @@ def measure_retention(states: DataFrame) -> DataFrame:
         *totals("beginning_arr", "active_arr", *MOVEMENTS),
         "bool_or(has_control_issue) AS inherits_issue",
     )
-    logo_status = first_fit(
-        {
-            "Retained": "beginning_arr > 0 AND active_arr > 0",
-            "Churned": "beginning_arr > 0 AND churn_arr > 0",
-            "Paused": "beginning_arr > 0 AND pause_arr > 0",
-            "Inactive": "beginning_arr > 0",
-            "New": "beginning_arr = 0 AND active_arr > 0 AND new_arr > 0",
-        },
-        "None",
-    )
     return customers.selectExpr(
         "*",
         f"greatest(beginning_arr - {LOST}, 0) AS gross_retained_arr",
@@ -81,7 +84,7 @@ def measure_retention(states: DataFrame) -> DataFrame:
         f"{GROSS_RETENTION} AS grr",
         f"{NET_RETENTION} AS nrr",
         f"{ratio('net_retained_arr + renewal_arr', 'beginning_arr')} AS nrr_with_renewal",
-        f"{logo_status} AS logo_status",
+        f"{LOGO_STATUS} AS logo_status",
         "inherits_issue OR logo_status = 'Inactive' AS has_control_issue",
     )
 
@@ -103,14 +106,16 @@ MART_CUSTOMER_RETENTION = Table(
     ],
 )
 
+# The two marts for the reporting year alone.
+ARR_MOVEMENT_OF_YEAR = replace(MART_ARR_MOVEMENT, name="arr_movement_of_year", inputs=[STATES_OF_YEAR], checks=())
+RETENTION_OF_YEAR = replace(MART_CUSTOMER_RETENTION, name="retention_of_year", inputs=[STATES_OF_YEAR], checks=())
 
-def total_year_by_region(states: DataFrame, calendar: Calendar) -> DataFrame:
-    return summarise(states.where(calendar.in_year()), "month, region_id", *totals(*_BALANCES, *MOVEMENTS))
 
+def total_year_by_region(states: DataFrame) -> DataFrame:
+    return summarise(states, "month, region_id", *totals(*_BALANCES, *MOVEMENTS))
 
-YEAR_BY_REGION = Table(
-    "arr_year_by_region", total_year_by_region, [FCT_SUBSCRIPTION_MONTHLY_STATES, Calendar], keep=Keep.ALWAYS
-)
+
+YEAR_BY_REGION = Table("arr_year_by_region", total_year_by_region, [STATES_OF_YEAR], keep=Keep.ALWAYS)
 
 
 def walk_arr(year: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.functions.sql import between, totals
+from tallyhouse.functions.sql import between, first_fit, literal, totals
 from tallyhouse.operators.frames import spread, stack, summarise, with_overall
 from tallyhouse.operators.months import each_month, standing_until, to_date
 from tallyhouse.periods import Calendar
@@ -90,24 +90,24 @@ STATE_CHANGES = Table(
 )
 
 
-def fill_quiet_months(changes: DataFrame) -> DataFrame:
+def fill_quiet_months(changes: DataFrame, first: str = "month", last: str = "last_month") -> DataFrame:
     """Carry each state through the months without events, in which nothing moves."""
-    return each_month(changes, "month", "last_month").selectExpr(
+    return each_month(changes.selectExpr("*", "month AS event_month"), first, last).selectExpr(
         _KEY,
         "month",
         "customer_id",
         "region_id",
         "product_id",
         "customer_segment",
-        "if(months_elapsed = 0, ending_arr - net_arr, ending_arr) AS beginning_arr",
-        *(f"if(months_elapsed = 0, {flow}, 0) AS {flow}" for flow in _FLOWS),
+        "if(month = event_month, ending_arr - net_arr, ending_arr) AS beginning_arr",
+        *(f"if(month = event_month, {flow}, 0) AS {flow}" for flow in _FLOWS),
         "ending_arr",
         "ending_mrr",
         "if(is_active, ending_arr, 0) AS active_arr",
         "is_churned",
         "is_paused",
         "is_active",
-        "has_lasting_issue OR (months_elapsed = 0 AND identity_break) AS has_control_issue",
+        "has_lasting_issue OR (month = event_month AND identity_break) AS has_control_issue",
     )
 
 
@@ -122,9 +122,43 @@ FCT_SUBSCRIPTION_MONTHLY_STATES = Table(
         net_arr money, ending_arr money, ending_mrr money, active_arr money, is_churned boolean,
         is_paused boolean, is_active boolean, has_control_issue boolean""",
     checks=[opens_at_previous_close(_KEY, {"beginning_arr": "ending_arr"})],
+    partition_by="month",
+)
+
+
+def fill_reporting_year(changes: DataFrame, calendar: Calendar) -> DataFrame:
+    """The monthly states of the reporting year. No other month is generated."""
+    first, last = literal(calendar.year_start), literal(calendar.final_month)
+    return fill_quiet_months(changes, f"greatest(month, {first})", f"least(last_month, {last})")
+
+
+STATES_OF_YEAR = Table(
+    "subscription_states_of_year",
+    fill_reporting_year,
+    [STATE_CHANGES, Calendar],
+    key=FCT_SUBSCRIPTION_MONTHLY_STATES.key,
+    columns=FCT_SUBSCRIPTION_MONTHLY_STATES.columns,
+)
+
+
+def list_events_left_out(events: DataFrame, calendar: Calendar) -> DataFrame:
+    reasons = {
+        "NO_SUBSCRIPTION": f"{_KEY} IS NULL",
+        "BAD_DATE": "event_date IS NULL",
+        "BEFORE_CALENDAR": f"event_date < {literal(calendar.first_day)}",
+        "AFTER_CALENDAR": f"event_date > {literal(calendar.last_day)}",
+    }
+    return events.selectExpr("*", f"{first_fit(reasons)} AS reason").where("reason IS NOT NULL")
+
+
+EVENTS_WITHOUT_STATE = Table(
+    "subscription_events_without_state",
+    list_events_left_out,
+    [EVENTS.only("subscription_id, event_date, arr_delta_gbp"), Calendar],
+    key="event_id",
 )
 
 
 def fct_subscription_monthly_states(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Publish every subscription's ARR balance and status, month by month."""
-    return Warehouse(spark, source_dir, target_dir).publish(FCT_SUBSCRIPTION_MONTHLY_STATES)
+    """Publish every subscription's ARR balance and status month by month, and the events that no month could take."""
+    return Warehouse(spark, source_dir, target_dir).publish(FCT_SUBSCRIPTION_MONTHLY_STATES, EVENTS_WITHOUT_STATE)

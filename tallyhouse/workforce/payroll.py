@@ -9,9 +9,10 @@ from tallyhouse.functions.keys import hash_key
 from tallyhouse.functions.money import both, pence, ratio
 from tallyhouse.functions.sql import literal, mapped, total, totals
 from tallyhouse.ledger import accounts
-from tallyhouse.operators.frames import spread, stack, summarise, unpivot
+from tallyhouse.operators.frames import assign, fan_out, spread, stack, summarise, unpivot
 from tallyhouse.operators.joins import with_group_totals
-from tallyhouse.operators.months import each_month
+from tallyhouse.operators.months import carry_forward, each_month, to_date
+from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Check, Keep, Table, every_row, ties_to
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.workforce.headcount import EMPLOYMENT_SPELLS, FCT_HEADCOUNT_PLAN, FCT_HEADCOUNT_SNAPSHOT
@@ -39,11 +40,12 @@ COMPONENTS = {
 
 UNKNOWN_DEPARTMENT = "DEPT_UNKNOWN"
 
-_PAYROLL_LINE = "month, department_id, currency, component"
+_PAYROLL_SERIES = "department_id, currency, component"
+_PAYROLL_LINE = f"month, {_PAYROLL_SERIES}"
 
 
-def cost_employees(spells: DataFrame) -> DataFrame:
-    """Each component is worked out once per employee and then repeated for every month on the books."""
+def price_components(spells: DataFrame) -> DataFrame:
+    """Each employee's monthly amount of each component, which is the same in every month on the books."""
 
     def rate(column: str, rates: dict[str, str], default: str) -> str:
         return mapped(column, {key: Decimal(value) for key, value in rates.items()}, Decimal(default))
@@ -54,45 +56,87 @@ def cost_employees(spells: DataFrame) -> DataFrame:
         "BENEFITS": rate("region_id", BENEFIT_RATES, BENEFIT_RATES["UK"]),
         "BONUS_ACCRUAL": rate("seniority_level", BONUS_RATES, DEFAULT_BONUS_RATE),
     }
-    components = spread(spells, "employee_id").selectExpr("*", unpivot("component", "rate", rates)).selectExpr(
+    return spells.selectExpr("*", unpivot("component", "rate", rates)).selectExpr(
         "*",
         "currency_code AS currency",
         *both(f"cast({pence('monthly_salary_* * rate')} AS decimal(18,4)) AS amount_*"),
     )
-    return each_month(components, "first_month", "last_month")
+
+
+PAY_COMPONENTS = Table("pay_components", price_components, [EMPLOYMENT_SPELLS], key="employee_id, component")
+
+
+def cost_employees(components: DataFrame) -> DataFrame:
+    return each_month(spread(components, "employee_id"), "first_month", "last_month")
 
 
 FCT_EMPLOYEE_COMPENSATION = Table(
     "fct_employee_compensation",
     cost_employees,
-    [EMPLOYMENT_SPELLS],
+    [PAY_COMPONENTS],
     key="employee_id, month, component",
     columns="""employee_id string, month date, component string, department_id string, currency string,
         rate decimal(18,4), amount_local decimal(18,4), amount_gbp decimal(18,4)""",
 )
 
 
-def roll_up_payroll(compensation: DataFrame) -> DataFrame:
-    """An employee has one row per month and component, so counting rows counts employees."""
-    return summarise(
-        compensation, _PAYROLL_LINE, "count(*) AS employee_count", *both("sum(amount_*) AS debit_*")
-    ).selectExpr("*", f"{hash_key('department_id')} AS department_hk", f"{literal(accounts.PAYROLL)} AS account_code")
+def roll_up_payroll(components: DataFrame) -> DataFrame:
+    """A payroll line changes only when someone joins or leaves, so those changes are summed and carried forward."""
+    joins_and_leaves = fan_out(
+        "month, heads, change_local, change_gbp",
+        ["first_month", "1", *both("amount_*")],
+        ["add_months(last_month, 1)", "-1", *both("-amount_*")],
+    )
+    changes = summarise(
+        components.where("months_employed > 0").selectExpr("*", joins_and_leaves),
+        _PAYROLL_LINE,
+        *totals("heads", *both("change_*")),
+    )
+    levels = changes.selectExpr(
+        "*",
+        f"{to_date('sum(heads)', _PAYROLL_SERIES)} AS employee_count",
+        *both(f"{to_date('sum(change_*)', _PAYROLL_SERIES)} AS debit_*"),
+        f"{hash_key('department_id')} AS department_hk",
+        f"{literal(accounts.PAYROLL)} AS account_code",
+    )
+    return carry_forward(levels, _PAYROLL_SERIES, "month").where("employee_count > 0")
 
 
 FCT_PAYROLL_EXPENSE_LINES = Table(
     "fct_payroll_expense_lines",
     roll_up_payroll,
-    [FCT_EMPLOYEE_COMPENSATION],
+    [PAY_COMPONENTS],
     key=_PAYROLL_LINE,
     columns="""month date, department_id string, currency string, component string, department_hk string,
         account_code string, employee_count bigint, debit_local money, debit_gbp money""",
     checks=[
-        ties_to(FCT_EMPLOYEE_COMPENSATION, {"debit_local": "amount_local", "debit_gbp": "amount_gbp"}, by="month")
+        ties_to(
+            PAY_COMPONENTS,
+            dict(zip(both("debit_*"), both("amount_* * months_employed")), employee_count="months_employed"),
+            by=_PAYROLL_SERIES,
+        )
     ],
     keep=Keep.IF_SHARED,
 )
 
 
+def roll_up_closed_months(components: DataFrame, calendar: Calendar) -> DataFrame:
+    """The payroll lines of the reporting year's closed months. No other month is generated."""
+    first, last = literal(calendar.year_start), literal(calendar.cutover_month)
+    paid = components.where(f"first_month <= {last} AND last_month >= {first}")
+    clamped = assign(paid, first_month=f"greatest(first_month, {first})", last_month=f"least(last_month, {last})")
+    return roll_up_payroll(clamped)
+
+
+CLOSED_PAYROLL = Table(
+    "closed_payroll_lines",
+    roll_up_closed_months,
+    [PAY_COMPONENTS, Calendar],
+    key=_PAYROLL_LINE,
+    columns=FCT_PAYROLL_EXPENSE_LINES.columns,
+)
+
+
 def total_department_months(payroll: DataFrame, snapshots: DataFrame, positions: DataFrame) -> DataFrame:
     """Payroll, heads and open positions meet in one aggregation, so any of them can stand alone."""
     paid = payroll.selectExpr("department_id", "month", "component", "debit_gbp AS payroll_gbp")
