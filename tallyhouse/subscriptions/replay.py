@@ -1,18 +1,15 @@
 """Repairing subscription histories by replaying events in business order."""
 
-from collections.abc import Callable, Iterator
-from decimal import Context, Decimal
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.money import AMOUNT_SUFFIXES, both
+from tallyhouse.functions.money import both
 from tallyhouse.functions.sql import first_fit, holds, one_of
-from tallyhouse.operators.frames import assign
+from tallyhouse.operators.frames import assign, stack, summarise
 from tallyhouse.operators.ordered import with_preceding
-from tallyhouse.plans.tables import Table
+from tallyhouse.plans.tables import Keep, Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import EVENTS
+from tallyhouse.sources.scratch import materialise
 from tallyhouse.subscriptions.events import EVENT_TYPES
 
 # SQL: why an event has no place on a timeline; null if it has one.
@@ -24,100 +21,127 @@ UNUSABLE_REASON = first_fit(
     }
 )
 
-_SETS_MRR = one_of("event_type", ["new", "churn", "pause"])
-_SCALES_MRR = one_of("event_type", ["expansion", "contraction", "price_increase"])
-_ORDER = ["event_date", "event_sequence", "event_id"]
-_KEPT = ["event_id", "subscription_id", "position", "event_date", "event_type"]
+# A history is cut into chunks, and those into segments. No task holds more than one segment at a time.
+EVENTS_PER_CHUNK = 256
+CHUNKS_PER_SEGMENT = 256
 
+_SETTING_TYPES = ("new", "churn", "pause")
+_SEGMENT = ["subscription_id", "segment"]
+
+_CARRIED = "decimal(36,4)"
+_NO_MRR = f"cast(struct(0, 0) AS struct<mrr_local: {_CARRIED}, mrr_gbp: {_CARRIED}>)"
 
-def replay_events(events: DataFrame) -> DataFrame:
-    """Carry MRR through each subscription's events, so that every event opens where the last one closed.
 
-    A change scales the carried MRR by its stated ratio and rounds to pence, so each step needs the
-    one before. But 'new', 'churn' and 'pause' set the MRR outright, which cuts a history into
-    stretches that can be replayed independently. Those are spread over the cluster and streamed in
-    order; no subscription is ever gathered in memory.
+def _scaled(mrr: str, times: str, over: str) -> str:
+    """SQL for ``mrr * times / over`` in pence, for whole ``times`` and ``over``; null if it outgrows a decimal.
+
+    The part of ``mrr`` that divides exactly is divided first, so that no product needs more than 38 digits.
     """
+    rest = f"({mrr} % ({over} * 0.01))"
+    exact = f"try_multiply(cast(({mrr} - {rest}) / {over} AS decimal(34,2)), {times})"
+    product, divisor = f"(cast({rest} * 10000 AS decimal(20,0)) * {times})", f"({over} * 100)"
+    rounded = f"({product} DIV {divisor} + {product} % {divisor} * 2 DIV {divisor}) * 0.01"
+    return f"try_cast(try_add({exact}, {rounded}) AS {_CARRIED})"
+
+
+# SQL: the ``carried`` MRR after one ``event``.
+_ADVANCED = "struct({})".format(
+    ", ".join(
+        both(
+            f"""CASE WHEN event.event_type = 'new' THEN event.new_mrr_*
+                WHEN {one_of("event.event_type", _SETTING_TYPES)} THEN 0
+                WHEN event.event_type = 'renewal' THEN carried.mrr_*
+                ELSE {_scaled("carried.mrr_*", "event.times_*", "event.over_*")} END AS mrr_*"""
+        )
+    )
+)
+
+
+def _after(events: str, opening: str) -> str:
+    return f"aggregate({events}, {opening}, (carried, event) -> {_ADVANCED})"
+
+
+def _before_and_after_each(chunks: str, opening: str) -> str:
+    """SQL for the list of ``opening`` and the MRR after each of the chunks of events."""
+    step = _after("events", "element_at(so_far, -1)")
+    return f"aggregate({chunks}, array({opening}), (so_far, events) -> array_append(so_far, {step}))"
+
+
+def _cut_into_segments(events: DataFrame) -> DataFrame:
     usable = assign(
         events.where(f"{UNUSABLE_REASON} IS NULL"),
         event_type="lower(event_type)",
         event_sequence="coalesce(event_sequence, 0)",
     )
-    # Amounts travel as whole ten-thousandths, which keeps the arithmetic exact.
-    steps = usable.selectExpr(
-        "subscription_id",
-        *_ORDER,
-        "event_type",
-        *both(
-            f"CASE WHEN event_type = 'new' THEN bigint(new_mrr_* * 10000) WHEN {_SETS_MRR} THEN 0 END AS set_to_*",
-            "if(previous_mrr_* > 0, bigint(new_mrr_* * 10000), 1) AS times_*",
-            f"if({_SCALES_MRR}, greatest(bigint(previous_mrr_* * 10000), 1), NULL) AS over_*",
-        ),
+    order = ["event_date", "event_sequence", "event_id"]
+    placed = with_preceding(usable, "subscription_id", order, earlier=("sum", "1"))
+    ratios = both(
+        "new_mrr_*",
+        "cast(if(previous_mrr_* > 0, new_mrr_* * 10000, 1) AS decimal(18,0)) AS times_*",
+        "cast(if(previous_mrr_* > 0, previous_mrr_* * 10000, 1) AS decimal(18,0)) AS over_*",
     )
-    placed = with_preceding(
-        steps,
-        "subscription_id",
-        _ORDER,
-        earlier=("sum", "1"),
-        start=("max", f"if({_SETS_MRR}, struct({', '.join(_ORDER)}, set_to_local, set_to_gbp), NULL)"),
-    ).selectExpr(
-        "*",
-        "int(earlier + 1) AS position",
-        "coalesce('after ' || start.event_id, 'start of ' || subscription_id) AS stretch",
-        *both("coalesce(start.set_to_*, 0) AS opening_*"),
+    chunks = summarise(
+        placed,
+        ["subscription_id", f"earlier DIV {EVENTS_PER_CHUNK} AS chunk"],
+        f"sort_array(collect_list(struct(earlier, event_id, event_date, event_type, {', '.join(ratios)}))) AS events",
+        f"bool_or({one_of('event_type', _SETTING_TYPES)}) AS sets_mrr",
     )
-    stretches = placed.selectExpr(*_KEPT, "stretch", *both("opening_*", "set_to_*", "times_*", "over_*"))
-    schema = placed.selectExpr(*_KEPT).schema.toDDL() + ", "
-    schema += ", ".join(both("previous_mrr_* decimal(38,4)", "new_mrr_* decimal(38,4)"))
-    return (
-        stretches.repartition("stretch")
-        .sortWithinPartitions("stretch", "position")
-        .mapInArrow(_mrr_carrier(), schema)
-        .selectExpr("*", "(new_mrr_gbp - previous_mrr_gbp) * 12 AS arr_delta_gbp")
+    return summarise(
+        chunks,
+        ["subscription_id", f"chunk DIV {CHUNKS_PER_SEGMENT} AS segment"],
+        "sort_array(collect_list(struct(chunk, events))).events AS chunks",
+        "bool_or(sets_mrr) AS sets_mrr",
+        f"sum(size(events)) = {EVENTS_PER_CHUNK * CHUNKS_PER_SEGMENT} AS is_full",
     )
 
 
-def _mrr_carrier() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The sequential step, as a closure so that executors need not have this package installed."""
-    kept, suffixes = _KEPT, AMOUNT_SUFFIXES
-    exact, too_large = Context(prec=38), 10**36
-
-    def advance(mrr: int | None, set_to: int | None, times: int, over: int | None) -> int | None:
-        """The MRR after one event. One that outgrows a decimal is unknown until it is next set."""
-        if set_to is not None:
-            return set_to
-        if mrr is None or over is None:
-            return mrr
-        size = 100 * ((abs(mrr * times) + 50 * over) // (100 * over))
-        if size >= too_large:
-            return None
-        return size if mrr * times >= 0 else -size
-
-    def as_money(units: list[int | None]) -> pa.Array:
-        amounts = [None if value is None else Decimal(value).scaleb(-4, exact) for value in units]
-        return pa.array(amounts, pa.decimal128(38, 4))
-
-    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = dict.fromkeys(suffixes, (None, None))
-        for batch in batches:
-            result = batch.select(kept)
-            stretches = batch["stretch"].to_pylist()
-            for suffix in suffixes:
-                current, mrr = state[suffix]
-                before, after = [], []
-                steps = (batch[f"{name}_{suffix}"].to_pylist() for name in ("opening", "set_to", "times", "over"))
-                for stretch, opening, set_to, times, over in zip(stretches, *steps):
-                    if stretch != current:
-                        current, mrr = stretch, opening
-                    before.append(mrr)
-                    mrr = advance(mrr, set_to, times, over)
-                    after.append(mrr)
-                state[suffix] = current, mrr
-                result = result.append_column(f"previous_mrr_{suffix}", as_money(before))
-                result = result.append_column(f"new_mrr_{suffix}", as_money(after))
-            yield result
-
-    return carry
+def _with_openings(segments: DataFrame) -> DataFrame:
+    """Give each segment the MRR at which it opens.
+
+    A first segment opens at zero, and one in which the MRR is set outright closes the same however it opened. Their
+    successors are therefore known at once. Only a run of segments without such an event takes a pass for each.
+    """
+
+    def handed_on(opened: DataFrame) -> DataFrame:
+        closing = _after("flatten(chunks)", "opening")
+        successors = opened.selectExpr("subscription_id", "segment + 1 AS segment", f"{closing} AS opening")
+        return materialise(successors, "openings")
+
+    full, is_independent = segments.where("is_full"), "segment = 0 OR sets_mrr"
+    openings = [handed_on(assign(full.where(is_independent), opening=_NO_MRR))]
+    while not openings[-1].isEmpty():
+        openings.append(handed_on(full.where(f"NOT ({is_independent})").join(openings[-1], _SEGMENT)))
+    later = segments.where("segment > 0").join(stack(*openings), _SEGMENT)
+    return stack(assign(segments.where("segment = 0"), opening=_NO_MRR), later)
+
+
+def replay_events(events: DataFrame) -> DataFrame:
+    """Carry MRR through each subscription's events, so that every event opens where the last one closed.
+
+    A change scales the carried MRR by its stated ratio and rounds to pence, so each step needs the one before.
+    Histories are folded in segments of bounded size, side by side. An MRR of 10^32 or more cannot be held, and is null
+    until it is next set.
+    """
+    segments = _with_openings(materialise(_cut_into_segments(events), "segments"))
+    paired = "(events, opening) -> struct(events, opening)"
+    chunks = segments.selectExpr(
+        "subscription_id", f"inline(zip_with(chunks, {_before_and_after_each('chunks', 'opening')}, {paired}))"
+    )
+    trail = _before_and_after_each("transform(events, event -> array(event))", "opening")
+    steps = chunks.where("events IS NOT NULL").selectExpr(
+        "subscription_id",
+        f"""inline(transform(array({trail}), trail ->
+            transform(events, (event, n) -> struct(event, trail[n] AS before, trail[n + 1] AS after)))[0])""",
+    )
+    return steps.selectExpr(
+        "event.event_id",
+        "subscription_id",
+        "int(event.earlier + 1) AS position",
+        "event.event_date",
+        "event.event_type",
+        *both("before.mrr_* AS previous_mrr_*", "after.mrr_* AS new_mrr_*"),
+        "(after.mrr_gbp - before.mrr_gbp) * 12 AS arr_delta_gbp",
+    )
 
 
 SUBSCRIPTION_TIMELINE_REPLAY = Table(
@@ -133,15 +157,22 @@ SUBSCRIPTION_TIMELINE_REPLAY = Table(
     columns="""event_id string, subscription_id string, position int, event_date date, event_type string,
         previous_mrr_local money, new_mrr_local money, previous_mrr_gbp money, new_mrr_gbp money,
         arr_delta_gbp money""",
+    keep=Keep.IF_SHARED,
 )
 
 
-def list_unusable_events(events: DataFrame) -> DataFrame:
-    return events.selectExpr("*", f"{UNUSABLE_REASON} AS reason").where("reason IS NOT NULL")
+def list_unreplayed_events(events: DataFrame, replayed: DataFrame) -> DataFrame:
+    """The events that have no place on a timeline, and those after which the MRR is too large to be known."""
+    unusable = events.selectExpr("*", f"{UNUSABLE_REASON} AS reason").where("reason IS NOT NULL")
+    overflowed = replayed.where("new_mrr_local IS NULL OR new_mrr_gbp IS NULL")
+    return stack(unusable, overflowed.selectExpr(*events.columns, "'MRR_OVERFLOW' AS reason"))
 
 
 UNREPLAYED_EVENTS = Table(
-    "unreplayed_events", list_unusable_events, [EVENTS.only("subscription_id, event_date, event_type")], "event_id"
+    "unreplayed_events",
+    list_unreplayed_events,
+    [EVENTS.only("subscription_id, event_date, event_type"), SUBSCRIPTION_TIMELINE_REPLAY],
+    key="event_id",
 )
 
 

@@ -1,20 +1,25 @@
 from datetime import date
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
+from itertools import batched
 from random import Random
 
 from tallyhouse.operators import ordered
 from tallyhouse.operators.frames import constant_rows
-from tallyhouse.session import default_settings
+from tallyhouse.periods import Calendar
 from tallyhouse.sources.store import TableStore
+from tallyhouse.subscriptions import replay
 from tallyhouse.subscriptions.arr import MART_ARR_MOVEMENT, MART_CUSTOMER_RETENTION
 from tallyhouse.subscriptions.billing import BILLING_RUN, BILLING_RUN_LINES, billing_run
 from tallyhouse.subscriptions.pricing import look_up_prices
 from tallyhouse.subscriptions.replay import SUBSCRIPTION_TIMELINE_REPLAY, UNREPLAYED_EVENTS
+from tallyhouse.subscriptions.states import EVENTS_WITHOUT_STATE, FCT_SUBSCRIPTION_MONTHLY_STATES
 from tests.support import records, tuples, write_extracts
 
 
-def test_replay_of_a_hot_subscription_agrees_with_a_simple_loop(spark, warehouse_of, monkeypatch):
+def test_replay_of_a_hot_subscription_agrees_with_a_simple_loop(warehouse_of, monkeypatch):
     monkeypatch.setattr(ordered, "ROWS_PER_BLOCK", 64)
+    monkeypatch.setattr(replay, "EVENTS_PER_CHUNK", 7)
+    monkeypatch.setattr(replay, "CHUNKS_PER_SEGMENT", 4)
     random = Random(2)
     kinds = ["expansion", "contraction", "price_increase", "renewal"] * 30 + ["new", "new", "churn", "pause"]
     events = [
@@ -39,8 +44,7 @@ def test_replay_of_a_hot_subscription_agrees_with_a_simple_loop(spark, warehouse
 
     random.shuffle(events)
     rows = records("event_id subscription_id event_type previous_mrr_* new_mrr_*", *events, event_date="2025-01-01")
-    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        replayed = warehouse_of(subscription_events=rows + rows[:50]).publish(SUBSCRIPTION_TIMELINE_REPLAY)
+    replayed = warehouse_of(subscription_events=rows + rows[:50]).publish(SUBSCRIPTION_TIMELINE_REPLAY)
     assert tuples(replayed, "event_id position previous_mrr_local new_mrr_local arr_delta_gbp") == expected
 
 
@@ -48,8 +52,43 @@ def test_runaway_ratios_leave_the_revenue_unknown_until_it_is_set_again(warehous
     kinds = ["new", "expansion", "expansion", "renewal", "churn"]
     events = ((f"E{n}", kind, "0.0001", "1e13") for n, kind in enumerate(kinds))
     rows = records("event_id event_type previous_mrr_* new_mrr_*", *events, subscription_id="S1", event_date="2025-1-1")
-    replayed = warehouse_of(subscription_events=rows).frame(SUBSCRIPTION_TIMELINE_REPLAY)
+    replayed, reported = warehouse_of(subscription_events=rows).frames(SUBSCRIPTION_TIMELINE_REPLAY, UNREPLAYED_EVENTS)
     assert [mrr for _, mrr in tuples(replayed, "position new_mrr_gbp")] == [10**13, 10**30, None, None, 0]
+    assert tuples(reported, "event_id reason") == [("E2", "MRR_OVERFLOW"), ("E3", "MRR_OVERFLOW")]
+
+
+def test_scaling_rounds_exactly_at_any_size_and_sign(warehouse_of):
+    random = Random(3)
+    amounts = batched((Decimal(random.randrange(1, 10 ** random.randint(1, 18))).scaleb(-4) for _ in range(900)), 3)
+    cases = [(mrr * random.choice([1, -1]), old, new * random.choice([1, -1])) for mrr, old, new in amounts]
+    cases += [tuple(map(Decimal, case)) for case in [("0.01", "2", "1"), ("-0.01", "2", "1"), ("0.0099", "2", "1")]]
+    events, expected = [], []
+    for number, (mrr, old, new) in enumerate(cases):
+        events += [(f"A{number:03d}", f"S{number}", "new", "0", str(mrr))]
+        events += [(f"B{number:03d}", f"S{number}", "expansion", str(old), str(new))]
+        with localcontext(prec=80):
+            expected.append((f"B{number:03d}", (mrr * new / old).quantize(Decimal("0.01"), ROUND_HALF_UP)))
+    rows = records("event_id subscription_id event_type previous_mrr_* new_mrr_*", *events, event_date="2025-01-01")
+    replayed = warehouse_of(subscription_events=rows).frame(SUBSCRIPTION_TIMELINE_REPLAY)
+    assert tuples(replayed.where("position = 2"), "event_id new_mrr_gbp") == expected
+
+
+def test_the_calendar_grows_with_the_extract_date_and_events_beyond_it_are_reported(warehouse_of):
+    events = records(
+        "event_id event_date arr_delta_*",
+        ("E1", "2027-12-05", "100"),
+        ("E2", "2028-01-05", "20"),
+        ("E3", "2017-12-31", "3"),
+        ("E4", "soon", "4"),
+        subscription_id="S1",
+    )
+    warehouse = warehouse_of(subscription_events=events)
+    always = [("E3", "BEFORE_CALENDAR"), ("E4", "BAD_DATE")]
+    assert tuples(warehouse.frame(EVENTS_WITHOUT_STATE), "event_id reason") == [("E2", "AFTER_CALENDAR"), *always]
+    warehouse.calendar = Calendar(extract_date=date(2028, 2, 3))
+    states, left_out = warehouse.frames(FCT_SUBSCRIPTION_MONTHLY_STATES, EVENTS_WITHOUT_STATE)
+    assert tuples(states, "month ending_arr") == [(date(2027, 12, 1), 100), (date(2028, 1, 1), 120)]
+    assert tuples(left_out, "event_id reason") == always
 
 
 def test_events_that_cannot_be_replayed_are_reported(warehouse_of):
