@@ -9,11 +9,16 @@ from tallyhouse.functions.sql import literal, one_of, totals
 from tallyhouse.operators.checks import tie_out
 from tallyhouse.operators.frames import constant_rows, fan_out, stack, summarise
 from tallyhouse.operators.months import each_month
+from tallyhouse.payables.working_capital import MART_AP_WORKING_CAPITAL
 from tallyhouse.periods import Calendar
+from tallyhouse.planning.variance import IS_BASE_CASE, MART_FINANCIAL_PERFORMANCE
 from tallyhouse.plans.tables import Check, Keep, Table, every_row
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.revenue.deferred import DEFERRED_BY_MONTH
-from tallyhouse.subscriptions.arr import GROSS_RETENTION, NET_RETENTION
+from tallyhouse.receivables.collections import MART_CUSTOMER_COLLECTIONS
+from tallyhouse.revenue.deferred import DEFERRED_BY_MONTH, DEFERRED_REVENUE_ROLLFORWARD
+from tallyhouse.revenue.waterfall import MART_REVENUE_WATERFALL
+from tallyhouse.subscriptions.arr import ARR_MOVEMENT_OF_YEAR, GROSS_RETENTION, NET_RETENTION, RETENTION_OF_YEAR
+from tallyhouse.workforce.payroll import MART_WORKFORCE_COST
 
 COMPANY, REGION, BUSINESS_UNIT = "Company Total", "Region Total", "Business Unit Total"
 
@@ -30,8 +35,8 @@ SOURCES = {
     domains.WORKFORCE_BY_UNIT: ([COMPANY, BUSINESS_UNIT], ["payroll_gbp", "headcount"]),
     domains.COLLECTIONS_BY_REGION: ([COMPANY, REGION], ["billed_gbp", "allocated_gbp", "open_exposure_gbp"]),
     domains.REVENUE_BY_REGION: ([COMPANY, REGION], ["recognised_actual_gbp"]),
-    domains.ARR_BY_REGION: ([COMPANY, REGION], ["net_arr", "ending_arr"]),
-    domains.RETENTION_BY_REGION: (
+    domains.YEAR_ARR_BY_REGION: ([COMPANY, REGION], ["net_arr", "ending_arr"]),
+    domains.YEAR_RETENTION_BY_REGION: (
         [COMPANY, REGION],
         ["beginning_arr", "active_arr", "gross_retained_arr", "net_retained_arr"],
     ),
@@ -58,7 +63,7 @@ def build_command_center(calendar: Calendar, *summaries: DataFrame) -> DataFrame
         given[source].selectExpr("month", *measures, in_scopes(scopes))
         for source, (scopes, measures) in SOURCES.items()
     ]
-    regions = given[domains.RETENTION_BY_REGION].selectExpr(f"{literal(REGION)} AS scope", "region_id AS member")
+    regions = given[domains.YEAR_RETENTION_BY_REGION].selectExpr(f"{literal(REGION)} AS scope", "region_id AS member")
     standing = [(COMPANY, WHOLE_COMPANY), *((BUSINESS_UNIT, unit) for unit in BUSINESS_UNITS)]
     members = regions.unionByName(constant_rows(regions.sparkSession, "scope string, member string", standing))
     reported = each_month(members, literal(calendar.year_start), literal(calendar.year_end))
@@ -70,8 +75,38 @@ def build_command_center(calendar: Calendar, *summaries: DataFrame) -> DataFrame
     ).where("is_reported")
 
 
-def find_untied_totals(center: DataFrame, *summaries: DataFrame) -> DataFrame:
-    return tie_out(center.where(IS_COMPANY), stack(*summaries), {name: name for name in MEASURES}, by="month")
+def _as_named(*columns: str) -> dict[str, str]:
+    return {column: column for column in columns}
+
+
+# What each company measure must add up to in the detailed mart of its domain.
+MART_AMOUNTS = {
+    MART_FINANCIAL_PERFORMANCE: {
+        measure: f"if({IS_BASE_CASE} AND account_class = {literal(account_class)}, {amount}, 0)"
+        for measure, (amount, account_class) in domains.PLAN_MEASURES.items()
+    },
+    MART_WORKFORCE_COST: _as_named("payroll_gbp", "headcount"),
+    MART_CUSTOMER_COLLECTIONS: _as_named("billed_gbp", "allocated_gbp", "open_exposure_gbp"),
+    MART_REVENUE_WATERFALL: _as_named("recognised_actual_gbp"),
+    ARR_MOVEMENT_OF_YEAR: _as_named("net_arr", "ending_arr"),
+    RETENTION_OF_YEAR: _as_named("beginning_arr", "active_arr", "gross_retained_arr", "net_retained_arr"),
+    DEFERRED_REVENUE_ROLLFORWARD: {"deferred_gbp": "closing_gbp"},
+    MART_AP_WORKING_CAPITAL: _as_named("open_ap_gbp", "overdue_ap_gbp"),
+}
+
+
+def _control_totals(mart: Table) -> Table:
+    """A mart's monthly totals, taken from its own rows and not from the summary that the command centre reads."""
+
+    def add_up(rows: DataFrame, calendar: Calendar) -> DataFrame:
+        amounts = (f"sum({amount}) AS {measure}" for measure, amount in MART_AMOUNTS[mart].items())
+        return summarise(rows.where(calendar.in_year()), "month", *amounts)
+
+    return Table(f"control_totals_of_{mart.name}", add_up, [mart, Calendar], key="month", keep=Keep.IF_DEEP)
+
+
+def find_untied_totals(center: DataFrame, *control_totals: DataFrame) -> DataFrame:
+    return tie_out(center.where(IS_COMPANY), stack(*control_totals), _as_named(*MEASURES), by="month")
 
 
 _WITHIN_SCOPES = " AND ".join(
@@ -90,7 +125,7 @@ MART_EXECUTIVE_COMMAND_CENTER = Table(
         gross_retained_arr money, net_retained_arr money, deferred_gbp money, open_ap_gbp money,
         overdue_ap_gbp money""",
     checks=[
-        Check("company totals tie to the domains", find_untied_totals, _EXCERPTS),
+        Check("company totals tie to the domain marts", find_untied_totals, list(map(_control_totals, MART_AMOUNTS))),
         every_row("no measure appears outside its scopes", _WITHIN_SCOPES),
     ],
     keep=Keep.IF_SHARED,

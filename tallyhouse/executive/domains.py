@@ -19,7 +19,12 @@ from tallyhouse.plans.tables import Keep, Table
 from tallyhouse.receivables.collections import MART_CUSTOMER_COLLECTIONS
 from tallyhouse.revenue.deferred import MART_DEFERRED_REVENUE_CONTROL
 from tallyhouse.revenue.waterfall import MART_REVENUE_WATERFALL
-from tallyhouse.subscriptions.arr import MART_ARR_MOVEMENT, MART_CUSTOMER_RETENTION
+from tallyhouse.subscriptions.arr import (
+    ARR_MOVEMENT_OF_YEAR,
+    MART_ARR_MOVEMENT,
+    MART_CUSTOMER_RETENTION,
+    RETENTION_OF_YEAR,
+)
 from tallyhouse.workforce.payroll import MART_WORKFORCE_COST
 
 # Plan measures: the amount behind each and the class of account that it covers.
@@ -135,5 +140,7 @@ COLLECTIONS_BY_REGION = _summary("collections_by_region", total_collections, MAR
 REVENUE_BY_REGION = _summary("revenue_by_region", total_revenue, MART_REVENUE_WATERFALL)
 ARR_BY_REGION = _summary("arr_by_region", total_arr, MART_ARR_MOVEMENT)
 RETENTION_BY_REGION = _summary("retention_by_region", total_retention, MART_CUSTOMER_RETENTION)
+YEAR_ARR_BY_REGION = _summary("year_arr_by_region", total_arr, ARR_MOVEMENT_OF_YEAR)
+YEAR_RETENTION_BY_REGION = _summary("year_retention_by_region", total_retention, RETENTION_OF_YEAR)
 PAYABLES_BY_MONTH = _summary("payables_by_month", total_payables, MART_AP_WORKING_CAPITAL)
 DEFERRED_EXCEPTIONS = _summary("deferred_exceptions", total_deferred_exceptions, MART_DEFERRED_REVENUE_CONTROL)
