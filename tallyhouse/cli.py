@@ -21,6 +21,7 @@ from tallyhouse.plans.warehouse import STAGING_TABLES, ValidationError, Warehous
 from tallyhouse.quality.gate import GATE_VERDICT, SOURCE_QUALITY_GATE
 from tallyhouse.quality.suite import run_suite
 from tallyhouse.serving import dashboard, exports
+from tallyhouse.serving.folders import superseded_exports
 from tallyhouse.session import create_session
 from tallyhouse.sources.extracts import ALLOCATIONS, EVENTS, INVOICES, LEDGER
 from tallyhouse.sources.scratch import temporary_scratch
@@ -49,6 +50,8 @@ OPTIONS = {
     "--output": {"required": True, "help": "folder for the exported files"},
     "--built": {"metavar": "FOLDER", "help": "read the tables of this built warehouse instead of computing them"},
     "--continue-on-error": {"action": "store_true", "help": "load the other extracts after one fails"},
+    "--single-line": {"nargs": "+", "default": (), "metavar": "TABLE", "help": "extracts whose files may be split"},
+    "--training-half-years": {"type": int, "help": "how much history the prediction models learn from; by default all"},
     "--format": {"choices": [*exports.FORMATS, "both"], "default": "both"},
     "--run-id": {"default": "", "help": "name of the run; repeating it resumes after the last published table"},
     "--tables": {"nargs": "+", "type": catalog.named, "default": list(catalog.LAYER_OF), "metavar": "NAME"},
@@ -65,7 +68,8 @@ DATES = ("--extract-date", "--cutover-month")
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    calendar = Calendar(options.extract_date, options.cutover_month.replace(day=1))
+    history = getattr(options, "training_half_years", None)
+    calendar = Calendar(options.extract_date, options.cutover_month.replace(day=1), training_half_years=history)
     built = getattr(options, "built", None)
     target = getattr(options, "target", built)
     warehouse = Warehouse(spark, options.source, target, calendar, getattr(options, "run_id", ""))
@@ -81,7 +85,7 @@ def inventory(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load the landed extracts into raw tables."""
-    return load_extracts(spark, options.landing, options.target, options.continue_on_error)
+    return load_extracts(spark, options.landing, options.target, options.continue_on_error, options.single_line)
 
 
 def validate(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -151,20 +155,20 @@ def merge(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def superseded(spark: SparkSession, options: Namespace) -> None:
-    """Print the folders of replaced table versions, for a retention job to act on."""
+    """Print the folders of replaced table versions and exports, for a retention job to act on."""
     store = TableStore(spark, options.target)
-    for table in store.tables():
-        for path in store.superseded_paths(table):
-            print(path)
+    versions = [path for table in store.tables() for path in store.superseded_paths(table)]
+    for path in [*versions, *superseded_exports(spark, options.target)]:
+        print(path)
 
 
 COMMANDS: dict[Command, Sequence[str]] = {
     inventory: ["--landing"],
-    load: ["--landing", "--target", "--continue-on-error"],
+    load: ["--landing", "--target", "--continue-on-error", "--single-line"],
     validate: ["--landing", "--target"],
     stage: ["--source", "--target"],
     build: ["--source", "--target", "--tables", "--run-id", *DATES],
-    publish: ["table", "--source", "--target", *DATES],
+    publish: ["table", "--source", "--target", "--training-half-years", *DATES],
     close: ["--source", "--target", "--run-id", *DATES],
     test: ["--source", "--target", *DATES],
     gate: ["--source", "--target", *DATES],
@@ -195,7 +199,7 @@ def parse(arguments: Sequence[str] | None) -> Namespace:
 def run(spark: SparkSession, options: Namespace) -> int:
     try:
         result = options.command(spark, options)
-    except (BuildError, LoadError, ValidationError, MissingColumnError, FileNotFoundError) as error:
+    except (BuildError, LoadError, ValidationError, MissingColumnError, FileNotFoundError, FileExistsError) as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return 1
     if result is not None:

@@ -11,11 +11,11 @@ from tallyhouse.plans.tables import Table
 from tallyhouse.prediction import churn, late_payment
 from tallyhouse.quality import exceptions, source_tests, tieouts
 from tallyhouse.receivables import ageing as receivables_ageing
-from tallyhouse.receivables import collections, exchange
+from tallyhouse.receivables import collections, disputes, exchange
 from tallyhouse.receivables import facts as receivables
-from tallyhouse.revenue import deferred, recognition, waterfall
+from tallyhouse.revenue import assurance, deferred, recognition, waterfall
 from tallyhouse.serving import slices, trends
-from tallyhouse.subscriptions import arr, billing, events, pricing, replay, states
+from tallyhouse.subscriptions import arr, billing, events, mrr, pricing, replay, states
 from tallyhouse.workforce import headcount, payroll
 
 DIMENSIONS = (
@@ -70,13 +70,18 @@ REPORTS: dict[Table, list[Table]] = {
     replay.SUBSCRIPTION_TIMELINE_REPLAY: [replay.UNREPLAYED_EVENTS],
     billing.BILLING_RUN: [billing.BILLING_RUN_LINES],
     events.SUBSCRIPTION_CONTINUITY_BREAKS: [],
+    states.EVENTS_WITHOUT_STATE: [],
     arr.ARR_WALK: [],
+    mrr.MRR_MOVEMENT: [],
     pricing.SUBSCRIPTION_PRICES: [],
     recognition.REVENUE_RECOGNITION_SCHEDULE: [recognition.UNSCHEDULED_LINES],
     deferred.DEFERRED_REVENUE_ROLLFORWARD: [],
+    deferred.DEFERRED_REVENUE_LOCAL_CONTROL: [],
+    assurance.REVENUE_ASSURANCE: [],
     receivables_ageing.AR_AGEING_SNAPSHOTS: [],
     receivables_ageing.AR_COLLECTION_STATUS: [],
     collections.PAYMENT_DELAY_PERCENTILES: [],
+    disputes.DISPUTES_AND_WRITE_OFFS: [],
     exchange.CONVERTED_RECEIPTS: [exchange.MISSING_RATES],
     payables.DUPLICATE_VENDOR_INVOICES: [],
     close.JOURNAL: [close.REJECTED_DOCUMENTS, close.JOURNAL_SUMMARY],
@@ -106,6 +111,7 @@ REPORTS: dict[Table, list[Table]] = {
     exceptions.PAYMENT_OVER_ALLOCATION: [],
     slices.TOP_OVERDUE_VENDORS: [],
     trends.RECURRING_REVENUE_TREND: [],
+    trends.PAYABLES_TREND: [],
     trends.WORKFORCE_TREND: [],
     trends.DEPARTMENT_COST_VARIANCE: [],
     trends.AP_AGEING_PROFILE: [],

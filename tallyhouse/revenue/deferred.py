@@ -71,7 +71,7 @@ def total_deferred_balance(rollforward: DataFrame) -> DataFrame:
 DEFERRED_BY_MONTH = Table("deferred_by_month", total_deferred_balance, [DEFERRED_REVENUE_ROLLFORWARD], key="month")
 
 
-def read_reported_rollforward(ledger: DataFrame) -> DataFrame:
+def read_reported_rollforward(ledger: DataFrame, suffix: str = "gbp") -> DataFrame:
     """The rollforward that the ledger reports: it opens by journal date, but closes by posting period."""
     lines = ledger.where(
         f"""account_code = {literal(accounts.DEFERRED_REVENUE)}
@@ -80,7 +80,7 @@ def read_reported_rollforward(ledger: DataFrame) -> DataFrame:
     nets = summarise(
         lines,
         ["currency", "posting_period", f"{month_of('journal_date')} AS dated", "source_document_type", "defect_type"],
-        "sum(credit_gbp - debit_gbp) AS net",
+        f"sum(credit_{suffix} - debit_{suffix}) AS net",
     )
     on_both_clocks = fan_out("month, is_posted", ["posting_period", "true"], ["dated", "false"])
     is_invoice = "is_posted AND source_document_type = 'Invoice'"
@@ -91,14 +91,14 @@ def read_reported_rollforward(ledger: DataFrame) -> DataFrame:
         "bool_or(is_posted) AS has_postings",
         f"{total('net', 'NOT is_posted')} AS dated_net",
         f"{total('net', 'is_posted')} AS posted_net",
-        f"{total('net', is_invoice)} AS billings_gbp",
-        f"{total('-net', is_release)} AS recognised_gbp",
+        f"{total('net', is_invoice)} AS billings_{suffix}",
+        f"{total('-net', is_release)} AS recognised_{suffix}",
         f"{listed('if(is_posted, defect_type, NULL)', ', ')} AS defect_types",
     )
     return months.selectExpr(
         "*",
-        f"{to_date('sum(dated_net)', 'currency')} - dated_net AS opening_gbp",
-        f"{to_date('sum(posted_net)', 'currency')} AS closing_gbp",
+        f"{to_date('sum(dated_net)', 'currency')} - dated_net AS opening_{suffix}",
+        f"{to_date('sum(posted_net)', 'currency')} AS closing_{suffix}",
     ).where("has_postings")
 
 
@@ -116,10 +116,10 @@ REPORTED_ROLLFORWARD = Table(
 )
 
 
-def control_rollforward(reported: DataFrame) -> DataFrame:
+def control_rollforward(reported: DataFrame, suffix: str = "gbp") -> DataFrame:
     """Test any reported rollforward for arithmetic within a month and continuity between months."""
-    unexplained = "opening_gbp + billings_gbp - recognised_gbp - closing_gbp"
-    jump = f"coalesce(opening_gbp - {previous('closing_gbp', 'currency')}, 0)"
+    unexplained = f"opening_{suffix} + billings_{suffix} - recognised_{suffix} - closing_{suffix}"
+    jump = f"coalesce(opening_{suffix} - {previous(f'closing_{suffix}', 'currency')}, 0)"
     return reported.selectExpr(
         "*", f"{pence(unexplained)} AS rollforward_variance", f"{pence(jump)} AS continuity_variance"
     ).selectExpr("*", f"{beyond('rollforward_variance')} OR {beyond('continuity_variance')} AS has_exception")
@@ -136,6 +136,29 @@ MART_DEFERRED_REVENUE_CONTROL = Table(
 )
 
 
+def control_local_rollforward(ledger: DataFrame) -> DataFrame:
+    return control_rollforward(read_reported_rollforward(ledger, "local"), "local")
+
+
+DEFERRED_REVENUE_LOCAL_CONTROL = Table(
+    "deferred_revenue_local_control",
+    control_local_rollforward,
+    [
+        LEDGER.only(
+            """account_code, currency, journal_date, posting_period, source_document_type, debit_local, credit_local,
+            defect_type"""
+        )
+    ],
+    key="currency, month",
+    columns=MART_DEFERRED_REVENUE_CONTROL.columns.replace("_gbp", "_local"),
+)
+
+
+def deferred_revenue_local_control(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ledger's deferred revenue control in each currency's own amounts, which no exchange rate can blur."""
+    return Warehouse(spark, source_dir).frame(DEFERRED_REVENUE_LOCAL_CONTROL)
+
+
 def deferred_revenue_rollforward(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Publish deferred revenue by month, currency and category."""
     return Warehouse(spark, source_dir, target_dir).publish(DEFERRED_REVENUE_ROLLFORWARD)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.dimensions.organisation import DIM_REGION
 from tallyhouse.executive.command_center import EXECUTIVE_KPIS, IS_COMPANY, MART_EXECUTIVE_COMMAND_CENTER
 from tallyhouse.executive.readiness import CONTROL_HISTORY
-from tallyhouse.functions.sql import literal, names
+from tallyhouse.functions.sql import literal, names, or_zero
 from tallyhouse.operators.frames import stack
 from tallyhouse.planning.variance import TOP_ACCOUNT_VARIANCES
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.revenue.assurance import REVENUE_ASSURANCE
 from tallyhouse.serving import slices, trends
-from tallyhouse.serving.exports import MANIFEST, MANIFEST_COLUMNS, export_store, export_tables
+from tallyhouse.serving.exports import MANIFEST, MANIFEST_COLUMNS, export_tables, read_export
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.formats import CSV
 from tallyhouse.sources.scratch import materialise, scratch_path
@@ -31,6 +32,8 @@ DATASETS = {
         MART_WORKFORCE_COST,
         DIM_REGION,
         slices.TOP_OVERDUE_VENDORS,
+        REVENUE_ASSURANCE,
+        trends.PAYABLES_TREND,
         trends.AP_AGEING_PROFILE,
         trends.DEPARTMENT_COST_VARIANCE,
         *slices.SLICES,
@@ -49,11 +52,18 @@ class Read(NamedTuple):
 _SHOWN_MONTH = "coalesce(:month, (SELECT max(month) FROM executive_kpis WHERE is_latest_actuals))"
 _IN_YEAR = "month IN (SELECT month FROM executive_kpis)"
 
+# A control's key starts with the finance domain that owns it.
+_DOMAIN = "substring_index(control_key, '_', 1)"
+
 
 def _latest(view: str, condition: str) -> str:
     return f"month = (SELECT max(month) FROM {view} WHERE {condition})"
 
 
+def _or_zero(columns: str) -> str:
+    return ", ".join(or_zero(*names(columns)))
+
+
 READS = {
     "reporting_months": Read(
         "month",
@@ -64,9 +74,12 @@ READS = {
         "",
         f"""SELECT month, actual_revenue, budget_revenue, forecast_revenue, operating_result, budget_result,
             forecast_result, operating_margin, active_arr, nrr, net_working_capital, cash_pressure, payroll_gbp,
-            headcount, coalesce(controls_with_exceptions, 0) AS controls_with_exceptions
-        FROM company_months LEFT JOIN (
-            SELECT month, count_if(exception_count > 0) AS controls_with_exceptions FROM control_history GROUP BY month
+            headcount, {_or_zero("active_mrr, active_customers, controls_with_exceptions, flagged_domains")}
+        FROM company_months
+        LEFT JOIN (SELECT month, active_mrr, active_customers FROM recurring_revenue_trend) USING (month)
+        LEFT JOIN (
+            SELECT month, count(*) AS controls_with_exceptions, count(DISTINCT {_DOMAIN}) AS flagged_domains
+            FROM control_history WHERE exception_count > 0 GROUP BY month
         ) USING (month) WHERE month = {_SHOWN_MONTH}""",
     ),
     "revenue_trend": Read(
@@ -124,9 +137,11 @@ READS = {
     ),
     "revenue_tiles": Read(
         "",
-        f"""SELECT *,
+        f"""SELECT slice_revenue_quality.*, {_or_zero("recognition_variance_gbp, deferred_exceptions")},
             deferred_gbp - billed_gbp + recognised_actual_gbp + recognised_scheduled_gbp AS opening_deferred_gbp
-        FROM slice_revenue_quality WHERE {_latest('company_months', 'recognised_actual_gbp > 0')}""",
+        FROM slice_revenue_quality LEFT JOIN (
+            SELECT month, recognition_variance_gbp, deferred_exceptions FROM revenue_assurance
+        ) USING (month) WHERE {_latest('company_months', 'recognised_actual_gbp > 0')}""",
     ),
     "revenue_quality_trend": Read(
         "month",
@@ -135,7 +150,13 @@ READS = {
     "working_capital_tiles": Read(
         "",
         f"""SELECT month, open_exposure_gbp, open_ap_gbp, overdue_ap_gbp, net_working_capital, allocated_gbp,
-            cash_pressure, collection_rate FROM company_months
+            cash_pressure, collection_rate, {_or_zero("over_applied_gbp, overdue_count, duplicate_ap_gbp")}
+        FROM company_months
+        LEFT JOIN (SELECT month, duplicate_gbp AS duplicate_ap_gbp FROM payables_trend) USING (month)
+        LEFT JOIN (
+            SELECT month, sum(over_applied_gbp) AS over_applied_gbp, sum(overdue_count) AS overdue_count
+            FROM slice_cash_conversion GROUP BY month
+        ) USING (month)
         WHERE {_latest('company_months', 'open_exposure_gbp > 0 OR open_ap_gbp > 0')}""",
     ),
     "cash_conversion_trend": Read(
@@ -184,10 +205,9 @@ def register_views(spark: SparkSession, export_dir: str) -> None:
     ``company_months`` holds only the company scope, so that no read can add overlapping scopes together.
     """
     for format_name, tables in DATASETS.items():
-        store = export_store(spark, export_dir, format_name)
         for table in tables:
-            store.read(table.name, table.schema()).createOrReplaceTempView(table.name)
-    TableStore(spark, export_dir, CSV).read(MANIFEST, MANIFEST_COLUMNS).createOrReplaceTempView("export_manifest")
+            read_export(spark, export_dir, format_name, table).createOrReplaceTempView(table.name)
+    CSV.read(spark, [f"{export_dir}/{MANIFEST}"], MANIFEST_COLUMNS).createOrReplaceTempView("export_manifest")
     company = spark.table(MART_EXECUTIVE_COMMAND_CENTER.name).where(IS_COMPANY)
     company.join(spark.table(EXECUTIVE_KPIS.name), "month").createOrReplaceTempView("company_months")
 

@@ -99,17 +99,18 @@ SLICE_ARR_BY_PRODUCT_SEGMENT = Table(
 )
 
 
-def pool_retention(retention: DataFrame, by: str = "month, customer_segment") -> DataFrame:
-    """Revenue and customer retention of any group, from its summed amounts and counts."""
-    return summarise(
-        retention, by, *totals("beginning_arr", "gross_retained_arr", "net_retained_arr", *LOGO_COUNTS)
-    ).selectExpr(
-        "*",
-        f"{GROSS_RETENTION} AS grr",
-        f"{NET_RETENTION} AS nrr",
-        f"{ratio('retained_customers', 'beginning_customers')} AS logo_retention",
-        f"{ratio('churned_customers', 'beginning_customers')} AS logo_churn",
-    )
+# The revenue and customer retention of any group, from its summed amounts and counts.
+RETENTION_RATES = (
+    f"{GROSS_RETENTION} AS grr",
+    f"{NET_RETENTION} AS nrr",
+    f"{ratio('retained_customers', 'beginning_customers')} AS logo_retention",
+    f"{ratio('churned_customers', 'beginning_customers')} AS logo_churn",
+)
+
+
+def pool_retention(retention: DataFrame) -> DataFrame:
+    measures = totals("beginning_arr", "gross_retained_arr", "net_retained_arr", *LOGO_COUNTS)
+    return summarise(retention, "month, customer_segment", *measures).selectExpr("*", *RETENTION_RATES)
 
 
 SLICE_RETENTION_BY_SEGMENT = Table(

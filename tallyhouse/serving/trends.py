@@ -3,45 +3,63 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.dimensions.organisation import BUSINESS_UNIT
-from tallyhouse.executive.domains import RETENTION_BY_REGION, WORKFORCE_BY_UNIT
+from tallyhouse.executive.domains import LOGO_COUNTS, PAYABLES_BY_MONTH, RETENTION_BY_REGION, WORKFORCE_BY_UNIT
 from tallyhouse.functions.money import pence, ratio
 from tallyhouse.functions.sql import literal, total, totals
-from tallyhouse.operators.frames import summarise
+from tallyhouse.operators.frames import stack, summarise
 from tallyhouse.payables.ageing import FCT_AP_AGEING_SNAPSHOT, profile_ageing
 from tallyhouse.periods import Calendar
 from tallyhouse.planning.variance import IS_BASE_CASE, MART_FINANCIAL_PERFORMANCE
-from tallyhouse.plans.tables import Table
+from tallyhouse.plans.tables import Table, same_rows
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.receivables.ageing import AR_AGEING_SNAPSHOTS
-from tallyhouse.serving.slices import pool_retention
-from tallyhouse.subscriptions.arr import MART_ARR_MOVEMENT
+from tallyhouse.receivables.ageing import INVOICE_BALANCES, profile_receivables
+from tallyhouse.serving.slices import RETENTION_RATES
+from tallyhouse.subscriptions.arr import LOGO_STATUS, MART_ARR_MOVEMENT
 from tallyhouse.subscriptions.events import MOVEMENTS
+from tallyhouse.subscriptions.mrr import MRR_MOVEMENT
 
+_MRR = ("beginning_mrr", "net_mrr", "ending_mrr", "active_mrr")
 
-def trace_recurring_revenue(arr: DataFrame, retention: DataFrame) -> DataFrame:
-    """A customer with subscriptions in several segments counts once in each."""
-    movement = summarise(
-        arr,
-        "month",
-        *totals("subscription_count", "active_count", *MOVEMENTS, "net_arr", "ending_arr", "active_arr"),
-        "count_if(has_control_issue) AS exception_count",
-    )
-    return movement.join(pool_retention(retention, "month"), "month").selectExpr(
-        "*", f"{ratio('churn_arr', 'beginning_arr')} AS gross_churn_rate"
+
+def trace_recurring_revenue(arr: DataFrame, retention: DataFrame, mrr: DataFrame) -> DataFrame:
+    """A customer counts once, and is lost only when none of its subscriptions is left in any segment."""
+    amounts = ["subscription_count", "active_count", "beginning_arr", *MOVEMENTS, "net_arr", "ending_arr", "active_arr"]
+    customers = summarise(
+        arr, "month, customer_id", *totals(*amounts), "count_if(has_control_issue) AS exception_count"
     )
+    retained = ["gross_retained_arr", "net_retained_arr"]
+    return summarise(
+        stack(
+            customers.selectExpr("*", f"{LOGO_STATUS} AS logo_status"),
+            retention.select("month", *retained),
+            mrr.select("month", *_MRR),
+        ),
+        "month",
+        *totals(*amounts, *retained, *_MRR, "exception_count"),
+        *(f"count_if({condition}) AS {name}" for name, condition in LOGO_COUNTS.items()),
+    ).selectExpr("*", *RETENTION_RATES, f"{ratio('churn_arr', 'beginning_arr')} AS gross_churn_rate")
 
 
 RECURRING_REVENUE_TREND = Table(
     "recurring_revenue_trend",
     trace_recurring_revenue,
-    [MART_ARR_MOVEMENT, RETENTION_BY_REGION],
+    [MART_ARR_MOVEMENT, RETENTION_BY_REGION, MRR_MOVEMENT],
     key="month",
     columns="""month date, subscription_count bigint, active_count bigint, beginning_customers bigint,
         new_customers bigint, churned_customers bigint, paused_customers bigint, active_customers bigint,
         beginning_arr money, new_arr money, expansion_arr money, price_increase_arr money, contraction_arr money,
         churn_arr money, pause_arr money, renewal_arr money, net_arr money, ending_arr money, active_arr money,
-        grr double, nrr double, logo_retention double, logo_churn double, gross_churn_rate double,
-        exception_count bigint""",
+        beginning_mrr money, net_mrr money, ending_mrr money, active_mrr money, grr double, nrr double,
+        logo_retention double, logo_churn double, gross_churn_rate double, exception_count bigint""",
+)
+
+PAYABLES_TREND = Table(
+    "payables_trend",
+    same_rows,
+    [PAYABLES_BY_MONTH],
+    key="month",
+    columns="""month date, spend_gbp money, paid_gbp money, duplicate_gbp money, open_ap_gbp money,
+        overdue_ap_gbp money, exception_count bigint""",
 )
 
 
@@ -103,19 +121,10 @@ AP_AGEING_PROFILE = Table(
 )
 
 
-def profile_receivables(snapshots: DataFrame) -> DataFrame:
-    return summarise(
-        snapshots.where("bucket <> 'Closed'"),
-        "snapshot_date, currency, bucket",
-        "count(*) AS invoice_count",
-        *totals("open_local", "open_gbp"),
-    )
-
-
 AR_AGEING_PROFILE = Table(
     "ar_ageing_profile",
     profile_receivables,
-    [AR_AGEING_SNAPSHOTS],
+    [INVOICE_BALANCES, Calendar],
     key="snapshot_date, currency, bucket",
     columns="""snapshot_date date, currency string, bucket string, invoice_count bigint, open_local money,
         open_gbp money""",
@@ -123,10 +132,15 @@ AR_AGEING_PROFILE = Table(
 
 
 def recurring_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The company's ARR waterfall, customer counts and retention rates for every month."""
+    """The company's ARR waterfall, MRR, customer counts and retention rates for every month."""
     return Warehouse(spark, source_dir).frame(RECURRING_REVENUE_TREND)
 
 
+def payables_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The company's monthly supplier spend and payments, with what was billed twice and what is still owed."""
+    return Warehouse(spark, source_dir).frame(PAYABLES_TREND)
+
+
 def workforce_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payroll, headcount and the monthly cost of open positions, for past and planned months."""
     return Warehouse(spark, source_dir).frame(WORKFORCE_TREND)

@@ -1,20 +1,24 @@
 """Properties of the query plans that decide whether the jobs hold up on a large cluster."""
 
+import re
+
 import pytest
 
 from tallyhouse.ledger.balances import LEDGER_MOVEMENTS
 from tallyhouse.operators.frames import summarise
-from tallyhouse.operators.joins import with_group_totals
+from tallyhouse.operators.joins import salted_lookup, with_group_totals
 from tallyhouse.plans.catalog import LAYER_OF, REPORTS
 from tallyhouse.plans.tables import Table, upstream
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.receivables.ageing import AR_AGEING_SNAPSHOTS
 from tallyhouse.revenue.recognition import REVENUE_RECOGNITION_SCHEDULE
 from tallyhouse.serving.slices import SLICES
-from tallyhouse.subscriptions.replay import SUBSCRIPTION_TIMELINE_REPLAY
-from tallyhouse.subscriptions.states import FCT_SUBSCRIPTION_MONTHLY_STATES
+from tallyhouse.serving.trends import AR_AGEING_PROFILE
+from tallyhouse.subscriptions.events import stg_subscription_events
+from tallyhouse.subscriptions.states import FCT_SUBSCRIPTION_MONTHLY_STATES, STATES_OF_YEAR
+from tallyhouse.workforce.payroll import CLOSED_PAYROLL, FCT_PAYROLL_EXPENSE_LINES
 from tests.messy import messy_extracts
-from tests.support import write_extracts
+from tests.support import sample_dir, write_extracts
 
 
 def plan_of(frame) -> str:
@@ -49,8 +53,22 @@ def test_no_plan_pairs_all_rows_or_gathers_a_group(plans, operator):
     assert [table.name for table, plan in plans.items() if operator in plan] == []
 
 
-def test_only_the_replay_leaves_the_jvm(plans):
-    assert [table for table, plan in plans.items() if "MapInArrow" in plan] == [SUBSCRIPTION_TIMELINE_REPLAY]
+def test_nothing_leaves_the_jvm(plans):
+    assert [table for table, plan in plans.items() if re.search("Arrow|Pandas|Python", plan)] == []
+
+
+@pytest.mark.parametrize(
+    ("table", "step"),
+    [
+        (STATES_OF_YEAR, r"least\(last_month#\d+, 2026-12-01\)"),
+        (CLOSED_PAYROLL, r"Filter .*first_month#\d+ <= 2026-03-01"),
+        (FCT_PAYROLL_EXPENSE_LINES, "HashAggregate"),
+        (AR_AGEING_PROFILE, r"(?s)HashAggregate.*Filter .*abs\(open_gbp"),
+    ],
+    ids=["year's states", "closed payroll", "payroll", "ageing profile"],
+)
+def test_rows_are_bounded_or_summed_before_they_multiply_into_months(plans, table, step):
+    assert re.search(step, plans[table].partition("Generate explode")[2])
 
 
 @pytest.mark.parametrize(
@@ -73,3 +91,21 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(large):
     shares = summarise(with_group_totals(rows, "key", whole="amount"), "key", "sum(amount * whole) AS weighted")
     shares.collect()
     assert "skew=true" in plan_of(shares)
+
+
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(30000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    table = session.range(30000).selectExpr("id DIV 2 AS key", "key * 10 AS value")
+    joined = salted_lookup(rows, table, "key", "id", repeats=True)
+    found = joined.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(found) == 30000
+    assert all(row.value == (row.key * 10 if row.key is not None and row.key < 15000 else None) for row in found)
+    assert min(len({row.task for row in found if row.key == hot}) for hot in (7, None)) > 3
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_typing_an_extract_needs_no_shuffle_at_any_size(spark, scale):
+    assert "Exchange" not in plan_of(stg_subscription_events(spark, sample_dir(scale)))
