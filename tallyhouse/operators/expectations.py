@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import holds, literal, names, one_of
 from tallyhouse.operators.checks import repeated_keys
-from tallyhouse.operators.frames import fan_out, filter_here, stack, summarise
-from tallyhouse.operators.joins import orphans
+from tallyhouse.operators.frames import fan_out, filter_here, stack, summarise, unpivot
+from tallyhouse.operators.joins import salted_lookup
+from tallyhouse.sources.scratch import materialise
 
 
 @dataclass(frozen=True)
@@ -48,39 +49,58 @@ def rule(name: str, condition: str) -> Expectation:
     return Expectation("rule", name, f"NOT {holds(condition)}")
 
 
+def _find_orphans(
+    rows: DataFrame, key: str, relationships: Sequence[Expectation], parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Test all relationships on the columns' distinct values, and go back to the rows only for columns that fail."""
+
+    def references(columns: Iterable[str]) -> DataFrame:
+        values = unpivot("_subject", "_value", {column: f"string({column})" for column in columns})
+        return rows.selectExpr("*", values).where("_value IS NOT NULL")
+
+    known = (
+        parents[table].selectExpr(f"{literal(column)} AS _subject", f"string({parent_key}) AS _value")
+        for column, (table, parent_key) in ((each.subject, each.parent) for each in relationships)
+    )
+    used = references(each.subject for each in relationships).selectExpr("_subject", "_value", "1 AS uses")
+    values = summarise(stack(used, *known), "_subject, _value", "sum(uses) AS uses", "every(uses <=> 1) AS is_lost")
+    lost = values.where("is_lost")
+    if key:
+        lost = materialise(lost, "orphans")
+    if key and (failing := [subject for (subject,) in lost.select("_subject").distinct().collect()]):
+        shown = {column: ", ".join(dict.fromkeys([*names(key), column])) for column in failing}
+        cases = " ".join(f"WHEN {literal(column)} THEN to_json(struct({fields}))" for column, fields in shown.items())
+        lost = salted_lookup(references(failing), lost, "_subject, _value", key, "left_semi")
+        outcome = "1L AS failing_rows", f"CASE _subject {cases} END AS evidence"
+    else:
+        outcome = "uses AS failing_rows", "to_json(map(_subject, _value)) AS evidence"
+    return lost.selectExpr("'relationship' AS test", "_subject AS subject", *outcome)
+
+
 def find_failures(
     rows: DataFrame, key: str, expectations: Sequence[Expectation], parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """One row per failure: ``test``, ``subject``, how many ``failing_rows`` it stands for, and ``evidence`` as JSON.
 
-    All tests that look at single rows share one scan. ``key`` identifies each orphan in the evidence.
-    Without one, rows are counted per value before they meet the parent, which is cheaper.
+    All tests that look at single rows share one scan, and so do all relationships. ``key`` identifies each orphan in
+    the evidence. Without one, orphans are reported per value, which is cheaper.
     """
-
-    def found(failing: DataFrame, expectation: Expectation, weight: str, evidence: str) -> DataFrame:
-        return failing.selectExpr(
-            f"{literal(expectation.test)} AS test",
-            f"{literal(expectation.subject)} AS subject",
-            f"{weight} AS failing_rows",
-            f"to_json(struct({evidence})) AS evidence",
-        )
-
     failures = []
-    per_row = [each for each in expectations if each.fails_if]
-    if per_row:
+    if per_row := [each for each in expectations if each.fails_if]:
         outcomes = ([literal(each.test), literal(each.subject), each.fails_if] for each in per_row)
         suspects = filter_here(rows, " OR ".join(f"({each.fails_if})" for each in per_row))
         judged = suspects.selectExpr("struct(*) AS row", fan_out("test, subject, fails", *outcomes)).where("fails")
         failures.append(judged.selectExpr("test", "subject", "1L AS failing_rows", "to_json(row) AS evidence"))
-    for each in expectations:
-        if each.test == "unique":
-            failures.append(found(repeated_keys(rows, each.subject), each, "row_count - 1", "*"))
-        elif each.parent:
-            table, parent_key = each.parent
-            referring = rows.where(f"{each.subject} IS NOT NULL")
-            if not key:
-                referring = summarise(referring, each.subject, "count(*) AS row_count")
-            lost = orphans(referring, each.subject, parents[table], parent_key)
-            evidence = ", ".join(dict.fromkeys([*names(key), each.subject]))
-            failures.append(found(lost, each, "1L" if key else "row_count", evidence))
+    if relationships := [each for each in expectations if each.parent]:
+        failures.append(_find_orphans(rows, key, relationships, parents))
+    failures += (
+        repeated_keys(rows, each.subject).selectExpr(
+            "'unique' AS test",
+            f"{literal(each.subject)} AS subject",
+            "row_count - 1 AS failing_rows",
+            "to_json(struct(*)) AS evidence",
+        )
+        for each in expectations
+        if each.test == "unique"
+    )
     return stack(*failures)

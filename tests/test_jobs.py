@@ -1,6 +1,7 @@
 """The whole-warehouse jobs, run one after the other over one build of the messy extracts."""
 
 import json
+import re
 from collections import Counter
 from dataclasses import replace
 from datetime import date
@@ -11,12 +12,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.dimensions.parties import DIM_CUSTOMER
+from tallyhouse.planning.forecast import CLOSED_RESULTS
 from tallyhouse.plans.build import warehouse_build
 from tallyhouse.plans.catalog import LAYER_OF, REPORTS
-from tallyhouse.plans.warehouse import ValidationError, Warehouse
+from tallyhouse.plans.warehouse import STAGING_TABLES, ValidationError, Warehouse
+from tallyhouse.quality.assertions import CROSS_TABLE_CHECKS
 from tallyhouse.quality.suite import SUBJECTS, run_suite, warehouse_test_suite
 from tallyhouse.serving import dashboard, exports
+from tallyhouse.serving.folders import superseded_exports
+from tallyhouse.sources.extracts import EXTRACTS
+from tallyhouse.sources.files import Files
 from tallyhouse.sources.formats import CSV
+from tallyhouse.sources.staging import Extract
 from tallyhouse.sources.store import TableStore
 from tallyhouse.subscriptions.arr import MART_ARR_MOVEMENT
 from tests.support import SecondOpinion, assert_same_rows, records, rows_of, tuples
@@ -66,6 +73,30 @@ def test_source_faults_only_warn_and_their_rows_are_kept(spark, messy_dir, targe
     assert sorted(map(tuple, kept.collect())) == warned
 
 
+def test_closed_months_are_read_from_their_own_partitions_of_the_staged_ledger(built):
+    built.attach(STAGING_TABLES.values())
+    plan = built.frame(CLOSED_RESULTS)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*posting_period#\d+ >= 2026-01-01", plan)
+
+
+def test_the_suite_parses_each_raw_extract_once(spark, messy_dir, monkeypatch):
+    parsed, stage = [], Extract.stage
+    monkeypatch.setattr(Extract, "stage", lambda extract, raw: parsed.append(extract.name) or stage(extract, raw))
+    results = warehouse_test_suite(spark, messy_dir)
+    assert sorted(parsed) == sorted(extract.name for extract in EXTRACTS)
+    assert results.where("status = 'FAIL'").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("table", "check"),
+    [pytest.param(table, check, id=check.name) for table, checks in CROSS_TABLE_CHECKS.items() for check in checks],
+)
+def test_cross_table_assertions_notice_tampering(built, table, check):
+    rows = built.frame(table)
+    doubled = rows.selectExpr(*(f"{'2 * ' * kind.startswith('decimal')}{name} AS {name}" for name, kind in rows.dtypes))
+    assert not check.find(doubled, *built.frames(*check.inputs)).isEmpty()
+
+
 def test_the_suite_fails_a_tampered_table(spark, messy_dir, built, tmp_path):
     tampered = built.frame(MART_ARR_MOVEMENT).selectExpr("* EXCEPT (ending_arr)", "ending_arr + 1 AS ending_arr")
     warehouse = Warehouse(spark, messy_dir, str(tmp_path))
@@ -114,21 +145,55 @@ def test_exports_read_back_in_other_tools(built, second_opinion, tmp_path):
     assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
 
 
-def test_an_export_that_loses_data_is_refused(warehouse_of, tmp_path, monkeypatch):
-    lossy = replace(CSV, options={**CSV.options, "nullValue": "NA"})
-    monkeypatch.setitem(exports.FORMATS, "csv", lossy)
-    warehouse = warehouse_of(billing_customers=records("customer_id industry", ("C1", "NA")))
+def exported_customers(output_dir: Path, format_name: str) -> list[str]:
+    rows = duckdb.sql(f"SELECT customer_id FROM '{output_dir}/{format_name}/dim_customer/**/*.{format_name}'")
+    return sorted(customer for (customer,) in rows.fetchall())
+
+
+def export_customers(warehouse_of, output_dir: Path, *customers: tuple[str, str]) -> None:
+    warehouse = warehouse_of(billing_customers=records("customer_id industry", *customers))
+    exports.export_tables(warehouse, str(output_dir), dict.fromkeys(exports.FORMATS, [DIM_CUSTOMER]))
+
+
+def test_exporting_again_replaces_the_files_at_the_same_path(spark, warehouse_of, tmp_path):
+    export_customers(warehouse_of, tmp_path, ("C1", "Retail"), ("C2", "Retail"))
+    export_customers(warehouse_of, tmp_path, ("C3", "Retail"))
+    assert exported_customers(tmp_path, "csv") == exported_customers(tmp_path, "parquet") == ["C3", "UNASSIGNED"]
+    assert spark.read.parquet(f"{tmp_path}/parquet/dim_customer").count() == 2
+    (earlier,) = superseded_exports(spark, str(tmp_path))
+    assert exported_customers(Path(earlier), "csv") == ["C1", "C2", "UNASSIGNED"]
+
+
+def test_an_export_that_loses_data_is_refused_and_leaves_the_earlier_one(warehouse_of, tmp_path, monkeypatch):
+    export_customers(warehouse_of, tmp_path, ("C1", "Retail"))
+    monkeypatch.setitem(exports.FORMATS, "csv", replace(CSV, options={**CSV.options, "nullValue": "NA"}))
     with pytest.raises(ValidationError, match="dim_customer does not read back"):
-        exports.export_tables(warehouse, str(tmp_path), {"csv": [DIM_CUSTOMER]})
-    assert exports.export_store(warehouse.spark, str(tmp_path), "csv").tables() == []
+        export_customers(warehouse_of, tmp_path, ("C2", "NA"))
+    assert exported_customers(tmp_path, "csv") == exported_customers(tmp_path, "parquet") == ["C1", "UNASSIGNED"]
+
+
+def test_a_failure_while_swapping_folders_puts_the_earlier_ones_back(warehouse_of, tmp_path, monkeypatch):
+    export_customers(warehouse_of, tmp_path, ("C1", "Retail"))
+    move = Files.move
+
+    def fail_at_the_end(files, path, target):
+        if "_drafts" in path and target.endswith(exports.MANIFEST):
+            raise OSError("storage is unavailable")
+        move(files, path, target)
+
+    monkeypatch.setattr(Files, "move", fail_at_the_end)
+    with pytest.raises(OSError, match="unavailable"):
+        export_customers(warehouse_of, tmp_path, ("C2", "Retail"))
+    assert exported_customers(tmp_path, "csv") == exported_customers(tmp_path, "parquet") == ["C1", "UNASSIGNED"]
 
 
-def test_exporting_again_replaces_the_earlier_export(spark, built, warehouse_of, tmp_path):
-    for warehouse in (built, warehouse_of()):
-        exports.export_tables(warehouse, str(tmp_path), {"csv": [DIM_CUSTOMER, MART_ARR_MOVEMENT]})
-    store = exports.export_store(spark, str(tmp_path), "csv")
-    assert tuples(store.read(DIM_CUSTOMER.name), "customer_id") == [("UNASSIGNED",)]
-    assert store.read(MART_ARR_MOVEMENT.name).count() == 0
+def test_a_folder_that_is_not_an_export_is_left_alone(warehouse_of, tmp_path):
+    foreign = tmp_path / "csv" / "dim_customer" / "notes.txt"
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("mine")
+    with pytest.raises(FileExistsError):
+        export_customers(warehouse_of, tmp_path, ("C1", "Retail"))
+    assert list(foreign.parent.iterdir()) == [foreign]
 
 
 def test_each_slice_is_one_file_with_the_right_rows(built, second_opinion, tmp_path):
@@ -141,11 +206,12 @@ def test_each_slice_is_one_file_with_the_right_rows(built, second_opinion, tmp_p
         assert (entry.row_count, entry.first_month, entry.last_month) == (len(months), min(months), max(months))
 
 
-def test_an_empty_slice_still_gives_a_file_with_its_schema(warehouse_of, tmp_path):
+def test_refreshing_replaces_the_one_file_even_with_an_empty_slice(built, warehouse_of, tmp_path):
     table = exports.SLICES[0]
-    entry = exports.refresh_slices(warehouse_of(), str(tmp_path), [table]).first()
-    assert (entry.row_count, entry.first_month) == (0, None)
-    assert pq.read_schema(entry.path).names == table.schema().names
+    first, second = (exports.refresh_slices(each, str(tmp_path), [table]).first() for each in (built, warehouse_of()))
+    assert first.row_count > 0 and (second.row_count, second.first_month) == (0, None)
+    assert list(map(str, (tmp_path / table.name).rglob("*.parquet"))) == [first.path] == [second.path]
+    assert (pq.read_schema(second.path).names, pq.read_metadata(second.path).num_rows) == (table.schema().names, 0)
 
 
 def test_the_dashboard_answers_every_read_from_the_exported_files(spark, built, second_opinion, tmp_path):
