@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.workers import ship_package
-from tallyhouse.operators.frames import summarise
+from tallyhouse.operators.frames import fan_out, summarise
 from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.sources.scratch import materialise
 
@@ -43,24 +43,26 @@ def _contract(salt: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
 def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
     """``node`` and ``component`` for both ends of all links ``(left, right)``. A component is named by one member.
 
-    Each task merges what its own links connect. A node that several tasks have seen links their groups, which gives
-    a much smaller graph to treat in the same way; the rounds grow with the logarithm of the longest chain. Links are
-    dealt out by ranges of both ends, so a hub is spread over many tasks, and every round is written to scratch.
+    Each task first reduces its own links to stars. These are dealt out by node, where a hub's share is split over
+    many tasks, and merged again. A node that several tasks have seen links their groups, which gives a much smaller
+    graph to treat in the same way. The rounds grow with the logarithm of the longest chain, and each is written to
+    scratch.
     """
     ship_package(links.sparkSession)
-    both_ways = links.selectExpr("inline(array(struct(left, right), struct(right AS left, left AS right)))")
-    merged = (
-        both_ways.repartitionByRange("left", "right")
-        .sortWithinPartitions("left")
-        .mapInArrow(partial(_contract, depth), "node long, root long, priority long")
-    )
+
+    def contracted(pairs: DataFrame) -> DataFrame:
+        return pairs.mapInArrow(partial(_contract, depth), "node long, root long, priority long")
+
+    both_ways = contracted(links).selectExpr(fan_out("left, right", ["node", "root"], ["root", "node"]))
+    # The full sort makes a task that is run again merge the same lots.
+    merged = contracted(both_ways.hint("rebalance", "left").sortWithinPartitions("left", "right"))
     chosen = merged.selectExpr("node", "root", "min_by(root, priority) OVER (PARTITION BY node) AS label")
     seen = materialise(chosen.distinct(), "roots")
     labelled = seen.where("root = label").select("node", "label")
     bridges = seen.where("root != label").selectExpr("root AS left", "label AS right")
     if bridges.isEmpty():
         return labelled.withColumnRenamed("label", "component")
-    coarse = connected_components(bridges.distinct(), depth + 1).withColumnRenamed("node", "label")
+    coarse = connected_components(bridges, depth + 1).withColumnRenamed("node", "label")
     resolved = salted_lookup(labelled, coarse, "label", "node")
     return resolved.selectExpr("node", "coalesce(component, label) AS component")
 
