@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-# The pattern by which a byte-level pre-tokenizer splits text.
-_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The pattern by which a byte-level pre-tokenizer splits text. The atomic group only spares backtracking.
+_BYTE_LEVEL_PATTERN = r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 
 # The bytes that a byte-level vocabulary writes as themselves. The others become U+0100 and up, in order.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -84,8 +84,8 @@ class TextEncoder:
     def _encode_part(self, part: str) -> np.ndarray:
         if not self._byte_level or len(part) > 2 * _PART_LENGTH or any(token in part for token in self._added_tokens):
             return np.array(self._general.encode(part, add_special_tokens=False).ids, ID_TYPE)
-        return self._byte_level.encode_to_numpy(part, disallowed_special=())
+        return np.array(self._byte_level.encode_ordinary(part), ID_TYPE)
 
     def __call__(self, text: str) -> np.ndarray:
         parts = _parts(text) if self._byte_level else [text]
-        return np.concatenate([self._encode_part(part) for part in parts], dtype=ID_TYPE)
+        return np.concatenate([self._encode_part(part) for part in parts])
