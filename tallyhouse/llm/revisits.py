@@ -6,7 +6,7 @@ The rules are those by which a cache freshens a stored response on a 304 (RFC 91
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import first_fit, holds, one_of
-from tallyhouse.llm.warc import canonical_url, header
+from tallyhouse.llm.warc import header, with_canonical_url
 from tallyhouse.operators.frames import assign, filter_here
 from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.operators.ordered import with_preceding
@@ -39,12 +39,12 @@ _IS_REVISIT = holds(
 )
 
 # Tells responses apart even where their record ids are missing or reused.
-_RESPONSE_KEY = "struct(record_id, xxhash64(target_uri, captured_at, headers, payload) AS content)"
+_RESPONSE_KEY = "concat_ws(':', xxhash64(target_uri, captured_at, headers, payload), record_id)"
 
 
 def _latest_earlier_responses(captures: DataFrame) -> DataFrame:
     """The as-of join: each revisit with ``stored``, the last full response before it. A hot URL is cut into blocks."""
-    stored = "if(is_full, struct(captured_at, response_key, etag, last_modified), NULL)"
+    stored = "if(is_full, struct(captured_at, record_id, response_key, etag, last_modified), NULL)"
     order = ["captured_at", "is_full", "serial"]
     return with_preceding(captures, "url", order, stored=("max", stored)).where("NOT is_full")
 
@@ -103,15 +103,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         f"{_IS_FULL} AS is_full",
         f"{_IS_REVISIT} AS is_revisit",
     )
-    captures = filter_here(relevant, "is_revisit OR (is_full AND captured_at IS NOT NULL)").selectExpr(
-        f"coalesce({canonical_url('target_uri')}, '') AS url",
+    matchable = filter_here(relevant, "is_revisit OR (is_full AND captured_at IS NOT NULL)")
+    captures = with_canonical_url(matchable).selectExpr(
+        "coalesce(url, '') AS url",
         "captured_at",
         "is_full",
         "monotonically_increasing_id() AS serial",
         f"{header('headers', 'etag')} AS etag",
         f"{header('headers', 'last-modified')} AS last_modified",
         f"if(is_full, {_RESPONSE_KEY}, NULL) AS response_key",
-        "if(is_full, NULL, record_id) AS record_id",
+        "record_id",
         "if(is_full, NULL, headers) AS headers",
     )
     matched = _with_outcomes(_latest_earlier_responses(materialise(captures, "captures"))).selectExpr(
@@ -120,7 +121,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "captured_at",
         "outcome",
         "if(outcome = 'unusable', NULL, validator) AS validator",
-        "if(outcome = 'unusable', NULL, stored.response_key.record_id) AS response_id",
+        "if(outcome = 'unusable', NULL, stored.record_id) AS response_id",
         "if(outcome = 'unusable', NULL, stored.captured_at) AS response_captured_at",
         "headers",
         "if(outcome = 'resolved', stored.response_key, NULL) AS response_key",

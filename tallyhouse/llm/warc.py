@@ -31,6 +31,11 @@ def _fields(block: str) -> str:
         struct(substring_index(line, ':', 1) AS name, btrim(substring(line, instr(line, ':') + 1), ' \t') AS value))"""
 
 
+def _warc_field(name: str) -> str:
+    """SQL for the value of a named field in the record's own header block, none of which holds white space."""
+    return f"nullif(regexp_extract(warc_head, {literal(rf'\n(?i:{name}):(?:\r\n)?[ \t]*(\S*)')}), '')"
+
+
 def parse_records(raw: DataFrame) -> DataFrame:
     """Take apart the column ``record``, which holds one uncompressed WARC record per row as bytes or text.
 
@@ -41,20 +46,20 @@ def parse_records(raw: DataFrame) -> DataFrame:
     heads = raw.selectExpr("binary(record) AS record", f"substring_index(string(record), {_BLANK_LINE}, 2) AS heads")
     blocks = assign(heads, warc_head=f"substring_index(heads, {_BLANK_LINE}, 1)").selectExpr(
         "record",
-        f"{_fields('warc_head')} AS warc",
+        "warc_head",
         f"split_part(heads, {_BLANK_LINE}, 2) AS http_head",
         "octet_length(warc_head) + 4 AS block_start",
         "octet_length(heads) + 4 AS payload_start",
     )
-    declared = f"bigint(try_cast({header('warc', 'content-length')} AS int))"
+    declared = f"bigint(try_cast({_warc_field('content-length')} AS int))"
     bounded = assign(blocks, block_end=f"coalesce(block_start + {declared}, length(record))")
     return bounded.selectExpr(
-        f"{header('warc', 'warc-record-id')} AS record_id",
-        f"lower({header('warc', 'warc-type')}) AS warc_type",
-        f"btrim({header('warc', 'warc-target-uri')}, '<>') AS target_uri",
-        f"try_cast({header('warc', 'warc-date')} AS timestamp) AS captured_at",
-        f"{header('warc', 'warc-profile')} AS profile",
-        f"{header('warc', 'warc-truncated')} IS NOT NULL OR block_end > length(record) AS is_truncated",
+        f"{_warc_field('warc-record-id')} AS record_id",
+        f"lower({_warc_field('warc-type')}) AS warc_type",
+        f"btrim({_warc_field('warc-target-uri')}, '<>') AS target_uri",
+        f"try_cast({_warc_field('warc-date')} AS timestamp) AS captured_at",
+        f"{_warc_field('warc-profile')} AS profile",
+        f"{_warc_field('warc-truncated')} IS NOT NULL OR block_end > length(record) AS is_truncated",
         f"try_cast(regexp_extract(http_head, {literal(r'^HTTP/\S+ +([0-9]{3})')}) AS int) AS status",
         f"{_fields('http_head')} AS headers",
         "substring(record, payload_start + 1, int(least(block_end, length(record)) - payload_start)) AS payload",
@@ -63,32 +68,38 @@ def parse_records(raw: DataFrame) -> DataFrame:
 
 def _plainly_escaped(text: str) -> str:
     """SQL that undoes needless percent escapes and writes the others in upper case."""
-    return f"""array_join(transform(split({text}, '%'), (piece, number) -> CASE
+    rewritten = f"""array_join(transform(split({text}, '%'), (piece, number) -> CASE
         WHEN number = 0 THEN piece
         WHEN piece RLIKE {literal(_NEEDLESS_ESCAPE)} THEN string(unhex(left(piece, 2))) || substring(piece, 3)
         WHEN piece RLIKE '^[0-9A-Fa-f]{{2}}' THEN '%' || upper(left(piece, 2)) || substring(piece, 3)
         ELSE '%' || piece END), '')"""
+    return f"if(contains({text}, '%'), {rewritten}, {text})"
 
 
 def _without_dot_segments(path: str) -> str:
     segments = f"split(substring(regexp_replace({path}, {literal(r'(/\.\.?)$')}, '$1/'), 2), '/')"
-    return f"""aggregate({segments}, cast(array() AS array<string>), (kept, segment) -> CASE segment
+    resolved = f"""aggregate({segments}, cast(array() AS array<string>), (kept, segment) -> CASE segment
         WHEN '.' THEN kept
         WHEN '..' THEN slice(kept, 1, greatest(size(kept) - 1, 0))
         ELSE array_append(kept, segment) END, kept -> '/' || array_join(kept, '/'))"""
+    return f"if(startswith({path}, '/') AND NOT contains({path}, '/.'), {path}, {resolved})"
 
 
-def canonical_url(url: str) -> str:
-    """SQL for one spelling of all URLs that name the same resource; null for anything but an absolute URL.
+def with_canonical_url(records: DataFrame) -> DataFrame:
+    """Set ``url`` to one spelling of every ``target_uri`` that names the same resource; null if it is not absolute.
 
     Scheme and host are lower-cased. Credentials, a default port, dot segments, needless escapes, tracking parameters
     and the fragment go, and the other parameters are sorted. Nothing else is assumed: not that ``http`` and ``https``,
     or a host with and without ``www``, serve the same pages.
     """
-    scheme, host, port, path, query = (f"regexp_extract(rtrim({url}), {literal(_URL)}, {n})" for n in range(1, 6))
-    parameters = f"filter(split({_plainly_escaped(query)}, '&'), pair -> pair != '' AND pair NOT RLIKE '{_TRACKING}')"
-    return f"""concat(
-        lower(nullif({scheme}, '')), '://', lower(rtrim('.', {host})),
-        coalesce(':' || nullif(nullif({port}, ''), {mapped(f"lower({scheme})", _DEFAULT_PORTS)}), ''),
-        {_without_dot_segments(_plainly_escaped(path))},
+    plain = assign(records, url=_plainly_escaped("rtrim(target_uri)"))
+    names = ("scheme", "host", "port", "path", "query")
+    parts = ", ".join(f"regexp_extract(url, {literal(_URL)}, {group}) AS {name}" for group, name in enumerate(names, 1))
+    parameters = f"filter(split(url.query, '&'), pair -> pair != '' AND pair NOT RLIKE '{_TRACKING}')"
+    canonical = f"""concat(
+        lower(nullif(url.scheme, '')), '://', lower(rtrim('.', url.host)),
+        coalesce(':' || nullif(nullif(url.port, ''), {mapped("lower(url.scheme)", _DEFAULT_PORTS)}), ''),
+        {_without_dot_segments("url.path")},
         regexp_replace(array_join(sort_array({parameters}), '&'), '^(?=.)', '?'))"""
+    # A generator makes Spark take the URL apart once, instead of once for every mention of a part.
+    return assign(assign(plain, url=f"explode(array(struct({parts})))"), url=canonical)

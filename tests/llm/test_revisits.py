@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from tallyhouse.llm.revisits import resolve_revisits
-from tallyhouse.llm.warc import canonical_url, parse_records
+from tallyhouse.llm.warc import parse_records, with_canonical_url
 from tallyhouse.operators import ordered
 from tests.llm.support import LONG_TEXT, frame, nulls_first, with_clashing_columns
 from tests.support import rows_of, tuples
@@ -45,8 +45,8 @@ def test_canonical_urls(spark):
         "not a url": None,
         None: None,
     }
-    urls = frame(spark, [(url,) for url in expected], "url string")
-    assert dict(tuples(urls.selectExpr("url", f"{canonical_url('url')} AS canonical"), "url canonical")) == expected
+    urls = frame(spark, [(url,) for url in expected], "target_uri string")
+    assert dict(tuples(with_canonical_url(urls), "target_uri url")) == expected
 
 
 def test_records_are_parsed_with_their_bytes_intact(spark):
