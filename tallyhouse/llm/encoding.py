@@ -2,7 +2,6 @@
 
 import json
 import re
-from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -10,6 +9,8 @@ import numpy as np
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
+from tallyhouse.llm.workers import in_parts
+
 ID_TYPE = np.dtype("<u4")
 
 # The pattern by which a byte-level pre-tokenizer splits text. The atomic group only spares backtracking.
@@ -19,18 +20,9 @@ _BYTE_LEVEL_PATTERN = r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # That pattern always splits where white space follows anything else, so a text can be encoded in such parts.
-_SAFE_CUT = re.compile(r"(?<=\S)[ \n]")
 _PART_LENGTH = 2**14
 
 
-def _parts(text: str) -> Iterator[str]:
-    start = 0
-    while cut := _SAFE_CUT.search(text, start + _PART_LENGTH):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
-
-
 class TextEncoder:
     """Gives the ids that ``tokenizers`` gives for a whole text, with no special tokens added.
 
@@ -87,5 +79,5 @@ class TextEncoder:
         return np.array(self._byte_level.encode_ordinary(part), ID_TYPE)
 
     def __call__(self, text: str) -> np.ndarray:
-        parts = _parts(text) if self._byte_level else [text]
+        parts = in_parts(text, " \n", _PART_LENGTH) if self._byte_level else [text]
         return np.concatenate([self._encode_part(part) for part in parts])

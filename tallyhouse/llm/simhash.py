@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.components import smallest_reachable
-from tallyhouse.llm.documents import PRECEDENCE, fetch_documents, identified
+from tallyhouse.llm.documents import PRECEDENCE, WHITE_SPACE, fetch_documents, identified
 from tallyhouse.llm.gray_index import close_pairs
-from tallyhouse.llm.workers import over_texts
+from tallyhouse.llm.workers import in_parts, over_texts
 from tallyhouse.operators.frames import summarise
 from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.sources.scratch import materialise
@@ -21,20 +21,23 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 
+_PART_LENGTH = 2**17
 _HASHES_AT_ONCE = 2**15
 
 
 def shingle_hashes(text: str, length: int = SHINGLE_WORDS) -> Iterator[int]:
+    """The XXH64 of every run of ``length`` words. A text with too few words is one shingle."""
     # On bytes, lower() and split() know only ASCII letters and white space.
-    words = text.encode().lower().split()
-    shingles = zip(*(islice(words, start, None) for start in range(min(length, len(words)))))
-    return map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED))
+    words = chain.from_iterable(part.encode().lower().split() for part in in_parts(text, WHITE_SPACE, _PART_LENGTH))
+    opening = list(islice(words, length))
+    staggered = (islice(each, start, None) for start, each in enumerate(tee(chain(opening, words), len(opening))))
+    return map(xxh64_intdigest, map(b" ".join, zip(*staggered)), repeat(HASH_SEED))
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     """The bits that are set in over half of the shingles' XXH64 hashes, as a signed 64-bit number.
 
-    Repeated shingles count each time. A text with too few words is one shingle, and one without words gives 0.
+    Repeated shingles count each time, and a text without words gives 0.
     """
     hashes = shingle_hashes(text, shingle_words)
     ones, count = np.zeros(64, np.int64), 0

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.workers import over_texts
+from tallyhouse.llm.workers import in_parts, over_texts
 
 # How the model writes a space.
 _SPACE_MARK = "▁"
@@ -17,6 +17,7 @@ _SPACE_MARK = "▁"
 # A word with the spaces before it. No piece reaches across two of these, so each is counted on its own.
 _WORD = re.compile(r" *+[^ ]+| +")
 
+_PART_LENGTH = 2**17
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 32
 
@@ -86,8 +87,11 @@ class TokenCounter:
             raise ValueError(f"{model_path} is not a byte-pair model with byte fallback whose pieces stay within words")
 
     def __call__(self, texts: list[str]) -> list[int]:
-        normalised = (self._model.normalize(text).replace(_SPACE_MARK, " ") for text in texts)
-        return [sum(map(self._counts.__getitem__, _WORD.findall(text))) for text in normalised]
+        return list(map(self._count, texts))
+
+    def _count(self, text: str) -> int:
+        parts = in_parts(self._model.normalize(text).replace(_SPACE_MARK, " "), " ", _PART_LENGTH)
+        return sum(sum(map(self._counts.__getitem__, _WORD.findall(part))) for part in parts)
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Running Python over texts inside Spark tasks."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from io import BytesIO
 from pathlib import Path
@@ -43,6 +44,15 @@ def decoded(texts: pa.Array) -> Iterator[str]:
         yield (text.as_py() or b"").decode(errors="replace")
 
 
+def in_parts(text: str, separators: str, length: int) -> Iterator[str]:
+    """A long text in parts of about ``length`` characters, each cut where one of the ``separators`` follows a word."""
+    start = 0
+    while len(text) - start > length and (cut := re.compile(rf"(?<=\S)[{separators}]").search(text, start + length)):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def over_texts(spark: SparkSession, model: Callable[[list[str]], Sequence], text: Column, result: str) -> Column:
     """A column of the SQL type ``result``: what ``model`` gives for each whole text.
 
