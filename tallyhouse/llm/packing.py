@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm.encoding import ID_TYPE, TextEncoder
 from tallyhouse.llm.workers import decoded, ship_package
+from tallyhouse.operators.frames import summarise
 
 # The pieces that compete for a place at one time. More would pack a little tighter, and take longer.
 WINDOW = 2048
@@ -127,3 +128,18 @@ def pack_examples(
     )
     # Without a generator below it, Spark would number a table held in memory before dealing it out to tasks.
     return examples.selectExpr("*", "monotonically_increasing_id() AS example_id").mapInArrow(pack, schema)
+
+
+def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
+    """What a trainer reads: per sequence its ``ids``, padded to ``length``, and its ``segments`` in order.
+
+    A segment's ``offset`` and ``length`` bound its attention, and its last ``loss_tokens`` bear the loss.
+    """
+    ordered = "sort_array(collect_list(struct(offset, length, loss_tokens, doc_id, ids))) AS pieces"
+    padding = f"unhex(repeat('{np.array(pad_id, ID_TYPE).tobytes().hex()}', int({length} - tokens)))"
+    return summarise(pieces, "phase, sequence_id", ordered, "sum(length) AS tokens").selectExpr(
+        "phase",
+        "sequence_id",
+        f"aggregate(pieces.ids, X'', (ids, more) -> ids || more) || {padding} AS ids",
+        "transform(pieces, piece -> struct(piece.doc_id, piece.offset, piece.length, piece.loss_tokens)) AS segments",
+    )

@@ -11,7 +11,7 @@ from tallyhouse.llm.embedding_dedup import find_similar_embeddings
 from tallyhouse.llm.exact_dedup import find_exact_duplicates
 from tallyhouse.llm.packing import Limits, pack_examples
 from tallyhouse.llm.secret_scan import STRONG, scan_secrets
-from tallyhouse.llm.sharding import assign_shards
+from tallyhouse.llm.sharding import shard_documents
 from tallyhouse.llm.simhash import find_near_duplicates
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity_model
@@ -97,13 +97,7 @@ def curriculum_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def minimax_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's shard and slot. Shards hold nearly equal bytes, and equal texts stay together."""
-    measured = _texts(spark, corpus_dir).selectExpr(
-        "doc_id",
-        f"bigint(octet_length(text)) + {BYTES_PER_RECORD} AS size",
-        "crc32(text) AS text_crc32",
-        "unhex(sha2(text, 256)) AS digest",
-    )
-    return assign_shards(measured, SHARDS, size="size", group="digest", order="doc_id").selectExpr(
+    return shard_documents(_texts(spark, corpus_dir), SHARDS, BYTES_PER_RECORD, "crc32(text) AS text_crc32").selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 

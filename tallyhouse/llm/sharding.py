@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import quoted
+from tallyhouse.llm.documents import PRECEDENCE, fetch_documents, identified
 from tallyhouse.operators.frames import assign, summarise
 from tallyhouse.operators.ordered import with_preceding
 from tallyhouse.sources.scratch import materialise
@@ -127,3 +128,26 @@ def assign_shards(rows: DataFrame, shards: int, size: str, group: str, order: st
     first_ranks = sorted(row.rank for row in summarise(sharded, "shard", "min(rank) AS rank").collect()) or [0]
     numbered = assign(placed, shard=_last_below(_longs(first_ranks), shards, "rank + 1"))
     return numbered.selectExpr("row.*", "shard", f"rank - {_longs(first_ranks)}[shard] AS slot")
+
+
+def shard_documents(docs: DataFrame, shards: int, record_overhead: int = 0, *digests: str) -> DataFrame:
+    """Each document's ``shard`` and ``slot``, with equal texts together. A null text is empty.
+
+    A document's ``size`` is its UTF-8 bytes plus ``record_overhead``. Texts are ordered by their SHA-256, which also
+    shuffles them. Returns ``doc_id``, ``row_hash``, those three columns, and any ``digests`` of ``text``.
+    """
+    measured = identified(docs).selectExpr(
+        "doc_id",
+        "row_hash",
+        f"bigint(octet_length(text)) + {record_overhead} AS size",
+        "unhex(sha2(text, 256)) AS content",
+        *digests,
+    )
+    return assign_shards(measured, shards, size="size", group="content", order=PRECEDENCE).drop("content")
+
+
+def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
+    """Write whole rows as one Parquet file per shard, in ``<path>/_shard=<number>``, in the order of their slots."""
+    placed = fetch_documents(docs, assignment.select("doc_id", "row_hash", "shard", "slot"))
+    ordered = placed.withColumnRenamed("shard", "_shard").repartition("_shard").sortWithinPartitions("_shard", "slot")
+    ordered.select("document.*", "_shard").write.partitionBy("_shard").parquet(path)

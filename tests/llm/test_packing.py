@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.encoding import ID_TYPE, TextEncoder
-from tallyhouse.llm.packing import Limits, fill_bins, pack_examples
+from tallyhouse.llm.packing import Limits, assemble_sequences, fill_bins, pack_examples
 from tallyhouse.llm.queries import PACKING_TOKENIZER
 from tests.llm.support import LONG_TEXT, ODD_ROWS, frame, nulls_first, plan_of, sample_rows, tokenizer_path
 from tests.support import rows_of
@@ -101,5 +101,13 @@ def test_no_sequence_mixes_phases(spark):
     assert sorted([piece["phase"] for piece in sequence] for sequence in sequences) == [[0] * 10, [1] * 10, [2] * 10]
 
 
+def test_assembled_sequences_are_padded_and_list_their_segments(spark):
+    docs = frame(spark, [(1, "Yes", "Why not?"), (2, "", None)], "doc_id long, text string, question string")
+    pieces = pack_examples(docs.coalesce(1), TOKENIZER, 1, Limits(8, 4, 8), prompt="question")
+    (sequence,) = rows_of(assemble_sequences(pieces, 8, pad_id=300))
+    assert np.frombuffer(sequence["ids"], ID_TYPE).tolist() == [*ids_of("Why not?"), *ids_of("Yes"), 1, 1, 300, 300]
+    assert [tuple(segment.values()) for segment in sequence["segments"]] == [(1, 0, 5, 2), (2, 5, 1, 1)]
+
+
 def test_an_empty_table_gives_no_rows(no_docs):
     assert pack_examples(no_docs, TOKENIZER, 1).collect() == []

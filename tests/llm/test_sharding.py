@@ -2,10 +2,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm import sharding
-from tallyhouse.llm.sharding import assign_shards
+from tallyhouse.llm.sharding import assign_shards, shard_documents, write_shards
 from tests.llm.support import ODD_ROWS, frame, nulls_first
 from tests.support import rows_of, tuples
 
@@ -69,5 +70,16 @@ def test_odd_rows_keep_their_columns(odd_docs):
     assert len(set(tuples(sharded, "shard slot"))) == len(ODD_ROWS)
 
 
+def test_each_shard_is_written_as_one_file_in_slot_order(spark, odd_docs, tmp_path):
+    assignment, path = shard_documents(odd_docs, 3), tmp_path / "shards"
+    write_shards(odd_docs, assignment, str(path))
+    written = []
+    for shard in range(3):
+        (part,) = (path / f"_shard={shard}").glob("*.parquet")
+        written += [(shard, slot, row["doc_id"]) for slot, row in enumerate(pq.ParquetFile(part).read().to_pylist())]
+    assert written == tuples(assignment, "shard slot doc_id")
+    assert tuples(spark.read.parquet(str(path)), "doc_id text source") == nulls_first(ODD_ROWS)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert shard_items(spark, [], 4).collect() == []
