@@ -12,9 +12,9 @@ from tests.support import SecondOpinion, assert_same_rows, run_all, sample_dir
 
 def queries_with_statements() -> dict[str, Callable]:
     found = {}
-    for source in Path(tallyhouse.__file__).parent.glob("*/[a-z]*.py"):
-        module = import_module(f"tallyhouse.{source.parent.name}.{source.stem}")
-        for statement in source.parent.glob("*.sql"):
+    for statement in Path(tallyhouse.__file__).parent.glob("*/*.sql"):
+        for source in statement.parent.glob("[a-z]*.py"):
+            module = import_module(f"tallyhouse.{source.parent.name}.{source.stem}")
             if hasattr(module, statement.stem):
                 found[statement.stem] = getattr(module, statement.stem)
     return found
