@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.sql import literal
 from tallyhouse.llm.components import local_roots, smallest_reachable
 from tallyhouse.llm.workers import ship_package
 from tallyhouse.operators.frames import assign, spread, stack, summarise
@@ -27,6 +28,7 @@ BLOCK_ROWS = 1024
 _LEAST_PROJECTIONS = 8
 _UNRELATED_PER_BUCKET = 256
 
+_BUCKET = "hash_table, bucket"
 _TILE = ["hash_table", "bucket", "dimensions", "low_block", "high_block"]
 
 _IS_USABLE = """coalesce(exists(embedding, x -> x != 0)
@@ -95,26 +97,66 @@ def _hash_vectors(hashing: Hashing, batches: Iterable[pa.RecordBatch]) -> Iterat
             yield rows.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int32())))
 
 
-def _into_tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
-    """A row for each vector and each tile that needs it. A tile compares two blocks of a bucket, or one with itself."""
+def _crowded_entries(hashed: DataFrame, block_rows: int) -> DataFrame:
+    """Each vector's buckets that hold more than one block, with their ``size`` and one member as their ``pivot``."""
     entries = hashed.selectExpr("node", "posexplode(buckets) AS (hash_table, bucket)")
-    sizes = summarise(entries, "hash_table, bucket", f"int(ceil(count(*) / {block_rows})) AS blocks")
-    crowded = salted_lookup(entries, sizes.where("blocks > 1"), "hash_table, bucket", "node", "inner")
-    splits = summarise(crowded, "node", "map_from_entries(collect_list(struct(hash_table, blocks))) AS splits")
-    placed = hashed.join(materialise(splits, "splits"), "node", "left").selectExpr(
-        "*", "posexplode(buckets) AS (hash_table, bucket)"
+    sizes = summarise(entries, _BUCKET, "count(*) AS size", "min_by(node, xxhash64(node)) AS pivot")
+    return salted_lookup(entries, sizes.where(f"size > {block_rows}"), _BUCKET, "node", "inner")
+
+
+def _find_cliques(hashed: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """The vectors within half the linking angle of their largest bucket's pivot, which names their ``clique``.
+
+    Any two of a clique are linked by the triangle inequality, so a large group of near copies needs no pairs.
+    """
+    homes = summarise(crowded, "node", "max(struct(size, pivot)).pivot AS clique").join(hashed, "node")
+    beside = salted_lookup(homes, hashed.selectExpr("node AS clique", "embedding AS centre"), "clique", "node")
+    products = {"shared": "embedding, centre", "own": "embedding, embedding", "other": "centre, centre"}
+    dot = "aggregate(zip_with({}, (x, y) -> double(x) * y), 0D, (total, product) -> total + product)"
+    measured = assign(beside, **{name: dot.format(factors) for name, factors in products.items()})
+    is_precise = "least(own, other) > 1e-100 AND greatest(own, other) < 1e100"
+    is_close = f"shared >= {literal(math.sqrt((1 + threshold) / 2) + 1e-9)} * sqrt(own * other)"
+    return measured.where(f"{is_precise} AND {is_close}").select("node", "copies", "clique")
+
+
+def _cut_into_blocks(crowded: DataFrame, cliques: DataFrame, block_rows: int) -> DataFrame:
+    """For each vector, by table: its ``block`` of a crowded bucket, and the ``first`` and ``last`` block that it meets.
+
+    The bucket's largest clique fills the first blocks, and those need not meet each other.
+    """
+    members = crowded.join(cliques, "node", "left")
+    shares = summarise(members, f"{_BUCKET}, clique", "count(clique) AS insiders")
+    largest = summarise(shares, _BUCKET, "max(struct(insiders, clique)) AS main")
+    placed = salted_lookup(members, largest, _BUCKET, "node").selectExpr(
+        "node",
+        "hash_table",
+        f"int(ceil(main.insiders / {block_rows})) AS inner_blocks",
+        f"int(ceil((size - main.insiders) / {block_rows})) AS outer_blocks",
+        "if(clique = main.clique, inner_blocks, 0) AS first",
+        "inner_blocks + outer_blocks - 1 AS last",
+        "if(first > 0, pmod(hash(node), inner_blocks), inner_blocks + pmod(hash(node), outer_blocks)) AS block",
     )
-    blocked = assign(placed, blocks="coalesce(try_element_at(splits, hash_table), 1)").selectExpr(
-        "*", "int(pmod(xxhash64(node), blocks)) AS block", "explode(sequence(0, blocks - 1)) AS other_block"
+    by_table = "map_from_entries(collect_list(struct(hash_table, struct(block, first, last))))"
+    return summarise(placed, "node", f"{by_table} AS splits")
+
+
+def _into_tiles(hashed: DataFrame, cliques: DataFrame, splits: DataFrame) -> DataFrame:
+    """A row for each vector and each tile that needs it. A tile compares two blocks of a bucket, or one with itself."""
+    entries = hashed.join(splits.join(cliques.drop("copies"), "node", "left"), "node", "left").selectExpr(
+        "*", "posexplode(buckets) AS (hash_table, bucket)"
     )
-    return blocked.selectExpr(
+    unsplit = "struct(0 AS block, 0 AS first, 0 AS last)"
+    placed = assign(entries, split=f"coalesce(try_element_at(splits, hash_table), {unsplit})")
+    partners = "explode(if(split.first <= split.last, sequence(split.first, split.last), NULL))"
+    return placed.selectExpr("*", f"{partners} AS other_block").selectExpr(
         "hash_table",
         "bucket",
         "dimensions",
-        "least(block, other_block) AS low_block",
-        "greatest(block, other_block) AS high_block",
-        "block",
+        "least(split.block, other_block) AS low_block",
+        "greatest(split.block, other_block) AS high_block",
+        "split.block",
         "node",
+        "coalesce(clique, ~node) AS clique",
         "copies",
         "embedding",
         "slice(buckets, 1, hash_table) AS earlier_buckets",
@@ -137,10 +179,12 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _linked_rows(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a tile's rows that reach the threshold and have not met in an earlier table."""
+    """The pairs of a tile's rows that reach the threshold, but for those counted in a clique or an earlier table."""
     units, blocks = _units(tile["embedding"]), tile["block"].to_numpy()
     low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low_block", "high_block"))
-    in_low, in_high = np.nonzero((units[low] @ units[high].T >= threshold) & (low[:, None] < high))
+    cliques = tile["clique"].to_numpy()
+    is_open = (low[:, None] < high) & (cliques[low, None] != cliques[high])
+    in_low, in_high = np.nonzero(is_open & (units[low] @ units[high].T >= threshold))
     left, right = low[in_low], high[in_high]
     for buckets in _matrix(tile["earlier_buckets"]).T if len(left) else ():
         is_new = buckets[left] != buckets[right]
@@ -159,6 +203,19 @@ def _compare_tiles(threshold: float, batches: Iterable[pa.RecordBatch]) -> Itera
             yield found.filter(links > 0)
 
 
+def _find_links(hashed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Rows of ``node``, some of its ``links``, and a ``root`` that it is connected to. A link counts once per end."""
+    crowded = materialise(_crowded_entries(hashed, block_rows), "crowded")
+    cliques = materialise(_find_cliques(hashed, crowded, threshold), "cliques")
+    splits = materialise(_cut_into_blocks(crowded, cliques, block_rows), "splits")
+    tiles = _into_tiles(hashed, cliques, splits).repartition(task_count(hashed.sparkSession), *_TILE)
+    compared = tiles.sortWithinPartitions(*_TILE, "block").mapInArrow(
+        partial(_compare_tiles, threshold), "node long, root long, links long"
+    )
+    sized = salted_lookup(cliques, summarise(cliques, "clique", "sum(copies) AS members"), "clique", "node")
+    return stack(compared, sized.selectExpr("node", "clique AS root", "members - copies AS links"))
+
+
 def find_similar_embeddings(
     embeddings: DataFrame,
     threshold: float = 0.9,
@@ -169,8 +226,9 @@ def find_similar_embeddings(
     """Link the vectors whose cosine, in double precision, is at least ``threshold``, and group what the links connect.
 
     No link is below the threshold. Unless ``hashing`` is given, a pair exactly at it is found with the chance
-    ``recall`` at any table size, and closer pairs more surely. Equal vectors are hashed once. A crowded bucket is
-    split into tiles for many tasks and compared in full; pairs are counted there and never become rows.
+    ``recall`` at any table size, and closer pairs more surely. Equal vectors are hashed once, and a tight crowd is
+    linked through its centre. The rest of a crowded bucket is split into tiles for many tasks and compared in full.
+    Pairs are counted there and never become rows.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest
     id reachable) and ``kept`` (the two ids are equal). An ``embedding`` that is null, empty or zero, or holds a null
@@ -192,9 +250,7 @@ def find_similar_embeddings(
     plain = spread(vectors.select("node", "copies", "dimensions", "embedding"), "node")
     schema = ", ".join(f"{name} {kind}" for name, kind in [*plain.dtypes, ("buckets", "array<int>")])
     hashed = materialise(plain.mapInArrow(partial(_hash_vectors, hashing), schema), "buckets")
-    tiles = _into_tiles(hashed, block_rows).repartition(task_count(spark), *_TILE).sortWithinPartitions(*_TILE, "block")
-    compared = tiles.mapInArrow(partial(_compare_tiles, threshold), "node long, root long, links long")
-    found = materialise(compared, "links")
+    found = materialise(_find_links(hashed, threshold, block_rows), "links")
 
     forest = found.where("node != root").selectExpr("node AS left", "root AS right")
     groups = smallest_reachable(vectors.drop("embedding"), forest, "first_id")

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from tallyhouse.llm import embedding_dedup
 from tallyhouse.llm.embedding_dedup import Hashing, collision_chance, find_similar_embeddings
 from tallyhouse.session import default_settings
 from tests.llm.support import frame, nulls_first, smallest_linked, with_clashing_columns
@@ -41,9 +42,10 @@ def test_recall_against_brute_force_and_no_link_below_the_threshold(spark):
     assert exact.sum() == 800 and (found <= exact).all() and found.sum() >= 0.97 * exact.sum()
 
 
-def test_a_crowded_bucket_is_compared_in_full_and_each_pair_counts_once(spark):
+@pytest.mark.parametrize("spread", [0.3, (0.02, 0.1, 0.35)], ids=["loose crowd", "tight core"])
+def test_a_crowded_bucket_is_compared_in_full_and_each_pair_counts_once(spark, spread):
     random = np.random.default_rng(3)
-    crowd = random.standard_normal(16) + 0.3 * random.standard_normal((300, 16))
+    crowd = random.standard_normal(16) + np.resize(spread, (300, 1)) * random.standard_normal((300, 16))
     vectors = np.vstack([random.standard_normal((300, 16)), crowd, np.tile(crowd[0], (300, 1))])
     rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
     # Small Arrow batches make tiles straddle them.
@@ -56,6 +58,15 @@ def test_a_crowded_bucket_is_compared_in_full_and_each_pair_counts_once(spark):
     ]
 
 
+def test_a_tight_crowd_is_linked_without_being_compared_in_pairs(spark, monkeypatch):
+    random, tiles, into_tiles = np.random.default_rng(4), [], embedding_dedup._into_tiles
+    monkeypatch.setattr(embedding_dedup, "_into_tiles", lambda *parts: tiles.append(into_tiles(*parts)) or tiles[0])
+    crowd = random.standard_normal(16) + 1e-5 * random.standard_normal((3000, 16))
+    found = find_similar_embeddings(frame(spark, enumerate(crowd.tolist()), VECTORS), block_rows=50)
+    assert set(tuples(found, "n_links component_id")) == {(2999, 0)}
+    assert tiles[0].count() < len(crowd)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [(11, [1.0, 1.0]), (11, [1.0, 1.0]), (12, [1e300, 1e300]), (None, [1e-320, 1e-320]), (13, [1.0, 1.0, 0.0])]
