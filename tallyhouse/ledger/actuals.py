@@ -6,7 +6,7 @@ from tallyhouse.functions.dates import period_label
 from tallyhouse.functions.keys import UNASSIGNED, hash_key, or_unassigned
 from tallyhouse.functions.money import beyond, both, in_either, pence
 from tallyhouse.operators.frames import summarise
-from tallyhouse.plans.tables import Keep, Table
+from tallyhouse.plans.tables import Keep, Table, same_rows
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import LEDGER
 
@@ -16,7 +16,16 @@ SKETCH_BITS = 14
 # The release gate lets a journal be out by this much.
 GATE_TOLERANCE = "0.05"
 
-_JOURNAL_AMOUNTS = LEDGER.only("journal_id, debit_local, credit_local, debit_gbp, credit_gbp")
+_AMOUNTS = "journal_id, debit_local, credit_local, debit_gbp, credit_gbp"
+
+# What the balances and their controls need of each line. A run that has several of them removes the repeats once.
+LEDGER_AMOUNTS = Table(
+    "ledger_amounts",
+    same_rows,
+    [LEDGER.only(f"{_AMOUNTS}, posting_period, account_code, account_class, currency, is_defect_flag, defect_type")],
+    key="journal_line_id",
+    keep=Keep.IF_SHARED,
+)
 
 
 def conform_ledger(ledger: DataFrame) -> DataFrame:
@@ -68,7 +77,7 @@ def find_unbalanced_journals(ledger: DataFrame) -> DataFrame:
 UNBALANCED_JOURNALS = Table(
     "unbalanced_journals",
     find_unbalanced_journals,
-    [_JOURNAL_AMOUNTS],
+    [LEDGER.only(_AMOUNTS)],
     key="journal_id",
     columns="journal_id string, line_count bigint, debits_gbp money, credits_gbp money, net_gbp money, net_local money",
 )
@@ -85,7 +94,7 @@ def measure_journal_gaps(ledger: DataFrame) -> DataFrame:
     )
 
 
-JOURNAL_GAPS = Table("journal_gaps", measure_journal_gaps, [_JOURNAL_AMOUNTS], keep=Keep.ALWAYS)
+JOURNAL_GAPS = Table("journal_gaps", measure_journal_gaps, [LEDGER_AMOUNTS], keep=Keep.ALWAYS)
 
 
 def profile_account_activity(ledger: DataFrame) -> DataFrame:

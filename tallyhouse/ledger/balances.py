@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.money import PENNY, both
 from tallyhouse.functions.sql import holds, listed, literal, one_of, total
 from tallyhouse.ledger import accounts
+from tallyhouse.ledger.actuals import LEDGER_AMOUNTS
 from tallyhouse.operators.checks import tie_out
 from tallyhouse.operators.frames import summarise
 from tallyhouse.operators.months import fill_months, to_date
@@ -43,17 +44,7 @@ def total_movements(ledger: DataFrame) -> DataFrame:
     )
 
 
-LEDGER_MOVEMENTS = Table(
-    "ledger_movements",
-    total_movements,
-    [
-        LEDGER.only(
-            """posting_period, account_code, account_class, currency, debit_local, credit_local, debit_gbp,
-            credit_gbp, is_defect_flag, defect_type"""
-        )
-    ],
-    keep=Keep.ALWAYS,
-)
+LEDGER_MOVEMENTS = Table("ledger_movements", total_movements, [LEDGER_AMOUNTS], keep=Keep.ALWAYS)
 
 
 def strike_trial_balance(movements: DataFrame) -> DataFrame:
@@ -96,12 +87,7 @@ def declare_trial_balance(name: str, movements: Table, lines: Input, month: str)
     )
 
 
-TRIAL_BALANCE = declare_trial_balance(
-    "trial_balance",
-    LEDGER_MOVEMENTS,
-    LEDGER.only("posting_period, debit_local, credit_local, debit_gbp, credit_gbp"),
-    "posting_period",
-)
+TRIAL_BALANCE = declare_trial_balance("trial_balance", LEDGER_MOVEMENTS, LEDGER_AMOUNTS, "posting_period")
 
 
 def list_lines_without_period(ledger: DataFrame) -> DataFrame:
