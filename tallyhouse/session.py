@@ -17,6 +17,12 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A build compiles over a thousand generated classes, and by default Spark remembers a hundred.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # No session adds classes of its own, and a class loader per session slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site costs several round trips to the JVM for every column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Ten years of monthly folders are listed directly, without a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 
