@@ -25,7 +25,7 @@ from tallyhouse.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 # Once one of these is written, the warehouse reads it in place of the raw extract.
-TYPED_TABLES = {extract.name: Table(f"typed_{extract.name}", same_rows, [extract.typed()]) for extract in EXTRACTS}
+PARSED_TABLES = {each.name: Table(f"parsed_{each.name}", each.count_copies, [each.typed()]) for each in EXTRACTS}
 STAGING_TABLES = {
     extract.name: Table(
         f"stg_{extract.name}",
@@ -184,10 +184,8 @@ class Warehouse:
         if source is SparkSession:
             return self.spark
         if isinstance(source, Extract):
-            table = next((table for table in _stand_ins(source) if table in self._stored), None)
-            if table is None:
-                return source.stage(self._source.read(source))
-            return source.restage(self._stored[table], has_repeats=table is TYPED_TABLES[source.name])
+            staged = next((self._stored[table] for table in _stand_ins(source) if table in self._stored), None)
+            return source.stage(self._source.read(source)) if staged is None else source.restage(staged)
         if source in self._stored:
             return self._stored[source]
         return source(*map(self._compose, source.inputs))
@@ -224,7 +222,7 @@ def _choose_written(reads: dict[Table, list[Table]], returned: Sequence[Input],
 
 def _stand_ins(extract: Extract) -> list[Table]:
     """The tables that can serve this form of an extract without parsing its text, best first."""
-    usable = {Form.RAW: [], Form.TYPED: [TYPED_TABLES]}.get(extract.form, [STAGING_TABLES, TYPED_TABLES])
+    usable = {Form.RAW: [], Form.TYPED: [PARSED_TABLES]}.get(extract.form, [STAGING_TABLES, PARSED_TABLES])
     return [tables[extract.name] for tables in usable if extract.name in tables]
 
 

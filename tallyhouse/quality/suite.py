@@ -14,12 +14,12 @@ from tallyhouse.operators.frames import constant_rows, stack, summarise, with_ov
 from tallyhouse.payables.facts import DUPLICATE_VENDOR_INVOICES
 from tallyhouse.plans.catalog import LAYER_OF
 from tallyhouse.plans.tables import Check, Keep, Table
-from tallyhouse.plans.warehouse import STAGING_TABLES, TYPED_TABLES, Warehouse
+from tallyhouse.plans.warehouse import PARSED_TABLES, STAGING_TABLES, Warehouse
 from tallyhouse.quality import exceptions
 from tallyhouse.quality.assertions import CROSS_TABLE_CHECKS
 from tallyhouse.quality.declarations import DESIRED, REQUIRED
 from tallyhouse.quality.source_tests import SOURCE_EXPECTATIONS
-from tallyhouse.sources.extracts import CUSTOMERS, EXTRACTS
+from tallyhouse.sources.extracts import CUSTOMERS
 from tallyhouse.sources.staging import Extract
 from tallyhouse.subscriptions.events import SUBSCRIPTION_CONTINUITY_BREAKS
 from tallyhouse.subscriptions.states import EVENTS_WITHOUT_STATE
@@ -29,9 +29,6 @@ ASSERTION = "assertion"
 
 TESTED_TABLES = (*LAYER_OF, FISCAL_CALENDAR)
 
-# Keeping these means that each extract is parsed once, and freed of its repeats once, however many tests read it.
-_STAGED_ONCE = (*TYPED_TABLES.values(), *(STAGING_TABLES[extract.name] for extract in EXTRACTS if extract.repeats))
-
 _PARENTS = {table.name: table for table in TESTED_TABLES} | {CUSTOMERS.name: CUSTOMERS.only("")}
 _IS_EMPTY = rule("list is empty", "false")
 
@@ -114,6 +111,7 @@ def run_suite(warehouse: Warehouse, subjects: Sequence[Subject] = SUBJECTS) -> D
     """Publish the failing rows, one result per test and the overall verdict. No failure stops the run.
 
     Tables that the warehouse has already published are tested as stored; the others are computed first.
+    Each extract is parsed once, and freed of its repeats once, however many tests read it.
     """
 
     def tally(failures: DataFrame) -> DataFrame:
@@ -135,7 +133,7 @@ def run_suite(warehouse: Warehouse, subjects: Sequence[Subject] = SUBJECTS) -> D
     results = Table("test_results", tally, [failing_rows], key="table_name, test, subject")
     verdict = Table("test_verdict", overall_verdict, [results])
     warehouse.attach([*STAGING_TABLES.values(), *TESTED_TABLES])
-    published = warehouse.publish(results, failing_rows, verdict, keep=[*_STAGED_ONCE, *TESTED_TABLES])
+    published = warehouse.publish(results, failing_rows, verdict, keep=[*PARSED_TABLES.values(), *TESTED_TABLES])
     return with_overall(published, warehouse.frame(verdict), overall_verdict="max(verdict)")
 
 

@@ -18,6 +18,8 @@ from tallyhouse.functions.sql import literal, names
 
 LINEAGE_COLUMNS = ("_row_hash", "_ingested_at", "_source_file")
 
+_COPIES = "_copies"
+
 
 class Kind(Enum):
     """What the text of a column stands for."""
@@ -132,15 +134,21 @@ class Extract:
         if self.form is Form.RAW:
             return raw
         lineage = [name for name in LINEAGE_COLUMNS if name in raw.columns and self.form is Form.TYPED]
-        typed = self._parse_lists(raw).selectExpr(*self._each_value(_cast), *lineage)
-        return typed if self.form is Form.TYPED else self.restage(typed, has_repeats=True)
-
-    def restage(self, typed: DataFrame, has_repeats: bool) -> DataFrame:
-        """Bring rows that are already typed to this extract's form."""
-        if has_repeats and self.repeats and self.form in (Form.STATED, Form.CONFORMED):
+        rows = self._parse_lists(raw).selectExpr(*self._each_value(_cast), *lineage)
+        if self.repeats and self.form in (Form.STATED, Form.CONFORMED):
             # Rows with one id are equal. Unlike de-duplicating by id, this lets filters reach the scan.
-            typed = typed.selectExpr(*self.columns).distinct()
-        return typed.selectExpr(*(self.columns if self.form in (Form.TYPED, Form.STATED) else self._each_value(_fill)))
+            rows = rows.distinct()
+        return rows if self.form is Form.TYPED else self.restage(rows)
+
+    def count_copies(self, typed: DataFrame) -> DataFrame:
+        """Typed rows once each, with their number of copies if they may repeat. Every form can be had from these."""
+        return typed.groupBy(*self.columns).agg(F.count("*").alias(_COPIES)) if self.repeats else typed
+
+    def restage(self, stated: DataFrame) -> DataFrame:
+        """Finish rows that are already typed and free of repeats."""
+        if self.form is Form.TYPED and self.repeats:
+            stated = stated.selectExpr("*", f"explode(sequence(1, {_COPIES}))")
+        return stated.selectExpr(*(self.columns if self.form in (Form.TYPED, Form.STATED) else self._each_value(_fill)))
 
     def _each_value(self, convert: Callable[[str, str, Kind], str]) -> list[str]:
         def column(name: str, kind: Kind | Mapping[str, Kind]) -> str:
