@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.workers import ship_package
+from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.operators.frames import fan_out, summarise
 from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.sources.scratch import materialise
@@ -48,7 +48,7 @@ def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
     graph to treat in the same way. The rounds grow with the logarithm of the longest chain, and each is written to
     scratch.
     """
-    ship_package(links.sparkSession)
+    prepare_workers(links.sparkSession)
 
     def contracted(pairs: DataFrame) -> DataFrame:
         return pairs.mapInArrow(partial(_contract, depth), "node long, root long, priority long")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import literal
 from tallyhouse.llm.components import local_roots, smallest_reachable
-from tallyhouse.llm.workers import ship_package
+from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.operators.frames import assign, spread, stack, summarise
 from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.session import task_count
@@ -238,7 +238,7 @@ def find_similar_embeddings(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must be above 0 and at most 1, and the recall between 0 and 1")
     spark = embeddings.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     usable = embeddings.select("vec_id", "embedding").where(_IS_USABLE)
     keyed = usable.selectExpr("*", "struct(xxhash64(embedding), xxhash64(1, embedding)) AS content")
     distinct = summarise(keyed, "content, embedding", "count(*) AS copies", "min(vec_id) AS first_id")

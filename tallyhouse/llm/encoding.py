@@ -3,6 +3,7 @@
 import json
 import re
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,26 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _PART_LENGTH = 2**14
 
 
+def _is_plain_byte_level(definition: dict) -> bool:
+    model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    return (
+        (model["type"], splitter.get("type"), splitter.get("use_regex")) == ("BPE", "ByteLevel", True)
+        and not (definition["normalizer"] or splitter["add_prefix_space"])
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in added)
+    )
+
+
+def _merge_ranks(model: dict) -> dict[bytes, int] | None:
+    """Each token's id by its bytes, if all single bytes are tokens and the ids follow the order of the merges."""
+    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
+    byte_of |= {chr(0x100 + n): byte for n, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)))}
+    vocabulary, merged = model["vocab"], ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    if byte_of.keys() - vocabulary.keys() or any(vocabulary[a] >= vocabulary[b] for a, b in pairwise(merged)):
+        return None
+    return {bytes(map(byte_of.get, token)): vocabulary[token] for token in (*byte_of, *merged)}
+
+
 class TextEncoder:
     """Gives the ids that ``tokenizers`` gives for a whole text, with no special tokens added.
 
@@ -32,6 +53,9 @@ class TextEncoder:
 
     def __init__(self, tokenizer_path: str) -> None:
         self._definition = Path(tokenizer_path).read_text("utf-8")
+        definition = json.loads(self._definition)
+        self._added_tokens = [token["content"] for token in definition["added_tokens"]]
+        self._ranks = _merge_ranks(definition["model"]) if _is_plain_byte_level(definition) else None
 
     @cached_property
     def _general(self) -> Tokenizer:
@@ -41,43 +65,14 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _added_tokens(self) -> list[str]:
-        return [token["content"] for token in json.loads(self._definition)["added_tokens"]]
-
-    @cached_property
-    def _byte_level(self) -> Encoding | None:
-        definition = json.loads(self._definition)
-        model, splitter = definition["model"], definition["pre_tokenizer"] or {}
-        options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
-        if (
-            (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True)
-            or definition["normalizer"]
-            or splitter["add_prefix_space"]
-            or any(model.get(option) for option in options)
-            or any(token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
-            or any(re.search(r"\s", token) for token in self._added_tokens)
-        ):
-            return None
-        merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
-        if merged != sorted(set(merged)):
-            return None
-        byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
-        byte_of |= {chr(0x100 + n): byte for n, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)))}
-        mergeable = set(merged)
-        ranks = {
-            bytes(map(byte_of.get, token)): number
-            for token, number in model["vocab"].items()
-            if token in byte_of or number in mergeable
-        }
-        if len(ranks) != len(byte_of) + len(merged):
-            return None
-        return Encoding("byte-level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    def _byte_level(self) -> Encoding:
+        return Encoding("byte-level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
 
     def _encode_part(self, part: str) -> np.ndarray:
-        if not self._byte_level or len(part) > 2 * _PART_LENGTH or any(token in part for token in self._added_tokens):
+        if not self._ranks or len(part) > 2 * _PART_LENGTH or any(token in part for token in self._added_tokens):
             return np.array(self._general.encode(part, add_special_tokens=False).ids, ID_TYPE)
         return np.array(self._byte_level.encode_ordinary(part), ID_TYPE)
 
     def __call__(self, text: str) -> np.ndarray:
-        parts = in_parts(text, " \n", _PART_LENGTH) if self._byte_level else [text]
+        parts = in_parts(text, " \n", _PART_LENGTH) if self._ranks else [text]
         return np.concatenate([self._encode_part(part) for part in parts])

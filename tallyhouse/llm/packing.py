@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.encoding import ID_TYPE, TextEncoder
-from tallyhouse.llm.workers import decoded, ship_package
+from tallyhouse.llm.workers import decoded, prepare_workers
 from tallyhouse.operators.frames import summarise
 
 # The pieces that compete for a place at one time. More would pack a little tighter, and take longer.
@@ -112,7 +112,7 @@ def pack_examples(
     """
     if min(limits) < 1:
         raise ValueError(f"Every limit must be at least 1: {limits}")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
     schema = StructType.fromDDL(
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, phase long, example_id long, doc_tokens long, "

@@ -20,13 +20,18 @@ _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}.zip"
 _SHIPPING = Lock()
 
+# A batch is held several times over outside the heap, and Spark's own limit is 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 _TEXTS_AT_ONCE = 1024
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, unless it was submitted as an archive already."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the executors' Python workers this package, and small batches unless the session's owner chose a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     with _SHIPPING:
+        # A package that is not a folder was submitted as an archive already.
         if not _PACKAGE.is_dir() or any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
             return
         content = BytesIO()
@@ -58,7 +63,7 @@ def over_texts(spark: SparkSession, model: Callable[[list[str]], Sequence], text
 
     The model must have a bounded size. It is broadcast, so a worker unpacks it once for all its tasks.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
