@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site costs several round trips to the JVM for every column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Steps after a shuffle often multiply their rows or write a file per month, so they are worth more tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Ten years of monthly folders are listed directly, without a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
