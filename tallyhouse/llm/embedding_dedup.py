@@ -63,15 +63,20 @@ class Hashing(NamedTuple):
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """Each unit vector's bucket in each table, as a 32-bit hash of its quantised projections."""
         directions, offsets, multipliers = _random_parts(self, units.shape[1])
-        cells = np.floor((units @ directions + offsets) / self.width).astype(np.int64)
+        cells = np.floor((_on_grid(units) @ directions + offsets) / self.width).astype(np.int64)
         return (cells.reshape(-1, self.tables, self.projections) @ multipliers >> 32).astype(np.int32)
 
 
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    """Multiples of 2^-20. Their dot products are exact, so a vector gets the same buckets in any batch or task."""
+    return np.rint(values * 2**20) / 2**20
+
+
 @lru_cache(maxsize=4)
 def _random_parts(hashing: Hashing, dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     random, count = np.random.default_rng(hashing.seed), hashing.tables * hashing.projections
     return (
-        random.standard_normal((dimensions, count)),
+        _on_grid(random.standard_normal((dimensions, count))),
         random.uniform(0, hashing.width, count),
         random.integers(2**63, size=hashing.projections),
     )
@@ -159,7 +164,6 @@ def _into_tiles(hashed: DataFrame, cliques: DataFrame, splits: DataFrame) -> Dat
         "coalesce(clique, ~node) AS clique",
         "copies",
         "embedding",
-        "slice(buckets, 1, hash_table) AS earlier_buckets",
     )
 
 
@@ -178,7 +182,7 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches([first, *more]) if more else first
 
 
-def _linked_rows(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def _linked_rows(tile: pa.RecordBatch, hashing: Hashing, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a tile's rows that reach the threshold, but for those counted in a clique or an earlier table."""
     units, blocks = _units(tile["embedding"]), tile["block"].to_numpy()
     low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low_block", "high_block"))
@@ -186,16 +190,21 @@ def _linked_rows(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np
     is_open = (low[:, None] < high) & (cliques[low, None] != cliques[high])
     in_low, in_high = np.nonzero(is_open & (units[low] @ units[high].T >= threshold))
     left, right = low[in_low], high[in_high]
-    for buckets in _matrix(tile["earlier_buckets"]).T if len(left) else ():
-        is_new = buckets[left] != buckets[right]
+    # Hashing the linked rows again is cheaper than sending every vector's buckets along to every table.
+    is_linked = np.bincount(np.concatenate([left, right]), minlength=len(tile)) > 0
+    place = is_linked.cumsum() - 1
+    for buckets in hashing.buckets(units[is_linked]).T[: tile["hash_table"][0].as_py()]:
+        if not len(left):
+            break
+        is_new = buckets[place[left]] != buckets[place[right]]
         left, right = left[is_new], right[is_new]
     return left, right
 
 
-def _compare_tiles(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(hashing: Hashing, threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each vector with links in a tile: their number, and one vector that stands for all it reaches there."""
     for tile in _whole_tiles(batches):
-        left, right = _linked_rows(tile, threshold) if len(tile) > 1 else ((), ())
+        left, right = _linked_rows(tile, hashing, threshold) if len(tile) > 1 else ((), ())
         if len(left):
             nodes, copies, size = tile["node"].to_numpy(), tile["copies"].to_numpy(), len(tile)
             links = (np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)).astype(np.int64)
@@ -203,14 +212,14 @@ def _compare_tiles(threshold: float, batches: Iterable[pa.RecordBatch]) -> Itera
             yield found.filter(links > 0)
 
 
-def _find_links(hashed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _find_links(hashed: DataFrame, hashing: Hashing, threshold: float, block_rows: int) -> DataFrame:
     """Rows of ``node``, some of its ``links``, and a ``root`` that it is connected to. A link counts once per end."""
     crowded = materialise(_crowded_entries(hashed, block_rows), "crowded")
     cliques = materialise(_find_cliques(hashed, crowded, threshold), "cliques")
     splits = materialise(_cut_into_blocks(crowded, cliques, block_rows), "splits")
     tiles = _into_tiles(hashed, cliques, splits).repartition(task_count(hashed.sparkSession), *_TILE)
     compared = tiles.sortWithinPartitions(*_TILE, "block").mapInArrow(
-        partial(_compare_tiles, threshold), "node long, root long, links long"
+        partial(_compare_tiles, hashing, threshold), "node long, root long, links long"
     )
     sized = salted_lookup(cliques, summarise(cliques, "clique", "sum(copies) AS members"), "clique", "node")
     return stack(compared, sized.selectExpr("node", "clique AS root", "members - copies AS links"))
@@ -250,7 +259,7 @@ def find_similar_embeddings(
     plain = spread(vectors.select("node", "copies", "dimensions", "embedding"), "node")
     schema = ", ".join(f"{name} {kind}" for name, kind in [*plain.dtypes, ("buckets", "array<int>")])
     hashed = materialise(plain.mapInArrow(partial(_hash_vectors, hashing), schema), "buckets")
-    found = materialise(_find_links(hashed, threshold, block_rows), "links")
+    found = materialise(_find_links(hashed, hashing, threshold, block_rows), "links")
 
     forest = found.where("node != root").selectExpr("node AS left", "root AS right")
     groups = smallest_reachable(vectors.drop("embedding"), forest, "first_id")

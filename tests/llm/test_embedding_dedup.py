@@ -32,6 +32,13 @@ def test_tuning_reaches_the_recall_at_the_threshold_for_any_table_size(count):
     assert agree.mean() == pytest.approx(collision_chance(math.sqrt(0.2), 2) ** hashing.projections, rel=0.15)
 
 
+def test_a_vector_has_the_same_buckets_alone_and_in_a_batch():
+    vectors = units(np.random.default_rng(5).standard_normal((200, 300)))
+    # Cells this narrow show any difference in rounding.
+    hashing = Hashing(tables=3, projections=4, width=1e-15)
+    assert (hashing.buckets(vectors) == np.vstack([hashing.buckets(vector[None]) for vector in vectors])).all()
+
+
 def test_recall_against_brute_force_and_no_link_below_the_threshold(spark):
     random = np.random.default_rng(2)
     above, below = (units(random.standard_normal((400, 64))) for _ in range(2))
