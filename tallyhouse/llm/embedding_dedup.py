@@ -2,6 +2,7 @@
 
 Between unit vectors, cosine and Euclidean distance say the same. A table projects each normalised vector on a few
 Gaussian directions and quantises the results; vectors that agree on all of them share a bucket and are compared.
+Only a small sketch of each vector goes to every table. The vector follows where its sketch may have a partner.
 """
 
 import math
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import literal
 from tallyhouse.llm.components import local_roots, smallest_reachable
+from tallyhouse.llm.vector_sketch import may_reach, sketch
 from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.operators.frames import assign, spread, stack, summarise
 from tallyhouse.operators.joins import salted_lookup
@@ -98,8 +100,9 @@ def _hash_vectors(hashing: Hashing, batches: Iterable[pa.RecordBatch]) -> Iterat
         lengths = block["dimensions"].to_numpy()
         for length in np.unique(lengths):
             rows = block.filter(lengths == length)
-            buckets = hashing.buckets(_units(rows["embedding"]))
-            yield rows.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int32())))
+            units = _units(rows["embedding"])
+            hashed = rows.append_column("buckets", pa.array(list(hashing.buckets(units)), pa.list_(pa.int32())))
+            yield hashed.append_column("sketch", pa.array([row.tobytes() for row in sketch(units)], pa.binary()))
 
 
 def _crowded_entries(hashed: DataFrame, block_rows: int) -> DataFrame:
@@ -125,7 +128,7 @@ def _find_cliques(hashed: DataFrame, crowded: DataFrame, threshold: float) -> Da
 
 
 def _cut_into_blocks(crowded: DataFrame, cliques: DataFrame, block_rows: int) -> DataFrame:
-    """For each vector, by table: its ``block`` of a crowded bucket, and the ``first`` and ``last`` block that it meets.
+    """A vector's clique and, by table, its ``block`` of a crowded bucket and the ``first`` and ``last`` that it meets.
 
     The bucket's largest clique fills the first blocks, and those need not meet each other.
     """
@@ -134,6 +137,7 @@ def _cut_into_blocks(crowded: DataFrame, cliques: DataFrame, block_rows: int) ->
     largest = summarise(shares, _BUCKET, "max(struct(insiders, clique)) AS main")
     placed = salted_lookup(members, largest, _BUCKET, "node").selectExpr(
         "node",
+        "clique",
         "hash_table",
         f"int(ceil(main.insiders / {block_rows})) AS inner_blocks",
         f"int(ceil((size - main.insiders) / {block_rows})) AS outer_blocks",
@@ -142,18 +146,15 @@ def _cut_into_blocks(crowded: DataFrame, cliques: DataFrame, block_rows: int) ->
         "if(first > 0, pmod(hash(node), inner_blocks), inner_blocks + pmod(hash(node), outer_blocks)) AS block",
     )
     by_table = "map_from_entries(collect_list(struct(hash_table, struct(block, first, last))))"
-    return summarise(placed, "node", f"{by_table} AS splits")
+    return summarise(placed, "node, clique", f"{by_table} AS splits")
 
 
-def _into_tiles(hashed: DataFrame, cliques: DataFrame, splits: DataFrame) -> DataFrame:
-    """A row for each vector and each tile that needs it. A tile compares two blocks of a bucket, or one with itself."""
-    entries = hashed.join(splits.join(cliques.drop("copies"), "node", "left"), "node", "left").selectExpr(
-        "*", "posexplode(buckets) AS (hash_table, bucket)"
-    )
+def _into_tiles(entries: DataFrame, *carried: str) -> DataFrame:
+    """Send a bucket's entries to each tile that needs them. A tile compares two of its blocks, or one with itself."""
     unsplit = "struct(0 AS block, 0 AS first, 0 AS last)"
     placed = assign(entries, split=f"coalesce(try_element_at(splits, hash_table), {unsplit})")
     partners = "explode(if(split.first <= split.last, sequence(split.first, split.last), NULL))"
-    return placed.selectExpr("*", f"{partners} AS other_block").selectExpr(
+    tiles = placed.selectExpr("*", f"{partners} AS other_block").selectExpr(
         "hash_table",
         "bucket",
         "dimensions",
@@ -162,9 +163,9 @@ def _into_tiles(hashed: DataFrame, cliques: DataFrame, splits: DataFrame) -> Dat
         "split.block",
         "node",
         "coalesce(clique, ~node) AS clique",
-        "copies",
-        "embedding",
+        *carried,
     )
+    return tiles.repartition(task_count(entries.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "block")
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,12 +183,29 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches([first, *more]) if more else first
 
 
+def _open_pairs(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's two blocks, and which of their pairs to compare: each once, and none within a clique."""
+    blocks, cliques = tile["block"].to_numpy(), tile["clique"].to_numpy()
+    low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low_block", "high_block"))
+    return low, high, (low[:, None] < high) & (cliques[low, None] != cliques[high])
+
+
+def _screen_tiles(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries whose sketch leaves a link possible in their tile."""
+    for tile in _whole_tiles(batches):
+        if len(tile) > 1:
+            low, high, is_open = _open_pairs(tile)
+            sketches = np.frombuffer(b"".join(tile["sketch"].to_numpy(zero_copy_only=False)), np.uint8)
+            possible = is_open & may_reach(sketches.reshape(len(tile), -1), low, high, threshold)
+            if possible.any():
+                rows = np.union1d(low[possible.any(axis=1)], high[possible.any(axis=0)])
+                yield tile.select(["node", "hash_table", "bucket"]).take(rows)
+
+
 def _linked_rows(tile: pa.RecordBatch, hashing: Hashing, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a tile's rows that reach the threshold, but for those counted in a clique or an earlier table."""
-    units, blocks = _units(tile["embedding"]), tile["block"].to_numpy()
-    low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low_block", "high_block"))
-    cliques = tile["clique"].to_numpy()
-    is_open = (low[:, None] < high) & (cliques[low, None] != cliques[high])
+    units = _units(tile["embedding"])
+    low, high, is_open = _open_pairs(tile)
     in_low, in_high = np.nonzero(is_open & (units[low] @ units[high].T >= threshold))
     left, right = low[in_low], high[in_high]
     # Hashing the linked rows again is cheaper than sending every vector's buckets along to every table.
@@ -217,8 +235,13 @@ def _find_links(hashed: DataFrame, hashing: Hashing, threshold: float, block_row
     crowded = materialise(_crowded_entries(hashed, block_rows), "crowded")
     cliques = materialise(_find_cliques(hashed, crowded, threshold), "cliques")
     splits = materialise(_cut_into_blocks(crowded, cliques, block_rows), "splits")
-    tiles = _into_tiles(hashed, cliques, splits).repartition(task_count(hashed.sparkSession), *_TILE)
-    compared = tiles.sortWithinPartitions(*_TILE, "block").mapInArrow(
+    entries = hashed.join(splits, "node", "left").selectExpr("*", f"posexplode(buckets) AS ({_BUCKET})")
+    screened = _into_tiles(entries, "sketch").mapInArrow(
+        partial(_screen_tiles, threshold), "node long, hash_table int, bucket int"
+    )
+    wanted = summarise(screened, "node", f"collect_set(struct({_BUCKET})) AS places").join(splits, "node", "left")
+    candidates = hashed.join(wanted, "node").selectExpr("*", "inline(places)")
+    compared = _into_tiles(candidates, "copies", "embedding").mapInArrow(
         partial(_compare_tiles, hashing, threshold), "node long, root long, links long"
     )
     sized = salted_lookup(cliques, summarise(cliques, "clique", "sum(copies) AS members"), "clique", "node")
@@ -257,7 +280,7 @@ def find_similar_embeddings(
     hashing = hashing or Hashing.tuned(vectors.count(), threshold, recall)
 
     plain = spread(vectors.select("node", "copies", "dimensions", "embedding"), "node")
-    schema = ", ".join(f"{name} {kind}" for name, kind in [*plain.dtypes, ("buckets", "array<int>")])
+    schema = ", ".join([*map(" ".join, plain.dtypes), "buckets array<int>", "sketch binary"])
     hashed = materialise(plain.mapInArrow(partial(_hash_vectors, hashing), schema), "buckets")
     found = materialise(_find_links(hashed, hashing, threshold, block_rows), "links")
 

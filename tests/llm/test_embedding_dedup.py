@@ -5,6 +5,7 @@ import pytest
 
 from tallyhouse.llm import embedding_dedup
 from tallyhouse.llm.embedding_dedup import Hashing, collision_chance, find_similar_embeddings
+from tallyhouse.llm.vector_sketch import may_reach, sketch
 from tallyhouse.session import default_settings
 from tests.llm.support import frame, nulls_first, smallest_linked, with_clashing_columns
 from tests.support import tuples
@@ -39,6 +40,21 @@ def test_a_vector_has_the_same_buckets_alone_and_in_a_batch():
     assert (hashing.buckets(vectors) == np.vstack([hashing.buckets(vector[None]) for vector in vectors])).all()
 
 
+@pytest.mark.parametrize("dimensions", [2, 3, 64, 769])
+@pytest.mark.parametrize("cosine", [0.1, 0.9, 1.0])
+@pytest.mark.parametrize("tails", [1, 100], ids=["spiky", "even"])
+def test_sketches_never_rule_out_a_pair_at_the_threshold(dimensions, cosine, tails):
+    random = np.random.default_rng(6)
+    vectors, rows = units(random.standard_t(tails, (500, dimensions))), np.arange(500)
+    sketches = sketch(np.vstack([vectors, at_cosine(vectors, cosine, random)]))
+    assert may_reach(sketches, rows, rows + 500, cosine).diagonal().all()
+
+
+def test_sketches_are_small_and_rule_out_unrelated_pairs():
+    sketches, rows = sketch(units(np.random.default_rng(7).standard_normal((1000, 64)))), np.arange(500)
+    assert sketches.shape == (1000, 33) and not may_reach(sketches, rows, rows + 500, 0.9).any()
+
+
 def test_recall_against_brute_force_and_no_link_below_the_threshold(spark):
     random = np.random.default_rng(2)
     above, below = (units(random.standard_normal((400, 64))) for _ in range(2))
@@ -67,11 +83,11 @@ def test_a_crowded_bucket_is_compared_in_full_and_each_pair_counts_once(spark, s
 
 def test_a_tight_crowd_is_linked_without_being_compared_in_pairs(spark, monkeypatch):
     random, tiles, into_tiles = np.random.default_rng(4), [], embedding_dedup._into_tiles
-    monkeypatch.setattr(embedding_dedup, "_into_tiles", lambda *parts: tiles.append(into_tiles(*parts)) or tiles[0])
+    monkeypatch.setattr(embedding_dedup, "_into_tiles", lambda *parts: tiles.append(into_tiles(*parts)) or tiles[-1])
     crowd = random.standard_normal(16) + 1e-5 * random.standard_normal((3000, 16))
     found = find_similar_embeddings(frame(spark, enumerate(crowd.tolist()), VECTORS), block_rows=50)
     assert set(tuples(found, "n_links component_id")) == {(2999, 0)}
-    assert tiles[0].count() < len(crowd)
+    assert len(tiles) == 2 and sum(each.count() for each in tiles) < len(crowd)
 
 
 def test_odd_vectors(spark):
