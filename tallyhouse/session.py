@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A build compiles over a thousand generated classes, and by default Spark remembers a hundred.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Without a stage's number in its class name, equal stages of different plans share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
     # No session adds classes of its own, and a class loader per session slows down every compilation.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site costs several round trips to the JVM for every column.
