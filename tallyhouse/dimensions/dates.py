@@ -4,16 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import month_of, period_label
 from tallyhouse.functions.keys import hash_key
-from tallyhouse.functions.sql import literal, totals
+from tallyhouse.functions.sql import between, literal, totals
 from tallyhouse.ledger.actuals import FCT_GL_ACTUALS
 from tallyhouse.operators.frames import summarise, with_member
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, with_row_counts
 from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Table
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.extracts import BUDGET_LINES, INVOICES, LEDGER, PAYMENTS
 
 FISCAL_YEAR_START_MONTH = 4
 
+# The sources whose rows the calendar counts, each with the column that dates them.
+COVERAGE = {
+    "ledger_rows": (LEDGER, "journal_date"),
+    "invoice_rows": (INVOICES, "invoice_date"),
+    "payment_rows": (PAYMENTS, "payment_date"),
+    "budget_rows": (BUDGET_LINES, "posting_period"),
+}
+
+
+def _date_key(day: str, is_known: str = "true") -> str:
+    """SQL: the number yyyymmdd, or -1 for the unassigned member."""
+    return f"coalesce(if({is_known}, year({day}) * 10000 + month({day}) * 100 + day({day}), NULL), -1) AS date_key"
+
 
 def describe_days(days: DataFrame, fiscal_start_month: int = FISCAL_YEAR_START_MONTH) -> DataFrame:
     """Add calendar and fiscal attributes to ``date_day``. A null day is described as the unassigned member."""
@@ -21,7 +35,7 @@ def describe_days(days: DataFrame, fiscal_start_month: int = FISCAL_YEAR_START_M
     fiscal_day = f"add_months(date_day, {(13 - fiscal_start_month) % 12})"
     described = days.selectExpr(
         f"{hash_key('date_day')} AS date_hk",
-        "coalesce(year(date_day) * 10000 + month(date_day) * 100 + day(date_day), -1) AS date_key",
+        _date_key("date_day"),
         "date_day",
         "string(date_day) AS date_label",
         "year(date_day) AS calendar_year",
@@ -68,7 +82,31 @@ def list_days(spark: SparkSession, calendar: Calendar) -> DataFrame:
     return describe_days(with_member(days, date_day=None))
 
 
-FISCAL_CALENDAR = Table("fiscal_calendar", list_days, [SparkSession, Calendar], key="date_hk")
+CALENDAR_DAYS = Table("calendar_days", list_days, [SparkSession, Calendar], key="date_hk")
+
+
+def count_coverage(days: DataFrame, calendar: Calendar, *sources: DataFrame) -> DataFrame:
+    """Add each day's number of rows in the sources, which come in the order of ``COVERAGE``.
+
+    The unassigned member takes the rows that are undated or outside the calendar, so each count adds up to its table.
+    """
+    keyed = {
+        count: rows.selectExpr(_date_key(day, between(day, calendar.first_day, calendar.last_day)))
+        for rows, (count, (_, day)) in zip(sources, COVERAGE.items(), strict=True)
+    }
+    return with_row_counts(days.withColumnRenamed("fiscal_period", "fiscal_label"), "date_key", **keyed)
+
+
+FISCAL_CALENDAR = Table(
+    "fiscal_calendar",
+    count_coverage,
+    [CALENDAR_DAYS, Calendar, *(extract.only(day) for extract, day in COVERAGE.values())],
+    key="date_key",
+    columns="""date_key int, date_day date, date_hk string, month_name string, day_name string, day_of_week int,
+        week_start date, is_weekend boolean, is_month_end boolean, is_quarter_end boolean, fiscal_year int,
+        fiscal_quarter int, fiscal_month int, fiscal_label string, ledger_rows bigint, invoice_rows bigint,
+        payment_rows bigint, budget_rows bigint""",
+)
 
 
 def total_fiscal_periods(ledger: DataFrame, days: DataFrame) -> DataFrame:
@@ -95,13 +133,18 @@ def total_fiscal_periods(ledger: DataFrame, days: DataFrame) -> DataFrame:
 LEDGER_BY_FISCAL_PERIOD = Table(
     "ledger_by_fiscal_period",
     total_fiscal_periods,
-    [FCT_GL_ACTUALS, FISCAL_CALENDAR],
+    [FCT_GL_ACTUALS, CALENDAR_DAYS],
     key="fiscal_period, account_code",
     columns="""fiscal_period string, account_code string, fiscal_year int, fiscal_quarter int, line_count bigint,
         weekend_lines bigint, month_end_lines bigint, net_gbp money, year_to_date_gbp money""",
 )
 
 
+def fiscal_calendar(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish the date dimension with each day's coverage in the ledger, billing and the budget."""
+    return Warehouse(spark, source_dir, target_dir).publish(FISCAL_CALENDAR)
+
+
 def ledger_by_fiscal_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each account's movement per fiscal period and for the fiscal year to date."""
     return Warehouse(spark, source_dir).frame(LEDGER_BY_FISCAL_PERIOD)

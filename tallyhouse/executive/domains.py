@@ -72,7 +72,8 @@ def total_collections(collections: DataFrame) -> DataFrame:
     return summarise(
         collections,
         "month, region_id",
-        *totals("billed_gbp", "allocated_gbp", "open_exposure_gbp", "defective_count"),
+        *totals("billed_gbp", "allocated_gbp", "open_exposure_gbp", "over_applied_gbp"),
+        *totals("overdue_count", "defective_count"),
         "count_if(over_applied_gbp > 0) AS over_applied_count",
     )
 

@@ -27,6 +27,9 @@ CONTROLS = {
     domains.RETENTION_BY_REGION: {"saas_retention_control_issues": "exception_count"},
 }
 
+# SQL: a control's key starts with the finance domain that owns it.
+CONTROL_DOMAIN = "substring_index(control_key, '_', 1)"
+
 BLOCKING, ACCEPTED = "Model Blocking", "Accepted Limitation"
 
 # The default policy: the controls that block a month, and those whose exceptions are a known limitation.

@@ -17,3 +17,7 @@ def months_apart(earlier: str, later: str) -> str:
 def period_label(day: str) -> str:
     """The month as yyyy-mm."""
     return f"left(string({day}), 7)"
+
+
+def period_or_undated(day: str) -> str:
+    return f"coalesce({period_label(day)}, 'UNDATED')"

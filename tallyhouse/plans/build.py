@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.dimensions.dates import FISCAL_CALENDAR
+from tallyhouse.dimensions.dates import CALENDAR_DAYS
 from tallyhouse.functions.sql import names, one_of, total
 from tallyhouse.operators.frames import constant_rows, summarise
 from tallyhouse.plans.catalog import LAYER_OF
@@ -43,7 +43,7 @@ def build_warehouse(warehouse: Warehouse, chosen: Iterable[Table] = LAYER_OF) ->
     needed = upstream(chosen)
     extracts = {source.name for source in needed if isinstance(source, Extract)}
     layers = {table: "staging" for name, table in STAGING_TABLES.items() if name in extracts}
-    layers |= {FISCAL_CALENDAR: "calendar"} | {table: layer for table, layer in LAYER_OF.items() if table in needed}
+    layers |= {CALENDAR_DAYS: "calendar"} | {table: layer for table, layer in LAYER_OF.items() if table in needed}
     measured: dict[Table, tuple[int, int, datetime]] = {}
 
     def test_key(table: Table, stored: DataFrame) -> None:

@@ -2,20 +2,20 @@
 
 from tallyhouse.dimensions import dates, organisation, parties
 from tallyhouse.executive import command_center, readiness
-from tallyhouse.ledger import actuals, balances, close, controls, statements
+from tallyhouse.ledger import actuals, balances, close, controls, reconciliation, statements
 from tallyhouse.payables import ageing as payables_ageing
 from tallyhouse.payables import facts as payables
 from tallyhouse.payables import working_capital
 from tallyhouse.planning import budget, forecast, variance
 from tallyhouse.plans.tables import Table
 from tallyhouse.prediction import churn, late_payment
-from tallyhouse.quality import exceptions, source_tests, tieouts
+from tallyhouse.quality import agreement, exceptions, source_tests, tieouts
 from tallyhouse.receivables import ageing as receivables_ageing
-from tallyhouse.receivables import collections, disputes, exchange
+from tallyhouse.receivables import audit, collections, disputes, exchange
 from tallyhouse.receivables import facts as receivables
 from tallyhouse.revenue import assurance, deferred, recognition, waterfall
-from tallyhouse.serving import slices, trends
-from tallyhouse.subscriptions import arr, billing, events, mrr, pricing, replay, states
+from tallyhouse.serving import slices, tiles, trends
+from tallyhouse.subscriptions import arr, billing, cohorts, events, mrr, pricing, replay, states
 from tallyhouse.workforce import headcount, payroll
 
 DIMENSIONS = (
@@ -73,6 +73,7 @@ REPORTS: dict[Table, list[Table]] = {
     states.EVENTS_WITHOUT_STATE: [],
     arr.ARR_WALK: [],
     mrr.MRR_MOVEMENT: [],
+    cohorts.COHORT_RETENTION: [],
     pricing.SUBSCRIPTION_PRICES: [],
     recognition.REVENUE_RECOGNITION_SCHEDULE: [recognition.UNSCHEDULED_LINES],
     deferred.DEFERRED_REVENUE_ROLLFORWARD: [],
@@ -82,6 +83,7 @@ REPORTS: dict[Table, list[Table]] = {
     receivables_ageing.AR_COLLECTION_STATUS: [],
     collections.PAYMENT_DELAY_PERCENTILES: [],
     disputes.DISPUTES_AND_WRITE_OFFS: [],
+    audit.BILLING_AUDIT: [],
     exchange.CONVERTED_RECEIPTS: [exchange.MISSING_RATES],
     payables.DUPLICATE_VENDOR_INVOICES: [],
     close.JOURNAL: [close.REJECTED_DOCUMENTS, close.JOURNAL_SUMMARY],
@@ -90,11 +92,13 @@ REPORTS: dict[Table, list[Table]] = {
     statements.BALANCE_SHEET: [],
     statements.FINANCIAL_STATEMENT_EXTRACT: [],
     controls.SUBLEDGER_TIEOUT: [],
+    reconciliation.DOCUMENT_LEDGER_RECONCILIATION: [],
     controls.FINANCIAL_CONTROLS: [],
     controls.CONTROL_FINDINGS_REGISTER: [controls.FINANCIAL_CONTROLS],
     actuals.UNBALANCED_JOURNALS: [],
     actuals.LEDGER_ACTIVITY_PROFILE: [],
-    dates.LEDGER_BY_FISCAL_PERIOD: [dates.FISCAL_CALENDAR],
+    dates.FISCAL_CALENDAR: [],
+    dates.LEDGER_BY_FISCAL_PERIOD: [dates.CALENDAR_DAYS],
     headcount.MANAGEMENT_CHAIN_COST: [],
     budget.OPERATING_PLAN: [budget.OPERATING_PLAN_VERSION],
     variance.TOP_ACCOUNT_VARIANCES: [],
@@ -104,12 +108,14 @@ REPORTS: dict[Table, list[Table]] = {
     readiness.MODEL_READINESS: [readiness.CONTROL_POLICY],
     source_tests.SOURCE_CONTRACT_TESTS: [],
     tieouts.SOURCE_TO_MART_TIEOUTS: [],
+    agreement.CROSS_TABLE_ASSERTIONS: [agreement.FAILING_UNITS],
     exceptions.GRAIN_DUPLICATES: [],
     exceptions.ORPHAN_RECORDS: [],
     exceptions.BUSINESS_RULE_VIOLATIONS: [],
     exceptions.INVOICE_LINE_RECONCILIATION: [],
     exceptions.PAYMENT_OVER_ALLOCATION: [],
     slices.TOP_OVERDUE_VENDORS: [],
+    tiles.DASHBOARD_TILES: [],
     trends.RECURRING_REVENUE_TREND: [],
     trends.PAYABLES_TREND: [],
     trends.WORKFORCE_TREND: [],

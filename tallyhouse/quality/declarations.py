@@ -5,7 +5,7 @@
 """
 
 from tallyhouse.dimensions import organisation, parties
-from tallyhouse.dimensions.dates import FISCAL_CALENDAR
+from tallyhouse.dimensions.dates import CALENDAR_DAYS
 from tallyhouse.executive import command_center
 from tallyhouse.executive.readiness import MART_MODEL_ACTUALS_FEED
 from tallyhouse.functions.sql import names
@@ -40,7 +40,7 @@ def _close_to(name: str, value: str, expected: str) -> Expectation:
 
 
 def _in_calendar(column: str) -> Expectation:
-    return relationship(column, FISCAL_CALENDAR.name, "date_hk")
+    return relationship(column, CALENDAR_DAYS.name, "date_hk")
 
 
 _MONTH_START = rule("month is a first day", "day(month) = 1")

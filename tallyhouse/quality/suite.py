@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.dimensions.dates import FISCAL_CALENDAR
+from tallyhouse.dimensions.dates import CALENDAR_DAYS
 from tallyhouse.functions.sql import first_fit, literal, totals
 from tallyhouse.ledger.actuals import UNBALANCED_JOURNALS
 from tallyhouse.operators.checks import overall_verdict
@@ -27,7 +27,7 @@ from tallyhouse.subscriptions.states import EVENTS_WITHOUT_STATE
 ERROR, WARNING = "error", "warning"
 ASSERTION = "assertion"
 
-TESTED_TABLES = (*LAYER_OF, FISCAL_CALENDAR)
+TESTED_TABLES = (*LAYER_OF, CALENDAR_DAYS)
 
 _PARENTS = {table.name: table for table in TESTED_TABLES} | {CUSTOMERS.name: CUSTOMERS.only("")}
 _IS_EMPTY = rule("list is empty", "false")

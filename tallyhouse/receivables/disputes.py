@@ -3,40 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.functions.money import ratio
+from tallyhouse.functions.keys import or_unassigned
 from tallyhouse.functions.sql import literal, total
-from tallyhouse.operators.frames import summarise
+from tallyhouse.operators.frames import assign, summarise
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.tables import Table
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.extracts import INVOICES
+from tallyhouse.sources.extracts import ALLOCATIONS, CUSTOMERS, INVOICES
 
 # The invoice statuses that put revenue at risk, by the prefix of their columns.
 STATUSES = {"disputed": "Disputed", "written_off": "Written Off"}
 
 
-def count_disputes(invoices: DataFrame) -> DataFrame:
-    """Has the rows of the collections mart, so the two can be read side by side. Statuses are as of the extract."""
+def count_disputes(invoices: DataFrame, allocations: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customer months of the collections mart that hold such an invoice. Statuses are as of the extract.
+
+    What is open is floored per invoice: an overpayment on one never hides the debt on another.
+    """
     conditions = {name: f"invoice_status = {literal(status)}" for name, status in STATUSES.items()}
-    return summarise(
-        invoices.where("invoice_date IS NOT NULL"),
+    collected = summarise(allocations, "invoice_id", "sum(allocated_amount_gbp) AS allocated_gbp")
+    still_open = "greatest(total_gbp - coalesce(allocated_gbp, 0), 0)"
+    months = summarise(
+        invoices.where("invoice_date IS NOT NULL").join(collected, "invoice_id", "left"),
         ["customer_id", f"{month_of('invoice_date')} AS month"],
         "count(*) AS invoice_count",
         "sum(total_gbp) AS billed_gbp",
         *(f"count_if({condition}) AS {name}_count" for name, condition in conditions.items()),
         *(f"{total('total_gbp', condition)} AS {name}_gbp" for name, condition in conditions.items()),
-    ).selectExpr("*", f"{ratio('disputed_gbp + written_off_gbp', 'billed_gbp')} AS at_risk_share")
+        *(f"{total(still_open, condition)} AS {name}_open_gbp" for name, condition in conditions.items()),
+    )
+    at_risk = months.where(" OR ".join(f"{name}_count > 0" for name in STATUSES))
+    located = lookup(at_risk, customers.select("customer_id", "region_id"), "customer_id")
+    return assign(located, region_id=or_unassigned("region_id"))
 
 
 DISPUTES_AND_WRITE_OFFS = Table(
     "disputes_and_write_offs",
     count_disputes,
-    [INVOICES.only("customer_id, invoice_date, invoice_status, total_gbp")],
+    [
+        INVOICES.only("customer_id, invoice_date, invoice_status, total_gbp"),
+        ALLOCATIONS.only("invoice_id, allocated_amount_gbp"),
+        CUSTOMERS.only("region_id"),
+    ],
     key="customer_id, month",
-    columns="""customer_id string, month date, invoice_count bigint, disputed_count bigint, written_off_count bigint,
-        billed_gbp money, disputed_gbp money, written_off_gbp money, at_risk_share double""",
+    columns="""customer_id string, month date, region_id string, invoice_count bigint, disputed_count bigint,
+        written_off_count bigint, billed_gbp money, disputed_gbp money, written_off_gbp money,
+        disputed_open_gbp money, written_off_open_gbp money""",
 )
 
 
 def disputes_and_write_offs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each customer's disputed and written-off invoices by invoice month, in number, value and share of billing."""
+    """Each customer's disputed and written-off invoices by invoice month: their number, value and what is uncollected."""
     return Warehouse(spark, source_dir).frame(DISPUTES_AND_WRITE_OFFS)

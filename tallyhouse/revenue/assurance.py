@@ -1,49 +1,84 @@
-"""Whether everything that was billed will be recognised, and whether the ledger's deferred balance can be trusted."""
+"""Whether the schedule recognises what was billed, and whether the ledger recognises what was scheduled."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.functions.sql import total, totals
+from tallyhouse.functions.money import beyond, both, pence
+from tallyhouse.functions.sql import holds, literal, totals
 from tallyhouse.operators.frames import stack, summarise
+from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.revenue.deferred import DEFERRED_REVENUE_LOCAL_CONTROL, MART_DEFERRED_REVENUE_CONTROL
-from tallyhouse.revenue.recognition import EARNING_LINES, FCT_REVENUE_RECOGNITION, IS_BILLED, IS_SCHEDULED
+from tallyhouse.revenue.recognition import EARNING_LINES, REVENUE_RECOGNITION_SCHEDULE
 
+_DEFERRED_VARIANCES = both("rollforward_variance_*", "continuity_variance_*")
 
-def assure_revenue(lines: DataFrame, schedule: DataFrame, *deferred_controls: DataFrame) -> DataFrame:
-    """Follow each month's billing into the schedule, whichever months recognise it.
+# SQL: the ledger's deferred balance does not roll forward, in pounds or in the currency's own amounts.
+HAS_DEFERRED_BREAK = " OR ".join(map(beyond, _DEFERRED_VARIANCES))
 
-    The recognition variance is what the schedule recognises beyond the lines that it covers. A deferred exception is
-    a currency whose rollforward breaks in that month, in pounds or in its own amounts.
+
+def find_line_variances(lines: DataFrame, schedule: DataFrame) -> DataFrame:
+    """For each scheduled line, in the month of its invoice: what all its months recognise beyond its amount."""
+    recognised = summarise(schedule, "invoice_line_id", *totals("recognised_gbp"))
+    return lines.join(recognised, "invoice_line_id").selectExpr(
+        "invoice_line_id",
+        f"{month_of('invoice_date')} AS month",
+        "currency",
+        f"{pence('recognised_gbp - line_amount_gbp')} AS recognition_variance_gbp",
+    )
+
+
+def assure_revenue(
+    lines: DataFrame, schedule: DataFrame, in_pounds: DataFrame, in_local: DataFrame, calendar: Calendar
+) -> DataFrame:
+    """Three tests per month and currency: schedule against lines, schedule against ledger, and the ledger's rollforward.
+
+    Lines are judged one by one before they are added, so opposite errors cannot cancel unseen. The ledger holds
+    nothing after the month of the extract, so later months have no tie-out.
     """
-    billing_month = f"{month_of('invoice_date')} AS month"
-    billed = lines.where(IS_BILLED).selectExpr(
-        billing_month, "line_amount_gbp AS billed_gbp", f"{IS_SCHEDULED} AS is_scheduled"
+
+    def reported(control: DataFrame, suffix: str) -> DataFrame:
+        variances = (f"{name} AS {name}_{suffix}" for name in ("rollforward_variance", "continuity_variance"))
+        return control.selectExpr("month", "currency", f"recognised_{suffix} AS ledger_{suffix}", *variances)
+
+    judged = find_line_variances(lines, schedule)
+    scheduled = schedule.selectExpr("month", "currency", *both("recognised_* AS schedule_*"))
+    months = summarise(
+        stack(judged, scheduled, reported(in_pounds, "gbp"), reported(in_local, "local")),
+        "month, currency",
+        "count(recognition_variance_gbp) AS scheduled_lines",
+        f"count_if({beyond('recognition_variance_gbp')}) AS variance_lines",
+        *totals("recognition_variance_gbp", *both("schedule_*", "ledger_*"), *_DEFERRED_VARIANCES),
+    )
+    tie_out = f"if(month <= {literal(calendar.current_month)}, {pence('schedule_* - ledger_*')}, NULL)"
+    is_untied = holds(" OR ".join(both(beyond("tieout_variance_*"))))
+    return months.selectExpr(
+        "*",
+        *both(f"{tie_out} AS tieout_variance_*"),
+        f"variance_lines > 0 OR {HAS_DEFERRED_BREAK} OR {is_untied} AS has_exception",
     )
-    recognised = schedule.selectExpr(billing_month, "recognised_gbp", "status")
-    broken = stack(*deferred_controls).where("has_exception").select("month", "currency").distinct()
-    return summarise(
-        stack(billed, recognised, broken),
-        "month",
-        *totals("billed_gbp"),
-        f"{total('billed_gbp', 'NOT is_scheduled')} AS leakage_gbp",
-        f"""{total("recognised_gbp", "status = 'Actual'")} AS earned_gbp""",
-        f"""{total("recognised_gbp", "status <> 'Actual'")} AS to_be_earned_gbp""",
-        "count(currency) AS deferred_exceptions",
-    ).selectExpr("*", "earned_gbp + to_be_earned_gbp + leakage_gbp - billed_gbp AS recognition_variance_gbp")
 
 
 REVENUE_ASSURANCE = Table(
     "revenue_assurance",
     assure_revenue,
-    [EARNING_LINES, FCT_REVENUE_RECOGNITION, MART_DEFERRED_REVENUE_CONTROL, DEFERRED_REVENUE_LOCAL_CONTROL],
-    key="month",
-    columns="""month date, billed_gbp money, earned_gbp money, to_be_earned_gbp money, leakage_gbp money,
-        recognition_variance_gbp money, deferred_exceptions bigint""",
+    [
+        EARNING_LINES,
+        REVENUE_RECOGNITION_SCHEDULE,
+        MART_DEFERRED_REVENUE_CONTROL,
+        DEFERRED_REVENUE_LOCAL_CONTROL,
+        Calendar,
+    ],
+    key="month, currency",
+    columns="""month date, currency string, scheduled_lines bigint, variance_lines bigint,
+        recognition_variance_gbp money, schedule_local money, schedule_gbp money, ledger_local money, ledger_gbp money,
+        tieout_variance_local money, tieout_variance_gbp money, rollforward_variance_local money,
+        rollforward_variance_gbp money, continuity_variance_local money, continuity_variance_gbp money,
+        has_exception boolean""",
 )
 
 
 def revenue_assurance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each month's billing as earned, still to be earned, never scheduled or unexplained, and its deferred breaks."""
+    """Each month's scheduled revenue per currency, tested against the billed lines and against the ledger."""
     return Warehouse(spark, source_dir).frame(REVENUE_ASSURANCE)

@@ -12,14 +12,16 @@ from tallyhouse.functions.sql import literal, names, or_zero
 from tallyhouse.operators.frames import stack
 from tallyhouse.planning.variance import TOP_ACCOUNT_VARIANCES
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.revenue.assurance import REVENUE_ASSURANCE
+from tallyhouse.revenue.assurance import HAS_DEFERRED_BREAK, REVENUE_ASSURANCE
 from tallyhouse.serving import slices, trends
 from tallyhouse.serving.exports import MANIFEST, MANIFEST_COLUMNS, export_tables, read_export
+from tallyhouse.serving.tiles import DASHBOARD_TILES
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.formats import CSV
 from tallyhouse.sources.scratch import materialise, scratch_path
 from tallyhouse.sources.store import TableStore
 from tallyhouse.subscriptions.arr import ARR_WALK
+from tallyhouse.subscriptions.cohorts import COHORT_RETENTION
 from tallyhouse.workforce.payroll import MART_WORKFORCE_COST
 
 # The tables behind the dashboard, by the format in which it receives them.
@@ -27,13 +29,14 @@ DATASETS = {
     "parquet": (
         MART_EXECUTIVE_COMMAND_CENTER,
         EXECUTIVE_KPIS,
+        DASHBOARD_TILES,
         ARR_WALK,
+        COHORT_RETENTION,
         TOP_ACCOUNT_VARIANCES,
         MART_WORKFORCE_COST,
         DIM_REGION,
         slices.TOP_OVERDUE_VENDORS,
         REVENUE_ASSURANCE,
-        trends.PAYABLES_TREND,
         trends.AP_AGEING_PROFILE,
         trends.DEPARTMENT_COST_VARIANCE,
         *slices.SLICES,
@@ -52,9 +55,6 @@ class Read(NamedTuple):
 _SHOWN_MONTH = "coalesce(:month, (SELECT max(month) FROM executive_kpis WHERE is_latest_actuals))"
 _IN_YEAR = "month IN (SELECT month FROM executive_kpis)"
 
-# A control's key starts with the finance domain that owns it.
-_DOMAIN = "substring_index(control_key, '_', 1)"
-
 
 def _latest(view: str, condition: str) -> str:
     return f"month = (SELECT max(month) FROM {view} WHERE {condition})"
@@ -74,12 +74,11 @@ READS = {
         "",
         f"""SELECT month, actual_revenue, budget_revenue, forecast_revenue, operating_result, budget_result,
             forecast_result, operating_margin, active_arr, nrr, net_working_capital, cash_pressure, payroll_gbp,
-            headcount, {_or_zero("active_mrr, active_customers, controls_with_exceptions, flagged_domains")}
+            headcount, active_mrr, active_customers, flagged_domains, {_or_zero("controls_with_exceptions")}
         FROM company_months
-        LEFT JOIN (SELECT month, active_mrr, active_customers FROM recurring_revenue_trend) USING (month)
+        JOIN (SELECT month, active_mrr, active_customers, flagged_domains FROM dashboard_tiles) USING (month)
         LEFT JOIN (
-            SELECT month, count(*) AS controls_with_exceptions, count(DISTINCT {_DOMAIN}) AS flagged_domains
-            FROM control_history WHERE exception_count > 0 GROUP BY month
+            SELECT month, count_if(exception_count > 0) AS controls_with_exceptions FROM control_history GROUP BY month
         ) USING (month) WHERE month = {_SHOWN_MONTH}""",
     ),
     "revenue_trend": Read(
@@ -130,6 +129,9 @@ READS = {
             sum(retained_customers) AS retained_customers, sum(churned_customers) AS churned_customers
         FROM slice_retention_by_segment WHERE {_IN_YEAR} GROUP BY ALL""",
     ),
+    "retention_of_the_year": Read(
+        "customer_segment", f"SELECT * FROM cohort_retention WHERE {_latest('company_months', 'active_arr > 0')}"
+    ),
     "segment_trend": Read(
         "month, customer_segment",
         """SELECT month, customer_segment, beginning_arr, nrr, grr, logo_retention, churned_customers
@@ -140,7 +142,8 @@ READS = {
         f"""SELECT slice_revenue_quality.*, {_or_zero("recognition_variance_gbp, deferred_exceptions")},
             deferred_gbp - billed_gbp + recognised_actual_gbp + recognised_scheduled_gbp AS opening_deferred_gbp
         FROM slice_revenue_quality LEFT JOIN (
-            SELECT month, recognition_variance_gbp, deferred_exceptions FROM revenue_assurance
+            SELECT month, sum(recognition_variance_gbp) AS recognition_variance_gbp,
+                count_if({HAS_DEFERRED_BREAK}) AS deferred_exceptions FROM revenue_assurance GROUP BY month
         ) USING (month) WHERE {_latest('company_months', 'recognised_actual_gbp > 0')}""",
     ),
     "revenue_quality_trend": Read(
@@ -149,15 +152,12 @@ READS = {
     ),
     "working_capital_tiles": Read(
         "",
-        f"""SELECT month, open_exposure_gbp, open_ap_gbp, overdue_ap_gbp, net_working_capital, allocated_gbp,
-            cash_pressure, collection_rate, {_or_zero("over_applied_gbp, overdue_count, duplicate_ap_gbp")}
-        FROM company_months
-        LEFT JOIN (SELECT month, duplicate_gbp AS duplicate_ap_gbp FROM payables_trend) USING (month)
-        LEFT JOIN (
-            SELECT month, sum(over_applied_gbp) AS over_applied_gbp, sum(overdue_count) AS overdue_count
-            FROM slice_cash_conversion GROUP BY month
-        ) USING (month)
-        WHERE {_latest('company_months', 'open_exposure_gbp > 0 OR open_ap_gbp > 0')}""",
+        """SELECT month, open_exposure_gbp, open_ap_gbp, overdue_ap_gbp, net_working_capital, allocated_gbp,
+            cash_pressure, collection_rate, over_applied_gbp, overdue_count, disputed_count, duplicate_ap_gbp
+        FROM company_months JOIN (
+            SELECT month, over_applied_gbp, overdue_count, disputed_count, duplicate_gbp AS duplicate_ap_gbp
+            FROM dashboard_tiles WHERE is_latest_working_capital
+        ) USING (month)""",
     ),
     "cash_conversion_trend": Read(
         "month",

@@ -19,7 +19,7 @@ WITH movement AS (
         CASE WHEN sum(beginning_arr) > 0 THEN sum(net_retained_arr) / sum(beginning_arr) END AS nrr
     FROM mart_customer_retention GROUP BY ALL
 ), monthly AS (
-    SELECT month, sum(COLUMNS('^(beginning|net|ending|active)_mrr$')) FROM mrr_movement GROUP BY ALL
+    SELECT month, COLUMNS('_mrr$') FROM mrr_movement WHERE scope = 'Company Total'
 )
 SELECT *, CASE WHEN beginning_arr > 0 THEN churn_arr / beginning_arr END AS gross_churn_rate
 FROM movement JOIN logos USING (month) JOIN retention USING (month) JOIN monthly USING (month)

@@ -16,7 +16,7 @@ from tallyhouse.receivables.ageing import INVOICE_BALANCES, profile_receivables
 from tallyhouse.serving.slices import RETENTION_RATES
 from tallyhouse.subscriptions.arr import LOGO_STATUS, MART_ARR_MOVEMENT
 from tallyhouse.subscriptions.events import MOVEMENTS
-from tallyhouse.subscriptions.mrr import MRR_MOVEMENT
+from tallyhouse.subscriptions.mrr import COMPANY_MRR
 
 _MRR = ("beginning_mrr", "net_mrr", "ending_mrr", "active_mrr")
 
@@ -43,7 +43,7 @@ def trace_recurring_revenue(arr: DataFrame, retention: DataFrame, mrr: DataFrame
 RECURRING_REVENUE_TREND = Table(
     "recurring_revenue_trend",
     trace_recurring_revenue,
-    [MART_ARR_MOVEMENT, RETENTION_BY_REGION, MRR_MOVEMENT],
+    [MART_ARR_MOVEMENT, RETENTION_BY_REGION, COMPANY_MRR],
     key="month",
     columns="""month date, subscription_count bigint, active_count bigint, beginning_customers bigint,
         new_customers bigint, churned_customers bigint, paused_customers bigint, active_customers bigint,

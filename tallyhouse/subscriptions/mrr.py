@@ -1,57 +1,94 @@
-"""Monthly recurring revenue above the level of single subscriptions."""
+"""Monthly recurring revenue for the company and for each region, segment and product."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.sql import total, totals
-from tallyhouse.operators.frames import summarise
-from tallyhouse.operators.months import each_month
-from tallyhouse.plans.tables import Table, opens_at_previous_close, ties_to
+from tallyhouse.functions.sql import literal, total, totals
+from tallyhouse.operators.checks import tie_out
+from tallyhouse.operators.frames import assign, stack, summarise, unpivot
+from tallyhouse.operators.spells import sweep_spells, union_spells
+from tallyhouse.plans.tables import Check, Keep, Table, opens_at_previous_close
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.subscriptions.states import EVENT_MONTHS, STATE_CHANGES
 
-_SERIES = "product_id, customer_segment, region_id"
+_COMPANY = "Company Total"
+
+# Each scope divides all subscriptions among its members, so rows of different scopes must never be added together.
+SCOPES = {
+    _COMPANY: "'ALL'",
+    "Region Total": "region_id",
+    "Segment Total": "customer_segment",
+    "Product Total": "product_id",
+}
+
+_MEMBER = "scope, member"
+_IN_SCOPES = unpivot("scope", "member", SCOPES)
 _LEVELS = ("subscription_count", "active_count", "ending_mrr", "active_mrr")
-_FLOWS = ("gained_mrr", "lost_mrr", "net_mrr")
+
+# MRR has its own test of being live: the two balances are recorded apart, and either can be wrong alone.
+_HAS_ACTIVE_MRR = "ending_mrr >= 0.005 AND NOT (is_churned OR is_paused)"
+
+
+def find_customer_spells(changes: DataFrame) -> DataFrame:
+    """The months in which a customer has any active subscription within a scope's member, each month once."""
+    active = changes.where("is_active").selectExpr("customer_id", "month", "last_month", _IN_SCOPES)
+    return union_spells(active, f"{_MEMBER}, customer_id")
+
+
+CUSTOMER_SPELLS = Table(
+    "active_customer_spells", find_customer_spells, [STATE_CHANGES], key=f"{_MEMBER}, customer_id, month"
+)
 
 
-def roll_mrr_forward(changes: DataFrame) -> DataFrame:
-    """A subscription has gained or lost by its net change in the month. Losses are positive amounts.
+def roll_mrr_forward(changes: DataFrame, customer_spells: DataFrame) -> DataFrame:
+    """Sweep over the months in which subscriptions change. No subscription or customer is expanded into months.
 
-    States that stand for the same months are added up before they multiply into those months.
+    Balances stand until the next change, while a month's net change is a spell of that month alone.
     """
-    spells = summarise(
+    states = summarise(
         changes,
-        f"{_SERIES}, month, last_month",
+        "region_id, customer_segment, product_id, month, last_month",
         "count(*) AS subscription_count",
         "count_if(is_active) AS active_count",
-        f"{total('ending_mrr', 'is_active')} AS active_mrr",
-        f"{total('net_mrr', 'net_mrr > 0')} AS gained_mrr",
-        f"{total('-net_mrr', 'net_mrr < 0')} AS lost_mrr",
+        f"{total('ending_mrr', _HAS_ACTIVE_MRR)} AS active_mrr",
         *totals("ending_mrr", "net_mrr"),
+    ).selectExpr("*", _IN_SCOPES)
+    spells = stack(
+        states.drop("net_mrr"),
+        assign(states.drop(*_LEVELS), last_month="month"),
+        assign(customer_spells, active_customers="1"),
     )
-    return summarise(
-        each_month(spells, "month", "last_month"),
-        f"month, {_SERIES}",
-        *totals(*_LEVELS),
-        *(f"{total(flow, 'months_elapsed = 0')} AS {flow}" for flow in _FLOWS),
-    ).selectExpr("*", "ending_mrr - net_mrr AS beginning_mrr")
+    months = sweep_spells(spells, _MEMBER, [*_LEVELS, "net_mrr", "active_customers"])
+    return months.selectExpr("*", "ending_mrr - net_mrr AS beginning_mrr")
+
+
+def find_incomplete_scopes(movement: DataFrame, event_months: DataFrame) -> DataFrame:
+    """The months in which a scope's members do not add up to the change that the events record."""
+    recorded = summarise(event_months, "month", *totals("net_mrr"))
+    in_every_scope = recorded.selectExpr("*", f"explode(array({', '.join(map(literal, SCOPES))})) AS scope")
+    return tie_out(movement, in_every_scope, {"net_mrr": "net_mrr"}, by="month, scope")
 
 
 MRR_MOVEMENT = Table(
     "mrr_movement",
     roll_mrr_forward,
-    [STATE_CHANGES],
-    key=f"month, {_SERIES}",
-    columns="""month date, product_id string, customer_segment string, region_id string, subscription_count bigint,
-        active_count bigint, beginning_mrr money, gained_mrr money, lost_mrr money, net_mrr money, ending_mrr money,
-        active_mrr money""",
+    [STATE_CHANGES, CUSTOMER_SPELLS],
+    key=f"month, {_MEMBER}",
+    columns="""month date, scope string, member string, subscription_count bigint, active_count bigint,
+        active_customers bigint, beginning_mrr money, net_mrr money, ending_mrr money, active_mrr money""",
     checks=[
-        opens_at_previous_close(_SERIES, {"beginning_mrr": "ending_mrr"}),
-        ties_to(EVENT_MONTHS, {"gained_mrr - lost_mrr": "net_mrr"}, by="month"),
+        opens_at_previous_close(_MEMBER, {"beginning_mrr": "ending_mrr"}),
+        Check("every scope ties to the events", find_incomplete_scopes, [EVENT_MONTHS]),
     ],
 )
 
 
+def select_company(movement: DataFrame) -> DataFrame:
+    return movement.where(f"scope = {literal(_COMPANY)}").drop("scope", "member")
+
+
+COMPANY_MRR = Table("company_mrr", select_company, [MRR_MOVEMENT], key="month", keep=Keep.IF_SHARED)
+
+
 def mrr_movement(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Publish opening, gained, lost, closing and active MRR in pounds by month, product, segment and region."""
+    """Publish opening, net, closing and active MRR by month and scope, with each customer counted once per member."""
     return Warehouse(spark, source_dir, target_dir).publish(MRR_MOVEMENT)

@@ -60,8 +60,8 @@ def test_building_chosen_tables_stages_only_what_they_read(warehouse_of):
     warehouse = warehouse_of(billing_customers=CUSTOMER_ROWS)
     report = build_warehouse(warehouse, [DIM_REGION])
     assert tuples(report, "table_name status row_count") == [
+        ("calendar_days", "BUILT", 3653),
         ("dim_region", "BUILT", 3),
-        ("fiscal_calendar", "BUILT", 3653),
         ("stg_billing_customers", "BUILT", 2),
         ("stg_hr_employees", "BUILT", 0),
     ]
