@@ -7,7 +7,7 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import DataFrame
 
-from tallyhouse.dimensions.dates import LEDGER_BY_FISCAL_PERIOD
+from tallyhouse.dimensions.dates import FISCAL_CALENDAR, LEDGER_BY_FISCAL_PERIOD
 from tallyhouse.executive import domains
 from tallyhouse.executive.command_center import MART_EXECUTIVE_COMMAND_CENTER
 from tallyhouse.ledger.balances import LEDGER_MOVEMENTS, TRIAL_BALANCE
@@ -22,7 +22,9 @@ from tallyhouse.revenue.assurance import REVENUE_ASSURANCE
 from tallyhouse.revenue.deferred import DEFERRED_REVENUE_LOCAL_CONTROL
 from tallyhouse.revenue.waterfall import MART_REVENUE_WATERFALL
 from tallyhouse.serving import dashboard, exports, slices, trends
+from tallyhouse.serving.tiles import DASHBOARD_TILES
 from tallyhouse.subscriptions.arr import ARR_WALK
+from tallyhouse.subscriptions.cohorts import COHORT_RETENTION
 from tallyhouse.subscriptions.mrr import MRR_MOVEMENT
 from tallyhouse.workforce.payroll import MART_WORKFORCE_COST
 from tests.small_company import SMALL_COMPANY
@@ -82,17 +84,52 @@ REPORTS = {
         ],
     ),
     REVENUE_ASSURANCE: Expected(
-        "month billed_gbp earned_gbp to_be_earned_gbp leakage_gbp recognition_variance_gbp deferred_exceptions",
-        [(JAN, 120, 120, 0, 0, 0, 0), (MAR, 260, 122 + 60, 31, 47, 0, 1)],
+        """month scheduled_lines variance_lines schedule_gbp ledger_gbp tieout_variance_local rollforward_variance_gbp
+        has_exception""",
+        [
+            (JAN, 2, 0, 61, 61, 0, 0, False),
+            (FEB, 0, 0, 28, 0, 28, 0, True),
+            (MAR, 2, 0, 122, 0, 122, -10, True),
+            (JUN, 0, 0, 30, 0, 30, 0, True),
+            (JUL, 0, 0, 31, 0, None, 0, False),
+        ],
+        "month(month) NOT IN (4, 5)",
     ),
     DEFERRED_REVENUE_LOCAL_CONTROL: Expected(
         "month opening_local billings_local recognised_local closing_local rollforward_variance continuity_variance",
         [(JAN, 0, 120, 61, 59, 0, 0), (MAR, 59, 0, 0, 69, -10, 0)],
     ),
     DISPUTES_AND_WRITE_OFFS: Expected(
-        "month disputed_count disputed_gbp written_off_count written_off_gbp at_risk_share",
-        [(JAN, 0, 0, 0, 0, 0), (MAR, 1, 60, 0, 0, 1), (JUN, 0, 0, 1, 10, 1)],
-        "customer_id = 'C1'",
+        "month region_id disputed_count disputed_gbp disputed_open_gbp written_off_count written_off_gbp",
+        [(MAR, "UK", 1, 60, 0, 0, 0), (JUN, "UK", 0, 0, 0, 1, 10)],
+    ),
+    FISCAL_CALENDAR: Expected(
+        "date_key day_name is_quarter_end fiscal_label fiscal_quarter ledger_rows invoice_rows budget_rows",
+        [
+            (-1, "Unassigned", False, "Unassigned", None, 0, 0, 0),
+            (20260315, "Sunday", False, "FY2026-M12", 4, 7, 0, 0),
+            (20260331, "Tuesday", True, "FY2026-M12", 4, 0, 0, 0),
+            (20260401, "Wednesday", False, "FY2027-M01", 1, 0, 0, 2),
+            (20260601, "Monday", False, "FY2027-M03", 1, 0, 1, 0),
+        ],
+        "date_key IN (-1, 20260315, 20260331, 20260401, 20260601)",
+    ),
+    # March has exceptions in four controls, of which two belong to order to cash.
+    DASHBOARD_TILES: Expected(
+        """month active_mrr active_customers recognised_actual_gbp open_exposure_gbp over_applied_gbp disputed_count
+        duplicate_gbp exception_count flagged_domains is_latest_saas is_latest_revenue is_latest_working_capital""",
+        [
+            (JAN, 350, 2, 61, 0, 0, 0, 0, 0, 0, False, False, False),
+            (MAR, 270, 2, 122, 150, 70, 1, 0, 4, 3, True, False, False),
+            (JUN, 0, 0, 30, 80, 15, 0, 40, 2, 2, False, True, True),
+            (NOV, 0, 0, 0, 0, 0, 0, 0, 0, 0, False, False, False),
+        ],
+        "month(month) IN (1, 3, 6, 11)",
+    ),
+    # Only Acme's first subscription was there in December.
+    COHORT_RETENTION: Expected(
+        "month customer_segment opening_arr closing_arr nrr grr logo_retention",
+        [(JAN, "SMB", 1200, 1200, 1, 1, 1), (FEB, "SMB", 1200, 1440, 1.2, 1, 1), (MAR, "SMB", 1200, 1440, 1.2, 1, 1)],
     ),
     MART_AP_WORKING_CAPITAL: Expected(
         """vendor_id month spend_gbp duplicate_gbp paid_gbp open_ap_gbp overdue_ap_gbp avg_cycle_days dpo_days
@@ -156,17 +193,20 @@ REPORTS = {
         ],
     ),
     MRR_MOVEMENT: Expected(
-        "month product_id beginning_mrr gained_mrr lost_mrr ending_mrr active_mrr active_count",
+        "month member beginning_mrr net_mrr ending_mrr active_mrr subscription_count active_count active_customers",
         [
-            (DEC, "100", 0, 100, 0, 100, 100, 1),
-            (JAN, "100", 100, 0, 0, 100, 100, 1),
-            (JAN, "103", 0, 50, 0, 50, 50, 1),
-            (FEB, "100", 100, 20, 0, 120, 120, 1),
-            (FEB, "103", 50, 0, 50, 0, 0, 0),
-            (MAR, "100", 120, 0, 0, 120, 120, 1),
-            (MAR, "103", 0, 0, 0, 0, 0, 0),
+            (JAN, "100", 100, 200, 300, 300, 2, 2, 2),
+            (JAN, "103", 0, 50, 50, 50, 1, 1, 1),
+            (JAN, "ALL", 100, 250, 350, 350, 3, 3, 2),
+            (JAN, "Enterprise", 0, 250, 250, 250, 2, 2, 2),
+            (JAN, "UK", 100, 50, 150, 150, 2, 2, 1),
+            (FEB, "100", 300, 20, 320, 320, 2, 2, 2),
+            (FEB, "103", 50, -50, 0, 0, 1, 0, 0),
+            (FEB, "ALL", 350, -30, 320, 320, 3, 2, 2),
+            (FEB, "Enterprise", 250, -50, 200, 200, 2, 1, 1),
+            (FEB, "UK", 150, -30, 120, 120, 2, 1, 1),
         ],
-        "region_id = 'UK'",
+        "month(month) IN (1, 2) AND member NOT IN ('US', 'SMB')",
     ),
     # Acme is one customer in January although it is in two segments, and is not lost when it leaves one in February.
     trends.RECURRING_REVENUE_TREND: Expected(
@@ -314,6 +354,7 @@ READS = {
         churned_customers""",
         [("Enterprise", 5400, 4200, 4200, 3, 2, 1), ("SMB", 3840, 3840, 4080, 3, 3, 0)],
     ),
+    "retention_of_the_year": Expected("month customer_segment opening_customers nrr", [(MAR, "SMB", 1, 1.2)]),
     "segment_trend": Expected(
         "month beginning_arr nrr logo_retention churned_customers",
         [(JAN, 0, None, None, 0), (FEB, 3000, 0.8, 0.5, 1), (MAR, 2400, 0.75, 1, 0)],
@@ -329,8 +370,8 @@ READS = {
     ),
     "working_capital_tiles": Expected(
         """month open_exposure_gbp open_ap_gbp net_working_capital cash_pressure collection_rate over_applied_gbp
-        overdue_count duplicate_ap_gbp""",
-        [(JUN, 80, 340, -260, 80 + 240 + 3741 - 15, 15 / 90, 15, 1, 40)],
+        overdue_count disputed_count duplicate_ap_gbp""",
+        [(JUN, 80, 340, -260, 80 + 240 + 3741 - 15, 15 / 90, 15, 1, 0, 40)],
     ),
     "cash_conversion_trend": Expected(
         "month billed_gbp allocated_gbp open_exposure_gbp overdue_count defective_count collection_rate",
