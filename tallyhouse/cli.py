@@ -10,20 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.ingest.landing import take_inventory
 from tallyhouse.ingest.load import LoadError, load_extracts
+from tallyhouse.ingest.parts import load_parts
 from tallyhouse.ingest.typing_report import staging_build
 from tallyhouse.ingest.validation import validate_load
 from tallyhouse.ledger.close import close_books
-from tallyhouse.operators.checks import overall_verdict
+from tallyhouse.ledger.publishing import audited_ledger_publish
+from tallyhouse.ledger.rebuild import MonthlyLedger
 from tallyhouse.periods import Calendar
 from tallyhouse.plans import catalog
 from tallyhouse.plans.build import BuildError, build_warehouse
 from tallyhouse.plans.warehouse import STAGING_TABLES, ValidationError, Warehouse
+from tallyhouse.quality.agreement import run_assertions
+from tallyhouse.quality.declarations import REQUIRED
 from tallyhouse.quality.gate import GATE_VERDICT, SOURCE_QUALITY_GATE
 from tallyhouse.quality.suite import run_suite
 from tallyhouse.serving import dashboard, exports
 from tallyhouse.serving.folders import superseded_exports
+from tallyhouse.serving.sql_catalog import publish_catalog, register_warehouse
 from tallyhouse.session import create_session
-from tallyhouse.sources.extracts import ALLOCATIONS, EVENTS, INVOICES, LEDGER
+from tallyhouse.sources.extracts import ALLOCATIONS, EVENTS, EXTRACTS, INVOICES, LEDGER
 from tallyhouse.sources.scratch import temporary_scratch
 from tallyhouse.sources.staging import MissingColumnError
 from tallyhouse.sources.store import TableStore
@@ -41,7 +46,8 @@ STREAMS = {
     "settlement": (InvoiceSettlement, [INVOICES, ALLOCATIONS]),
     "journals": (JournalMonitor, [LEDGER]),
 }
-INCREMENTAL_TABLES = {"balances": RunningBalances, "subscriptions": SubscriptionStates}
+INCREMENTAL_TABLES = {"balances": RunningBalances, "subscriptions": SubscriptionStates, "ledger": MonthlyLedger}
+EXTRACT_NAMED = {extract.name: extract for extract in EXTRACTS}
 
 OPTIONS = {
     "--landing": {"required": True, "help": "folder tree of CSV extracts"},
@@ -60,6 +66,10 @@ OPTIONS = {
     "--every": {"metavar": "INTERVAL", "help": "keep running, as in '1 minute'; by default stop once caught up"},
     "--arrivals": {"required": True, "help": "folder in which each extract's files arrive in a subfolder of its name"},
     "--batch": {"required": True, "type": int, "help": "number of the batch that the source folder holds"},
+    "--strict": {"action": "store_true", "help": "also refuse a table with a row that fails a required test"},
+    "--buckets": {"type": int, "help": "of the billing facts; by default as many as a shuffle has tasks"},
+    "extract": {"choices": EXTRACT_NAMED},
+    "statement": {"help": "SQL over the schemas silver and gold"},
     "table": {"type": catalog.named},
     "stream": {"choices": STREAMS},
     "into": {"choices": INCREMENTAL_TABLES},
@@ -88,6 +98,13 @@ def load(spark: SparkSession, options: Namespace) -> DataFrame:
     return load_extracts(spark, options.landing, options.target, options.continue_on_error, options.single_line)
 
 
+def parts(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load one extract from all the part files below the landing folder, and list the parts that did not pass."""
+    extract = EXTRACT_NAMED[options.extract]
+    audit = load_parts(spark, options.landing, options.target, extract.raw_table, list(extract.columns))
+    return audit.where("status <> 'PASS'").select("source_file", "status", "error")
+
+
 def validate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Check the raw tables against the latest load."""
     return validate_load(spark, options.landing, options.target)
@@ -100,7 +117,23 @@ def stage(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def build(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build all dimensions, facts and marts, or chosen ones with their inputs."""
-    return build_warehouse(_warehouse(spark, options), options.tables)
+    return build_warehouse(_warehouse(spark, options), options.tables, REQUIRED if options.strict else None)
+
+
+def dictionary(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Build the warehouse for SQL users, with the billing facts ready to join, and publish its data dictionary."""
+    return publish_catalog(_warehouse(spark, options), options.buckets)
+
+
+def sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a statement over the typed extracts and the tables of a built warehouse."""
+    register_warehouse(Warehouse(spark, options.source, options.target))
+    return spark.sql(options.statement)
+
+
+def release(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Publish the ledger months that pass their audit, and refuse the others."""
+    return audited_ledger_publish(spark, options.source, options.target).orderBy("period")
 
 
 def publish(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -118,6 +151,11 @@ def test(spark: SparkSession, options: Namespace) -> DataFrame:
     return run_suite(_warehouse(spark, options)).where("status <> 'PASS'").orderBy("status", "table_name")
 
 
+def agree(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Compare the warehouse's tables with one another, and list the months in which they disagree."""
+    return run_assertions(_warehouse(spark, options)).where("status <> 'PASS'").orderBy("assertion", "period")
+
+
 def gate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the release gate."""
     return _warehouse(spark, options).publish(SOURCE_QUALITY_GATE, GATE_VERDICT)
@@ -165,12 +203,17 @@ def superseded(spark: SparkSession, options: Namespace) -> None:
 COMMANDS: dict[Command, Sequence[str]] = {
     inventory: ["--landing"],
     load: ["--landing", "--target", "--continue-on-error", "--single-line"],
+    parts: ["extract", "--landing", "--target"],
     validate: ["--landing", "--target"],
     stage: ["--source", "--target"],
-    build: ["--source", "--target", "--tables", "--run-id", *DATES],
+    build: ["--source", "--target", "--tables", "--run-id", "--strict", *DATES],
+    dictionary: ["--source", "--target", "--buckets", *DATES],
+    sql: ["statement", "--source", "--target"],
+    release: ["--source", "--target"],
     publish: ["table", "--source", "--target", "--training-half-years", *DATES],
     close: ["--source", "--target", "--run-id", *DATES],
     test: ["--source", "--target", *DATES],
+    agree: ["--source", "--target", *DATES],
     gate: ["--source", "--target", *DATES],
     export: ["--source", "--built", "--output", "--format", *DATES],
     refresh: ["--source", "--built", "--output", *DATES],
@@ -181,7 +224,7 @@ COMMANDS: dict[Command, Sequence[str]] = {
 }
 
 # The commands whose result is a list of checks, any failure of which fails the command.
-JUDGING_COMMANDS = (inventory, validate, test, gate)
+JUDGING_COMMANDS = (inventory, parts, validate, release, test, agree, gate)
 
 
 def parse(arguments: Sequence[str] | None) -> Namespace:
@@ -204,7 +247,7 @@ def run(spark: SparkSession, options: Namespace) -> int:
         return 1
     if result is not None:
         result.show(options.rows, truncate=60)
-    return int(options.command in JUDGING_COMMANDS and overall_verdict(result).first().verdict == "FAIL")
+    return int(options.command in JUDGING_COMMANDS and not result.where("status IN ('FAIL', 'REFUSED')").isEmpty())
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -1,5 +1,10 @@
 """Month arithmetic. A month is represented by its first day."""
 
+from collections.abc import Collection
+from datetime import date
+
+from tallyhouse.functions.sql import literal, one_of
+
 
 def month_of(day: str) -> str:
     return f"trunc({day}, 'MM')"
@@ -21,3 +26,9 @@ def period_label(day: str) -> str:
 
 def period_or_undated(day: str) -> str:
     return f"coalesce({period_label(day)}, 'UNDATED')"
+
+
+def in_months(month: str, months: Collection[date | None]) -> str:
+    """The month is one of these, in which None stands for a missing month. Never null."""
+    dated = list(filter(None, months))
+    return f"if({month} IS NULL, {literal(None in months)}, {one_of(month, dated) if dated else 'false'})"

@@ -49,6 +49,17 @@ def rule(name: str, condition: str) -> Expectation:
     return Expectation("rule", name, f"NOT {holds(condition)}")
 
 
+def any_failure(tests: Iterable[Expectation]) -> str:
+    """SQL: a row fails any of these tests of single rows. Never null."""
+    return holds(" OR ".join(f"({each.fails_if})" for each in tests) or "false")
+
+
+def failed_tests(tests: Iterable[Expectation]) -> str:
+    """SQL: the names of those tests of single rows that a row fails, as in ``not_null(currency)``."""
+    verdicts = (f"if({each.fails_if}, {literal(f'{each.test}({each.subject})')}, NULL)" for each in tests)
+    return f"array_compact(array({', '.join(verdicts)}))"
+
+
 def _find_orphans(
     rows: DataFrame, key: str, relationships: Sequence[Expectation], parents: Mapping[str, DataFrame]
 ) -> DataFrame:
@@ -88,7 +99,7 @@ def find_failures(
     failures = []
     if per_row := [each for each in expectations if each.fails_if]:
         outcomes = ([literal(each.test), literal(each.subject), each.fails_if] for each in per_row)
-        suspects = filter_here(rows, " OR ".join(f"({each.fails_if})" for each in per_row))
+        suspects = filter_here(rows, any_failure(per_row))
         judged = suspects.selectExpr("struct(*) AS row", fan_out("test, subject, fails", *outcomes)).where("fails")
         failures.append(judged.selectExpr("test", "subject", "1L AS failing_rows", "to_json(row) AS evidence"))
     if relationships := [each for each in expectations if each.parent]:

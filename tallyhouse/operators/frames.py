@@ -39,6 +39,11 @@ def spread(rows: DataFrame, key: str | Column) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), key)
 
 
+def lay_out(rows: DataFrame, key: str | Column) -> DataFrame:
+    """Bring each key's rows together ahead of a write, so that it gets few large files. A hot key gets more."""
+    return rows.hint("rebalance", key)
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

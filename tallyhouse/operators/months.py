@@ -5,6 +5,7 @@ are already reduced to one or two per key and month, so no key can make them lar
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,11 @@ from tallyhouse.functions.sql import names, totals
 from tallyhouse.operators.frames import assign, stack, summarise, with_overall
 
 
+def list_months(rows: DataFrame, column: str) -> list[date | None]:
+    """The different months in a column, in order and with None last. The calendar bounds their number."""
+    return sorted((month for (month,) in rows.select(column).distinct().collect()), key=lambda month: month or date.max)
+
+
 def each_month(rows: DataFrame, first: str, last: str) -> DataFrame:
     """Repeat each row for the months from ``first`` to ``last``, or drop it if there are none.
 

@@ -1,18 +1,20 @@
 """Building the warehouse: staging, dimensions, facts and marts, each tested before it is published."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.dimensions.dates import CALENDAR_DAYS
 from tallyhouse.functions.sql import names, one_of, total
+from tallyhouse.operators.expectations import Expectation, any_failure, failed_tests
 from tallyhouse.operators.frames import constant_rows, summarise
 from tallyhouse.plans.catalog import LAYER_OF
 from tallyhouse.plans.tables import Table, upstream
-from tallyhouse.plans.warehouse import STAGING_TABLES, SkippedError, ValidationError, Warehouse
+from tallyhouse.plans.warehouse import STAGING_TABLES, Inspection, SkippedError, ValidationError, Warehouse
 from tallyhouse.session import describe_error
 from tallyhouse.sources.staging import Extract
+from tallyhouse.sources.store import TableStore
 
 RUN_REPORT = "build_runs"
 _REPORT_COLUMNS = """run_id string, table_name string, layer string, status string, row_count bigint,
@@ -34,36 +36,76 @@ def measure_key(rows: DataFrame, key: str) -> tuple[int, int, int]:
     return tuple(groups.selectExpr(total("copies"), total("copies - 1"), total("copies", is_unfilled)).first())
 
 
-def build_warehouse(warehouse: Warehouse, chosen: Iterable[Table] = LAYER_OF) -> DataFrame:
-    """Publish the chosen tables with all their inputs, and append the outcome to the run report.
+class BuildTests(Inspection):
+    """Tests each table's key and rows on figures from the pass that writes it, and reads it again only if it must.
 
-    Only staging reads raw text. A table whose key or declared checks fail keeps its earlier contents and
-    its dependants are skipped; everything else is still built before :class:`BuildError` is raised.
+    Proving a key unique takes a shuffle. But a table with as many rows as a proven one, and the same checksum of its
+    keys, holds the same keys. A fact with a row for each row of its extract therefore needs no proof of its own.
     """
-    needed = upstream(chosen)
-    extracts = {source.name for source in needed if isinstance(source, Extract)}
-    layers = {table: "staging" for name, table in STAGING_TABLES.items() if name in extracts}
-    layers |= {CALENDAR_DAYS: "calendar"} | {table: layer for table, layer in LAYER_OF.items() if table in needed}
-    measured: dict[Table, tuple[int, int, datetime]] = {}
 
-    def test_key(table: Table, stored: DataFrame) -> None:
+    def __init__(self, store: TableStore, expectations: Mapping[Table, Sequence[Expectation]]) -> None:
+        self._store = store
+        self._row_tests = {table: [each for each in tests if each.fails_if] for table, tests in expectations.items()}
+        self._unique_keys: set[tuple] = set()
+        self.counts: dict[Table, tuple[int, int, datetime]] = {}
+
+    def measures(self, table: Table) -> Mapping[str, str]:
+        return {
+            "row_count": "count(*)",
+            "filled_keys": f"count({table.key})",
+            "key_checksum": f"bit_xor(xxhash64({table.key}))",
+            "failing_rows": f"count_if({any_failure(self._row_tests.get(table, ()))})",
+        }
+
+    def judge(self, table: Table, draft: DataFrame, measured: Mapping[str, object]) -> None:
+        row_count = measured["row_count"]
+        keys = row_count, measured["key_checksum"]
+        if measured["filled_keys"] == row_count and keys in self._unique_keys:
+            self.counts[table] = row_count, 0, datetime.now(UTC)
+        else:
+            self.test_key(table, draft)
+            self._unique_keys.add(keys)
+        if measured["failing_rows"]:
+            tests = self._row_tests[table]
+            failing = draft.where(any_failure(tests)).selectExpr("*", f"{failed_tests(tests)} AS failed_tests")
+            self._store.replace(kept := f"refused_{table.name}", failing)
+            raise ValidationError(f"{table.name} has {measured['failing_rows']} failing rows, which are kept in {kept}")
+
+    def test_key(self, table: Table, stored: DataFrame) -> None:
         row_count, duplicates, unfilled = measure_key(stored, table.key)
-        measured[table] = row_count, duplicates, datetime.now(UTC)
+        self.counts[table] = row_count, duplicates, datetime.now(UTC)
         if duplicates or unfilled:
             raise ValidationError(f"{table.name} has {duplicates} repeated and {unfilled} unfilled keys")
 
-    errors = warehouse.run(publish=list(layers), inspect=test_key)
+
+def build_warehouse(
+    warehouse: Warehouse,
+    chosen: Iterable[Table] = LAYER_OF,
+    expectations: Mapping[Table, Sequence[Expectation]] | None = None,
+) -> DataFrame:
+    """Publish the chosen tables with all their inputs, and append the outcome to the run report.
+
+    Only staging reads raw text. A table that fails the test of its key, a declared check or any of its ``expectations``
+    of single rows keeps its earlier contents, and its dependants are skipped. Everything else is still built before
+    :class:`BuildError` is raised.
+    """
+    needed = upstream(chosen)
+    extracts = {source.name for source in needed if isinstance(source, Extract)}
+    layers = {table: "staging" for name, table in STAGING_TABLES.items() if name in extracts}
+    layers |= {CALENDAR_DAYS: "calendar"} | {table: layer for table, layer in LAYER_OF.items() if table in needed}
+    tests = BuildTests(warehouse.store, expectations or {})
+    errors = warehouse.run(publish=list(layers), inspect=tests)
 
     def outcome(table: Table) -> tuple:
         error = errors.get(table)
         if table not in errors:
             status = "REUSED"
-            test_key(table, warehouse.frame(table))
+            tests.test_key(table, warehouse.frame(table))
         elif error is None:
             status = "BUILT"
         else:
             status = "SKIPPED" if isinstance(error, SkippedError) else "FAILED"
-        counts = measured.get(table, (None, None, None))
+        counts = tests.counts.get(table, (None, None, None))
         return warehouse.run_id, table.name, layers.get(table, "step"), status, *counts, error and describe_error(error)
 
     failed = [table for table, error in errors.items() if error]

@@ -31,6 +31,8 @@ class Check:
     name: str
     find: Callable[..., DataFrame]
     inputs: Sequence[Input] = ()
+    rule: str = ""
+    """For a check of single rows, what each must satisfy. Its failures are counted while the table is written."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -78,7 +80,7 @@ def same_rows(rows: DataFrame) -> DataFrame:
 
 
 def every_row(name: str, rule: str) -> Check:
-    return Check(name, lambda rows: checks.violations(rows, rule))
+    return Check(name, lambda rows: checks.violations(rows, rule), rule=rule)
 
 
 def nets_to_zero(name: str, by: str, amounts: Sequence[str], tolerance: str = "0") -> Check:

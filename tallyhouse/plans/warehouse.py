@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import suppress
 from functools import cached_property
@@ -12,7 +12,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.sql import holds
 from tallyhouse.operators.checks import count_failures
+from tallyhouse.operators.frames import lay_out
+from tallyhouse.operators.gauges import Gauge
 from tallyhouse.periods import Calendar
 from tallyhouse.plans.tables import Input, Keep, Table, same_rows, upstream
 from tallyhouse.session import in_session, side_by_side
@@ -37,7 +40,16 @@ STAGING_TABLES = {
     for extract in EXTRACTS
 }
 
-Inspection = Callable[[Table, DataFrame], None]
+
+class Inspection:
+    """Tests that a run applies to every table before it is published, besides the table's own checks."""
+
+    def measures(self, table: Table) -> Mapping[str, str]:
+        """The aggregates to take while the table is written."""
+        return {}
+
+    def judge(self, table: Table, draft: DataFrame, measured: Mapping[str, object]) -> None:
+        """Refuse the draft by raising."""
 
 
 class ValidationError(Exception):
@@ -66,7 +78,7 @@ class Warehouse:
         self.spark = spark
         self.calendar = calendar
         self.run_id = run_id
-        self._source = SourceFolder(spark, source_dir)
+        self.source = SourceFolder(spark, source_dir)
         self._target_dir = target_dir
         self._stored: dict[Table, DataFrame] = {}
         self._published: set[Table] = set()
@@ -104,12 +116,11 @@ class Warehouse:
         publish: Sequence[Table] = (),
         read: Sequence[Input] = (),
         keep: Collection[Table] = (),
-        inspect: Inspection | None = None,
+        inspect: Inspection = Inspection(),
     ) -> dict[Table, BaseException | None]:
         """Write all that the given tables need, and say for each written table what went wrong, if anything.
 
         A table starts as soon as its inputs are written, and a failure stops only its dependants.
-        ``inspect`` sees each table before it is published and may refuse it by raising.
         """
         if self.run_id:
             self.attach(table for table in publish if self._is_from_this_run(table))
@@ -146,13 +157,13 @@ class Warehouse:
         def try_to_open(extract: Extract) -> None:
             # The same error is raised again, and reported, for each table that reads the extract.
             with suppress(FileNotFoundError, PySparkException, Py4JJavaError):
-                self._source.read(extract)
+                self.source.read(extract)
 
         extracts = {source.name: source for source in needed if isinstance(source, Extract)}
         side_by_side(self.spark, try_to_open, extracts.values())
         for table in needed:
             master = isinstance(table, Table) and table not in self._stored and table.stands_in_for
-            if master and self._source.holds(master):
+            if master and self.source.holds(master):
                 self.provide(table, self._compose(master))
 
     def _trace(
@@ -184,21 +195,34 @@ class Warehouse:
         if source is SparkSession:
             return self.spark
         if isinstance(source, Extract):
-            staged = next((self._stored[table] for table in _stand_ins(source) if table in self._stored), None)
-            return source.stage(self._source.read(source)) if staged is None else source.restage(staged)
+            staged = self._staged(source)
+            return source.restage(self._stored[staged]) if staged else source.stage(self.source.read(source))
         if source in self._stored:
             return self._stored[source]
         return source(*map(self._compose, source.inputs))
 
-    def _publish(self, table: Table, store: TableStore, inspect: Inspection | None) -> None:
-        draft = store.draft(table.name, self._compose(table), table.partition_by)
-        if table.checks:
-            found = {check.name: check.find(draft.rows, *map(self._compose, check.inputs)) for check in table.checks}
-            failed = [f"{name} ({count})" for name, count in count_failures(found).collect() if count]
-            if failed:
-                raise ValidationError(f"{table.name} failed its checks: {', '.join(failed)}")
-        if inspect:
-            inspect(table, draft.rows)
+    def _staged(self, extract: Extract) -> Table | None:
+        return next((table for table in _stand_ins(extract) if table in self._stored), None)
+
+    def _laid_out(self, table: Table) -> DataFrame:
+        """The table's rows, brought together by month unless they come straight from staging that is stored so."""
+        rows, (first, *others) = self._compose(table), table.inputs
+        staged = not others and isinstance(first, Extract) and self._staged(first)
+        is_in_place = staged in self._published and staged.partition_by == table.partition_by
+        return lay_out(rows, table.partition_by) if table.partition_by and not is_in_place else rows
+
+    def _publish(self, table: Table, store: TableStore, inspect: Inspection) -> None:
+        rules = {check.name: f"count_if(NOT {holds(check.rule)})" for check in table.checks if check.rule}
+        gauge = Gauge(self._laid_out(table), {**rules, **inspect.measures(table)})
+        draft = store.draft(table.name, gauge.rows, table.partition_by)
+        measured = gauge.read()
+        failures = {name: measured[name] for name in rules}
+        if wider := [check for check in table.checks if not check.rule]:
+            found = {check.name: check.find(draft.rows, *map(self._compose, check.inputs)) for check in wider}
+            failures.update(count_failures(found).collect())
+        if failed := [f"{name} ({count})" for name, count in failures.items() if count]:
+            raise ValidationError(f"{table.name} failed its checks: {', '.join(failed)}")
+        inspect.judge(table, draft.rows, measured)
         self._stored[table] = store.commit(draft, label=self.run_id)
         self._published.add(table)
 

@@ -25,6 +25,11 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
 
+    def uri(self, path: str) -> str:
+        """The absolute path with its file system."""
+        system, location = self._open(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._open(path)
         return system.exists(location)
@@ -70,6 +75,10 @@ class Files:
         finally:
             stream.close()
 
+    def read(self, path: str) -> bytes:
+        """All of a small file."""
+        return self.head(path, self.size(path))
+
     def head(self, path: str, length: int) -> bytes:
         """Up to ``length`` bytes from the start of a file, decompressed if its name says that it is compressed."""
         system, location = self._open(path)

@@ -21,7 +21,7 @@ class SourceFolder:
         self._opening: dict[str, Lock] = defaultdict(Lock)
 
     def holds(self, extract: Extract) -> bool:
-        return bool(self._paths(extract))
+        return bool(self.paths(extract))
 
     def read(self, extract: Extract) -> DataFrame:
         with self._opening[extract.name]:
@@ -29,12 +29,12 @@ class SourceFolder:
                 self._opened[extract.name] = self._open(extract)
             return self._opened[extract.name]
 
-    def _paths(self, extract: Extract) -> list[str]:
+    def paths(self, extract: Extract) -> list[str]:
         delivered = f"{self._store.root}/{extract.name}.parquet"
         return [delivered] if self._store.files.exists(delivered) else self._store.current_paths(extract.raw_table)
 
     def _open(self, extract: Extract) -> DataFrame:
-        store, paths = self._store, self._paths(extract)
+        store, paths = self._store, self.paths(extract)
         if not paths:
             raise FileNotFoundError(f"{store.root} holds no extract {extract.name}")
         return store.spark.read.parquet(*paths)

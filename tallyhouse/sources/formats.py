@@ -17,9 +17,9 @@ class Format:
     def write(self, rows: DataFrame, path: str, partition_by: str = "") -> None:
         """Write to a new folder; an existing one is an error.
 
-        With ``partition_by``, each value of that column gets a folder of few large files; a hot value gets more.
+        With ``partition_by``, each value of that column gets a folder, with a file from every task that holds it.
         """
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+        writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
         writer.format(self.name).options(**self.options).save(path)
 
     def read(

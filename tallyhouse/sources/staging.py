@@ -10,7 +10,7 @@ from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.functions import casts
 from tallyhouse.functions.keys import UNASSIGNED
@@ -134,12 +134,16 @@ class Extract:
         if self.form is Form.RAW:
             return raw
         lineage = [name for name in LINEAGE_COLUMNS if name in raw.columns and self.form is Form.TYPED]
-        rows = self._parse_lists(raw).selectExpr(*self._each_value(_cast), *lineage)
+        rows = raw.selectExpr(*self._each_value(_cast, raw.schema), *lineage)
         if self.repeats and self.form in (Form.STATED, Form.CONFORMED):
             # Rows with one id are equal. Unlike de-duplicating by id, this lets filters reach the scan.
             rows = rows.distinct()
         return rows if self.form is Form.TYPED else self.restage(rows)
 
+    def typing_sql(self, query: str, schema: StructType) -> str:
+        """A statement that types the raw rows of ``query``, which have this schema."""
+        return f"SELECT {', '.join(self._each_value(_cast, schema))} FROM ({query})"
+
     def count_copies(self, typed: DataFrame) -> DataFrame:
         """Typed rows once each, with their number of copies if they may repeat. Every form can be had from these."""
         return typed.groupBy(*self.columns).agg(F.count("*").alias(_COPIES)) if self.repeats else typed
@@ -150,22 +154,18 @@ class Extract:
             stated = stated.selectExpr("*", f"explode(sequence(1, {_COPIES}))")
         return stated.selectExpr(*(self.columns if self.form in (Form.TYPED, Form.STATED) else self._each_value(_fill)))
 
-    def _each_value(self, convert: Callable[[str, str, Kind], str]) -> list[str]:
+    def _each_value(self, convert: Callable[[str, str, Kind], str], raw: StructType | None = None) -> list[str]:
         def column(name: str, kind: Kind | Mapping[str, Kind]) -> str:
             if isinstance(kind, Kind):
                 return convert(name, name, kind)
             fields = (f"{convert(f'entry.{field}', field, of)} AS {field}" for field, of in kind.items())
-            return f"transform({name}, entry -> struct({', '.join(fields)}))"
+            # CSV has no lists, so there a list of records arrives as JSON text.
+            is_json = raw is not None and isinstance(raw[name].dataType, StringType)
+            entries = f"from_json({name}, {literal(_text_type(kind))})" if is_json else name
+            return f"transform({entries}, entry -> struct({', '.join(fields)}))"
 
         return [f"{column(name, kind)} AS {name}" for name, kind in self.columns.items()]
 
-    def _parse_lists(self, raw: DataFrame) -> DataFrame:
-        """CSV has no lists, so there a list of records arrives as JSON text."""
-        for name, kind in self.columns.items():
-            if not isinstance(kind, Kind) and isinstance(raw.schema[name].dataType, StringType):
-                raw = raw.withColumn(name, F.from_json(name, _text_type(kind)))
-        return raw
-
 
 def _text_type(kind: Kind | Mapping[str, Kind]) -> str:
     if isinstance(kind, Kind):

@@ -7,12 +7,16 @@ half-written table, and nothing has to be renamed or deleted.
     <root>/<table>/<version>/part-*
     <root>/<table>/_commits/<sequence>.<mode>.<version>.<label>.commit
 
-The mode says what the new folder takes the place of: all current ones (``replace``), none (``append``) or the
-latest few (``merge<count>``). One writer per table is assumed.
+The mode says what the new folder takes the place of: all current ones (``replace``), none (``append``), the latest
+few (``merge<count>``) or, in a table stored by month, the months that it lists (``overlay``). One writer per table
+is assumed.
 """
 
 import json
+from collections.abc import Collection
+from datetime import date
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -23,11 +27,14 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.formats import PARQUET
 
-REPLACE, APPEND, MERGE = "replace", "append", "merge"
+REPLACE, APPEND, MERGE, OVERLAY = "replace", "append", "merge", "overlay"
 
 # The files of a partitioned folder lack one column, and an empty one has no files, so its schema lies beside them.
 _SCHEMA_FILE = "_schema.json"
-_LARGEST_SCHEMA = 2**24
+_MONTHS_FILE = "_months"
+
+# How Spark names the folder of the rows without a month.
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Commit(NamedTuple):
@@ -45,6 +52,12 @@ class Draft(NamedTuple):
     rows: DataFrame
 
 
+def _version_folder(path: str) -> str:
+    """The folder itself, or for a month's folder the one that holds it."""
+    parent, _, name = path.rpartition("/")
+    return parent if "=" in name else path
+
+
 class TableStore:
     """With ``sole_writer``, the commits of a table that it has written are tracked in memory, not listed."""
 
@@ -60,12 +73,18 @@ class TableStore:
         """Write rows that can be inspected before :meth:`commit` publishes them."""
         version = uuid4().hex[:16]
         path = self._path(table, version)
-        PARQUET.write(rows, path, partition_by)
+        self.write_folder(table, rows, path, partition_by)
         written = PARQUET.read(self.spark, [path], rows.schema)
-        if partition_by:
-            self.files.create(f"{path}/{_SCHEMA_FILE}", rows.schema.json().encode())
         return Draft(table, version, written.select(rows.columns) if partition_by else written)
 
+    def write_folder(self, table: str, rows: DataFrame, path: str, partition_by: str) -> None:
+        PARQUET.write(rows, path, partition_by)
+        if partition_by:
+            self.record_schema(path, rows.schema)
+
+    def record_schema(self, path: str, schema: StructType) -> None:
+        self.files.create(f"{path}/{_SCHEMA_FILE}", schema.json().encode())
+
     def commit(self, draft: Draft, mode: str = REPLACE, label: str = "") -> DataFrame:
         """Publish a draft. ``label`` names the run or batch, so that a restart can tell what is done."""
         history = self.history(draft.table)
@@ -77,6 +96,13 @@ class TableStore:
         self._written.add(draft.table)
         return draft.rows
 
+    def commit_months(self, draft: Draft, column: str, months: Collection[date | None], label: str = "") -> None:
+        """Publish some months of a draft that is stored by ``column``, all at once. The table's others stay."""
+        if months:
+            folders = " ".join(f"{column}={month or _NO_MONTH}" for month in months)
+            self.files.create(f"{self._path(draft.table, draft.version)}/{_MONTHS_FILE}", folders.encode())
+            self.commit(draft, OVERLAY, label)
+
     def replace(self, table: str, rows: DataFrame, label: str = "") -> DataFrame:
         return self.commit(self.draft(table, rows), REPLACE, label)
 
@@ -91,11 +117,14 @@ class TableStore:
 
     def read_folders(self, paths: list[str], schema: StructType | str | None = None) -> DataFrame:
         """The rows in some of one table's folders."""
-        if not self.files.exists(schema_file := f"{paths[-1]}/{_SCHEMA_FILE}"):
+        if not self.files.exists(schema_file := f"{_version_folder(paths[-1])}/{_SCHEMA_FILE}"):
             return PARQUET.read(self.spark, paths, schema)
-        stored = StructType.fromJson(json.loads(self.files.head(schema_file, _LARGEST_SCHEMA)))
-        folders = (PARQUET.read(self.spark, [path], stored).select(stored.names) for path in paths)
-        return reduce(DataFrame.union, folders)
+        stored = StructType.fromJson(json.loads(self.files.read(schema_file)))
+        versions = (
+            self.spark.read.schema(stored).option("basePath", folder).parquet(*parts).select(stored.names)
+            for folder, parts in groupby(paths, _version_folder)
+        )
+        return reduce(DataFrame.union, versions)
 
     def tables(self) -> list[str]:
         return [entry.name for entry in self.files.entries(self.root) if self.exists(entry.name)]
@@ -120,20 +149,40 @@ class TableStore:
 
     def current_paths(self, table: str) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        versions: list[str] = []
+        paths: list[str] = []
         for commit in self.history(table):
+            folder = self._path(table, commit.version)
             if commit.mode == REPLACE:
-                versions.clear()
+                paths.clear()
             elif commit.mode.startswith(MERGE):
-                del versions[-int(commit.mode.removeprefix(MERGE)) :]
-            versions.append(commit.version)
-        return [self._path(table, version) for version in versions]
+                del paths[-int(commit.mode.removeprefix(MERGE)) :]
+            paths = self._overlay(paths, folder) if commit.mode == OVERLAY else [*paths, folder]
+        return paths
+
+    def month_paths(self, table: str) -> dict[date | None, str]:
+        """The current folder of each month of a table that is stored by month."""
+        values = {path.rpartition("=")[2]: path for path in self._month_folders(self.current_paths(table))}
+        return {None if value == _NO_MONTH else date.fromisoformat(value): path for value, path in values.items()}
 
     def superseded_paths(self, table: str) -> list[str]:
-        """Folders of earlier contents, which a retention policy may remove."""
+        """Folders of earlier contents, whole versions or single months, which a retention policy may remove."""
         current = set(self.current_paths(table))
-        paths = (self._path(table, commit.version) for commit in self.history(table))
-        return [path for path in paths if path not in current]
+        partly_current = set(map(_version_folder, current)) - current
+        folders = (self._path(table, commit.version) for commit in self.history(table))
+        units = (self._month_folders([folder]) if folder in partly_current else [folder] for folder in folders)
+        return [path for paths in units for path in paths if path not in current]
+
+    def _overlay(self, paths: list[str], folder: str) -> list[str]:
+        # Retention may have removed the folder, but only after later ones replaced all its months.
+        listing = f"{folder}/{_MONTHS_FILE}"
+        months = self.files.read(listing).decode().split() if self.files.exists(listing) else []
+        kept = [path for path in self._month_folders(paths) if path.rpartition("/")[2] not in months]
+        return [*kept, *(f"{folder}/{month}" for month in months)]
+
+    def _month_folders(self, paths: list[str]) -> list[str]:
+        whole = [path for path in paths if path == _version_folder(path)]
+        inside = [entry.path for path in whole for entry in self.files.entries(path) if "=" in entry.name]
+        return [*inside, *(path for path in paths if path not in whole)]
 
     def _path(self, table: str, child: str) -> str:
         return f"{self.root}/{table}/{child}"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import one_of
-from tallyhouse.operators.frames import constant_rows
+from tallyhouse.operators.frames import constant_rows, lay_out
 from tallyhouse.sources.store import APPEND, MERGE, Commit, TableStore
 
 # So many batches are merged into one folder, so many of those folders into a larger one, and so on. The number of
@@ -67,8 +67,12 @@ def append_batch(
     reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Add a batch to a log unless it is in already, and merge the latest folders through ``reduce`` when it is due."""
+
+    def placed(some: DataFrame) -> DataFrame:
+        return lay_out(some, partition_by) if partition_by else some
+
     if not store.has_applied(table, batch):
-        store.append(table, rows, batch, partition_by)
+        store.append(table, placed(rows), batch, partition_by)
     # The folders that should be left are counted by the digits of the number of batches.
     batches, folders = sum(commit.mode == APPEND for commit in store.history(table)), 0
     while batches:
@@ -76,7 +80,7 @@ def append_batch(
         folders += digit
     latest = store.current_paths(table)[folders - 1 :]
     if len(latest) > 1:
-        merged = store.draft(table, reduce(store.read_folders(latest, rows.schema)), partition_by)
+        merged = store.draft(table, placed(reduce(store.read_folders(latest, rows.schema))), partition_by)
         store.commit(merged, f"{MERGE}{len(latest)}")
 
 

@@ -4,13 +4,18 @@ from datetime import date
 import pytest
 
 from tallyhouse.dimensions.organisation import DIM_REGION
+from tallyhouse.ledger.actuals import FCT_GL_ACTUALS
+from tallyhouse.operators.expectations import accepted_values, not_null
+from tallyhouse.operators.gauges import Gauge
 from tallyhouse.periods import Calendar
+from tallyhouse.plans import build
 from tallyhouse.plans.build import RUN_REPORT, BuildError, build_warehouse, measure_key
 from tallyhouse.plans.tables import Keep, Table, every_row, same_rows
 from tallyhouse.plans.warehouse import SkippedError, ValidationError, Warehouse
 from tallyhouse.receivables.ageing import AR_COLLECTION_STATUS
 from tallyhouse.receivables.facts import FCT_BILLING_INVOICES, FCT_BILLING_PAYMENTS
 from tallyhouse.sources.extracts import CUSTOMERS, INVOICES, PAYMENTS
+from tallyhouse.sources.store import TableStore
 from tests.support import records, tuples, write_extract
 
 CUSTOMER_ROWS = records("customer_id region_id", ("C1", "UK"), ("C2", "US"))
@@ -56,6 +61,48 @@ def test_keys_are_measured(spark):
     assert measure_key(rows, "a, b") == (5, 2, 1)
 
 
+def test_a_gauge_is_read_from_the_job_that_consumed_its_rows(spark):
+    for size, expected in [(100, {"rows": 100, "top": 99}), (0, {"rows": 0, "top": None})]:
+        gauge = Gauge(spark.range(size).distinct(), {"rows": "count(*)", "top": "max(id)"})
+        gauge.rows.write.format("noop").mode("append").save()
+        assert gauge.read() == expected
+
+
+def test_the_ledger_fact_inherits_the_layout_and_the_key_test_of_its_staging(warehouse_of, monkeypatch):
+    tested, plans, write = [], {}, TableStore.write_folder
+
+    def record_plan(store, table, rows, *arguments):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        write(store, table, rows, *arguments)
+
+    monkeypatch.setattr(TableStore, "write_folder", record_plan)
+    monkeypatch.setattr(build, "measure_key", lambda rows, key: tested.append(key) or measure_key(rows, key))
+    lines = records("journal_line_id posting_period", ("L1", "2026-01"), ("L2", None), ("L2", None))
+    report = build_warehouse(warehouse_of(gl_journal_lines=lines), [FCT_GL_ACTUALS])
+    assert tuples(report.where("layer = 'fact'"), "row_count duplicate_keys") == [(2, 0)]
+    assert tested.count("journal_line_id") == 1 and "Exchange" not in plans["fct_gl_actuals"]
+
+
+def test_a_fact_with_as_many_rows_as_its_staging_but_repeated_keys_is_refused(warehouse_of):
+    warehouse = warehouse_of(billing_payments=records("payment_id", ["P1"], ["P2"], ["P3"]))
+    repeated = warehouse.frame(FCT_BILLING_PAYMENTS).replace("P3", "P2", "payment_id")
+    warehouse.provide(FCT_BILLING_PAYMENTS, repeated)
+    with pytest.raises(BuildError, match="1 repeated"):
+        build_warehouse(warehouse, [FCT_BILLING_PAYMENTS])
+
+
+def test_rows_that_fail_an_expectation_refuse_their_table_and_are_kept(warehouse_of):
+    payments = records("payment_id currency payment_date", ("P1", "GBP", "2026-1-1"), ("P2", "XXX", None))
+    warehouse = warehouse_of(billing_payments=payments)
+    expectations = {FCT_BILLING_PAYMENTS: [*not_null("payment_date"), accepted_values("currency", ["GBP"])]}
+    with pytest.raises(BuildError, match="1 failing rows"):
+        build_warehouse(warehouse, expectations, expectations)
+    assert not warehouse.store.exists("fct_billing_payments")
+    assert tuples(warehouse.store.read("refused_fct_billing_payments"), "payment_id failed_tests") == [
+        ("P2", ["not_null(payment_date)", "accepted_values(currency)"])
+    ]
+
+
 def test_building_chosen_tables_stages_only_what_they_read(warehouse_of):
     warehouse = warehouse_of(billing_customers=CUSTOMER_ROWS)
     report = build_warehouse(warehouse, [DIM_REGION])
