@@ -1 +1 @@
-"""Preparing a text corpus for language-model training: filtering, deduplication, mixing, sharding and packing."""
+"""Preparing a corpus for language-model training: filtering, deduplication, search, mixing, formatting and packing."""

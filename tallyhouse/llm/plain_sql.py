@@ -28,3 +28,30 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id)
 FROM reached
 GROUP BY vec_id
 """
+
+# Scores every document that shares a term with an item.
+BENCHMARK_SEARCH = r"""
+WITH sided AS (
+    SELECT true AS is_document, doc_id AS id, text FROM documents UNION ALL SELECT false, item_id, text FROM benchmark
+), terms AS MATERIALIZED (
+    SELECT is_document, id, term, count(*) AS tf FROM (
+        SELECT is_document, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM sided)
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf, sum(tf) OVER (PARTITION BY id) AS size, count(*) OVER (PARTITION BY term) AS df,
+        count(DISTINCT id) OVER () AS holders, sum(tf) OVER () AS occurrences
+    FROM terms WHERE is_document
+), scored AS (
+    SELECT item.id AS item_id, doc_id, sum(floor(1000 * ln((2 * holders + 2) / (2 * df + 1)))::bigint
+        * (1000000000 * postings.tf // (1000 * postings.tf + 8 * (10 + 90 * size * holders // occurrences)))
+    )::bigint AS score
+    FROM terms item JOIN postings USING (term) WHERE NOT item.is_document
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::int AS rank, doc_id, score
+FROM scored WHERE score > 0
+QUALIFY rank <= 10
+"""

@@ -5,16 +5,21 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.sql import literal
+from tallyhouse.llm.chat_digests import digest_conversations
+from tallyhouse.llm.chat_windows import Budget, format_conversations
 from tallyhouse.llm.curriculum import plan_curriculum, rotating_schedules
 from tallyhouse.llm.documents import read_table
 from tallyhouse.llm.embedding_dedup import find_similar_embeddings
 from tallyhouse.llm.exact_dedup import find_exact_duplicates
+from tallyhouse.llm.lexical_search import Bm25, search_documents
 from tallyhouse.llm.packing import Limits, pack_examples
 from tallyhouse.llm.secret_scan import STRONG, scan_secrets
 from tallyhouse.llm.sharding import shard_documents
 from tallyhouse.llm.simhash import find_near_duplicates
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity_model
+from tallyhouse.llm.whitening import whiten_embeddings
 
 COUNTING_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
@@ -33,6 +38,15 @@ BYTES_PER_RECORD = 16
 
 MIN_COSINE = 0.9
 
+SEARCH_DEPTH = 10
+SEARCH_SCORING = Bm25(saturation_tenths=8, length_percent=90)
+
+# Vectors are whitened as whole numbers: so many steps to the unit, counted from far below zero.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
+WHITENED_COMPONENTS = 32
+
+CHAT_BUDGET = Budget(tokens=2048, history_tokens=512, history_turns=4)
+
 # One document in five is set aside for evaluation, and its label is never learned from.
 _IS_HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 
@@ -138,3 +152,41 @@ def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
         f"sha2({joined('filter(spans, span -> span.is_strong)')}, 256) AS base_sha256",
         f"{joined('spans')} AS spans",
     )
+
+
+def benchmark_search(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best, which is where to look for contamination."""
+    items = read_table(spark, corpus_dir, "benchmark")
+    return search_documents(_texts(spark, corpus_dir), items, SEARCH_DEPTH, SEARCH_SCORING, query_id="item_id")
+
+
+def whitened_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every usable vector's leading whitened components, a row each, and its exact squared distance from the mean.
+
+    That ``deviation`` is scaled by the squared number of vectors, and is null where it exceeds 64 bits. A vector with
+    an entry too large for the grid is unusable.
+    """
+    on_grid = f"transform(embedding, c -> if(abs(c) < 1e16, floor({GRID_STEPS} * double(c)) + {GRID_ORIGIN}, NULL))"
+    vectors = read_table(spark, corpus_dir, "embeddings").selectExpr("vec_id", f"{on_grid} AS embedding")
+    rows, model, identity_error = whiten_embeddings(vectors, WHITENED_COMPONENTS)
+    sums = f"try_cast(array({', '.join(map(literal, model.sums.tolist()))}) AS array<bigint>)"
+    gaps = f"zip_with(embedding, {sums}, (x, total) -> try_subtract(try_multiply({model.weight}L, x), total))"
+    deviation = f"aggregate({gaps}, 0L, (squares, gap) -> try_add(squares, try_multiply(gap, gap)))"
+    measured = rows.selectExpr("vec_id", f"{deviation} AS deviation", "whitened AS components")
+    return measured.selectExpr("*", "posexplode(components) AS (place, whitened)").selectExpr(
+        "vec_id",
+        "place + 1 AS component",
+        f"{model.weight}L AS n",
+        "deviation",
+        "whitened",
+        f"double(get(array({', '.join(map(literal, model.explained()))}), place)) AS explained",
+        f"{literal(identity_error)} AS identity_error",
+    )
+
+
+def conversation_digests(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format the conversations, and read each one's turns and the text under its loss mask back from its windows."""
+    windows = format_conversations(conversations, _tokenizer(PACKING_TOKENIZER, tokenizer_dir), CHAT_BUDGET)
+    return digest_conversations(windows).select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_windows", "n_tokens"
+    )

@@ -40,7 +40,8 @@ ODD_ROWS = [
 
 # Names that the operators use for their own columns and results.
 CLASHING = """row row_hash row_key document repeat size serial shard slot score fingerprint digest salt kept
-    position phase prompt matches spans node content n_tokens toxic target start _route _salt""".split()
+    position phase prompt matches spans node content n_tokens toxic target start _route _salt query block rank line
+    vector weight whitened section conversation turn_count""".split()
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str = DOCUMENTS) -> DataFrame:

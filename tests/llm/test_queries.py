@@ -33,12 +33,13 @@ def texts(documents):
     [
         (queries.exact_duplicates, plain_sql.EXACT_DUPLICATES),
         (queries.embedding_duplicates, plain_sql.EMBEDDING_DUPLICATES),
+        (queries.benchmark_search, plain_sql.BENCHMARK_SEARCH),
     ],
-    ids=["exact", "embeddings"],
+    ids=["exact", "embeddings", "search"],
 )
-def test_duplicates_agree_with_plain_sql(spark, query, statement):
+def test_query_agrees_with_plain_sql(spark, query, statement):
     database = SecondOpinion(sample_dir(SCALE))
-    database.register("documents", "embeddings")
+    database.register("documents", "embeddings", "benchmark")
     assert_same_rows(rows_of(query(spark, sample_dir(SCALE))), database.query(statement))
 
 
@@ -128,3 +129,19 @@ def test_secret_digests_are_those_of_a_plain_search(spark, texts):
         expected.append((doc_id, *map(joined.count, searches), sha256(joined.encode()).hexdigest()))
     scanned = queries.secret_spans(spark, sample_dir(SCALE))
     assert any(found.values()) and tuples(scanned, "doc_id n_assign n_access n_hex base_sha256") == expected
+
+
+def test_whitening_is_that_of_one_matrix_of_all_vectors(spark):
+    vectors = sorted((row["vec_id"], row["embedding"]) for row in sample_rows("embeddings", SCALE))
+    grid = np.floor(64 * np.array([vector for _, vector in vectors])).astype(np.int64) + 1_000_000
+    count, centred = len(grid), grid - grid.mean(axis=0)
+    _, singular, axes = np.linalg.svd(centred, full_matrices=False)
+    result = queries.whitened_embeddings(spark, sample_dir(SCALE)).orderBy("vec_id", "component").toArrow()
+    found = {name: result[name].to_numpy().reshape(count, 32) for name in result.column_names}
+
+    expected = centred @ axes[:32].T / singular[:32] * np.sqrt(count)
+    assert np.allclose(found["whitened"] * np.sign((found["whitened"] * expected).sum(axis=0)), expected, atol=1e-8)
+    assert np.allclose(found["explained"], singular[:32] ** 2 / (singular**2).sum(), rtol=1e-9)
+    assert (found["deviation"].T == ((count * grid - grid.sum(axis=0)) ** 2).sum(axis=1)).all()
+    assert (found["component"] == np.arange(1, 33)).all() and (found["n"] == count).all()
+    assert 0 < found["identity_error"].min() == found["identity_error"].max() < 1e-9

@@ -17,6 +17,7 @@ QUERIES = {
     "near copies": queries.simhash_duplicates,
     "embeddings": queries.embedding_duplicates,
     "secrets": queries.secret_spans,
+    "search": queries.benchmark_search,
     "pipeline": corpus_pipeline.run,
 }
 
