@@ -64,7 +64,8 @@ def _line_ending(parts: DataFrame, columns: Sequence[str]) -> str:
 
 def _scan(spark: SparkSession, parts_dir: str, columns: Sequence[str], **options: object) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in columns])
-    return _finder(spark).options(**{**CSV.options, **options}, columnPruning=False).csv(literal_path(parts_dir), schema)
+    reader = _finder(spark).options(**CSV.options, columnPruning=False).options(**options)
+    return reader.csv(literal_path(parts_dir), schema)
 
 
 def inspect_parts(parts: DataFrame, parts_dir: str, columns: Sequence[str], line_ending: str) -> DataFrame:
@@ -73,7 +74,8 @@ def inspect_parts(parts: DataFrame, parts_dir: str, columns: Sequence[str], line
     Headers are read as records here, and nothing in a file can raise, so one bad part never hides the others.
     """
     tolerant = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED, "ignoreCorruptFiles": True}
-    records = _scan(parts.sparkSession, parts_dir, [*columns, _MALFORMED], header=False, lineSep=line_ending, **tolerant)
+    fields = [*columns, _MALFORMED]
+    records = _scan(parts.sparkSession, parts_dir, fields, header=False, lineSep=line_ending, **tolerant)
     is_header = " AND ".join(f"{quoted(name)} <=> {literal(name)}" for name in columns)
     numbered = records.selectExpr(
         f"{_FILE} AS source_file", "monotonically_increasing_id() AS place", f"{is_header} AS is_header", _MALFORMED

@@ -86,7 +86,8 @@ def publish_ledger(
     store.append(REFUSED_LINES, failing.selectExpr("*", f"{failed_tests(tests)} AS broken_rules", stamp))
 
     counts = ", ".join(f"{name} bigint" for name in [*rules, "failing_rows"])
-    schema = f"month date, row_count bigint, debits_gbp decimal(38,4), credits_gbp decimal(38,4), {counts}, status string"
+    schema = f"""month date, row_count bigint, debits_gbp decimal(38,4), credits_gbp decimal(38,4), {counts},
+        status string"""
     audit = constant_rows(store.spark, schema, audits).selectExpr(f"{period_or_undated('month')} AS period", "*")
     visible = summarise(
         store.read(PUBLISHED_LEDGER), [f"{period_or_undated(_MONTH)} AS period"], "count(*) AS published_rows"

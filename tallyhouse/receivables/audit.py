@@ -39,9 +39,8 @@ _BILLING_DAY = "subscription_id, invoice_date"
 
 def date_lines(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     headers = invoices.selectExpr("invoice_id", "invoice_date", "currency AS invoice_currency")
-    return lookup(lines, headers, "invoice_id", "inner").selectExpr(
-        "invoice_id", "invoice_date", "subscription_id", "line_amount_local", "currency <> invoice_currency AS is_foreign"
-    )
+    dated = lookup(lines, headers, "invoice_id", "inner").selectExpr("*", "currency <> invoice_currency AS is_foreign")
+    return dated.select("invoice_id", "invoice_date", "subscription_id", "line_amount_local", "is_foreign")
 
 
 AUDITED_LINES = Table(
@@ -115,7 +114,7 @@ AUDITED_INVOICES = Table(
 
 
 def list_findings(invoices: DataFrame) -> DataFrame:
-    """One row per invoice and finding. Of invoices that bill the same thing, the one with the least id is the original."""
+    """One row per invoice and finding. Of invoices that bill the same thing, the least id is the original."""
     identity = "customer_id, currency, invoice_date, contents"
     originals = repeated_keys(invoices, identity, "min(invoice_id) AS original_id")
     judged = lookup(invoices, originals, identity).selectExpr("*", unpivot("finding", "is_found", FINDINGS))

@@ -53,5 +53,5 @@ DISPUTES_AND_WRITE_OFFS = Table(
 
 
 def disputes_and_write_offs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each customer's disputed and written-off invoices by invoice month: their number, value and what is uncollected."""
+    """Each customer's disputed and written-off invoices by invoice month: their number, value and open amount."""
     return Warehouse(spark, source_dir).frame(DISPUTES_AND_WRITE_OFFS)

@@ -32,7 +32,7 @@ def find_line_variances(lines: DataFrame, schedule: DataFrame) -> DataFrame:
 def assure_revenue(
     lines: DataFrame, schedule: DataFrame, in_pounds: DataFrame, in_local: DataFrame, calendar: Calendar
 ) -> DataFrame:
-    """Three tests per month and currency: schedule against lines, schedule against ledger, and the ledger's rollforward.
+    """Per month and currency, test the schedule against the lines and the ledger, and the ledger's own rollforward.
 
     Lines are judged one by one before they are added, so opposite errors cannot cancel unseen. The ledger holds
     nothing after the month of the extract, so later months have no tie-out.

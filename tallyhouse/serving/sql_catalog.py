@@ -50,7 +50,8 @@ class BucketingStore(TableStore):
     def write_folder(self, table: str, rows: DataFrame, path: str, partition_by: str) -> None:
         if table not in (fact.name for fact in BILLING_FACTS):
             return super().write_folder(table, rows, path, partition_by)
-        writer = lay_out(assign(rows, _bucket=f"pmod(hash({JOIN_KEY}), {self.buckets})"), "_bucket").drop("_bucket").write
+        numbered = assign(rows, _bucket=f"pmod(hash({JOIN_KEY}), {self.buckets})")
+        writer = lay_out(numbered, "_bucket").drop("_bucket").write
         # Spark writes buckets only for a named table. Dropping an external one leaves its files.
         name = f"draft_{uuid4().hex}"
         writer.bucketBy(self.buckets, JOIN_KEY).sortBy(JOIN_KEY).saveAsTable(name, "parquet", path=self.files.uri(path))
@@ -123,8 +124,8 @@ def list_dictionary(spark: SparkSession) -> DataFrame:
             for row_count, name, data_type, nulls, amount in columns.collect()
         ]
 
-    entries = [entry for schema in (SILVER, GOLD) for entry in spark.catalog.listTables(schema) if not entry.isTemporary]
-    measured = side_by_side(spark, measure, entries)
+    entries = [entry for schema in (SILVER, GOLD) for entry in spark.catalog.listTables(schema)]
+    measured = side_by_side(spark, measure, (entry for entry in entries if not entry.isTemporary))
     return constant_rows(spark, _DICTIONARY_COLUMNS, [column for columns in measured for column in columns])
 
 

@@ -74,13 +74,14 @@ def test_tampering_with_february_is_traced_to_its_units(company, name, table, co
     day = "event_date" if table is FCT_SUBSCRIPTION_EVENTS else "month"
     tampered = assign(company.frame(table), **{column: f"{column} + if(month({day}) = 2, {error}, 0)"})
     units = assertion.compare(*(tampered if each is table else company.frame(each) for each in assertion.tables))
-    assert [month.month for (month,) in tuples(units.where("fails AND month > '2026-01-01'"), "month")] == failing_months
+    failing = tuples(units.where("fails AND month > '2026-01-01'"), "month")
+    assert [month.month for (month,) in failing] == failing_months
 
 
 def test_stored_tables_are_compared_as_they_are_stored(spark, company, tmp_path):
     warehouse = Warehouse(spark, "no source is read", str(tmp_path))
     for table in COMPARED:
-        rows = company.frame(table)
-        warehouse.store.replace(table.name, rows.where("customer_id = 'C1'") if table is MART_CUSTOMER_COLLECTIONS else rows)
+        kept = "customer_id = 'C1'" if table is MART_CUSTOMER_COLLECTIONS else "true"
+        warehouse.store.replace(table.name, company.frame(table).where(kept))
     failed = run_assertions(warehouse).where("status = 'FAIL' AND assertion <> 'state_event_tieout'")
-    assert tuples(failed, "assertion period") == [("executive_collections", "2026-03"), ("executive_collections", "2026-06")]
+    assert tuples(failed, "assertion period") == [("executive_collections", f"2026-0{month}") for month in (3, 6)]

@@ -61,7 +61,8 @@ def test_every_document_gets_the_first_status_that_fits(warehouse_of):
     warehouse = warehouse_of(
         gl_journal_lines=lines + lines[:1],
         billing_invoices=records(
-            "invoice_id total_* is_defect_flag", ("I1", "100", "0"), ("I2", "0", "1"), ("I3", "70", "0"), ("I4", "50", "")
+            "invoice_id total_* is_defect_flag",
+            *[("I1", "100", "0"), ("I2", "0", "1"), ("I3", "70", "0"), ("I4", "50", "")],
         ),
         billing_payments=records("payment_id payment_amount_*", ("I1", "30"), ("I1", "30")),
         vendor_invoices=records("vendor_invoice_id total_*", ("V1", "12")),
@@ -92,7 +93,8 @@ def test_an_invoice_is_a_duplicate_only_with_the_same_lines_equally_often(wareho
         "I7": [("S1", "10")],
         "I8": [("S1", "10")],
     }
-    lines = records("invoice_id subscription_id line_amount_*", *((key, *line) for key in contents for line in contents[key]))
+    items = ((key, *line) for key in contents for line in contents[key])
+    lines = records("invoice_id subscription_id line_amount_*", *items)
     invoices = records(
         "invoice_id invoice_date", *((key, "2026-01-01" if key < "I7" else None) for key in contents), total_gbp="1"
     )
@@ -110,10 +112,11 @@ def test_billing_after_churn_goes_by_the_latest_clean_event_of_an_earlier_day(wa
         subscription_id="S1",
     )
     days = range(1, 6)
+    lines = records("invoice_line_id invoice_id", *((f"L{n}", f"I{n}") for n in days), subscription_id="S1")
     warehouse = warehouse_of(
         subscription_events=numbered("event_id", events),
         billing_invoices=records("invoice_id invoice_date", *((f"I{n}", f"2026-1-{n}") for n in days), total_gbp="1"),
-        billing_invoice_lines=records("invoice_line_id invoice_id", *((f"L{n}", f"I{n}") for n in days), subscription_id="S1"),
+        billing_invoice_lines=lines,
     )
     assert tuples(warehouse.frame(BILLING_AUDIT), "invoice_id finding") == [
         ("I3", "INVOICE_AFTER_CHURN"),
@@ -171,5 +174,5 @@ def test_opposite_errors_in_the_schedule_do_not_cancel_unseen(warehouse_of):
 def test_the_unassigned_day_takes_the_rows_that_no_other_can(warehouse_of):
     days = ["2017-12-31", "2018-01-01", "2027-12-31", "2028-01-01", "2026-02-30", None]
     payments = numbered("payment_id", records("payment_date", *([day] for day in days)))
-    calendar = warehouse_of(billing_payments=payments * 2).publish(FISCAL_CALENDAR)
-    assert tuples(calendar.where("payment_rows > 0"), "date_key payment_rows") == [(-1, 4), (20180101, 1), (20271231, 1)]
+    used = warehouse_of(billing_payments=payments * 2).publish(FISCAL_CALENDAR).where("payment_rows > 0")
+    assert tuples(used, "date_key payment_rows") == [(-1, 4), (20180101, 1), (20271231, 1)]
