@@ -12,7 +12,9 @@ import numpy as np
 
 from tallyhouse.llm.voters import Voter
 
-_ROUNDS = 50
+# The fit ends when no posterior moves by more than this. Without known labels that can take hundreds of rounds.
+_TOLERANCE = 1e-5
+_MOST_ROUNDS = 2000
 
 # What is assumed before any evidence: how often a voter fires when it is wrong and when it is right.
 _PRIOR_RATES = (0.01, 0.5)
@@ -96,8 +98,10 @@ def fit_label_model(voters: Sequence[Voter], tally: Sequence[tuple[int, float |
     fired = _unpack(ballots, len(voters))
     margin = fired @ np.array([1 if voter.says_toxic else -1 for voter in voters])
     toxic = 1 / (1 + np.exp(1.5 - 1.5 * margin)) * (margin > 0)
-    for _ in range(_ROUNDS):
-        toxic = np.where(is_known, known, toxic)
-        model = _maximise(voters, fired, counts * np.stack([1 - toxic, toxic]))
-        toxic = model.posterior(ballots)
+    for _ in range(_MOST_ROUNDS):
+        labels = np.where(is_known, known, toxic)
+        model = _maximise(voters, fired, counts * np.stack([1 - labels, labels]))
+        earlier, toxic = toxic, model.posterior(ballots)
+        if np.abs(toxic - earlier).max(initial=0) < _TOLERANCE:
+            break
     return model

@@ -1,4 +1,4 @@
-"""A sparse linear classifier over words, word stems and pooled lexicon hits, trained on soft labels."""
+"""A sparse linear classifier over words, parts of words and pooled lexicon hits, trained on soft labels."""
 
 import math
 from collections.abc import Mapping
@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import literal
-from tallyhouse.llm.voters import Panel
+from tallyhouse.llm.voters import UNSPACED, Panel
 from tallyhouse.llm.workers import over_texts
 from tallyhouse.operators.frames import summarise, with_overall
 from tallyhouse.sources.scratch import materialise
 
-MAX_TERMS = 2000
-
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
-_LONGEST_TERM = 40
+
+# A longer run of letters, or one in an unspaced script, is not one word. It is taken as its n-grams of these lengths.
+_LONGEST_WORD = 40
+_GRAM_LENGTHS = (2, 3, 4, 5)
 
 # The log-likelihood ratio that a term needs. About one in 30,000 unrelated terms reaches it by chance.
 _LEAST_EVIDENCE = 8.0
@@ -31,13 +32,24 @@ _RIDGE_PENALTY = 0.02
 _MASKED_WEIGHT = 0.1
 
 
-def telling_terms(examples: DataFrame) -> list[str]:
-    """Up to ``MAX_TERMS`` words and stems that lean most clearly to the examples with a high ``target``."""
-    words = examples.selectExpr(
-        "example", "target", f"explode(array_distinct(split(lower(text), {literal(r'\P{L}+')}))) AS word"
+def _distinct_words(examples: DataFrame) -> DataFrame:
+    """Each example's words, and between stars the n-grams of its runs that are no words."""
+    not_a_word = literal(rf"(?<!\p{{L}})(?=\p{{L}}{{{_LONGEST_WORD + 1}}}|\p{{L}}*?{UNSPACED})\p{{L}}++")
+    runs = examples.selectExpr("example", "target", "lower(text) AS text").selectExpr(
+        "*", f"explode(array(array_join(regexp_extract_all(text, {not_a_word}, 0), ' '))) AS runs"
     )
+    words = f"split(if(runs = '', text, regexp_replace(text, {not_a_word}, '')), {literal(r'\P{L}+')})"
+    grams = (
+        f"transform(regexp_extract_all(runs, '(?=([^ ]{{{length}}})).'), gram -> '*' || gram || '*')"
+        for length in _GRAM_LENGTHS
+    )
+    return runs.selectExpr("example", "target", f"explode(array_distinct(concat({words}, {', '.join(grams)}))) AS word")
+
+
+def telling_terms(examples: DataFrame) -> list[str]:
+    """All the words, stems and n-grams that clearly lean to the examples with a high ``target``."""
     vocabulary = summarise(
-        words.where(f"length(word) BETWEEN 2 AND {_LONGEST_TERM}"),
+        _distinct_words(examples).where("length(word) > 1"),
         "word",
         "sum(cast(target AS decimal(7,6))) AS toxic",
         "count(*) AS uses",
@@ -45,7 +57,10 @@ def telling_terms(examples: DataFrame) -> list[str]:
         "max(example) AS last",
     )
     vocabulary = materialise(vocabulary, "vocabulary")
-    stems = ", ".join(f"if(length(word) >= {length}, left(word, {length}) || '*', NULL)" for length in _STEM_LENGTHS)
+    stems = ", ".join(
+        f"if(length(word) >= {length} AND word NOT LIKE '*%', left(word, {length}) || '*', NULL)"
+        for length in _STEM_LENGTHS
+    )
     terms = summarise(
         vocabulary.selectExpr("*", f"explode(array(word, {stems})) AS term").where("term IS NOT NULL"),
         "term",
@@ -59,16 +74,22 @@ def telling_terms(examples: DataFrame) -> list[str]:
     divergence = """share * ln(try_divide(share, usual))
         + coalesce((1 - share) * ln(try_divide(1 - share, 1 - usual)), 0)"""
     scored = leaning.selectExpr("term", f"uses * ({divergence}) AS evidence").where(f"evidence >= {_LEAST_EVIDENCE}")
-    return _most_specific(dict(scored.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).collect()))
+    return _most_specific(dict(scored.collect()))
+
+
+def _broader(term: str) -> list[str]:
+    if term.startswith("*"):
+        return [f"*{term[2:]}", f"{term[:-2]}*"]
+    return [term.rstrip("*")[:length] + "*" for length in _STEM_LENGTHS]
 
 
 def _most_specific(evidence: Mapping[str, float]) -> list[str]:
-    """Leave out each stem that tells no more than one narrower term, as it would also fit harmless words."""
+    """Leave out each term that tells no more than one narrower term, as it would also fit harmless words."""
     needless = {
-        stem
+        broader
         for term, strength in evidence.items()
-        for stem in (term.rstrip("*")[:length] + "*" for length in _STEM_LENGTHS)
-        if stem != term and evidence.get(stem, 0) <= 1.05 * strength
+        for broader in _broader(term)
+        if broader != term and evidence.get(broader, 0) <= 1.05 * strength
     }
     return [term for term in evidence if term not in needless]
 
@@ -156,7 +177,7 @@ def fit_classifier(panel: Panel, examples: DataFrame) -> TermClassifier:
     # One clean example without features makes sure that, for lack of any evidence, text is clean.
     targets = np.append(targets, 0)
     count, intercept = len(targets), 2 * len(panel.measures)
-    is_new = np.array([False] * len(panel.pooled) + list(map(panel.is_new, panel.terms)))[columns // 2]
+    is_new = np.array(panel.new_measures())[columns // 2]
     shown_again, masked_rows = np.unique(rows[is_new], return_inverse=True)
     everyone = np.arange(count + len(shown_again))
     design = _Design(

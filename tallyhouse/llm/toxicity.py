@@ -98,7 +98,8 @@ def train_toxicity_model(
     """Train on the texts of ``docs``. ``labels``, of ``doc_id`` and ``toxic`` (0 or 1), may cover any or none.
 
     The votes of all documents are counted. Lexicons are induced from at most ``max_examples`` labelled documents, and
-    the classifier is fitted on at most as many with posterior labels; both are drawn by a hash of the id.
+    the classifier is fitted on at most as many with posterior labels; both are drawn by a hash of the id. Given labels
+    act through those lexicons and through the label model, and never reach the classifier themselves.
 
     Labels that are null, or whose id is null or unknown, are ignored. Where labels contradict each other, toxic wins.
     A null text is empty, and further columns are ignored. An empty table gives a model that finds everything clean.
@@ -118,7 +119,7 @@ def train_toxicity_model(
 
     posterior = over_texts(docs.sparkSession, partial(_posterior, panel, label_model), F.col("text"), "double")
     drawn = _draw_examples(texts, everyone, max_examples)
-    examples = materialise(drawn.withColumn("target", F.coalesce("toxic", posterior)), "examples")
+    examples = materialise(drawn.withColumn("target", posterior), "examples")
     classifier = fit_classifier(Panel(panel.lexicons, patterns, telling_terms(examples)), examples)
     return ToxicityModel(label_model, classifier)
 

@@ -1,5 +1,6 @@
 """The weak voters on toxicity: lexicons and patterns, and the rules that turn their hits into votes."""
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from ahocorasick import Automaton
 
-# English words of abuse, by kind. A star at the end stands for any ending.
+# English words of abuse, by kind. A star at either end of a term stands for any letters there.
 SEED_LEXICONS = {
     "name calling": "clown clowns cretin* dimwit* dumbass* idiot* imbecile* jackass* loser* moron* nitwit*".split(),
     "contempt": "brainless despicable disgusting pathetic repulsive stupid vile worthless".split(),
@@ -25,6 +26,10 @@ PATTERNS = {
     "masked profanity": r"\b(?:f[*#@]{1,3}c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole)",
 }
 
+# The scripts that put no spaces between words: Thai to Myanmar, Khmer, the kana and the Han ideographs.
+UNSPACED = "[\u0e00-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+_IS_UNSPACED = re.compile(UNSPACED).search
+
 # The measure that counts every word in any lexicon and every match of any pattern.
 ANY_ABUSE = "any abuse"
 
@@ -44,8 +49,10 @@ class Voter(NamedTuple):
     says_toxic: bool = True
 
 
-def _covers(term: str, other: str) -> bool:
-    return other.startswith(term[:-1]) if term.endswith("*") else term == other
+def _is_within_word(text: str, offset: int) -> bool:
+    """Whether one word runs across the offset. In an unspaced script a word may start or end anywhere."""
+    pair = text[offset - 1 : offset + 1] if 0 < offset < len(text) else ""
+    return pair.isalpha() and not _IS_UNSPACED(pair)
 
 
 class Panel:
@@ -62,29 +69,32 @@ class Panel:
         self.terms = sorted({*more_terms, *(term for terms in lexicons.values() for term in terms)})
         self.measures = [*self.pooled, *self.terms]
         self.voters = [*map(Voter, [*lexicons, *patterns, *_OVERALL_VOTERS]), Voter("no abuse", says_toxic=False)]
-        entries = defaultdict(list)
+        entries, members = defaultdict(list), list(map(set, lexicons.values()))
         for measure, term in enumerate(self.terms, len(self.pooled)):
-            pools = [number for number, terms in enumerate(lexicons.values()) if term in terms]
+            pools = [number for number, terms in enumerate(members) if term in terms]
             counted = (measure, *pools, len(self.pooled) - 1) if pools else (measure,)
-            entries[term.rstrip("*")].append((term.endswith("*"), counted))
+            entries[term.strip("*")].append((term.startswith("*"), term.endswith("*"), counted))
         self._automaton = Automaton()
         for letters, readings in entries.items():
             self._automaton.add_word(letters, (len(letters), readings))
         self._automaton.make_automaton()
 
-    def is_new(self, term: str) -> bool:
-        """Whether the term fits no word that any lexicon fits."""
-        known = (other for terms in self.lexicons.values() for other in terms)
-        return not any(_covers(term, other) or _covers(other, term) for other in known)
+    def new_measures(self) -> list[bool]:
+        """For each measure, whether it is a term that fits no word of any lexicon, and that no lexicon fits."""
+        known = (term.strip("*") for terms in self.lexicons.values() for term in terms)
+        fitting, any_abuse = self._count_words(" ".join(known)), len(self.pooled) - 1
+        return [
+            measure > any_abuse and not (fitting[measure] or self._count_words(name.strip("*"))[any_abuse])
+            for measure, name in enumerate(self.measures)
+        ]
 
     def _count_words(self, text: str) -> Counter:
         hits = set()
         for last, (length, readings) in self._automaton.iter(text) if self.terms else ():
             start = last - length + 1
-            if start and text[start - 1].isalpha():
-                continue
-            for is_stem, measures in readings:
-                if is_stem or not text[last + 1 : last + 2].isalpha():
+            starts_word = not _is_within_word(text, start)
+            for any_start, any_end, measures in readings:
+                if (any_start or starts_word) and (any_end or not _is_within_word(text, last + 1)):
                     hits.update((measure, start) for measure in measures)
         return Counter(measure for measure, _ in hits)
 

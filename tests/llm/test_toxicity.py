@@ -1,11 +1,13 @@
 """The insults and the slang in this file are made up for the tests."""
 
 import random
+from itertools import batched, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
-from tallyhouse.llm.label_model import fit_label_model
+from tallyhouse.llm.label_model import LabelModel, fit_label_model
 from tallyhouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tallyhouse.llm.voters import ANY_ABUSE, PATTERNS, SEED_LEXICONS, Panel, Voter
 from tests.llm.support import LONG_TEXT, ODD_ROWS, frame, nulls_first, plan_of, prose
@@ -37,6 +39,12 @@ def test_terms_match_whole_words_and_stems_in_any_case():
     assert named == {"dolt": 1, "dolt*": 2, "oaf": 1, "mild": 3, "order": 1, ANY_ABUSE: 4}
 
 
+def test_terms_need_no_spaces_around_them_in_scripts_that_have_none():
+    panel = Panel({"insults": ["笨蛋", "oaf", "*dolt*"]}, {})
+    counts = panel.count(["你是笨蛋吗", "你是oaf吗", "你是loaf吗", "whatadoltyouare"])
+    assert [hits[panel.measures.index("insults")] for hits in counts] == [1, 1, 0, 1]
+
+
 @pytest.mark.parametrize(
     ("text", "voters"),
     [
@@ -68,6 +76,54 @@ def test_the_label_model_finds_accuracies_and_a_copycat_without_any_labels():
     assert echo < 0.1 and agreement > 0.9
 
 
+def test_the_posterior_equals_counting_every_ballot_of_a_known_process():
+    def chance_of(toxic: int, fired: tuple[int, ...]) -> float:
+        rates = [(0.02, 0.7), (0.05, 0.6), (0.01, 0.5), (0.2, 0.6), (0.9, 0.95) if fired[3] else (0.01, 0.1)]
+        return (0.8, 0.2)[toxic] * np.prod([rate[toxic] if on else 1 - rate[toxic] for rate, on in zip(rates, fired)])
+
+    joint = np.array([[chance_of(toxic, fired[::-1]) for toxic in (0, 1)] for fired in product((0, 1), repeat=5)])
+    tally = [(ballot, None, round(10**8 * chances.sum())) for ballot, chances in enumerate(joint)]
+    model = fit_label_model([Voter(name) for name in "abcde"], tally)
+    assert model.posterior(range(32)) == pytest.approx(joint[:, 1] / joint.sum(axis=1), abs=0.02)
+
+
+def test_the_classifier_learns_from_the_posterior_alone(spark, monkeypatch):
+    def fit_a_broken_model(voters, tally) -> LabelModel:
+        model = fit_label_model(voters, tally)
+        model.rates[1] = model.rates[0]
+        return model
+
+    monkeypatch.setattr("tallyhouse.llm.toxicity.fit_label_model", fit_a_broken_model)
+    labels = frame(spark, [(number, int(number % 5 == 0)) for number in range(600)], LABELS)
+    assert train_toxicity_model(frame(spark, corpus(SLANG, seed=2)), labels).classifier([" ".join(SLANG)]) < 0.5
+
+
+def test_a_thousand_equally_telling_insults_are_all_learned(spark):
+    chance = random.Random(7)
+    insults = ["".join(chance.choices(ascii_lowercase, k=9)) for _ in range(1000)]
+    abuse = [" ".join(dealt) for _ in range(6) for dealt in batched(chance.sample(insults, 1000), 4)]
+    docs = list(enumerate(f"{prose(chance, 30)} {words}" for words in abuse + [""] * 7000))
+    labels = [(number, int(number < len(abuse))) for number, _ in docs]
+    model = train_toxicity_model(frame(spark, docs), frame(spark, labels, LABELS))
+    assert model.classifier([f"bace {insult} dilo " * 4 for insult in insults]).min() > 0.5
+
+
+@pytest.mark.parametrize(
+    ("letters", "insult"),
+    [([chr(0x4E00 + n) for n in range(300)], "笨蛋"), ("bcdfghaeiu", "zorgl")],
+    ids=["Han", "Latin"],
+)
+def test_an_insult_is_learned_from_text_without_spaces(spark, letters, insult):
+    chance = random.Random(8)
+
+    def run_of(middle: str) -> str:
+        return middle.join("".join(chance.choices(letters, k=30)) for _ in range(2))
+
+    docs = [(number, run_of("" if number % 5 else insult)) for number in range(400)]
+    model = train_toxicity_model(frame(spark, docs), frame(spark, [(n, int(n % 5 == 0)) for n, _ in docs], LABELS))
+    assert list(model.classifier([run_of(middle) for middle in [insult, ""] * 20]) > 0.5) == [True, False] * 20
+
+
 def test_without_labels_the_classifier_learns_slang_that_no_voter_knows(spark):
     insulting = corpus(["idiot", "moron", "scum", "stupid"], seed=0)
     docs = [(number, f"{text} {more}") for (number, text), (_, more) in zip(insulting, corpus(SLANG, seed=1))]
