@@ -65,7 +65,7 @@ WEAK = (
 )
 
 # An empty line, or a [section] heading as in configuration files, starts a new scope.
-_BREAK = Detector("break", SCOPE_BREAK, r"(\n)(?=[\x20\t\r]*+(?:\n|\[[^\]\n]{1,200}\]))", ("\n",))
+_BREAK = Detector("break", SCOPE_BREAK, r"(\n)(?=[\x20\t\r]*+(?:\n|\[[^\]\n]++\]))", ("\n",))
 
 _DETECTORS = (*STRONG, *WEAK, _BREAK)
 

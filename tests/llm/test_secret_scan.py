@@ -98,3 +98,8 @@ def test_rows_that_share_an_id_do_not_complete_each_other(spark):
 
 def test_an_empty_table_gives_no_rows(no_docs):
     assert scan_secrets(no_docs).collect() == []
+
+
+def test_a_section_heading_of_any_length_starts_a_scope(spark):
+    parted, joined = spans_of(spark, [f"user=anna\n[{'x' * 10_000}{end}\npwd=abc" for end in "])"], reach=20_000)
+    assert parted == [] and len(joined) == 2
