@@ -18,14 +18,15 @@ _SPACE_MARK = "▁"
 _WORD = re.compile(r" *+[^ ]+| +")
 
 _PART_LENGTH = 2**17
+_WINDOW = 2**13
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 32
 
 _PROBE = "Unbelievably,  the naïve encyclopaedist's 12,345 counterexamples\n\tweren't peer-reviewed \U0001f9ee"
 
 
-def count_merges(word: str, ranks: Mapping[str, int]) -> int:
-    """How often two neighbouring symbols merge, if the pair of lowest rank always goes first, leftmost on a tie.
+def _merge(word: str, ranks: Mapping[str, int]) -> tuple[int, list[int]]:
+    """The number of merges, and for the offset at which each final symbol starts, the one at which it ends.
 
     Symbols are a doubly linked list over their start offsets. The heap holds ``(rank, start, end)`` of each pair,
     and an entry is skipped when it no longer spans exactly two symbols. This takes O(n log n) for any word.
@@ -46,6 +47,28 @@ def count_merges(word: str, ranks: Mapping[str, int]) -> int:
             heappush(heap, (rank, preceding[start], end))
         if end < size and (rank := rank_of(word[start : following[end]])):
             heappush(heap, (rank, start, following[end]))
+    return merges, following
+
+
+def count_merges(word: str, ranks: Mapping[str, int], window: int = _WINDOW) -> int:
+    """How often two neighbouring symbols merge, if the pair of lowest rank always goes first, leftmost on a tie.
+
+    A long word is merged a window at a time, so that memory does not grow with it. Each window is cut between two of
+    its final symbols, some way before its end. Such a cut changes nothing if the symbols on either side of it also stay
+    apart when they are merged alone. Should they not, the count starts again with wider windows.
+    """
+    if len(word) <= window:
+        return _merge(word, ranks)[0]
+    merges, start, last = 0, 0, ""
+    while part := word[start : start + window]:
+        _, ends = _merge(part, ranks)
+        if last and _merge(last + part[: ends[0]], ranks)[1][0] != len(last):
+            return count_merges(word, ranks, 2 * window)
+        cut = 0
+        while cut < min(len(part), window - window // 16):
+            last = part[cut : ends[cut]]
+            merges, cut = merges + len(last) - 1, ends[cut]
+        start += cut
     return merges
 
 

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,6 +43,24 @@ def test_very_long_runs(text):
     assert COUNTER([text]) == [len(LIBRARY.encode(text))]
 
 
+@settings(max_examples=1000, deadline=None, database=None)
+@given(
+    word=st.text("ab", min_size=10, max_size=60),
+    ranks=st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(1, 6), min_size=4),
+    window=st.integers(1, 20),
+)
+def test_merging_in_windows_changes_no_count(word, ranks, window):
+    assert count_merges(word, ranks, window) == count_merges(word, ranks)
+
+
+@pytest.mark.parametrize("letters", ["a", "ACGT", "etaoinshr"])
+def test_a_run_without_spaces_is_never_held_in_one_heap(monkeypatch, letters):
+    sizes, merge = [], token_counts._merge
+    monkeypatch.setattr(token_counts, "_merge", lambda word, ranks: sizes.append(len(word)) or merge(word, ranks))
+    text = "".join(random.Random(1).choices(letters, k=300_000))
+    assert COUNTER([text]) == [len(LIBRARY.encode(text))] and max(sizes) < 10_000
+
+
 def test_forgetting_words_changes_no_count(monkeypatch):
     monkeypatch.setattr(token_counts, "_REMEMBERED_WORDS", 100)
     texts = [row["text"] for row in sample_rows("documents")]
