@@ -5,7 +5,7 @@ The rules are those by which a cache freshens a stored response on a 304 (RFC 91
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import first_fit, holds, one_of
+from tallyhouse.functions.sql import first_fit, holds, literal, one_of
 from tallyhouse.llm.warc import header, with_canonical_url
 from tallyhouse.operators.frames import assign, filter_here
 from tallyhouse.operators.joins import salted_lookup
@@ -49,6 +49,19 @@ def _latest_earlier_responses(captures: DataFrame) -> DataFrame:
     return with_preceding(captures, "url", order, stored=("max", stored)).where("NOT is_full")
 
 
+def _instant(http_date: str) -> str:
+    """SQL: the time that a date in any of HTTP's three formats stands for, or null."""
+    rewrites = {
+        r"^\w+ (\w+) +(\d+) (\S+) (\d+)$": "$2 $1 $4 $3",
+        r"^\w+, (\d+)[ -](\w+)[ -](\d+) (\S+) GMT$": "$1 $2 $3 $4",
+        r" ([7-9]\d) ": " 19$1 ",
+        r" (\d\d) ": " 20$1 ",
+    }
+    for pattern, replacement in rewrites.items():
+        http_date = f"regexp_replace({http_date}, {literal(pattern)}, {literal(replacement)})"
+    return f"try_to_timestamp({http_date} || 'Z', 'd MMM yyyy HH:mm:ssX')"
+
+
 def _with_outcomes(revisits: DataFrame) -> DataFrame:
     """Entity tags decide where both sides have one, and modification dates otherwise."""
     validator = first_fit(
@@ -59,11 +72,14 @@ def _with_outcomes(revisits: DataFrame) -> DataFrame:
         }
     )
     # A weak tag confirms a stored tag of either strength, and a strong one only a strong one.
-    agrees = """CASE validator WHEN 'etag' THEN etag IN (stored.etag, 'W/' || stored.etag)
-        WHEN 'last-modified' THEN last_modified = stored.last_modified ELSE validator <=> 'none' END"""
+    agrees = f"""CASE validator WHEN 'etag' THEN etag IN (stored.etag, 'W/' || stored.etag)
+        WHEN 'last-modified' THEN last_modified = stored.last_modified
+            OR {_instant("last_modified")} = {_instant("stored.last_modified")}
+        ELSE validator <=> 'none' END"""
     outcomes = {
         "unusable": "url = '' OR captured_at IS NULL",
         "no_earlier_response": "stored IS NULL",
+        "unvalidated": "validator = 'none' AND coalesce(stored.etag, stored.last_modified) IS NOT NULL",
         "resolved": agrees,
     }
     return assign(assign(revisits, validator=validator), outcome=first_fit(outcomes, "validator_mismatch"))
@@ -85,14 +101,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     ``records`` has the columns of :func:`tallyhouse.llm.warc.parse_records`. A revisit is matched by canonical URL to
     the latest complete 200 response captured strictly before it, the greatest record id winning a tie. It is resolved
-    if their validators agree, or if it carries none. An older response is never tried instead. Matching moves only
+    if their validators agree, or if neither has any. An older response is never tried instead. Matching moves only
     metadata; the payloads are shuffled once, to meet their revisits.
 
     Returns one row per revisit: ``record_id``, ``url``, ``captured_at``, ``outcome``, ``validator``, ``response_id``,
     ``response_captured_at``, and if resolved ``headers`` and ``payload``, of any size. The outcome is ``resolved``,
-    ``validator_mismatch``, ``no_earlier_response``, or ``unusable`` without a URL or a time. A response without these
-    or with a null payload is no candidate, and null headers are none. Repeated revisits each get a row, and repeated
-    responses add none. Further columns are ignored, and an empty table gives no rows.
+    ``validator_mismatch``, ``unvalidated`` if only the response has validators, ``no_earlier_response``, or
+    ``unusable`` without a URL or a time. A response without these or with a null payload is no candidate, and null
+    headers are none. Repeated revisits each get a row, and repeated responses add none. Further columns are ignored,
+    and an empty table gives no rows.
     """
     relevant = records.selectExpr(
         "record_id",

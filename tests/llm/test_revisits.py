@@ -14,6 +14,7 @@ from tests.support import rows_of, tuples
 RECORDS = """record_id string, warc_type string, target_uri string, captured_at timestamp, profile string,
     is_truncated boolean, status int, headers array<struct<name: string, value: string>>, payload binary"""
 PROFILES = "http://netpreserve.org/warc/1.1/revisit/"
+LARGE_PAYLOAD = random.Random(0).randbytes(20_000_000)
 
 
 def day(number: int | None) -> datetime | None:
@@ -100,6 +101,27 @@ CASES = {
         revisit("by date", "f", 2, Last_Modified="Mon"),
         ("resolved", "last-modified", "dated", b"body"),
     ),
+    "one instant in two old formats": (
+        [response("asctime", "k", 1, Last_Modified="Sun Nov  6 08:49:37 1994")],
+        revisit("one instant in two old formats", "k", 2, Last_Modified="Sunday, 06-Nov-94 08:49:37 GMT"),
+        ("resolved", "last-modified", "asctime", b"body"),
+    ),
+    "a large payload and a short year": (
+        [response("large", "l", 1, LARGE_PAYLOAD, Last_Modified="Sat, 25 Jan 2025 00:00:00 GMT")],
+        revisit("a large payload and a short year", "l", 2, Last_Modified="Saturday, 25-Jan-25 00:00:00 GMT"),
+        ("resolved", "last-modified", "large", LARGE_PAYLOAD),
+    ),
+    "a second apart": (
+        [],
+        revisit("a second apart", "l", 2, Last_Modified="Sat Jan 25 00:00:01 2025"),
+        ("validator_mismatch", "last-modified", "large", None),
+    ),
+    "an unreadable date": (
+        [],
+        revisit("an unreadable date", "l", 2, Last_Modified="Sat, 99 Jan 2025 00:00:00 GMT"),
+        ("validator_mismatch", "last-modified", "large", None),
+    ),
+    "nothing confirmed": ([], revisit("nothing confirmed", "f", 2), ("unvalidated", "none", "dated", None)),
     "nothing to compare with": (
         [response("bare", "g", 1)],
         revisit("nothing to compare with", "g", 2, ETag='"1"'),
