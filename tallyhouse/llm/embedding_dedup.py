@@ -6,7 +6,8 @@ Only a small sketch of each vector goes to every table. The vector follows where
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache, partial
 from itertools import groupby, pairwise
 from typing import NamedTuple
@@ -28,7 +29,13 @@ from tallyhouse.sources.scratch import materialise
 BLOCK_ROWS = 1024
 
 _LEAST_PROJECTIONS = 8
-_UNRELATED_PER_BUCKET = 256
+_MOST_PROJECTIONS = 96
+
+# Sending a vector to one more table takes about as long as comparing its sketch with so many others.
+_COMPARISONS_PER_ENTRY = 512
+
+# The hash tables are tuned on the pairs of at most so many vectors. They then take all vectors.
+TUNING_SAMPLE = 512
 
 _BUCKET = "hash_table, bucket"
 _TILE = ["hash_table", "bucket", "dimensions", "low_block", "high_block"]
@@ -54,13 +61,27 @@ class Hashing(NamedTuple):
     seed: int = 0
 
     @classmethod
-    def tuned(cls, vectors: int, threshold: float, recall: float, width: float = 2.0) -> "Hashing":
-        """Enough projections to keep buckets small among so many vectors, and enough tables to reach the recall."""
-        unrelated, related = (collision_chance(math.sqrt(2 - 2 * cosine), width) for cosine in (0, threshold))
-        needed = math.log(_UNRELATED_PER_BUCKET / max(vectors, 1), unrelated)
-        projections = max(_LEAST_PROJECTIONS, math.ceil(needed))
-        missed = 1 - related**projections
-        return cls(math.ceil(math.log(1 - recall, missed)) if missed else 1, projections, width)
+    def tuned(
+        cls, vectors: int, threshold: float, recall: float, background: Mapping[float, float] | None = None
+    ) -> "Hashing":
+        """Of all hashings that reach the recall at the threshold, the one with the least work among so many vectors.
+
+        ``background`` gives the shares of all pairs that are unrelated and have each cosine. By default all have 0.
+        """
+
+        def reaching_recall(projections: int) -> Hashing:
+            found = cls(1, projections).collisions({threshold: 1})
+            return cls(math.ceil(math.log1p(-recall) / math.log1p(-found)) if found < 1 else 1, projections)
+
+        def work(hashing: Hashing) -> float:
+            return hashing.tables * _COMPARISONS_PER_ENTRY + vectors * hashing.collisions(background or {0: 1})
+
+        return min(map(reaching_recall, range(_LEAST_PROJECTIONS, _MOST_PROJECTIONS + 1)), key=work)
+
+    def collisions(self, shares: Mapping[float, float]) -> float:
+        """In how many tables a pair is expected to meet, if it has each of some cosines with the given chance."""
+        chances = (collision_chance(math.sqrt(2 - 2 * cosine), self.width) for cosine in shares)
+        return self.tables * sum(share * chance**self.projections for share, chance in zip(shares.values(), chances))
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """Each unit vector's bucket in each table, as a 32-bit hash of its quantised projections."""
@@ -95,6 +116,24 @@ def _units(embeddings: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def measure_background(sample: pa.Array, threshold: float) -> dict[float, float]:
+    """The share of the sample's pairs at each cosine, to two places, below the threshold.
+
+    Embeddings of text often share a direction. Unrelated ones then collide far more often than random vectors do.
+    """
+    lengths, shares = sample.value_lengths().to_numpy(), Counter()
+    for length in np.unique(lengths):
+        units = _units(sample.filter(lengths == length))
+        cosines = (units @ units.T)[np.triu_indices(len(units), 1)]
+        shares.update(cosines[cosines < threshold].round(2).tolist())
+    return {cosine: pairs / math.comb(len(sample), 2) for cosine, pairs in sorted(shares.items())}
+
+
+def _tune(vectors: DataFrame, threshold: float, recall: float, sample_size: int) -> Hashing:
+    sample = vectors.orderBy("content").limit(sample_size).select("embedding").toArrow()["embedding"].combine_chunks()
+    return Hashing.tuned(vectors.count(), threshold, recall, measure_background(sample, threshold))
+
+
 def _hash_vectors(hashing: Hashing, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (batch.slice(start, BLOCK_ROWS) for batch in batches for start in range(0, len(batch), BLOCK_ROWS)):
         lengths = block["dimensions"].to_numpy()
@@ -254,13 +293,15 @@ def find_similar_embeddings(
     recall: float = 0.99,
     hashing: Hashing | None = None,
     block_rows: int = BLOCK_ROWS,
+    tuning_sample: int = TUNING_SAMPLE,
 ) -> DataFrame:
     """Link the vectors whose cosine, in double precision, is at least ``threshold``, and group what the links connect.
 
     No link is below the threshold. Unless ``hashing`` is given, a pair exactly at it is found with the chance
     ``recall`` at any table size, and closer pairs more surely. Equal vectors are hashed once, and a tight crowd is
     linked through its centre. The rest of a crowded bucket is split into tiles for many tasks and compared in full.
-    Pairs are counted there and never become rows.
+    Pairs are counted there and never become rows. The shape of the tables, which decides the work but not the recall,
+    is fitted to ``tuning_sample`` distinct vectors, drawn by their hash.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest
     id reachable) and ``kept`` (the two ids are equal). An ``embedding`` that is null, empty or zero, or holds a null
@@ -277,7 +318,7 @@ def find_similar_embeddings(
     vectors = materialise(
         distinct.selectExpr("*", "size(embedding) AS dimensions", "monotonically_increasing_id() AS node"), "vectors"
     )
-    hashing = hashing or Hashing.tuned(vectors.count(), threshold, recall)
+    hashing = hashing or _tune(vectors, threshold, recall, tuning_sample)
 
     plain = spread(vectors.select("node", "copies", "dimensions", "embedding"), "node")
     schema = ", ".join([*map(" ".join, plain.dtypes), "buckets array<int>", "sketch binary"])

@@ -1,10 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import embedding_dedup
-from tallyhouse.llm.embedding_dedup import Hashing, collision_chance, find_similar_embeddings
+from tallyhouse.llm.embedding_dedup import Hashing, collision_chance, find_similar_embeddings, measure_background
 from tallyhouse.llm.vector_sketch import may_reach, sketch
 from tallyhouse.session import default_settings
 from tests.llm.support import frame, nulls_first, smallest_linked, with_clashing_columns
@@ -33,6 +34,16 @@ def test_tuning_reaches_the_recall_at_the_threshold_for_any_table_size(count):
     assert agree.mean() == pytest.approx(collision_chance(math.sqrt(0.2), 2) ** hashing.projections, rel=0.15)
 
 
+def test_tuning_on_vectors_that_share_a_direction_saves_comparisons_and_keeps_the_recall():
+    random = np.random.default_rng(8)
+    vectors = units(units(random.standard_normal((1000, 64))) + np.eye(64)[0])
+    background = measure_background(pa.array(vectors[:500].tolist() + [[1.0]]), threshold=0.9)
+    assert sum(cosine * share for cosine, share in background.items()) == pytest.approx(0.5, abs=0.02)
+    blind, fitted = (Hashing.tuned(10**7, 0.9, 0.99, assumed) for assumed in (None, background))
+    assert fitted.collisions(background) < blind.collisions(background) / 4
+    assert (fitted.buckets(vectors) == fitted.buckets(at_cosine(vectors, 0.9, random))).any(axis=1).mean() > 0.98
+
+
 def test_a_vector_has_the_same_buckets_alone_and_in_a_batch():
     vectors = units(np.random.default_rng(5).standard_normal((200, 300)))
     # Cells this narrow show any difference in rounding.
