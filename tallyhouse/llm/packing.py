@@ -1,7 +1,8 @@
 """Packing examples into training sequences under three limits at once, by the dot-product heuristic."""
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, count, groupby
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import accumulate, batched, count, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -12,11 +13,13 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm.encoding import ID_TYPE, TextEncoder
 from tallyhouse.llm.workers import decoded, prepare_workers
-from tallyhouse.operators.frames import summarise
+from tallyhouse.operators.frames import assign, summarise
 
 # The pieces that compete for a place at one time. More would pack a little tighter, and take longer.
 WINDOW = 2048
 
+_ROWS_PER_BATCH = 256
+
 
 class Limits(NamedTuple):
     """What one sequence may hold."""
@@ -37,6 +40,10 @@ class _Piece(NamedTuple):
     ids: bytes
 
 
+# Gives the output rows of one sequence, from its id and its pieces.
+_Describe = Callable[[int, list[_Piece]], list[tuple]]
+
+
 def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
     """The items of each bin. ``demands`` has a row per resource and a column per item, and every item fits alone.
 
@@ -73,7 +80,27 @@ def _pieces(batches: Iterable[pa.RecordBatch], encode: TextEncoder, end_id: int,
                 start = end
 
 
-def _sequences(pieces: Iterable[_Piece], limits: Limits, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _offsets(pieces: list[_Piece]) -> Iterator[int]:
+    return accumulate((piece.length for piece in pieces), initial=0)
+
+
+def _piece_rows(sequence_id: int, pieces: list[_Piece]) -> list[tuple]:
+    return [(*piece, sequence_id, offset) for piece, offset in zip(pieces, _offsets(pieces))]
+
+
+def _sequence_row(padding: bytes, sequence_id: int, pieces: list[_Piece]) -> list[tuple]:
+    ids = b"".join(piece.ids for piece in pieces)
+    segments = [
+        (offset, piece.length, piece.loss_tokens, piece.example_id, piece.start)
+        for piece, offset in zip(pieces, _offsets(pieces))
+    ]
+    tokens, doc_ids = sum(piece.length for piece in pieces), [piece.doc_id for piece in pieces]
+    return [(pieces[0].phase, sequence_id, tokens, ids + padding[len(ids) :], doc_ids, segments)]
+
+
+def _sequences(
+    pieces: Iterable[_Piece], limits: Limits, describe: _Describe, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     sequence_ids = None
     for _, phase in groupby(pieces, lambda piece: piece.phase):
         for window in batched(phase, WINDOW):
@@ -82,11 +109,46 @@ def _sequences(pieces: Iterable[_Piece], limits: Limits, schema: pa.Schema) -> I
             demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in window]).T.copy()
             rows = []
             for items, sequence_id in zip(fill_bins(demands, np.array(limits)), sequence_ids):
-                offset = 0
-                for item in items:
-                    rows.append((*window[item], sequence_id, offset))
-                    offset += window[item].length
-            yield pa.record_batch(list(map(list, zip(*rows))), schema)
+                rows += describe(sequence_id, [window[item] for item in items])
+            for some in batched(rows, _ROWS_PER_BATCH):
+                yield pa.record_batch(list(map(list, zip(*some))), schema)
+
+
+def _pack(
+    examples: DataFrame, tokenizer_path: str, end_id: int, limits: Limits, describe: _Describe, columns: str
+) -> DataFrame:
+    if min(limits) < 1:
+        raise ValueError(f"Every limit must be at least 1: {limits}")
+    prepare_workers(examples.sparkSession)
+    encoder = examples.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
+    schema = StructType.fromDDL(columns.format(id=examples.schema["doc_id"].dataType.simpleString()))
+    arrow_schema = to_arrow_schema(schema)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _sequences(_pieces(batches, encoder.value, end_id, limits), limits, describe, arrow_schema)
+
+    return examples.mapInArrow(pack, schema)
+
+
+def _examples(docs: DataFrame, prompt: str, phase: str) -> DataFrame:
+    texts = docs.selectExpr(
+        "doc_id", f"bigint({phase}) AS phase", f"string({prompt}) AS prompt", "string(text) AS text"
+    )
+    # Without a generator below it, Spark would number a table held in memory before dealing it out to tasks.
+    return assign(assign(texts, phase="explode(array(phase))"), example_id="monotonically_increasing_id()")
+
+
+def given_order(docs: DataFrame) -> str:
+    """A ``phase`` that follows the order of sorted rows, whether they come from the sort or from its stored result.
+
+    Spark numbers the files of a sorted table in order, but hands them to tasks by size. For a table that is read as it
+    was stored the phase is therefore the file and the split within it. For anything else it is the task.
+    """
+    is_stored = docs._jdf.queryExecution().analyzed().children().isEmpty() and docs.inputFiles()
+    if not is_stored or "_metadata" in map(str.lower, docs.columns):
+        return "spark_partition_id()"
+    file_number = "coalesce(try_cast(regexp_extract(_metadata.file_name, '^part-([0-9]{1,6})-') AS bigint), 0)"
+    return f"shiftleft({file_number}, 42) + _metadata.file_block_start"
 
 
 def pack_examples(
@@ -110,30 +172,36 @@ def pack_examples(
     null or repeated ids are examples of their own, told apart by ``example_id``, and of equally good pieces the
     earlier goes first. Further columns are ignored, and an empty table gives no rows.
     """
-    if min(limits) < 1:
-        raise ValueError(f"Every limit must be at least 1: {limits}")
-    prepare_workers(docs.sparkSession)
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
-    schema = StructType.fromDDL(
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, phase long, example_id long, doc_tokens long, "
-        "start long, length long, loss_tokens long, ids binary, sequence_id long, offset long"
-    )
-    arrow_schema = to_arrow_schema(schema)
+    columns = """doc_id {id}, phase long, example_id long, doc_tokens long, start long, length long, loss_tokens long,
+        ids binary, sequence_id long, offset long"""
+    return _pack(_examples(docs, prompt, phase), tokenizer_path, end_id, limits, _piece_rows, columns)
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _sequences(_pieces(batches, encoder.value, end_id, limits), limits, arrow_schema)
 
-    examples = docs.selectExpr(
-        "doc_id", f"explode(array(bigint({phase}))) AS phase", f"string({prompt}) AS prompt", "string(text) AS text"
-    )
-    # Without a generator below it, Spark would number a table held in memory before dealing it out to tasks.
-    return examples.selectExpr("*", "monotonically_increasing_id() AS example_id").mapInArrow(pack, schema)
+def pack_into_sequences(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    pad_id: int,
+    limits: Limits = Limits(),
+    prompt: str = "NULL",
+    phase: str = "NULL",
+) -> DataFrame:
+    """Pack as :func:`pack_examples` does, odd rows included, but return what a trainer reads. Nothing is shuffled.
+
+    Returns one row per sequence: ``phase`` and ``sequence_id``, which give the order to train in, ``n_tokens``, ``ids``
+    (little-endian 32-bit, filled up with ``pad_id``), and for its pieces in turn ``doc_ids`` and ``segments``.
+    """
+    columns = """phase long, sequence_id long, n_tokens long, ids binary, doc_ids array<{id}>,
+        segments array<struct<offset: long, length: long, loss_tokens: long, example_id: long, start: long>>"""
+    describe = partial(_sequence_row, np.full(limits.tokens, pad_id, ID_TYPE).tobytes())
+    return _pack(_examples(docs, prompt, phase), tokenizer_path, end_id, limits, describe, columns)
 
 
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
-    """What a trainer reads: per sequence its ``ids``, padded to ``length``, and its ``segments`` in order.
+    """From stored pieces: per sequence its ``ids``, padded to ``length``, and its ``segments`` in order.
 
-    A segment's ``offset`` and ``length`` bound its attention, and its last ``loss_tokens`` bear the loss.
+    A segment's ``offset`` and ``length`` bound its attention, and its last ``loss_tokens`` bear the loss. A null
+    phase or id is kept, each piece must occur once, further columns are ignored, and no pieces give no rows.
     """
     ordered = "sort_array(collect_list(struct(offset, length, loss_tokens, doc_id, ids))) AS pieces"
     padding = f"unhex(repeat('{np.array(pad_id, ID_TYPE).tobytes().hex()}', int({length} - tokens)))"

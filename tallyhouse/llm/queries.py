@@ -13,7 +13,7 @@ from tallyhouse.llm.documents import read_table
 from tallyhouse.llm.embedding_dedup import find_similar_embeddings
 from tallyhouse.llm.exact_dedup import find_exact_duplicates
 from tallyhouse.llm.lexical_search import Bm25, search_documents
-from tallyhouse.llm.packing import Limits, pack_examples
+from tallyhouse.llm.packing import Limits, given_order, pack_examples, pack_into_sequences
 from tallyhouse.llm.secret_scan import STRONG, scan_secrets
 from tallyhouse.llm.sharding import shard_documents
 from tallyhouse.llm.simhash import find_near_duplicates
@@ -25,7 +25,7 @@ COUNTING_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
-END_ID = 1
+END_ID, PAD_ID = 1, 0
 SEQUENCE_LIMITS = Limits(tokens=2048, segments=128, loss_tokens=2048)
 
 # Weights at the start, the middle and the end of training. Their means are 3, 1 and 2.
@@ -69,21 +69,10 @@ def curriculum(docs: DataFrame) -> DataFrame:
     return plan_curriculum(docs, rotating_schedules(docs, SCHEDULES), BUDGET_RATIO, MAX_EPOCHS)
 
 
-def packing_layout(docs: DataFrame, phase: str = "0", tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in the packed sequences, with a checksum in place of its ids."""
-    pieces = pack_examples(docs, _tokenizer(PACKING_TOKENIZER, tokenizer_dir), END_ID, SEQUENCE_LIMITS, phase=phase)
-    return pieces.selectExpr(
-        "doc_id",
-        "start",
-        "length",
-        "crc32(ids) AS ids_crc32",
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-        "loss_tokens",
-        "example_id",
-        "phase",
-    )
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of ``docs`` in padded sequences that follow the order of the rows."""
+    tokenizer = _tokenizer(PACKING_TOKENIZER, tokenizer_dir)
+    return pack_into_sequences(docs, tokenizer, END_ID, PAD_ID, SEQUENCE_LIMITS, phase=given_order(docs))
 
 
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -129,8 +118,19 @@ def embedding_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The layout of all documents in training sequences."""
-    return packing_layout(_texts(spark, corpus_dir), tokenizer_dir=tokenizer_dir).drop("phase")
+    """Where each piece of every document lies in the training sequences, with a checksum in place of its ids."""
+    tokenizer = _tokenizer(PACKING_TOKENIZER, tokenizer_dir)
+    return pack_examples(_texts(spark, corpus_dir), tokenizer, END_ID, SEQUENCE_LIMITS).selectExpr(
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "loss_tokens",
+        "example_id",
+    )
 
 
 def simhash_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:

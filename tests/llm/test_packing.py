@@ -76,6 +76,26 @@ def test_the_dot_product_pairs_complementary_examples():
     assert sorted(map(sorted, fill_bins(demands, np.array([100, 8, 35])))) == [[0, 3], [1, 4], [2]]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(1, 64), st.just(1), st.integers(0, 32)), min_size=1, max_size=30))
+def test_placement_equals_trying_every_item_for_every_place(items):
+    capacity, needs = (64, 4, 32), list(map(sum, zip(*items)))
+    waiting, bins, room = dict(enumerate(items)), [], (0, 0, 0)
+    while waiting:
+        products = {
+            number: sum(need * size * left / whole**3 for need, size, left, whole in zip(needs, item, room, capacity))
+            for number, item in waiting.items()
+            if all(size <= left for size, left in zip(item, room))
+        }
+        if products:
+            bins[-1].append(best := max(products, key=products.get))
+            room = np.subtract(room, waiting.pop(best))
+        else:
+            bins.append([])
+            room = capacity
+    assert list(fill_bins(np.array(items).T, np.array(capacity))) == bins
+
+
 @pytest.mark.parametrize("limits", [Limits(256, 64, 256), Limits(256, 2, 256), Limits(256, 64, 40)])
 def test_instruction_data_keeps_every_limit(spark, limits):
     turns = [row["text"] for row in sample_rows("conversations")]

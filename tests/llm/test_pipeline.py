@@ -1,14 +1,18 @@
 """The documents in this file, insults included, are made up for the tests."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tallyhouse.llm.encoding import ID_TYPE
+from tallyhouse.llm.queries import END_ID, PACKING_TOKENIZER, PAD_ID
 from tallyhouse.session import default_settings
 from tallyhouse.sources.scratch import materialise
-from tests.llm.support import frame, prose
+from tests.llm.support import frame, nulls_first, prose, tokenizer_path
 from tests.support import rows_of, tuples
 
 
@@ -25,6 +29,27 @@ def run_stages(spark, corpus_dir: str) -> dict:
     return results
 
 
+def decode(sequences) -> list[tuple]:
+    """The id and text of each example in the sequences, in the order in which they came."""
+    examples = defaultdict(dict)
+    for sequence in rows_of(sequences):
+        ids = np.frombuffer(sequence["ids"], ID_TYPE).tolist()
+        assert ids[sequence["n_tokens"] :] == [PAD_ID] * (2048 - sequence["n_tokens"])
+        for doc_id, part in zip(sequence["doc_ids"], sequence["segments"], strict=True):
+            own = examples[sequence["phase"], part["example_id"], doc_id]
+            own.update(enumerate(ids[part["offset"] :][: part["length"]], part["start"]))
+    library, texts = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER)), []
+    for (*_, doc_id), own in sorted(examples.items()):
+        *ids, closing = (own[place] for place in range(len(own)))
+        assert closing == END_ID
+        texts.append((doc_id, library.decode(ids)))
+    return texts
+
+
+def in_order(docs) -> list[tuple]:
+    return list(map(tuple, docs.select("doc_id", "text").collect()))
+
+
 @pytest.fixture(scope="module")
 def stages(spark, tmp_path_factory):
     chance = random.Random(1)
@@ -38,7 +63,7 @@ def stages(spark, tmp_path_factory):
 
 
 def test_each_filter_removes_what_was_planted_for_it_and_nothing_else(stages):
-    kept = {name: [doc_id for (doc_id,) in tuples(rows, "doc_id")] for name, rows in stages.items()}
+    kept = {name: [doc_id for (doc_id,) in tuples(rows, "doc_id")] for name, rows in list(stages.items())[:3]}
     assert kept["toxicity"] == [*range(110), *range(200, 205)]
     assert kept["exact_dedup"] == [*range(100), *range(200, 205)]
     assert kept["simhash_near_dedup"] == [*range(100)]
@@ -47,24 +72,28 @@ def test_each_filter_removes_what_was_planted_for_it_and_nothing_else(stages):
 def test_every_draw_of_the_mix_is_packed(stages):
     drawn = Counter(tuples(stages["mixing"], "doc_id"))
     assert set(drawn.values()) == {1, 2}
-    assert Counter(tuples(stages["packing"].where("start = 0"), "doc_id")) == drawn
+    assert sorted(decode(stages["packing"])) == tuples(stages["mixing"], "doc_id text")
 
 
-def test_packing_keeps_the_order_of_a_mix_that_spans_files(spark, stages):
+def test_sequences_decode_to_the_mix_in_its_order_whether_it_was_stored_or_not(spark, stages):
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        mixed = materialise(corpus_pipeline.mix_sources(spark, stages["simhash_near_dedup"], ""), "mixed")
-    by_file = [sorted(tuples(spark.read.parquet(path), "doc_id")) for path in sorted(mixed.inputFiles())]
-    pieces = rows_of(corpus_pipeline.pack_sequences(spark, mixed, "").where("start = 0"))
-    assert len(by_file) > 1
-    for phase, documents in enumerate(by_file):
-        assert sorted((piece["doc_id"],) for piece in pieces if piece["phase"] == phase) == documents
+        mixed = corpus_pipeline.mix_sources(spark, stages["simhash_near_dedup"], "")
+        stored = materialise(mixed, "mixed")
+        assert len(stored.inputFiles()) > 1 and in_order(stored) != in_order(mixed)
+        for docs in (mixed, stored):
+            assert decode(materialise(corpus_pipeline.pack_sequences(spark, docs, ""), "packed")) == in_order(mixed)
+
+
+def test_packing_takes_rows_from_several_sources(spark, stages):
+    joined = stages["toxicity"].join(stages["simhash_near_dedup"].select("doc_id"), "doc_id")
+    assert sorted(decode(corpus_pipeline.pack_sequences(spark, joined, ""))) == tuples(joined, "doc_id text")
 
 
 def test_odd_rows_pass_through_every_stage(spark, odd_docs, tmp_path):
     *filtered, packed = run_stages(spark, write_corpus(spark, tmp_path, odd_docs, [(None, 1), (1, None)])).values()
     assert all(rows.dtypes == odd_docs.dtypes for rows in filtered)
     assert [rows.count() for rows in filtered[:3]] == [14, 9, 7]
-    assert tuples(packed.where("start = 0"), "doc_id") == tuples(filtered[-1], "doc_id") != []
+    assert nulls_first(decode(packed)) == tuples(filtered[-1], "doc_id text") != []
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, no_docs, tmp_path):
