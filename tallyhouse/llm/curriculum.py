@@ -128,6 +128,10 @@ def plan_curriculum(
 
 
 def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The training stream that a plan of ``docs`` describes: a document's whole row for each draw, in order."""
+    """The training stream that a plan of ``docs`` describes: a document's whole row for each draw, in order.
+
+    Ties in position go by id. Rows with null or repeated ids, and repeated rows, each come as often as they were drawn.
+    All columns stay, whatever their names, and an empty table or plan gives no rows.
+    """
     draws = plan.where("draws > 0").select("doc_id", "row_hash", "position")
     return _in_training_order(fetch_documents(docs, draws)).select("document.*")

@@ -81,5 +81,11 @@ def test_each_shard_is_written_as_one_file_in_slot_order(spark, odd_docs, tmp_pa
     assert tuples(spark.read.parquet(str(path)), "doc_id text source") == nulls_first(ODD_ROWS)
 
 
+def test_a_column_named_like_the_shard_folders_is_kept(spark, tmp_path):
+    docs = frame(spark, [(1, "a", "mine")], "doc_id long, text string, _shard string")
+    write_shards(docs, shard_documents(docs, 1), str(tmp_path / "shards"))
+    assert tuples(spark.read.parquet(str(tmp_path / "shards")), "_shard __shard") == [("mine", 0)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert shard_items(spark, [], 4).collect() == []
