@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.llm.curriculum import mix_documents
 from tallyhouse.llm.documents import read_table
 from tallyhouse.llm.exact_dedup import drop_exact_duplicates
-from tallyhouse.llm.queries import curriculum, packing_layout, toxicity_model
+from tallyhouse.llm.queries import curriculum, toxicity_model, training_sequences
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.toxicity import drop_toxic
 from tallyhouse.sources.scratch import materialise
 
-# Spark numbers the files of a sorted table in order, but reads them back by size.
-_FILE_NUMBER = "coalesce(try_cast(regexp_extract(input_file_name(), 'part-([0-9]+)[^/]*$') AS bigint), 0)"
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on them scores as toxic. Empty texts and repeated rows stay."""
@@ -38,18 +35,19 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the curriculum draws it, up to twice, in training order.
 
-    Texts without words are never drawn, and null is a source like any other.
+    Texts without words are never drawn, and null is a source like any other. Repeated rows are documents of their
+    own, and ties in the order go by id.
     """
     return mix_documents(docs, curriculum(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out every row in sequences, a row per piece. Repeats of a document have an ``example_id`` each.
+    """Tokenize every row into padded sequences, a row per sequence with its ``ids``, ``doc_ids`` and ``segments``.
 
-    A sequence takes its pieces from one file, its ``phase``. Sorting by ``phase`` and ``sequence_id`` therefore
-    follows the curriculum, to within one packing window.
+    Each repeat of a document is an example of its own. Sorting by ``phase`` and ``sequence_id`` follows the
+    curriculum, to within one packing window.
     """
-    return packing_layout(docs, phase=_FILE_NUMBER)
+    return training_sequences(docs)
 
 
 STAGES = [
