@@ -22,7 +22,12 @@ _AMOUNTS = "journal_id, debit_local, credit_local, debit_gbp, credit_gbp"
 LEDGER_AMOUNTS = Table(
     "ledger_amounts",
     same_rows,
-    [LEDGER.only(f"{_AMOUNTS}, posting_period, account_code, account_class, currency, is_defect_flag, defect_type")],
+    [
+        LEDGER.only(
+            f"""{_AMOUNTS}, journal_date, posting_period, account_code, account_class, currency, is_defect_flag,
+            defect_type"""
+        )
+    ],
     key="journal_line_id",
     keep=Keep.IF_SHARED,
 )

@@ -2,18 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import month_number
 from tallyhouse.functions.money import PENNY, both
 from tallyhouse.functions.sql import holds, listed, literal, one_of, total
 from tallyhouse.ledger import accounts
 from tallyhouse.ledger.actuals import LEDGER_AMOUNTS
 from tallyhouse.operators.checks import tie_out
-from tallyhouse.operators.frames import summarise
+from tallyhouse.operators.frames import stack, summarise
+from tallyhouse.operators.gauges import Gauge
 from tallyhouse.operators.months import fill_months, to_date
 from tallyhouse.periods import Calendar
-from tallyhouse.plans.tables import Check, Input, Keep, Table, opens_at_previous_close
+from tallyhouse.plans.tables import Check, Keep, Table, opens_at_previous_close
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import LEDGER
 from tallyhouse.sources.masters import OPENING_BALANCES
+from tallyhouse.sources.scratch import materialise
 
 _SIDES = both("debits_*", "credits_*")
 _ACCOUNT = "account_code, currency"
@@ -34,17 +37,49 @@ OPENING_LIABILITIES = {
 OPENING_EQUITY_PREFIXES = ("3", "4", "5", "6")
 
 
+def _movements(lines: DataFrame, *more_keys: str) -> DataFrame:
+    keys = ["posting_period AS month", "account_code", "account_class", "currency", "is_defect_flag", "defect_type"]
+    amounts = both("sum(debit_*) AS debits_*", "sum(credit_*) AS credits_*")
+    return summarise(lines, [*keys, *more_keys], "count(*) AS line_count", *amounts)
+
+
 def total_movements(ledger: DataFrame) -> DataFrame:
     """Reduce the ledger in one pass to the small table from which all balances and statements are drawn."""
-    return summarise(
-        ledger.where("posting_period IS NOT NULL"),
-        ["posting_period AS month", "account_code", "account_class", "currency", "is_defect_flag", "defect_type"],
-        "count(*) AS line_count",
-        *both("sum(debit_*) AS debits_*", "sum(credit_*) AS credits_*"),
-    )
+    return _movements(ledger.where("posting_period IS NOT NULL"))
+
+
+def _control_amounts(debit: str, credit: str, month: str) -> list[str]:
+    """Each side's amounts, and those in pounds weighted by their month, which shows a posting in the wrong one."""
+    weighted = (f"{side}_gbp * smallint({month_number(month)} % 251 + 1)" for side in (debit, credit))
+    return [*both(f"{debit}_*", f"{credit}_*"), *weighted]
+
+
+def digest_ledger(ledger: DataFrame) -> DataFrame:
+    """From one pass: the movements, each ``undated`` line on its own, and a row with the lines' ``control`` totals.
+
+    Those totals are gauged on the lines before they are grouped, so they owe nothing to the movements. If tasks ran
+    twice, the two disagree on the number of lines, and only then are the lines read again.
+    """
+    amounts = _control_amounts("debit", "credit", "posting_period")
+    control = f"array({', '.join(total(f'if(posting_period IS NULL, NULL, {amount})') for amount in amounts)})"
+    lines = Gauge(ledger, {"count": "count(*)", "control": control})
+    undated = "if(posting_period IS NULL, struct(journal_line_id, journal_id, journal_date), NULL) AS undated"
+    grouped = Gauge(_movements(lines.rows, undated), {"count": total("line_count")})
+    movements = materialise(grouped.rows, "ledger_movements")
+    if (line_count := grouped.read()["count"]) and (gauged := lines.read())["count"] == line_count:
+        figures = ", ".join(map(literal, gauged["control"]))
+        return stack(movements, ledger.sparkSession.sql(f"SELECT array({figures}) AS control"))
+    return stack(movements, ledger.selectExpr(f"{control} AS control"))
+
 
+LEDGER_DIGEST = Table("ledger_digest", digest_ledger, [LEDGER_AMOUNTS], keep=Keep.ALWAYS)
 
-LEDGER_MOVEMENTS = Table("ledger_movements", total_movements, [LEDGER_AMOUNTS], keep=Keep.ALWAYS)
+
+def select_movements(digest: DataFrame) -> DataFrame:
+    return digest.where("month IS NOT NULL").drop("undated", "control")
+
+
+LEDGER_MOVEMENTS = Table("ledger_movements", select_movements, [LEDGER_DIGEST])
 
 
 def strike_trial_balance(movements: DataFrame) -> DataFrame:
@@ -64,13 +99,8 @@ def strike_trial_balance(movements: DataFrame) -> DataFrame:
     )
 
 
-def declare_trial_balance(name: str, movements: Table, lines: Input, month: str) -> Table:
-    """A trial balance over any ledger's movements, checked against the ``lines`` themselves, totalled by ``month``."""
-
-    def find_untied_months(balance: DataFrame, ledger: DataFrame) -> DataFrame:
-        posted = ledger.selectExpr("*", f"{month} AS month").where("month IS NOT NULL")
-        return tie_out(balance, posted, dict(zip(_SIDES, both("debit_*", "credit_*"))), by="month")
-
+def declare_trial_balance(name: str, movements: Table, ties_to_lines: Check) -> Table:
+    """A trial balance over any ledger's movements, with a check against that ledger's lines themselves."""
     return Table(
         name,
         strike_trial_balance,
@@ -80,25 +110,31 @@ def declare_trial_balance(name: str, movements: Table, lines: Input, month: str)
             credits_local money, closing_local money, opening_gbp money, debits_gbp money, credits_gbp money,
             closing_gbp money, has_defect boolean, defect_types string""",
         checks=[
-            Check("ties to the ledger's lines", find_untied_months, [lines]),
+            ties_to_lines,
             opens_at_previous_close(_ACCOUNT, {"opening_local": "closing_local", "opening_gbp": "closing_gbp"}),
         ],
         keep=Keep.IF_SHARED,
     )
 
 
-TRIAL_BALANCE = declare_trial_balance("trial_balance", LEDGER_MOVEMENTS, LEDGER_AMOUNTS, "posting_period")
+def find_untied_totals(balance: DataFrame, digest: DataFrame) -> DataFrame:
+    amounts = enumerate(_control_amounts("debits", "credits", "month"))
+    return tie_out(balance, digest, {amount: f"control[{place}]" for place, amount in amounts})
 
 
-def list_lines_without_period(ledger: DataFrame) -> DataFrame:
-    return ledger.where("posting_period IS NULL").drop("posting_period")
+TRIAL_BALANCE = declare_trial_balance(
+    "trial_balance", LEDGER_MOVEMENTS, Check("ties to the ledger's lines", find_untied_totals, [LEDGER_DIGEST])
+)
+
+
+def list_lines_without_period(digest: DataFrame) -> DataFrame:
+    return digest.where("undated IS NOT NULL").selectExpr(
+        "undated.*", "account_code", "debits_gbp AS debit_gbp", "credits_gbp AS credit_gbp"
+    )
 
 
 LINES_WITHOUT_PERIOD = Table(
-    "ledger_lines_without_period",
-    list_lines_without_period,
-    [LEDGER.only("journal_id, journal_date, posting_period, account_code, debit_gbp, credit_gbp")],
-    key="journal_line_id",
+    "ledger_lines_without_period", list_lines_without_period, [LEDGER_DIGEST], key="journal_line_id"
 )
 
 

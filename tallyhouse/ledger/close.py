@@ -10,9 +10,10 @@ from tallyhouse.functions.sql import literal, mapped, totals
 from tallyhouse.ledger import accounts, posting
 from tallyhouse.ledger.balances import declare_trial_balance, total_movements
 from tallyhouse.ledger.statements import BALANCE_SHEET, INCOME_STATEMENT, draw_up_statements
+from tallyhouse.operators.checks import tie_out
 from tallyhouse.operators.frames import stack, summarise
 from tallyhouse.periods import Calendar
-from tallyhouse.plans.tables import Keep, Table, every_row, nets_to_zero, ties_to
+from tallyhouse.plans.tables import Check, Keep, Table, every_row, nets_to_zero, ties_to
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.revenue.recognition import POSTING_SCHEDULE, UNSCHEDULED_LINES
 
@@ -106,8 +107,15 @@ def total_journal_movements(journal: DataFrame) -> DataFrame:
 
 
 JOURNAL_MOVEMENTS = Table("journal_movements", total_journal_movements, [JOURNAL], keep=Keep.ALWAYS)
+
+
+def find_untied_months(balance: DataFrame, journal: DataFrame) -> DataFrame:
+    posted = journal.selectExpr("*", f"{month_of('journal_date')} AS month").where("month IS NOT NULL")
+    return tie_out(balance, posted, dict(zip(both("debits_*", "credits_*"), both("debit_*", "credit_*"))), by="month")
+
+
 CLOSING_TRIAL_BALANCE = declare_trial_balance(
-    "closing_trial_balance", JOURNAL_MOVEMENTS, JOURNAL, month_of("journal_date")
+    "closing_trial_balance", JOURNAL_MOVEMENTS, Check("ties to the ledger's lines", find_untied_months, [JOURNAL])
 )
 CLOSING_FIGURES = Table("closing_figures", draw_up_statements, [JOURNAL_MOVEMENTS], keep=Keep.IF_SHARED)
 CLOSING_INCOME_STATEMENT = replace(

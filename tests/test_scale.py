@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tallyhouse.ledger.balances import LEDGER_MOVEMENTS
+from tallyhouse.ledger.balances import trial_balance
 from tallyhouse.operators.frames import summarise
 from tallyhouse.operators.joins import salted_lookup, with_group_totals
 from tallyhouse.plans.catalog import LAYER_OF, REPORTS
@@ -14,6 +15,7 @@ from tallyhouse.receivables.ageing import AR_AGEING_SNAPSHOTS
 from tallyhouse.revenue.recognition import REVENUE_RECOGNITION_SCHEDULE
 from tallyhouse.serving.slices import SLICES
 from tallyhouse.serving.trends import AR_AGEING_PROFILE
+from tallyhouse.sources.staging import Extract
 from tallyhouse.subscriptions.events import stg_subscription_events
 from tallyhouse.subscriptions.states import FCT_SUBSCRIPTION_MONTHLY_STATES, STATES_OF_YEAR
 from tallyhouse.workforce.payroll import CLOSED_PAYROLL, FCT_PAYROLL_EXPENSE_LINES
@@ -79,9 +81,14 @@ def test_rows_are_not_shuffled_after_they_multiply_into_months(plans, table):
     assert found and "Exchange" not in after_expansion
 
 
-def test_the_ledger_is_read_once_and_without_its_free_text(plans):
-    assert plans[LEDGER_MOVEMENTS].count("FileScan") == 1
-    assert "description" not in plans[LEDGER_MOVEMENTS]
+def test_the_ledger_is_read_once_and_without_its_free_text(large, messy_dir, monkeypatch):
+    parsed, written, stage, start_writing = [], [], Extract.stage, DataFrameWriter.__init__
+    monkeypatch.setattr(Extract, "stage", lambda extract, raw: parsed.append(extract.name) or stage(extract, raw))
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda own, rows: written.append(rows) or start_writing(own, rows))
+    trial_balance(large, messy_dir)
+    (reader,) = (rows for rows in written if "gl_journal_lines" in plan_of(rows))
+    assert parsed == ["gl_journal_lines"] and "journal_line_id" not in reader.columns
+    assert plan_of(reader).count("FileScan") == 1 and "description" not in plan_of(reader)
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(large):

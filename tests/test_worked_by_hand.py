@@ -14,6 +14,7 @@ from tallyhouse.ledger.balances import LEDGER_MOVEMENTS, TRIAL_BALANCE
 from tallyhouse.ledger.controls import SUBLEDGER_TIEOUT
 from tallyhouse.ledger.statements import FINANCIAL_STATEMENT_EXTRACT, INCOME_STATEMENT
 from tallyhouse.operators.frames import assign
+from tallyhouse.operators.gauges import Gauge
 from tallyhouse.payables.working_capital import MART_AP_WORKING_CAPITAL
 from tallyhouse.planning.variance import MART_FINANCIAL_PERFORMANCE, VARIANCE_BY_CAUSE
 from tallyhouse.plans.warehouse import ValidationError, Warehouse
@@ -468,3 +469,21 @@ def test_a_table_built_on_a_corrupted_summary_is_not_published(spark, source_dir
     warehouse.provide(summary, assign(company.frame(summary), **{measure: f"2 * {measure}"}))
     with pytest.raises(ValidationError, match="tie"):
         warehouse.publish(table)
+
+
+def test_a_trial_balance_with_the_right_totals_in_the_wrong_months_is_not_published(spark, source_dir, company):
+    warehouse = Warehouse(spark, source_dir)
+    warehouse.provide(LEDGER_MOVEMENTS, assign(company.frame(LEDGER_MOVEMENTS), month="add_months(month, 1)"))
+    with pytest.raises(ValidationError, match="ties to the ledger's lines"):
+        warehouse.publish(TRIAL_BALANCE)
+
+
+def test_lines_that_a_repeated_task_gauged_twice_do_not_fail_the_trial_balance(spark, source_dir, monkeypatch):
+    def read_twice(gauge, read=Gauge.read):
+        measured = read(gauge)
+        if "control" in measured:
+            return {"count": 2 * measured["count"], "control": [2 * amount for amount in measured["control"]]}
+        return measured
+
+    monkeypatch.setattr(Gauge, "read", read_twice)
+    assert Warehouse(spark, source_dir).publish(TRIAL_BALANCE).count() == 3 * 7
