@@ -5,83 +5,61 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import period_label
 from tallyhouse.functions.money import beyond
-from tallyhouse.functions.sql import totals
+from tallyhouse.functions.sql import total, totals
 from tallyhouse.operators.frames import stack, summarise
 from tallyhouse.sources.extracts import LEDGER
-from tallyhouse.sources.scratch import materialise, temporary_scratch
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.arrivals import read_arrivals, start_stream
-from tallyhouse.streaming.sinks import BUCKETS, KeyedTable, RunningTable, hash_bucket
+from tallyhouse.streaming.sinks import KeyedTable, RunningTable
 
 _IS_UNBALANCED = beyond("net_gbp")
 
 
-def _total_by_journal(rows: DataFrame) -> DataFrame:
-    return summarise(rows, "journal_id", "min(first_period) AS first_period", *totals("line_count", "net_gbp"))
-
-
-def _contributions(journals: DataFrame, sign: int) -> DataFrame:
-    """What each journal adds to the totals of its period, or with a negative sign takes out of them."""
-    return journals.selectExpr(
-        f"coalesce({period_label('first_period')}, 'NONE') AS period",
-        f"{sign} AS journal_count",
-        f"{sign} * line_count AS line_count",
-        f"if({_IS_UNBALANCED}, {sign}, 0) AS unbalanced_count",
-        f"if({_IS_UNBALANCED}, {sign} * abs(net_gbp), 0) AS gap_gbp",
-    )
-
-
 class JournalMonitor:
-    """Keeps each journal's totals, a list of the journals that are out now, and totals by period.
+    """Keeps each journal's totals, and a list of the journals that are out now.
 
-    A batch looks up only the journals that it touches, and moves the two small tables by what changed in them.
+    The totals are accumulated in Spark's state store, so a batch touches only the journals of its own lines.
     """
 
-    def __init__(self, spark: SparkSession, target_dir: str, buckets: int = BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, target_dir: str) -> None:
         self.store = TableStore(spark, target_dir, sole_writer=True)
         self._journals = KeyedTable(
             self.store,
             "journal_totals",
             "journal_id",
             "journal_id string, first_period date, line_count bigint, net_gbp decimal(38,4)",
-            hash_bucket("journal_id", buckets),
         )
         self._open = RunningTable(self.store, "open_journals", "journal_id string, net_gbp decimal(38,4)")
-        self._periods = RunningTable(
-            self.store,
-            "journals_by_period",
-            "period string, journal_count bigint, line_count bigint, unbalanced_count bigint, gap_gbp decimal(38,4)",
-        )
 
     def start(self, arrivals_dir: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
         needed = LEDGER.only("journal_id, posting_period, debit_gbp, credit_gbp")
-        lines = read_arrivals(self.store.spark, needed, arrivals_dir, files_per_batch)
-        signed = lines.where("journal_id IS NOT NULL").selectExpr(
-            "journal_id", "posting_period AS first_period", "1 AS line_count", "debit_gbp - credit_gbp AS net_gbp"
+        journals = summarise(
+            read_arrivals(self.store.spark, needed, arrivals_dir, files_per_batch).where("journal_id IS NOT NULL"),
+            "journal_id",
+            "min(posting_period) AS first_period",
+            "count(*) AS line_count",
+            "sum(debit_gbp - credit_gbp) AS net_gbp",
         )
-        return start_stream(signed, f"{self.store.root}/_checkpoints/journal_monitor", self._record, every)
+        return start_stream(journals, f"{self.store.root}/_checkpoints/journal_monitor", self._record, every)
 
     def unbalanced(self) -> DataFrame:
         """The journals whose debits and credits so far differ by more than a penny."""
-        return self._open.read().where(_IS_UNBALANCED)
+        return self._open.read()
 
     def by_period(self) -> DataFrame:
-        """Journals, lines and remaining gaps by the earliest posting period of each journal."""
-        return self._periods.read()
+        """Journals, lines and remaining gaps by the earliest posting period of each journal. Reads all journals."""
+        return summarise(
+            self._journals.read(),
+            [f"coalesce({period_label('first_period')}, 'NONE') AS period"],
+            "count(*) AS journal_count",
+            *totals("line_count"),
+            f"count_if({_IS_UNBALANCED}) AS unbalanced_count",
+            f"{total('abs(net_gbp)', _IS_UNBALANCED)} AS gap_gbp",
+        )
 
-    def _record(self, lines: DataFrame, batch: str) -> None:
+    def _record(self, changed: DataFrame, batch: str) -> None:
         def still_open(listed: DataFrame) -> DataFrame:
-            return stack(listed.join(after, "journal_id", "left_anti"), after.where("net_gbp <> 0"))
-
-        def moved(periods: DataFrame) -> DataFrame:
-            changes = stack(periods, _contributions(before, -1), _contributions(after, 1))
-            measures = totals("journal_count", "line_count", "unbalanced_count", "gap_gbp")
-            return summarise(changes, "period", *measures).where("journal_count > 0")
+            return stack(listed.join(changed, "journal_id", "left_anti"), changed.where(_IS_UNBALANCED))
 
-        with temporary_scratch(self.store.spark):
-            before = materialise(self._journals.rows_for(lines.select("journal_id").distinct()), "before")
-            after = materialise(_total_by_journal(stack(before, lines)), "after")
-            self._open.update(batch, still_open)
-            self._periods.update(batch, moved)
-            # This comes last, so that a retry of the steps above finds the journals as they were.
-            self._journals.upsert(after, batch)
+        self._open.update(batch, still_open)
+        self._journals.upsert(changed, batch)

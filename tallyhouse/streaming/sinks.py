@@ -17,12 +17,6 @@ from tallyhouse.sources.store import APPEND, MERGE, Commit, TableStore
 # current folders, and the number of times that a row is rewritten, thus grow with the logarithm of the batches.
 MERGE_FAN_IN = 4
 
-BUCKETS = 16
-
-
-def hash_bucket(key: str, buckets: int = BUCKETS) -> str:
-    return f"pmod(xxhash64({key}), {buckets})"
-
 
 class _Sink:
     def __init__(self, store: TableStore, name: str, columns: str) -> None:
@@ -85,19 +79,23 @@ def append_batch(
 
 
 class KeyedTable(_Sink):
-    """A large table with one current row per key. A batch writes only the rows that it changes.
+    """A large table with one current row per key. A batch writes its own rows and reads no earlier ones.
 
+    Of a key's rows, the one that sorts last by ``recency`` is current; by default that of the latest batch.
     ``bucket`` is an integer expression that is the same for all rows of a key, and must stay the same for the table's
     life. Rows are stored by it, so that looking up some keys opens only the files of their buckets.
     """
 
-    def __init__(self, store: TableStore, name: str, key: str, columns: str, bucket: str = "0") -> None:
+    def __init__(
+        self, store: TableStore, name: str, key: str, columns: str, bucket: str = "0", recency: str = "_revision"
+    ) -> None:
         super().__init__(store, name, columns)
         self.key = key
         self._bucket = f"int({bucket})"
+        self._recency = recency
 
     def upsert(self, changes: DataFrame, batch: str) -> None:
-        """Make these rows current."""
+        """Make these rows current, except where a more recent one is stored."""
         revision = len(self.history()) + 1
         rows = self._conform(changes).selectExpr("*", f"{revision} AS _revision", f"{self._bucket} AS bucket")
         append_batch(self.store, self.name, rows, batch, "bucket", self._latest)
@@ -115,5 +113,5 @@ class KeyedTable(_Sink):
         return self._read(f"{self.columns}, _revision int, bucket int")
 
     def _latest(self, revisions: DataFrame) -> DataFrame:
-        recency = f"row_number() OVER (PARTITION BY {self.key} ORDER BY _revision DESC) AS _recency"
+        recency = f"row_number() OVER (PARTITION BY {self.key} ORDER BY {self._recency} DESC) AS _recency"
         return revisions.selectExpr("*", recency).where("_recency = 1").drop("_recency")

@@ -5,45 +5,42 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.sql import mapped
 from tallyhouse.operators.frames import summarise
 from tallyhouse.sources.extracts import EVENTS
-from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.store import TableStore
-from tallyhouse.streaming.sinks import BUCKETS, KeyedTable, hash_bucket
+from tallyhouse.streaming.sinks import KeyedTable
 from tallyhouse.subscriptions.events import ON_A_TIMELINE
 
 _BUSINESS_ORDER = "struct(event_date, event_sequence, event_id)"
 
 
 class SubscriptionStates:
-    """A subscription changes only for an event that is later in business order, whenever it arrives."""
+    """A subscription changes only for an event that is later in business order, whenever it arrives.
+
+    That is decided when folders are merged or read, so a batch costs what it holds, however long the history is.
+    """
 
     reads = EVENTS.loose()
 
-    def __init__(self, spark: SparkSession, target_dir: str, buckets: int = BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, target_dir: str) -> None:
         self._table = KeyedTable(
             TableStore(spark, target_dir),
             "subscription_states",
             "subscription_id",
             """subscription_id string, event_id string, event_date date, event_sequence int, customer_id string,
             event_type string, state string, arr_gbp decimal(18,4)""",
-            hash_bucket("subscription_id", buckets),
+            recency=_BUSINESS_ORDER,
         )
 
     def apply(self, events: DataFrame, batch_number: int) -> None:
         """Merge conformed events. A finished batch is skipped, and old or re-sent events change nothing."""
-        batch = f"batch-{batch_number}"
-        if not self._table.is_new(batch):
-            return
         latest = summarise(
             events.where(f"NOT is_defect_flag AND {ON_A_TIMELINE}"),
             "subscription_id",
             """max(struct(event_date, coalesce(event_sequence, 0) AS event_sequence, event_id, customer_id,
                 lower(event_type) AS event_type, new_arr_gbp AS arr_gbp)) AS latest""",
         )
-        candidates = materialise(latest.selectExpr("subscription_id", "latest.*"), "candidates")
-        held = self._table.rows_for(candidates).selectExpr("subscription_id", f"{_BUSINESS_ORDER} AS held")
-        newer = candidates.join(held, "subscription_id", "left").where(f"held IS NULL OR {_BUSINESS_ORDER} > held")
-        state = mapped("event_type", {"churn": "Churned", "pause": "Paused"}, "Active")
-        self._table.upsert(newer.selectExpr("*", f"{state} AS state"), batch)
+        state = mapped("latest.event_type", {"churn": "Churned", "pause": "Paused"}, "Active")
+        candidates = latest.selectExpr("subscription_id", "latest.*", f"{state} AS state")
+        self._table.upsert(candidates, f"batch-{batch_number}")
 
     def current(self) -> DataFrame:
         return self._table.read().drop("event_sequence")

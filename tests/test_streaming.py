@@ -168,6 +168,21 @@ def test_an_older_event_never_rolls_a_subscription_back(spark, warehouse_of, tmp
     ) == [("S1", "E1", "Churned"), ("S2", "E4", "Paused")]
 
 
+def test_a_batch_reads_none_of_the_rows_that_earlier_ones_stored(spark, warehouse_of, tmp_path, monkeypatch):
+    events = records("event_id event_date", *((f"E{n}", f"2025-{9 - n}-1") for n in range(5)), subscription_id="S1")
+    conformed = warehouse_of(subscription_events=events).frame(EVENTS)
+    states, monitor = SubscriptionStates(spark, str(tmp_path)), JournalMonitor(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks.KeyedTable, "_revisions", fail)
+        for number in range(5):
+            states.apply(conformed.where(f"event_id = 'E{number}'"), number)
+        for line in records("journal_line_id", ["L1"], ["L2"], journal_id="J1", debit_gbp="1"):
+            arrivals = deliver(tmp_path, LEDGER, [line])
+        monitor.start(arrivals, files_per_batch=1).awaitTermination()
+    assert tuples(states.current(), "event_id") == [("E0",)]
+    assert tuples(monitor.by_period(), "line_count gap_gbp") == [(2, 2)]
+
+
 def test_a_late_posting_restates_later_months_once(spark, warehouse_of, tmp_path):
     lines = records("journal_line_id posting_period debit_*", ("L1", "2026-03", "10"), ("L2", "2026-01", "5"))
     conformed = warehouse_of(gl_journal_lines=lines).frame(LEDGER)
