@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.workers import prepare_workers
-from tallyhouse.operators.frames import summarise
+from tallyhouse.operators.frames import filter_here, summarise
 from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.sources.scratch import materialise
 
@@ -135,10 +135,10 @@ def whiten_embeddings(embeddings: DataFrame, components: int | None = None, coun
     if components is not None and components < 1:
         raise ValueError("There must be at least one component")
     prepare_workers(embeddings.sparkSession)
-    rows = embeddings.selectExpr("vec_id", "embedding", f"if({_IS_USABLE}, {_CONTENT}, NULL) AS content")
-    usable = embeddings.select("embedding").where(_IS_USABLE)
-    distinct = summarise(usable, "embedding", f"{'count(*)' if count_copies else '1L'} AS weight")
-    groups = materialise(distinct.selectExpr(f"{_CONTENT} AS content", "embedding AS vector", "weight"), "vectors")
+    rows = embeddings.selectExpr("vec_id", "embedding", f"{_CONTENT} AS content")
+    distinct = summarise(embeddings, "embedding", f"{'count(*)' if count_copies else '1L'} AS weight")
+    usable = filter_here(distinct, _IS_USABLE)
+    groups = materialise(usable.selectExpr(f"{_CONTENT} AS content", "embedding AS vector", "weight"), "vectors")
 
     by_length = summarise(groups, ["size(vector) AS length"], "sum(weight) AS weight", "count(*) AS vectors")
     length, weight, vectors = by_length.orderBy(F.desc("weight"), F.desc("length")).first() or (0, 0, 0)
