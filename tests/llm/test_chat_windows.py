@@ -5,7 +5,7 @@ from collections import defaultdict
 from hashlib import sha256
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -60,6 +60,7 @@ def plain_windows(turns, sizes, budget: Budget, section_turns: int) -> list[list
     return windows or [system]
 
 
+@settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.tuples(HOSTILE, HOSTILE), max_size=4))
 def test_no_role_or_text_can_pose_as_a_marker(turns):
     formatted = "".join(render_turn(*turn) for turn in turns)

@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -54,6 +55,21 @@ def test_positions_invert_each_schedule_and_the_stream_is_in_their_order(spark):
     assert rows_of(plan_curriculum(docs.repartition(5), schedules)) == draws
 
 
+def test_the_documents_drawn_are_those_of_reading_each_source_until_its_target(spark):
+    chance = random.Random(2)
+    docs = frame(spark, [(number, "w " * chance.randint(0, 60), chance.choice("aab")) for number in range(150)])
+    draws = rows_of(plan_curriculum(docs, frame(spark, [("a", [1]), ("b", [1])], SCHEDULES), max_epochs=2, seed=9))
+    expected = []
+    for source, target in {(draw["source"], draw["target"]) for draw in draws}:
+        queue = tuples(docs.where(f"source = '{source}'").selectExpr("*", "xxhash64(9, doc_id) lot"), "lot doc_id text")
+        for epoch in (0, 1):
+            for _, doc_id, text in queue:
+                expected += [(doc_id, epoch)] * (0 < len(words_of(text)) / 2 < target)
+                target -= len(words_of(text))
+    assert sorted((draw["doc_id"], draw["epoch"]) for draw in draws if draw["draws"]) == sorted(expected)
+    assert {draw["draws"] for draw in draws} == {0, 1, 2}
+
+
 def test_odd_rows_are_all_drawn_twice_if_they_have_words(odd_docs):
     plan = plan_curriculum(odd_docs, rotating_schedules(odd_docs, [[1, 2]]), budget_ratio=5, max_epochs=2)
     sized = [(doc_id, source, len(words_of(text))) for doc_id, text, source in ODD_ROWS]

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.lexical_search import Bm25, search_documents
@@ -44,6 +44,7 @@ def score_everything(docs, queries, count: int, saturation: int = 8, share: int
     return nulls_first(results)
 
 
+@settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(IMPACTS, max_size=8), st.integers(1, 4), st.integers(1, 9))
 def test_limiting_accumulators_changes_no_result_even_on_ties(terms, count, least):
     lists = [ScoredList(*np.array(sorted(term.items())).T, max(term.values())) for term in terms]
