@@ -1,10 +1,14 @@
 """Measuring rows while they are on their way somewhere else, so that nothing has to read them again."""
 
 from collections.abc import Hashable, Mapping
+from threading import Thread
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+# Readings come by an event, which an overloaded Spark driver may drop.
+PATIENCE_SECONDS = 120
+
 
 class Gauge:
     """Aggregates, without DISTINCT or FILTER, that the first job to consume all of ``rows`` computes in passing.
@@ -16,9 +20,17 @@ class Gauge:
     def __init__(self, rows: DataFrame, measures: Mapping[Hashable, str]) -> None:
         self._names = list(measures)
         self._observation = Observation()
-        readings = f"struct({', '.join(measures.values())}) AS readings"
-        self.rows = rows.observe(self._observation, F.expr(readings)) if measures else rows
+        self._ungauged = rows
+        self._readings = f"struct({', '.join(measures.values())}) AS readings"
+        self.rows = rows.observe(self._observation, F.expr(self._readings)) if measures else rows
 
     def read(self) -> dict:
-        """Each measure's value. Call this only once the job has ended well."""
-        return dict(zip(self._names, self._observation.get["readings"], strict=True)) if self._names else {}
+        """Each measure's value, once the job has ended. Should no reading arrive, the rows are computed again."""
+        if not self._names:
+            return {}
+        observed = {}
+        waiting = Thread(target=lambda: observed.update(self._observation.get), daemon=True)
+        waiting.start()
+        waiting.join(PATIENCE_SECONDS)
+        values = observed.get("readings") or self._ungauged.selectExpr(self._readings).first().readings
+        return dict(zip(self._names, values, strict=True))

@@ -68,6 +68,17 @@ def test_a_gauge_is_read_from_the_job_that_consumed_its_rows(spark):
         assert gauge.read() == expected
 
 
+def test_a_gauge_needs_its_rows_again_only_if_no_reading_arrives(spark, tmp_path, monkeypatch):
+    spark.range(5).write.parquet(str(tmp_path / "numbers"))
+    gauge = Gauge(spark.read.parquet(str(tmp_path / "numbers")), {"sum": "sum(id)"})
+    with monkeypatch.context() as patch:
+        patch.setattr("tallyhouse.operators.gauges.PATIENCE_SECONDS", 0.1)
+        assert gauge.read() == {"sum": 10}
+    gauge.rows.write.format("noop").mode("append").save()
+    (tmp_path / "numbers").rename(tmp_path / "out of reach")
+    assert gauge.read() == {"sum": 10}
+
+
 def test_the_ledger_fact_inherits_the_layout_and_the_key_test_of_its_staging(warehouse_of, monkeypatch):
     tested, plans, write = [], {}, TableStore.write_folder
 
