@@ -63,6 +63,31 @@ def test_merging_a_batch_twice_counts_it_once(spark, tmp_path):
     assert TableStore(spark, str(tmp_path)).read("running_balances").first().closing_gbp == 5
 
 
+def test_from_part_files_to_published_and_rebuilt_ledger_months(spark, tmp_path, capsys):
+    landing, raw, target = tmp_path / "landing", str(tmp_path / "raw"), str(tmp_path / "ledger")
+    line = {"journal_id": "J1", "account_code": "1100", "currency": "GBP", "dc_indicator": "D"}
+    landing.mkdir()
+    (landing / "empty.csv").touch()
+    for row in records("journal_line_id posting_period debit_* credit_*", ("L1", "2026-01", 5, 0), ("L2", "", 5, 0)):
+        with open(landing / f"{row['journal_line_id']}.csv", "w", newline="") as file:
+            writer = csv.DictWriter(file, LEDGER.columns)
+            writer.writeheader()
+            writer.writerow(line | row)
+
+    assert main(["parts", LEDGER.name, "--landing", str(landing), "--target", raw]) == 1
+    assert "empty or unreadable" in capsys.readouterr().out
+    assert main(["release", "--source", raw, "--target", target]) == 1
+    assert main(["merge", "ledger", "--source", raw, "--target", target, "--batch", "1"]) == 0
+    store = TableStore(spark, target)
+    assert [store.read(name).count() for name in ("published_ledger", "fct_gl_actuals")] == [1, 2]
+
+
+def test_a_strict_build_takes_messy_sources_and_its_tables_can_be_compared(spark, messy_dir, tmp_path, capsys):
+    assert main(["build", "--strict", "--source", messy_dir, "--target", str(tmp_path)]) == 0
+    assert main(["--rows", "999", "agree", "--source", messy_dir, "--target", str(tmp_path)]) == 1
+    assert "state_event_tieout|UNDATED" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("command", [command.__name__ for command in COMMANDS])
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
