@@ -4,13 +4,19 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import holds, literal, names, one_of
 from tallyhouse.operators.checks import repeated_keys
 from tallyhouse.operators.frames import fan_out, filter_here, stack, summarise, unpivot
+from tallyhouse.operators.gauges import Gauge
 from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.sources.scratch import materialise
 
+# Up to this size, the values without a parent are sent to the rows. Beyond it the rows are shuffled, with salts.
+BROADCAST_BYTES = 2**23
+_ROW_BYTES = 96
+
 
 @dataclass(frozen=True)
 class Expectation:
@@ -75,13 +81,17 @@ def _find_orphans(
     )
     used = references(each.subject for each in relationships).selectExpr("_subject", "_value", "1 AS uses")
     values = summarise(stack(used, *known), "_subject, _value", "sum(uses) AS uses", "every(uses <=> 1) AS is_lost")
-    lost = values.where("is_lost")
+    lost, measured = values.where("is_lost"), {}
     if key:
-        lost = materialise(lost, "orphans")
-    if key and (failing := [subject for (subject,) in lost.select("_subject").distinct().collect()]):
+        gauge = Gauge(lost, {"columns": "collect_set(_subject)", "bytes": f"sum(octet_length(_value) + {_ROW_BYTES})"})
+        lost, measured = materialise(gauge.rows, "orphans"), gauge.read()
+    if failing := sorted(measured.get("columns", ())):
         shown = {column: ", ".join(dict.fromkeys([*names(key), column])) for column in failing}
         cases = " ".join(f"WHEN {literal(column)} THEN to_json(struct({fields}))" for column, fields in shown.items())
-        lost = salted_lookup(references(failing), lost, "_subject, _value", key, "left_semi")
+        if measured["bytes"] <= BROADCAST_BYTES:
+            lost = references(failing).join(F.broadcast(lost), ["_subject", "_value"], "left_semi")
+        else:
+            lost = salted_lookup(references(failing), lost, "_subject, _value", key, "left_semi")
         outcome = "1L AS failing_rows", f"CASE _subject {cases} END AS evidence"
     else:
         outcome = "uses AS failing_rows", "to_json(map(_subject, _value)) AS evidence"

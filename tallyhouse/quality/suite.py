@@ -1,6 +1,7 @@
 """Running every declared test over staging, dimensions, facts and marts."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from tallyhouse.ledger.actuals import UNBALANCED_JOURNALS
 from tallyhouse.operators.checks import overall_verdict
 from tallyhouse.operators.expectations import Expectation, find_failures, not_null, rule, unique
 from tallyhouse.operators.frames import constant_rows, stack, summarise, with_overall
+from tallyhouse.operators.screening import find_suspects
 from tallyhouse.payables.facts import DUPLICATE_VENDOR_INVOICES
 from tallyhouse.plans.catalog import LAYER_OF
 from tallyhouse.plans.tables import Check, Keep, Table
@@ -19,6 +21,7 @@ from tallyhouse.quality import exceptions
 from tallyhouse.quality.assertions import CROSS_TABLE_CHECKS
 from tallyhouse.quality.declarations import DESIRED, REQUIRED
 from tallyhouse.quality.source_tests import SOURCE_EXPECTATIONS
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.extracts import CUSTOMERS
 from tallyhouse.sources.staging import Extract
 from tallyhouse.subscriptions.events import SUBSCRIPTION_CONTINUITY_BREAKS
@@ -30,6 +33,7 @@ ASSERTION = "assertion"
 TESTED_TABLES = (*LAYER_OF, CALENDAR_DAYS)
 
 _PARENTS = {table.name: table for table in TESTED_TABLES} | {CUSTOMERS.name: CUSTOMERS.only("")}
+_FAILURES = "table_name string, test string, subject string, failing_rows bigint, evidence string"
 _IS_EMPTY = rule("list is empty", "false")
 
 # The exception lists over the sources, and what a clean source would leave in each.
@@ -63,28 +67,63 @@ class Subject:
         tests += [(ASSERTION, check.name, ERROR) for check in self.checks]
         return [(self.layer, self.source.name, *test) for test in tests]
 
-    def failures(self) -> Table:
-        """The table of this subject's failing rows."""
-        expectations = [*self.required, *self.desired]
-        parent_names = sorted({each.parent[0] for each in expectations if each.parent})
-        check_inputs = [source for check in self.checks for source in check.inputs]
-
-        def find(rows: DataFrame, *others: DataFrame) -> DataFrame:
-            given = dict(zip([*parent_names, *check_inputs], others, strict=True))
-            asserted = (
-                check.find(rows, *(given[source] for source in check.inputs)).selectExpr(
-                    f"'{ASSERTION}' AS test",
-                    f"{literal(check.name)} AS subject",
-                    "1L AS failing_rows",
-                    "to_json(struct(*)) AS evidence",
-                )
-                for check in self.checks
+
+def _labelled(subject: Subject, failures: DataFrame) -> DataFrame:
+    return failures.selectExpr(f"{literal(subject.source.name)} AS table_name", "*")
+
+
+def _unmet_expectations(name: str, subjects: Sequence[Subject], screen: bool) -> Table:
+    """The table of the subjects' failing rows. With ``screen``, evidence is sought only for tests that may fail."""
+    by_name = {subject.source.name: subject for subject in subjects}
+    declared = {table_name: [*subject.required, *subject.desired] for table_name, subject in by_name.items()}
+    parent_names = sorted({each.parent[0] for tests in declared.values() for each in tests if each.parent})
+    inputs = {parent: _PARENTS[parent] for parent in parent_names}
+    inputs |= {table_name: subject.source for table_name, subject in by_name.items()}
+
+    def find(spark: SparkSession, *frames: DataFrame) -> DataFrame:
+        tables = dict(zip(inputs, frames, strict=True))
+        suspects = find_suspects(tables, declared) if screen else declared
+
+        def evidence(table_name: str) -> DataFrame:
+            subject = by_name[table_name]
+            return _labelled(subject, find_failures(tables[table_name], subject.key, suspects[table_name], tables))
+
+        return stack(*side_by_side(spark, evidence, suspects)) if suspects else constant_rows(spark, _FAILURES, [])
+
+    return Table(f"failures_of_{name}", find, [SparkSession, *inputs.values()], keep=Keep.ALWAYS)
+
+
+def _failed_assertions(subject: Subject) -> Table:
+    """The table of the rows that fail the subject's checks."""
+    inputs = [source for check in subject.checks for source in check.inputs]
+
+    def find(rows: DataFrame, *others: DataFrame) -> DataFrame:
+        given = dict(zip(inputs, others, strict=True))
+        asserted = (
+            check.find(rows, *(given[source] for source in check.inputs)).selectExpr(
+                f"'{ASSERTION}' AS test",
+                f"{literal(check.name)} AS subject",
+                "1L AS failing_rows",
+                "to_json(struct(*)) AS evidence",
             )
-            found = stack(find_failures(rows, self.key, expectations, given), *asserted)
-            return found.selectExpr(f"{literal(self.source.name)} AS table_name", "*")
+            for check in subject.checks
+        )
+        return _labelled(subject, stack(*asserted))
+
+    return Table(f"assertions_of_{subject.source.name}", find, [subject.source, *inputs], keep=Keep.ALWAYS)
+
 
-        inputs = [self.source, *(_PARENTS[name] for name in parent_names), *check_inputs]
-        return Table(f"failures_of_{self.source.name}", find, inputs, keep=Keep.ALWAYS)
+def _failure_tables(subjects: Sequence[Subject]) -> Iterator[Table]:
+    """Tables with required tests are screened, a layer at a time. The others hold source faults, and need evidence."""
+    screened = defaultdict(list)
+    for subject in subjects:
+        if subject.checks:
+            yield _failed_assertions(subject)
+        if subject.required:
+            screened[subject.layer].append(subject)
+        elif subject.desired:
+            yield _unmet_expectations(subject.source.name, [subject], screen=False)
+    yield from (_unmet_expectations(layer, members, screen=True) for layer, members in screened.items())
 
 
 SUBJECTS = (
@@ -129,7 +168,7 @@ def run_suite(warehouse: Warehouse, subjects: Sequence[Subject] = SUBJECTS) -> D
             *totals("failing_rows"),
         ).selectExpr("*", f"{status} AS status")
 
-    failing_rows = Table("test_failures", stack, [subject.failures() for subject in subjects])
+    failing_rows = Table("test_failures", stack, list(_failure_tables(subjects)))
     results = Table("test_results", tally, [failing_rows], key="table_name, test, subject")
     verdict = Table("test_verdict", overall_verdict, [results])
     warehouse.attach([*STAGING_TABLES.values(), *TESTED_TABLES])

@@ -73,6 +73,19 @@ def test_source_faults_only_warn_and_their_rows_are_kept(spark, messy_dir, targe
     assert sorted(map(tuple, kept.collect())) == warned
 
 
+def test_screening_loses_no_failing_row(spark, messy_dir, built, tmp_path):
+    def failures(name, subjects):
+        warehouse = Warehouse(spark, messy_dir, str(tmp_path / name))
+        for table in LAYER_OF:
+            warehouse.provide(table, built.frame(table))
+        run_suite(warehouse, subjects)
+        return tuples(warehouse.store.read("test_failures"), "table_name test subject failing_rows evidence")
+
+    screened = [subject for subject in SUBJECTS if subject.layer == "dimension"]
+    unscreened = [replace(each, required=(), desired=[*each.required, *each.desired]) for each in screened]
+    assert failures("screened", screened) == failures("unscreened", unscreened) != []
+
+
 def test_closed_months_are_read_from_their_own_partitions_of_the_staged_ledger(built):
     built.attach(STAGING_TABLES.values())
     plan = built.frame(CLOSED_RESULTS)._jdf.queryExecution().executedPlan().toString()

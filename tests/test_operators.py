@@ -145,7 +145,9 @@ def test_only_a_failure_fails_the_overall_verdict(spark, statuses, verdict):
     assert checks.overall_verdict(results).first().verdict == verdict
 
 
-def test_expectations_keep_the_failing_rows(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000], ids=["orphans shuffled", "orphans broadcast"])
+def test_expectations_keep_the_failing_rows(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("tallyhouse.operators.expectations.BROADCAST_BYTES", broadcast_bytes)
     rows = constant_rows(
         spark, "id int, colour string, owner int", [(1, "red", 7), (1, "red", 7), (2, None, None), (3, "mauve", 8)]
     )
