@@ -6,16 +6,18 @@ and is joined back to its rows, so a vector that a third of all rows share costs
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.operators.frames import filter_here, summarise
 from tallyhouse.operators.joins import salted_lookup
+from tallyhouse.sources.files import Files
 from tallyhouse.sources.scratch import materialise
 
 # A component whose variance is below this share of the largest one is rounding error, and has no direction.
@@ -152,3 +154,36 @@ def whiten_embeddings(embeddings: DataFrame, components: int | None = None, coun
     error = float(np.abs(weighted_moments(whitened, weight)[1] - identity).max()) if len(identity) else 0.0
     joined = salted_lookup(rows, whitened.selectExpr("content", "vector AS whitened"), "content", "vec_id")
     return Whitened(joined.drop("content"), model, error)
+
+
+def apply_whitening(embeddings: DataFrame, model: Whitening) -> DataFrame:
+    """Add ``whitened`` by an earlier fit, so that queries and later batches share the corpus's space. No shuffle.
+
+    A vector that is unusable as in :func:`whiten_embeddings`, or not of the fitted length, gets null. All rows and all
+    other columns stay, with their nulls and repeats, and an empty table gives no rows.
+    """
+    spark = embeddings.sparkSession
+    prepare_workers(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("array<double>")
+    def whiten(vectors: pa.Array) -> pa.Array:
+        if vectors.null_count == len(vectors):
+            return pa.nulls(len(vectors), pa.list_(pa.float64()))
+        is_usable = vectors.is_valid().to_numpy(zero_copy_only=False)
+        places = pa.array(is_usable.cumsum() - 1, mask=~is_usable)
+        return _lists(shared.value(_matrix(vectors.drop_null()))).take(places)
+
+    fitting = f"if(size(embedding) = {len(model.sums)} AND {_IS_USABLE}, embedding, NULL)"
+    return embeddings.withColumn("whitened", whiten(F.expr(fitting)))
+
+
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Write a fit, to the last bit, as a new NumPy archive on any file system that Spark can reach."""
+    np.savez(content := BytesIO(), **model._asdict())
+    Files(spark).create(path, content.getvalue())
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    with np.load(BytesIO(Files(spark).read(path))) as stored:
+        return Whitening(**{name: value if value.ndim else value.item() for name, value in stored.items()})

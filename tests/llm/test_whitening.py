@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.queries import whitened_embeddings
-from tallyhouse.llm.whitening import whiten_embeddings
+from tallyhouse.llm.whitening import apply_whitening, load_whitening, save_whitening, whiten_embeddings
 from tests.llm.support import frame, with_clashing_columns
 from tests.support import tuples
 
@@ -47,6 +47,7 @@ def test_there_are_no_components_without_two_distinct_vectors(spark, tmp_path, v
     frame(spark, vectors, VECTORS).write.parquet(path := str(tmp_path / "embeddings.parquet"))
     rows, model, error = whiten_embeddings(spark.read.parquet(path))
     assert (rows.count(), model.explained(), error) == (len(vectors), [], 0)
+    assert tuples(apply_whitening(rows, model), "vec_id whitened") == tuples(rows, "vec_id whitened")
     assert whitened_embeddings(spark, str(tmp_path)).collect() == []
 
 
@@ -57,3 +58,18 @@ def test_the_digest_drops_what_is_off_the_grid_and_never_overflows(spark, tmp_pa
         (0, 2, None, -1),
         (1, 2, None, 1),
     ]
+
+
+def test_a_stored_fit_whitens_vectors_that_it_has_never_seen(spark, tmp_path):
+    # Around (10, 20), with deviations of 3 along the first axis and 1 along the second.
+    corners = [[7.0, 19.0], [7.0, 21.0], [13.0, 19.0], [13.0, 21.0]]
+    fitted = whiten_embeddings(frame(spark, enumerate(corners), VECTORS)).model
+    save_whitening(spark, fitted, path := str(tmp_path / "whitening.npz"))
+    model = load_whitening(spark, path)
+    assert all(map(np.array_equal, model, fitted)) and isinstance(model.weight, int)
+
+    later = [None, [16.0, 17.0], [1.0], [1.0, None], [10.0, 20.5], [float("nan"), 0.0], []]
+    rows = with_clashing_columns(frame(spark, enumerate(later), VECTORS)).coalesce(1)
+    whitened = apply_whitening(rows, model)
+    assert whitened.columns == rows.columns
+    assert tuples(whitened, "vec_id whitened") == list(enumerate([None, [2, -3], None, None, [0, 0.5], None, None]))
