@@ -150,11 +150,13 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     """Write whole rows as one Parquet file per shard, in ``<path>/_shard=<number>``, in the order of their slots.
 
     Rows are written as they are, with nulls and repeats. If ``docs`` has a column ``_shard``, the folders' name gets
-    further underscores in front. An empty shard gets no folder.
+    further underscores in front. Each shard has a task of its own, and an empty one gets no folder.
     """
     folder = "_shard"
     while folder in map(str.lower, docs.columns):
         folder = f"_{folder}"
     placed = fetch_documents(docs, assignment.select("doc_id", "row_hash", "shard", "slot"))
-    ordered = placed.withColumnRenamed("shard", folder).repartition(folder).sortWithinPartitions(folder, "slot")
+    # Hashing the numbers would give some tasks several shards and others none.
+    dealt = placed.repartitionById(assignment.selectExpr("coalesce(max(shard), 0) + 1").first()[0], "shard")
+    ordered = dealt.withColumnRenamed("shard", folder).sortWithinPartitions(folder, "slot")
     ordered.select("document.*", folder).write.partitionBy(folder).parquet(path)

@@ -76,6 +76,7 @@ def test_each_shard_is_written_as_one_file_in_slot_order(spark, odd_docs, tmp_pa
     written = []
     for shard in range(3):
         (part,) = (path / f"_shard={shard}").glob("*.parquet")
+        assert part.name.startswith(f"part-{shard:05d}"), "written by the task of that number"
         written += [(shard, slot, row["doc_id"]) for slot, row in enumerate(pq.ParquetFile(part).read().to_pylist())]
     assert written == tuples(assignment, "shard slot doc_id")
     assert tuples(spark.read.parquet(str(path)), "doc_id text source") == nulls_first(ODD_ROWS)
