@@ -15,8 +15,12 @@ from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import INVOICES, LEDGER, PAYMENTS, VENDOR_INVOICES, VENDOR_PAYMENTS
 from tallyhouse.sources.staging import Extract
 
-_DOCUMENT = "document_type, document_id"
+DOCUMENT = "document_type, document_id"
+POSTING_COLUMNS = """journal_id, source_document_type, source_document_id, account_code, debit_gbp, credit_gbp,
+    is_reversal"""
+
 _DEBITED, _CREDITED = "debit_gbp - credit_gbp", "credit_gbp - debit_gbp"
+_CASH, _PAYABLES = tuple(accounts.CASH.values()), (accounts.PAYABLES,)
 
 
 class Subledger(NamedTuple):
@@ -26,19 +30,22 @@ class Subledger(NamedTuple):
     amount: str
     control_accounts: tuple[str, ...]
     posting: str
+    party: str
+    day: str
+    """The date under which the ledger should book a document."""
 
 
 # By the source document type under which the ledger books them.
 SUBLEDGERS = {
-    "Invoice": Subledger(INVOICES, "total_gbp", (accounts.RECEIVABLES,), _DEBITED),
-    "Payment": Subledger(PAYMENTS, "payment_amount_gbp", tuple(accounts.CASH.values()), _DEBITED),
-    "VendorInvoice": Subledger(VENDOR_INVOICES, "total_gbp", (accounts.PAYABLES,), _CREDITED),
-    "VendorPayment": Subledger(VENDOR_PAYMENTS, "payment_amount_gbp", (accounts.PAYABLES,), _DEBITED),
+    "Invoice": Subledger(INVOICES, "total_gbp", (accounts.RECEIVABLES,), _DEBITED, "customer_id", "invoice_date"),
+    "Payment": Subledger(PAYMENTS, "payment_amount_gbp", _CASH, _DEBITED, "customer_id", "payment_date"),
+    "VendorInvoice": Subledger(VENDOR_INVOICES, "total_gbp", _PAYABLES, _CREDITED, "vendor_id", "posting_date"),
+    "VendorPayment": Subledger(VENDOR_PAYMENTS, "payment_amount_gbp", _PAYABLES, _DEBITED, "vendor_id", "payment_date"),
 }
 
 
-def _total_by_journal(ledger: DataFrame) -> DataFrame:
-    """What each journal posts for each document.
+def total_by_journal(ledger: DataFrame, *measures: str) -> DataFrame:
+    """What each journal posts for each document, with any further ``measures``.
 
     All lines that name no document share one id. Grouping by journal first spreads them over the cluster, and leaves
     a plain count where a distinct count would be needed.
@@ -58,6 +65,7 @@ def _total_by_journal(ledger: DataFrame) -> DataFrame:
         "count(*) AS line_count",
         "count_if(is_reversal) AS reversals",
         f"{total(f'CASE {postings} END')} AS ledger_gbp",
+        *measures,
     )
 
 
@@ -79,9 +87,9 @@ def reconcile_documents(ledger: DataFrame, *subledgers: DataFrame) -> DataFrame:
     )
     posted = {name: name for name in ("line_count", "reversals", "ledger_gbp")}
     matched = match_sides(
-        _DOCUMENT,
+        DOCUMENT,
         document=Side(documents, {"document_gbp": "document_gbp", "defects": "int(is_defect_flag)"}),
-        posting=Side(_total_by_journal(ledger), posted | {"journal_count": "int(journal_id IS NOT NULL)"}),
+        posting=Side(total_by_journal(ledger), posted | {"journal_count": "int(journal_id IS NOT NULL)"}),
     )
     status = {
         "No Document": "NOT has_document",
@@ -101,12 +109,10 @@ DOCUMENT_LEDGER_RECONCILIATION = Table(
     "document_ledger_reconciliation",
     reconcile_documents,
     [
-        LEDGER.only(
-            "journal_id, source_document_type, source_document_id, account_code, debit_gbp, credit_gbp, is_reversal"
-        ),
+        LEDGER.only(POSTING_COLUMNS),
         *(each.extract.only(f"{each.amount}, is_defect_flag") for each in SUBLEDGERS.values()),
     ],
-    key=_DOCUMENT,
+    key=DOCUMENT,
     columns="""document_type string, document_id string, line_count bigint, journal_count bigint, document_gbp money,
         ledger_gbp money, variance_gbp money, status string, is_defect boolean""",
 )

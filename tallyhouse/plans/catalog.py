@@ -2,7 +2,7 @@
 
 from tallyhouse.dimensions import dates, organisation, parties
 from tallyhouse.executive import command_center, readiness
-from tallyhouse.ledger import actuals, balances, close, controls, reconciliation, statements
+from tallyhouse.ledger import actuals, balances, close, controls, reconciliation, rematching, statements
 from tallyhouse.payables import ageing as payables_ageing
 from tallyhouse.payables import facts as payables
 from tallyhouse.payables import working_capital
@@ -11,7 +11,7 @@ from tallyhouse.plans.tables import Table
 from tallyhouse.prediction import churn, late_payment
 from tallyhouse.quality import agreement, exceptions, source_tests, tieouts
 from tallyhouse.receivables import ageing as receivables_ageing
-from tallyhouse.receivables import audit, collections, disputes, exchange
+from tallyhouse.receivables import application, audit, collections, disputes, exchange
 from tallyhouse.receivables import facts as receivables
 from tallyhouse.revenue import assurance, deferred, recognition, waterfall
 from tallyhouse.serving import slices, tiles, trends
@@ -84,6 +84,7 @@ REPORTS: dict[Table, list[Table]] = {
     collections.PAYMENT_DELAY_PERCENTILES: [],
     disputes.DISPUTES_AND_WRITE_OFFS: [],
     audit.BILLING_AUDIT: [],
+    application.CASH_APPLICATION_PROPOSALS: [],
     exchange.CONVERTED_RECEIPTS: [exchange.MISSING_RATES],
     payables.DUPLICATE_VENDOR_INVOICES: [],
     close.JOURNAL: [close.REJECTED_DOCUMENTS, close.JOURNAL_SUMMARY],
@@ -93,6 +94,7 @@ REPORTS: dict[Table, list[Table]] = {
     statements.FINANCIAL_STATEMENT_EXTRACT: [],
     controls.SUBLEDGER_TIEOUT: [],
     reconciliation.DOCUMENT_LEDGER_RECONCILIATION: [],
+    rematching.STRAY_JOURNAL_MATCHES: [],
     controls.FINANCIAL_CONTROLS: [],
     controls.CONTROL_FINDINGS_REGISTER: [controls.FINANCIAL_CONTROLS],
     actuals.UNBALANCED_JOURNALS: [],
