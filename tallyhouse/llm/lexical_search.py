@@ -6,7 +6,8 @@ statistics, so its scores are final and only its best few for each query are shu
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -40,6 +41,23 @@ class Bm25(NamedTuple):
     length_percent: int = 90
 
 
+class Scan(NamedTuple):
+    """Rows of a corpus, and how a task turns a vocabulary and its batches of them into one result per segment."""
+
+    rows: DataFrame
+    decode: Callable[[pa.Array, Iterable[pa.RecordBatch]], Iterator[tuple]]
+
+
+class Corpus(NamedTuple):
+    """The two scans that a search makes, whether of texts or of a stored index."""
+
+    id_type: str
+    census: Scan
+    """Gives the number of documents with each term, and each document's length."""
+    postings: Scan
+    """Gives the documents' ids, ascending with null last, and their :class:`Postings`."""
+
+
 class _Block(NamedTuple):
     """Queries by their number, each with its places in the ``vocabulary``, and the corpus's statistics for those."""
 
@@ -62,24 +80,39 @@ def _segments(batches: Iterable[pa.RecordBatch], segment_bytes: int) -> Iterator
         yield pa.concat_batches(held)
 
 
-def _count_terms(vocabulary: pa.Array, segments: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _census_of_texts(segment_bytes: int, vocabulary: pa.Array, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for segment in _segments(batches, segment_bytes):
+        postings = invert(segment["text"], vocabulary)
+        yield np.diff(postings.offsets), postings.lengths
+
+
+def sorted_segments(batches: Iterable[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A task's documents in segments, each sorted by id, so that a document's place there settles its ties."""
+    return (segment.sort_by("doc_id") for segment in _segments(batches, segment_bytes))
+
+
+def _postings_of_texts(segment_bytes: int, vocabulary: pa.Array, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return ((each["doc_id"], invert(each["text"], vocabulary)) for each in sorted_segments(batches, segment_bytes))
+
+
+def _count_terms(vocabulary: pa.Array, segments: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """A task's ``documents`` with each term and, for ``_ANY_TERM`` alone, the ``occurrences`` in them."""
     holders, occurrences = np.zeros((2, len(vocabulary) + 1), np.int64)
-    for segment in segments:
-        postings = invert(segment["text"], vocabulary)
-        holders += np.append(np.diff(postings.offsets), np.count_nonzero(postings.lengths))
-        occurrences[_ANY_TERM] += postings.lengths.sum()
+    for holders_here, lengths in segments:
+        holders += np.append(holders_here, np.count_nonzero(lengths))
+        occurrences[_ANY_TERM] += lengths.sum()
     terms = np.append(np.arange(len(vocabulary)), _ANY_TERM)
     yield pa.record_batch({"term": terms, "documents": holders, "occurrences": occurrences}).filter(holders > 0)
 
 
-def _prepare_block(docs: DataFrame, queries: pa.Table, segment_bytes: int) -> _Block:
+def _prepare_block(census: Scan, queries: pa.Table) -> _Block:
     """Weigh the terms of some queries by their frequency in all documents, and order each query's rarest first."""
     texts = queries["text"].combine_chunks()
     vocabulary = split_terms(texts)[0].unique()
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    counts = docs.select("text").mapInArrow(
-        lambda batches: _count_terms(shared.value, _segments(batches, segment_bytes)),
+    rows, decode = census
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    counts = rows.mapInArrow(
+        lambda batches: _count_terms(shared.value, decode(shared.value, batches)),
         "term long, documents long, occurrences long",
     )
     counted = {term: rest for term, *rest in summarise(counts, "term", *totals("documents", "occurrences")).collect()}
@@ -109,21 +142,20 @@ def _score_postings(postings: Postings, block: _Block, bm25: Bm25) -> dict[int,
 
 
 def _rank_segments(
-    block: _Block, bm25: Bm25, count: int, segments: Iterable[pa.RecordBatch]
+    block: _Block, bm25: Bm25, count: int, segments: Iterable[tuple[pa.Array, Postings]]
 ) -> Iterator[pa.RecordBatch]:
     """Each segment's best documents for each query. The task's best scores so far are what a later one must reach."""
     leaders: dict[int, list[int]] = {query: [] for query in block.queries}
-    for unordered in segments:
-        segment = unordered.sort_by("doc_id")
-        lists = _score_postings(invert(segment["text"], block.vocabulary), block, bm25)
+    for doc_ids, postings in segments:
+        lists = _score_postings(postings, block, bm25)
         hits = []
         for query, terms in block.queries.items():
             least = leaders[query][-1] if len(leaders[query]) == count else 1
-            best, scores = best_documents([lists[term] for term in terms if term in lists], len(segment), count, least)
+            best, scores = best_documents([lists[term] for term in terms if term in lists], len(doc_ids), count, least)
             leaders[query] = sorted([*leaders[query], *scores.tolist()], reverse=True)[:count]
             hits.append(np.stack([np.full_like(best, query), best, scores]))
         queries, best, scores = np.hstack(hits)
-        yield pa.record_batch({"query": queries, "doc_id": segment["doc_id"].take(best), "score": scores})
+        yield pa.record_batch({"query": queries, "doc_id": doc_ids.take(best), "score": scores})
 
 
 def _in_blocks(queries: DataFrame, query_id: str, block_bytes: int) -> DataFrame:
@@ -154,20 +186,33 @@ def search_documents(
     neither counted nor found. Rows with null or repeated ids, on either side, are documents or queries of their own.
     Texts may have any length, further columns are ignored, and an empty table on either side gives no rows.
     """
+    texts = docs.selectExpr("doc_id", "string(text) AS text")
+    corpus = Corpus(
+        texts.schema["doc_id"].dataType.simpleString(),
+        Scan(texts.select("text"), partial(_census_of_texts, segment_bytes)),
+        Scan(texts, partial(_postings_of_texts, segment_bytes)),
+    )
+    return search_corpus(corpus, queries, count, bm25, query_id, block_bytes)
+
+
+def search_corpus(
+    corpus: Corpus, queries: DataFrame, count: int, bm25: Bm25, query_id: str, block_bytes: int
+) -> DataFrame:
+    """The search of :func:`search_documents`, over any source of posting lists."""
     if count < 1 or bm25.saturation_tenths < 0 or not 0 <= bm25.length_percent <= 100:
         raise ValueError("The count must be at least 1, k1 must not be negative, and b must lie between 0 and 100%")
-    spark = docs.sparkSession
+    spark = queries.sparkSession
     prepare_workers(spark)
-    texts = docs.selectExpr("doc_id", "string(text) AS text")
-    schema = f"query long, doc_id {texts.schema['doc_id'].dataType.simpleString()}, score long"
+    rows, decode = corpus.postings
+    schema = f"query long, doc_id {corpus.id_type}, score long"
     numbered = _in_blocks(queries, query_id, block_bytes)
 
     def search(number: int) -> DataFrame:
         own = numbered.where(f"block = {number}").select("query", "text")
-        block = _prepare_block(texts, own.toArrow(), segment_bytes)
+        block = _prepare_block(corpus.census, own.toArrow())
         shared = spark.sparkContext.broadcast(block)
-        hits = texts.where(F.lit(bool(block.queries))).mapInArrow(
-            lambda batches: _rank_segments(shared.value, bm25, count, _segments(batches, segment_bytes)), schema
+        hits = rows.where(F.lit(bool(block.queries))).mapInArrow(
+            lambda batches: _rank_segments(shared.value, bm25, count, decode(shared.value.vocabulary, batches)), schema
         )
         best = materialise(top(hits, count, F.desc("score"), F.asc_nulls_last("doc_id"), per="query"), "hits")
         shared.unpersist()

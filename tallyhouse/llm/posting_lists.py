@@ -34,10 +34,22 @@ def invert(texts: pa.Array, vocabulary: pa.Array) -> Postings:
     """Documents and terms are numbered by their places in the two arrays."""
     terms, docs = split_terms(texts)
     numbers = pc.index_in(terms, value_set=vocabulary).fill_null(-1).to_numpy()
+    return _gather(numbers, docs, len(vocabulary), len(texts))
+
+
+def invert_all(texts: pa.Array) -> tuple[pa.Array, Postings]:
+    """The texts' own vocabulary, and the postings of all of it."""
+    terms, docs = split_terms(texts)
+    coded = terms.dictionary_encode()
+    return coded.dictionary, _gather(coded.indices.to_numpy(), docs, len(coded.dictionary), len(texts))
+
+
+def _gather(numbers: np.ndarray, docs: np.ndarray, term_count: int, doc_count: int) -> Postings:
+    """Postings from the term and the document of each occurrence. A term outside the vocabulary is negative."""
     is_known = numbers >= 0
-    pairs, frequencies = np.unique(numbers[is_known] * np.int64(len(texts)) + docs[is_known], return_counts=True)
-    offsets = pairs.searchsorted(np.arange(len(vocabulary) + 1) * len(texts))
-    return Postings(offsets, pairs % len(texts), frequencies, np.bincount(docs, minlength=len(texts)))
+    pairs, frequencies = np.unique(numbers[is_known] * np.int64(doc_count) + docs[is_known], return_counts=True)
+    offsets = pairs.searchsorted(np.arange(term_count + 1) * doc_count)
+    return Postings(offsets, pairs % doc_count, frequencies, np.bincount(docs, minlength=doc_count))
 
 
 class ScoredList(NamedTuple):
