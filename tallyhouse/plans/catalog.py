@@ -2,7 +2,7 @@
 
 from tallyhouse.dimensions import dates, organisation, parties
 from tallyhouse.executive import command_center, readiness
-from tallyhouse.ledger import actuals, balances, close, controls, reconciliation, rematching, statements
+from tallyhouse.ledger import actuals, balances, close, controls, reconciliation, rematching, reversals, statements
 from tallyhouse.payables import ageing as payables_ageing
 from tallyhouse.payables import facts as payables
 from tallyhouse.payables import working_capital
@@ -15,7 +15,7 @@ from tallyhouse.receivables import application, audit, collections, disputes, ex
 from tallyhouse.receivables import facts as receivables
 from tallyhouse.revenue import assurance, deferred, recognition, waterfall
 from tallyhouse.serving import slices, tiles, trends
-from tallyhouse.subscriptions import arr, billing, cohorts, events, mrr, pricing, replay, states
+from tallyhouse.subscriptions import arr, billing, cohorts, events, mrr, pricing, replay, states, vintages
 from tallyhouse.workforce import headcount, payroll
 
 DIMENSIONS = (
@@ -74,6 +74,7 @@ REPORTS: dict[Table, list[Table]] = {
     arr.ARR_WALK: [],
     mrr.MRR_MOVEMENT: [],
     cohorts.COHORT_RETENTION: [],
+    vintages.VINTAGE_RETENTION: [],
     pricing.SUBSCRIPTION_PRICES: [],
     recognition.REVENUE_RECOGNITION_SCHEDULE: [recognition.UNSCHEDULED_LINES],
     deferred.DEFERRED_REVENUE_ROLLFORWARD: [],
@@ -95,6 +96,7 @@ REPORTS: dict[Table, list[Table]] = {
     controls.SUBLEDGER_TIEOUT: [],
     reconciliation.DOCUMENT_LEDGER_RECONCILIATION: [],
     rematching.STRAY_JOURNAL_MATCHES: [],
+    reversals.JOURNAL_REVERSALS: [],
     controls.FINANCIAL_CONTROLS: [],
     controls.CONTROL_FINDINGS_REGISTER: [controls.FINANCIAL_CONTROLS],
     actuals.UNBALANCED_JOURNALS: [],
