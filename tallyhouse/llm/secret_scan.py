@@ -80,9 +80,11 @@ def _matches(detector: Detector) -> str:
     has_cue = " OR ".join(f"contains(text, {literal(cue)})" for cue in detector.cues)
     cuts = [f"split(text, {pattern})", *(f"regexp_extract_all(text, {pattern}, {group})" for group in (0, 1))]
     gaps, wholes, spans = (f"transform({pieces}, piece -> length(piece))" for pieces in cuts)
+    steps = f"zip_with({gaps}, {wholes}, (gap, whole) -> struct(gap + whole AS advance, whole))"
     found = f"""transform(
-        zip_with(zip_with({gaps}, {wholes}, (gap, whole) -> gap + whole), {spans}, (advance, size) -> (advance, size)),
-        (match, ordinal) -> struct({_DETECTORS.index(detector)} AS detector, ordinal, match.advance, match.size))"""
+        zip_with({steps}, {spans}, (step, size) -> struct(step.advance, step.whole, size)),
+        (match, ordinal) -> struct(
+            {_DETECTORS.index(detector)} AS detector, ordinal, match.advance, match.whole, match.size))"""
     return f"if(({has_cue}) AND text RLIKE {pattern}, filter({found}, match -> match.size IS NOT NULL), array())"
 
 
@@ -91,7 +93,9 @@ def _locate(scanned: DataFrame) -> DataFrame:
     matches = scanned.selectExpr("row", "inline(matches)").repartition("row")
     ended = matches.selectExpr("*", "sum(advance) OVER (PARTITION BY row, detector ORDER BY ordinal) AS end")
     shortest = mapped("detector", {number: detector.shortest for number, detector in enumerate(_DETECTORS)})
-    parts = ended.where(f"size >= {shortest}").selectExpr("row", "detector", "end - size AS start", "end")
+    parts = ended.where(f"size >= {shortest}").selectExpr(
+        "row", "detector", "end - size AS start", "end", "end - whole AS match_start"
+    )
     before = "OVER (PARTITION BY row ORDER BY start, detector ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     scoped = parts.selectExpr(
         "*",
@@ -126,9 +130,9 @@ def scan_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
     part lies within ``reach`` characters in the same paragraph or configuration section. Only offsets are shuffled.
 
     Returns one row per input row: ``doc_id`` and ``spans``, a list of ``kind``, ``start``, ``end`` (in code points,
-    exclusive) and ``is_strong``, sorted by start and on a tie in the order of the detectors. A null or empty text has
-    none. Rows with null or repeated ids are scanned apart, further columns are ignored, and an empty table gives
-    no rows.
+    exclusive), ``is_strong`` and ``match_start``, sorted by start and on a tie in the order of the detectors. A span is
+    the value alone; its match also takes in what announces it, such as ``token=``. A null or empty text has no spans.
+    Rows with null or repeated ids are scanned apart, further columns are ignored, and an empty table gives no rows.
     """
     if reach < 1:
         raise ValueError("The reach must be at least one character")
@@ -145,7 +149,7 @@ def scan_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
     spans = summarise(
         stack(parts.where("is_strong"), _completed(parts, reach)),
         "row",
-        f"""transform(sort_array(collect_list(struct(start, detector, end, is_strong))),
-            part -> struct({kind} AS kind, part.start, part.end, part.is_strong)) AS spans""",
+        f"""transform(sort_array(collect_list(struct(start, detector, end, is_strong, match_start))),
+            part -> struct({kind} AS kind, part.start, part.end, part.is_strong, part.match_start)) AS spans""",
     )
     return scanned.join(spans, "row", "left").selectExpr("doc_id", "coalesce(spans, array()) AS spans")

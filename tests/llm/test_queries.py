@@ -122,7 +122,7 @@ def test_secret_digests_are_those_of_a_plain_search(spark, texts):
     found = defaultdict(list)
     for kind, (pattern, shortest) in searches.items():
         for doc_id, text in texts.items():
-            found[doc_id] += [(kind, *hit.span(1)) for hit in re.finditer(pattern, text) if len(hit[1]) >= shortest]
+            found[doc_id] += [(kind, *hit.span()) for hit in re.finditer(pattern, text) if len(hit[1]) >= shortest]
     expected = []
     for doc_id, spans in found.items():
         joined = ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
@@ -131,6 +131,17 @@ def test_secret_digests_are_those_of_a_plain_search(spark, texts):
     assert any(found.values()) and tuples(scanned, "doc_id n_assign n_access n_hex base_sha256") == expected
 
 
+def test_an_assignment_is_reported_from_its_keyword_but_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    made_up = [f'\U0001f600 Token = "{"ab" * 12}"', "password=short", f"{'0' * 23}api_key:abcdef", None]
+    documents = spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = ["assign:2:35,hex:11:35", "", "hex:0:24,assign:23:37", ""]
+    assert tuples(queries.secret_spans(spark, str(tmp_path)), "doc_id spans base_sha256") == [
+        (doc_id, spans, sha256(spans.encode()).hexdigest()) for doc_id, spans in enumerate(expected)
+    ]
+
+
 def test_whitening_is_that_of_one_matrix_of_all_vectors(spark):
     vectors = sorted((row["vec_id"], row["embedding"]) for row in sample_rows("embeddings", SCALE))
     grid = np.floor(64 * np.array([vector for _, vector in vectors])).astype(np.int64) + 1_000_000
