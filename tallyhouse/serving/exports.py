@@ -20,10 +20,10 @@ from tallyhouse.serving.folders import replacing
 from tallyhouse.serving.slices import SLICES
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import Files
-from tallyhouse.sources.formats import CSV, ZSTD_PARQUET
+from tallyhouse.sources.formats import CSV, PARQUET
 from tallyhouse.sources.scratch import scratch_path
 
-FORMATS = {"parquet": ZSTD_PARQUET, "csv": CSV}
+FORMATS = {"parquet": PARQUET, "csv": CSV}
 
 # Spreadsheet models read these by row position, so their order is part of the export.
 ROW_ORDER = {MART_MODEL_ACTUALS_FEED: "month"}
@@ -85,7 +85,7 @@ def refresh_slices(warehouse: Warehouse, output_dir: str, slices: Sequence[Table
     def write(job: tuple[Table, DataFrame]) -> tuple:
         table, rows = job
         draft, file_name = draft_of(table.name), f"{table.name}.parquet"
-        ZSTD_PARQUET.write(rows.repartition(1), draft)
+        PARQUET.write(rows.repartition(1), draft)
         parts = [entry for entry in files.entries(draft) if entry.name.endswith(".parquet")]
         if len(parts) != 1:
             raise ValidationError(f"Slice {table.name} was written as {len(parts)} files")

@@ -23,6 +23,7 @@ from tallyhouse.receivables.facts import FCT_BILLING_INVOICE_LINES, FCT_BILLING_
 from tallyhouse.session import side_by_side, task_count
 from tallyhouse.sources.extracts import EXTRACTS
 from tallyhouse.sources.folder import SourceFolder
+from tallyhouse.sources.formats import PARQUET
 from tallyhouse.sources.staging import Extract
 from tallyhouse.sources.store import TableStore
 
@@ -51,7 +52,7 @@ class BucketingStore(TableStore):
         if table not in (fact.name for fact in BILLING_FACTS):
             return super().write_folder(table, rows, path, partition_by)
         numbered = assign(rows, _bucket=f"pmod(hash({JOIN_KEY}), {self.buckets})")
-        writer = lay_out(numbered, "_bucket").drop("_bucket").write
+        writer = lay_out(numbered, "_bucket").drop("_bucket").write.options(**PARQUET.options)
         # Spark writes buckets only for a named table. Dropping an external one leaves its files.
         name = f"draft_{uuid4().hex}"
         writer.bucketBy(self.buckets, JOIN_KEY).sortBy(JOIN_KEY).saveAsTable(name, "parquet", path=self.files.uri(path))

@@ -28,8 +28,8 @@ class Format:
         return spark.read.load(list(paths), format=self.name, schema=schema, **self.options)
 
 
-PARQUET = Format("parquet", {})
-ZSTD_PARQUET = Format("parquet", {"compression": "zstd"})
+# Hash keys make up much of a stored table. Zstandard halves their hex digits, which Snappy cannot shorten.
+PARQUET = Format("parquet", {"compression": "zstd"})
 
 # RFC 4180: quotes are doubled, values may span lines, and padding belongs to the value.
 CSV = Format(

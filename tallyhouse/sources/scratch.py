@@ -14,6 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import Files
+from tallyhouse.sources.formats import PARQUET
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -71,5 +72,5 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into scratch Parquet and read them back, which also cuts their lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    PARQUET.write(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,7 +1,9 @@
 """The warehouse by name, over one build of the messy extracts."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.cli import main
@@ -29,6 +31,12 @@ def second_opinion(messy_dir):
     return SecondOpinion(messy_dir)
 
 
+@pytest.mark.parametrize("table", ["dim_customer", "fct_gl_actuals", "fct_billing_invoices"])
+def test_plain_monthly_and_bucketed_tables_are_stored_with_zstandard(warehouse, table):
+    parts = [pq.read_metadata(part) for part in Path(warehouse.store.root, table).rglob("*.parquet")]
+    assert {part.row_group(0).column(0).compression for part in parts if part.num_rows} == {"ZSTD"}
+
+
 def test_the_dictionary_measures_every_column_of_every_name(dictionary, second_opinion):
     statements = {("silver", extract.name, "VIEW"): f"typed_{extract.name}" for extract in EXTRACTS}
     statements |= {("gold", table.name, "TABLE"): table.name for table in LAYER_OF}
