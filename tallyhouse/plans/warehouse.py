@@ -196,7 +196,7 @@ class Warehouse:
             return self.spark
         if isinstance(source, Extract):
             staged = self._staged(source)
-            return source.restage(self._stored[staged]) if staged else source.stage(self.source.read(source))
+            return source.restage(self._stored[staged]) if staged else self.source.stage(source)
         if source in self._stored:
             return self._stored[source]
         return source(*map(self._compose, source.inputs))
@@ -206,10 +206,14 @@ class Warehouse:
 
     def _laid_out(self, table: Table) -> DataFrame:
         """The table's rows, brought together by month unless they come straight from staging that is stored so."""
-        rows, (first, *others) = self._compose(table), table.inputs
+        if not table.partition_by:
+            return self._compose(table)
+        first, *others = table.inputs
         staged = not others and isinstance(first, Extract) and self._staged(first)
-        is_in_place = staged in self._published and staged.partition_by == table.partition_by
-        return lay_out(rows, table.partition_by) if table.partition_by and not is_in_place else rows
+        if staged in self._published and staged.partition_by == table.partition_by and table not in self._stored:
+            # The writer needs each task's rows in order of month. They are sorted before hash keys double their size.
+            return table(self._compose(first).sortWithinPartitions(table.partition_by))
+        return lay_out(self._compose(table), table.partition_by)
 
     def _publish(self, table: Table, store: TableStore, inspect: Inspection) -> None:
         rules = {check.name: f"count_if(NOT {holds(check.rule)})" for check in table.checks if check.rule}
@@ -246,7 +250,8 @@ def _choose_written(reads: dict[Table, list[Table]], returned: Sequence[Input],
 
 def _stand_ins(extract: Extract) -> list[Table]:
     """The tables that can serve this form of an extract without parsing its text, best first."""
-    usable = {Form.RAW: [], Form.TYPED: [PARSED_TABLES]}.get(extract.form, [STAGING_TABLES, PARSED_TABLES])
+    limited = {Form.RAW: [], Form.TYPED: [PARSED_TABLES]}
+    usable = limited.get(extract.form, [STAGING_TABLES, PARSED_TABLES])
     return [tables[extract.name] for tables in usable if extract.name in tables]
 
 

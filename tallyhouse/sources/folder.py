@@ -4,10 +4,21 @@ from collections import defaultdict
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import summarise
+from tallyhouse.session import task_count
+from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.staging import Extract
 from tallyhouse.sources.store import TableStore
 
+# Below this size, shuffling a whole extract costs less than a job that looks for its repeated ids.
+SMALL_EXTRACT_BYTES = 2**23
+
+# Up to this many repeated ids are sent to the rows. Beyond it all rows are shuffled, to tasks of a bounded size.
+BROADCAST_IDS = 2**21
+ROWS_PER_TASK = 2**19
+
 
 class SourceFolder:
     """Holds either ``<extract>.parquet`` files or the raw tables of the CSV loader.
@@ -19,6 +30,8 @@ class SourceFolder:
         self._store = TableStore(spark, path)
         self._opened: dict[str, DataFrame] = {}
         self._opening: dict[str, Lock] = defaultdict(Lock)
+        self._repeated: dict[str, tuple[DataFrame, int]] = {}
+        self._searching: dict[str, Lock] = defaultdict(Lock)
 
     def holds(self, extract: Extract) -> bool:
         return bool(self.paths(extract))
@@ -29,10 +42,37 @@ class SourceFolder:
                 self._opened[extract.name] = self._open(extract)
             return self._opened[extract.name]
 
+    def stage(self, extract: Extract) -> DataFrame:
+        """The rows in the extract's form.
+
+        Merging repeats holds and shuffles every row that it is given. But copies share their id, so a large extract
+        is first searched for repeated ids, and only the rows that have one are compared in full.
+        """
+        raw = self.read(extract)
+        if not extract.merges_repeats or sum(map(self._store.files.size, self.paths(extract))) < SMALL_EXTRACT_BYTES:
+            return extract.stage(raw)
+        repeated, count = self._repeated_ids(extract)
+        if count > BROADCAST_IDS:
+            tasks = max(task_count(raw.sparkSession), raw.count() // ROWS_PER_TASK + 1)
+            return extract.stage(raw.repartition(tasks, F.expr(extract.typed_id)))
+        is_repeated = F.expr(f"xxhash64({extract.typed_id}) = _id_hash")
+        single, others = (raw.join(F.broadcast(repeated), is_repeated, how) for how in ("left_anti", "left_semi"))
+        return extract.stage_apart(single, others)
+
     def paths(self, extract: Extract) -> list[str]:
         delivered = f"{self._store.root}/{extract.name}.parquet"
         return [delivered] if self._store.files.exists(delivered) else self._store.current_paths(extract.raw_table)
 
+    def _repeated_ids(self, extract: Extract) -> tuple[DataFrame, int]:
+        """Each ``_id_hash`` that several rows have, and how many there are. A collision only adds rows to compare."""
+        with self._searching[extract.name]:
+            if extract.name not in self._repeated:
+                ids = extract.only("").typed().stage(self.read(extract))
+                counted = summarise(ids, [f"xxhash64({extract.id_column}) AS _id_hash"], "count(*) AS copies")
+                repeated = materialise(counted.where("copies > 1").drop("copies"), "repeated_ids")
+                self._repeated[extract.name] = repeated, repeated.count()
+            return self._repeated[extract.name]
+
     def _open(self, extract: Extract) -> DataFrame:
         store, paths = self._store, self.paths(extract)
         if not paths:

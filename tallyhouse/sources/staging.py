@@ -101,11 +101,20 @@ class Extract:
     def text_schema(self) -> str:
         return ", ".join(f"{name} {_text_type(kind)}" for name, kind in self.columns.items())
 
+    @property
+    def merges_repeats(self) -> bool:
+        return self.repeats and self.form in (Form.STATED, Form.CONFORMED)
+
+    @property
+    def typed_id(self) -> str:
+        """SQL for the id of a raw row."""
+        return CASTS[self.columns[self.id_column]](self.id_column)
+
     def columns_of(self, *kinds: Kind) -> list[str]:
         return [name for name, kind in self.columns.items() if kind in kinds]
 
     def only(self, columns: str) -> "Extract":
-        """The id and the given columns or ``list.field``s. Removing repeats shuffles them all, so ask for few."""
+        """The id and the given columns or ``list.field``s. Removing repeats may shuffle them, so ask for few."""
         chosen = {}
         for name, _, field in (column.partition(".") for column in [self.id_column, *names(columns)]):
             kind = self.columns[name]
@@ -135,11 +144,16 @@ class Extract:
             return raw
         lineage = [name for name in LINEAGE_COLUMNS if name in raw.columns and self.form is Form.TYPED]
         rows = raw.selectExpr(*self._each_value(_cast, raw.schema), *lineage)
-        if self.repeats and self.form in (Form.STATED, Form.CONFORMED):
+        if self.merges_repeats:
             # Rows with one id are equal. Unlike de-duplicating by id, this lets filters reach the scan.
             rows = rows.distinct()
         return rows if self.form is Form.TYPED else self.restage(rows)
 
+    def stage_apart(self, single: DataFrame, others: DataFrame) -> DataFrame:
+        """:meth:`stage` for raw rows of which the ``single`` ones are known to occur once, and need no shuffle."""
+        once = replace(self, repeats=False).stage(single)
+        return once.union(self.stage(others))
+
     def typing_sql(self, query: str, schema: StructType) -> str:
         """A statement that types the raw rows of ``query``, which have this schema."""
         return f"SELECT {', '.join(self._each_value(_cast, schema))} FROM ({query})"
