@@ -28,7 +28,7 @@ from tallyhouse.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 # Once one of these is written, the warehouse reads it in place of the raw extract.
-PARSED_TABLES = {each.name: Table(f"parsed_{each.name}", each.count_copies, [each.typed()]) for each in EXTRACTS}
+PARSED_TABLES = {each.name: Table(f"parsed_{each.name}", same_rows, [each.counted()]) for each in EXTRACTS}
 STAGING_TABLES = {
     extract.name: Table(
         f"stg_{extract.name}",
@@ -250,7 +250,7 @@ def _choose_written(reads: dict[Table, list[Table]], returned: Sequence[Input],
 
 def _stand_ins(extract: Extract) -> list[Table]:
     """The tables that can serve this form of an extract without parsing its text, best first."""
-    limited = {Form.RAW: [], Form.TYPED: [PARSED_TABLES]}
+    limited = {Form.RAW: [], Form.COUNTED: [], Form.TYPED: [PARSED_TABLES]}
     usable = limited.get(extract.form, [STAGING_TABLES, PARSED_TABLES])
     return [tables[extract.name] for tables in usable if extract.name in tables]
 

@@ -72,6 +72,7 @@ class Form(Enum):
 
     RAW = "as delivered"
     TYPED = "typed, with repeats"
+    COUNTED = "typed, each row once with its number of copies if it may repeat"
     STATED = "typed, each row once, without defaults"
     LOOSE = "with defaults, repeats allowed"
     CONFORMED = "with defaults, each row once"
@@ -103,7 +104,7 @@ class Extract:
 
     @property
     def merges_repeats(self) -> bool:
-        return self.repeats and self.form in (Form.STATED, Form.CONFORMED)
+        return self.repeats and self.form in (Form.COUNTED, Form.STATED, Form.CONFORMED)
 
     @property
     def typed_id(self) -> str:
@@ -127,6 +128,10 @@ class Extract:
     def typed(self) -> "Extract":
         return replace(self, form=Form.TYPED)
 
+    def counted(self) -> "Extract":
+        """Every other cleaned form can be had from this one."""
+        return replace(self, form=Form.COUNTED)
+
     def stated(self) -> "Extract":
         """For readers that must tell a stated zero from a missing amount."""
         return replace(self, form=Form.STATED)
@@ -144,6 +149,8 @@ class Extract:
             return raw
         lineage = [name for name in LINEAGE_COLUMNS if name in raw.columns and self.form is Form.TYPED]
         rows = raw.selectExpr(*self._each_value(_cast, raw.schema), *lineage)
+        if self.form is Form.COUNTED:
+            return self.count_copies(rows)
         if self.merges_repeats:
             # Rows with one id are equal. Unlike de-duplicating by id, this lets filters reach the scan.
             rows = rows.distinct()
@@ -152,7 +159,8 @@ class Extract:
     def stage_apart(self, single: DataFrame, others: DataFrame) -> DataFrame:
         """:meth:`stage` for raw rows of which the ``single`` ones are known to occur once, and need no shuffle."""
         once = replace(self, repeats=False).stage(single)
-        return once.union(self.stage(others))
+        copies = [f"1L AS {_COPIES}"] if self.repeats and self.form is Form.COUNTED else []
+        return once.selectExpr("*", *copies).union(self.stage(others))
 
     def typing_sql(self, query: str, schema: StructType) -> str:
         """A statement that types the raw rows of ``query``, which have this schema."""

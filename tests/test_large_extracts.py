@@ -66,3 +66,10 @@ def test_a_build_compares_only_repeated_lines_and_sorts_no_hash_keys(spark, mess
     _, found, before_sorting = plan_of(fact).partition("Sort [posting_period")
     assert found and "md5" not in before_sorting
     assert_same_rows(rows_of(warehouse.frame(FCT_GL_ACTUALS)), SecondOpinion(messy_dir).rows("fct_gl_actuals"))
+
+
+@pytest.mark.parametrize("extract", [LEDGER, LEDGER.typed()])
+def test_parsing_once_counts_the_copies_of_repeated_lines_only(awkward, written, extract):
+    (restaged,) = awkward.frames(extract, keep=[plans.PARSED_TABLES[LEDGER.name]])
+    assert compares_only_repeated_lines(written[-1])
+    assert_same_rows(rows_of(restaged), rows_of(extract.stage(awkward.source.read(extract))))
