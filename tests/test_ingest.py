@@ -9,6 +9,7 @@ from tallyhouse.ingest.typing_report import staging_build
 from tallyhouse.ingest.validation import validate_load
 from tallyhouse.quality.source_tests import source_contract_tests
 from tallyhouse.sources.extracts import EXTRACTS
+from tallyhouse.sources.formats import CSV
 from tallyhouse.sources.staging import LINEAGE_COLUMNS, Kind
 from tallyhouse.sources.store import TableStore
 from tests.messy import messy_extracts
@@ -195,3 +196,34 @@ def test_source_tests_agree_with_plain_python(spark, messy_dir):
                 )
     results = tuples(source_contract_tests(spark, messy_dir), "table_name column_name test failing_rows status")
     assert results == sorted((*row, "FAIL" if row[-1] else "PASS") for row in expected)
+
+
+@pytest.fixture(scope="module")
+def long_landing(spark, tmp_path_factory):
+    """An extract of 250,000 records of two lines each, written by a single task."""
+    folder = tmp_path_factory.mktemp("landing")
+    CSV.write(spark.range(0, 250_000, numPartitions=1).selectExpr("id", r"'a\nb' AS note"), f"{folder}/notes.csv")
+    return str(folder)
+
+
+def most_records_in_a_task(frame) -> int:
+    tasks = frame.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    return max(count for _, count in tasks.collect())
+
+
+def record_reads(monkeypatch, module: str) -> list:
+    frames = []
+
+    def read(*arguments):
+        frames.append(rows := read_extract(*arguments))
+        return rows
+
+    monkeypatch.setattr(f"tallyhouse.ingest.{module}.read_extract", read)
+    return frames
+
+
+def test_what_one_task_wrote_is_loaded_by_several(spark, long_landing, tmp_path, monkeypatch):
+    reads = record_reads(monkeypatch, "load")
+    audit = load_extracts(spark, long_landing, str(tmp_path))
+    assert tuples(audit, "rows_loaded distinct_hashes") == [(250_000, 250_000)]
+    assert most_records_in_a_task(*reads) < 250_000
