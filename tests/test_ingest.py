@@ -227,3 +227,10 @@ def test_what_one_task_wrote_is_loaded_by_several(spark, long_landing, tmp_path,
     audit = load_extracts(spark, long_landing, str(tmp_path))
     assert tuples(audit, "rows_loaded distinct_hashes") == [(250_000, 250_000)]
     assert most_records_in_a_task(*reads) < 250_000
+
+
+def test_what_one_task_wrote_is_validated_by_several(spark, long_landing, tmp_path, monkeypatch):
+    load_extracts(spark, long_landing, str(tmp_path))
+    reads = record_reads(monkeypatch, "landing")
+    assert tuples(validate_load(spark, long_landing, str(tmp_path), ["notes"]), "offenders") == [(0,)] * 7
+    assert most_records_in_a_task(*reads) < 250_000
