@@ -234,3 +234,9 @@ def test_what_one_task_wrote_is_validated_by_several(spark, long_landing, tmp_pa
     reads = record_reads(monkeypatch, "landing")
     assert tuples(validate_load(spark, long_landing, str(tmp_path), ["notes"]), "offenders") == [(0,)] * 7
     assert most_records_in_a_task(*reads) < 250_000
+
+
+def test_what_one_task_wrote_is_counted_by_several(spark, long_landing, monkeypatch):
+    reads = record_reads(monkeypatch, "landing")
+    assert tuples(take_inventory(spark, long_landing), "row_count column_count status") == [(250_000, 2, "PASS")]
+    assert most_records_in_a_task(*reads) < 250_000
