@@ -73,3 +73,10 @@ def test_parsing_once_counts_the_copies_of_repeated_lines_only(awkward, written,
     (restaged,) = awkward.frames(extract, keep=[plans.PARSED_TABLES[LEDGER.name]])
     assert compares_only_repeated_lines(written[-1])
     assert_same_rows(rows_of(restaged), rows_of(extract.stage(awkward.source.read(extract))))
+
+
+def test_publishing_compares_only_repeated_lines(spark, messy_dir, written):
+    audit = audited_ledger_publish(spark, messy_dir)
+    (drafts,) = (rows for rows in written if "CollectMetrics" in plan_of(rows))
+    assert compares_only_repeated_lines(drafts)
+    assert_same_rows(rows_of(audit), SecondOpinion(messy_dir).rows("audited_ledger_publish"))
