@@ -80,3 +80,9 @@ def test_publishing_compares_only_repeated_lines(spark, messy_dir, written):
     (drafts,) = (rows for rows in written if "CollectMetrics" in plan_of(rows))
     assert compares_only_repeated_lines(drafts)
     assert_same_rows(rows_of(audit), SecondOpinion(messy_dir).rows("audited_ledger_publish"))
+
+
+def test_reconciling_compares_only_repeated_lines(spark, messy_dir):
+    reconciled = document_ledger_reconciliation(spark, messy_dir)
+    assert compares_only_repeated_lines(reconciled)
+    assert_same_rows(rows_of(reconciled), SecondOpinion(messy_dir).rows("document_ledger_reconciliation"))
