@@ -36,16 +36,16 @@ class MonthlyLedger:
 
         All the rebuilt months become current in one step, so after a stop the delivery can simply be applied again.
         """
-        facts = FCT_GL_ACTUALS(lines)
         if not self.store.exists(_FACT):
-            self.store.commit(self.store.draft(_FACT, facts.limit(0), _MONTH))
+            self.store.commit(self.store.draft(_FACT, FCT_GL_ACTUALS(lines).limit(0), _MONTH))
         self._complete_log()
         with temporary_scratch(self.store.spark):
             # Copies of a line are equal, so an earlier one can only lie in the same month.
             stored = self.current().where(in_months(_MONTH, list_months(lines, _MONTH)))
-            fresh = materialise(facts.join(stored, _ID, "left_anti"), "fresh_lines")
+            fresh = materialise(lines.join(stored, _ID, "left_anti"), "fresh_lines")
             if months := list_months(fresh, _MONTH):
-                rows = stored.where(in_months(_MONTH, months)).unionByName(lay_out(fresh, _MONTH))
+                # The hash keys are larger than the lines, so they are added only after the shuffle.
+                rows = stored.where(in_months(_MONTH, months)).unionByName(FCT_GL_ACTUALS(lay_out(fresh, _MONTH)))
                 rebuilt = self.store.draft(_FACT, rows, _MONTH)
                 entries = self.store.draft(REBUILD_LOG, self._describe(rebuilt.rows, fresh, delivery))
                 self.store.commit_months(rebuilt, _MONTH, months, label=entries.version)

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.ledger.actuals import FCT_GL_ACTUALS
 from tallyhouse.ledger.publishing import AUDIT, PUBLISHED_LEDGER, REFUSED_LINES, publish_ledger
@@ -135,3 +136,14 @@ def test_a_stopped_delivery_loses_and_doubles_nothing(spark, tmp_path, ledger_li
     ledger.apply(ledger_lines("D"), 2)
     assert tuples(ledger.current(), "journal_line_id") == [("A",), ("D",)]
     assert tuples(ledger.log(), "delivery rows_added row_count") == [(1, 1, 1), (2, 1, 2)]
+
+
+def test_hash_keys_are_written_once_and_never_shuffled(spark, tmp_path, ledger_lines, monkeypatch):
+    ledger = MonthlyLedger(spark, str(tmp_path))
+    ledger.apply(ledger_lines("A"), 1)
+    written, start_writing = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda own, rows: written.append(rows) or start_writing(own, rows))
+    ledger.apply(ledger_lines("DE"), 2)
+    (months,) = (rows for rows in written if "gl_actual_hk" in rows.columns)
+    _, found, shuffled = months._jdf.queryExecution().executedPlan().toString().partition("Exchange")
+    assert found and "_hk" not in shuffled
