@@ -7,7 +7,7 @@ place of the earlier ones, at the same paths.
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyhouse.executive.command_center import MART_EXECUTIVE_COMMAND_CENTER
 from tallyhouse.executive.readiness import CONTROL_HISTORY, MART_MODEL_ACTUALS_FEED
@@ -42,9 +42,12 @@ def read_export(spark: SparkSession, output_dir: str, format_name: str, table: T
     return FORMATS[format_name].read(spark, [f"{output_dir}/{format_name}/{table.name}"], table.schema())
 
 
-def count_differences(exported: DataFrame, source: DataFrame) -> tuple[int, int]:
-    """The exported rows, and those found on one side only. Rows are matched one by one only if the checksums differ."""
-    read_back, original = checksum(exported).first(), checksum(source).first()
+def count_differences(exported: DataFrame, source: DataFrame, original: Row) -> tuple[int, int]:
+    """The exported rows, and those found on one side only.
+
+    Rows are matched one by one only if their checksum differs from ``original``, which is that of the source.
+    """
+    read_back = checksum(exported).first()
     return (read_back.row_count, 0) if read_back == original else tuple(compare_rows(exported, source).first())
 
 
@@ -54,6 +57,7 @@ def export_tables(warehouse: Warehouse, output_dir: str, tables_by_format: Mappi
     jobs = [(table, format_name) for format_name, tables in tables_by_format.items() for table in tables]
     tables = list(dict.fromkeys(table for table, _ in jobs))
     sources = dict(zip(tables, warehouse.frames(*tables, keep=tables)))
+    checksums = dict(zip(tables, side_by_side(spark, lambda table: checksum(sources[table]).first(), tables)))
 
     def export(job: tuple[Table, str]) -> tuple:
         table, format_name = job
@@ -62,7 +66,7 @@ def export_tables(warehouse: Warehouse, output_dir: str, tables_by_format: Mappi
         file_format.write(rows.orderBy(ROW_ORDER[table]) if table in ROW_ORDER else rows, draft)
         # Without a schema, the files have to name their own columns.
         columns = file_format.read(spark, [draft]).columns
-        row_count, differing = count_differences(file_format.read(spark, [draft], rows.schema), rows)
+        row_count, differing = count_differences(file_format.read(spark, [draft], rows.schema), rows, checksums[table])
         if differing or columns != rows.columns:
             raise ValidationError(f"The {format_name} export of {table.name} does not read back as it was written")
         size = Files(spark).size(draft)

@@ -177,6 +177,13 @@ def test_exporting_again_replaces_the_files_at_the_same_path(spark, warehouse_of
     assert exported_customers(Path(earlier), "csv") == ["C1", "C2", "UNASSIGNED"]
 
 
+def test_a_table_is_summed_up_once_for_all_its_formats(warehouse_of, tmp_path, monkeypatch):
+    summed, checksum = [], exports.checksum
+    monkeypatch.setattr(exports, "checksum", lambda rows: summed.append(rows) or checksum(rows))
+    export_customers(warehouse_of, tmp_path, ("C1", "Retail"))
+    assert len(summed) == 1 + len(exports.FORMATS)
+
+
 def test_an_export_that_loses_data_is_refused_and_leaves_the_earlier_one(warehouse_of, tmp_path, monkeypatch):
     export_customers(warehouse_of, tmp_path, ("C1", "Retail"))
     monkeypatch.setitem(exports.FORMATS, "csv", replace(CSV, options={**CSV.options, "nullValue": "NA"}))
