@@ -96,17 +96,30 @@ def inspect_parts(parts: DataFrame, parts_dir: str, columns: Sequence[str], line
     return inspected.selectExpr(*parts.columns, "records", f"{first_fit(errors)} AS error")
 
 
+def _measure_files(stored: DataFrame) -> DataFrame:
+    """The figures of the stored rows that name each file.
+
+    A row is held and shuffled as 24 bytes: a hash of its path, and its own hash in binary. Should two paths share a
+    hash, their counts no longer agree with their records, and the load is refused.
+    """
+    hashes = summarise(
+        stored, ["xxhash64(_source_file) AS file_key", "unhex(_row_hash) AS row_hash"], "count(*) AS copies"
+    )
+    figures = summarise(
+        hashes,
+        "file_key",
+        "sum(copies) AS rows_loaded",
+        "count(*) AS distinct_hashes",
+        "lower(hex(min(row_hash))) AS least_hash",
+        "lower(hex(max(row_hash))) AS greatest_hash",
+    )
+    paths = stored.selectExpr("_source_file AS source_file").distinct()
+    return paths.selectExpr("*", "xxhash64(source_file) AS file_key").join(figures, "file_key").drop("file_key")
+
+
 def _audit(inspected: DataFrame, stored: DataFrame) -> DataFrame:
     """Each part's figures, taken from the stored rows that name it. A part that has changed since is ``unsettled``."""
-    loaded = summarise(
-        stored,
-        ["_source_file AS source_file"],
-        "count(*) AS rows_loaded",
-        "count(DISTINCT _row_hash) AS distinct_hashes",
-        "min(_row_hash) AS least_hash",
-        "max(_row_hash) AS greatest_hash",
-    )
-    return inspected.join(loaded, "source_file", "full").selectExpr(
+    return inspected.join(_measure_files(stored), "source_file", "full").selectExpr(
         "source_file",
         "size_bytes",
         *or_zero("rows_loaded", "distinct_hashes"),

@@ -1,5 +1,6 @@
 """Loading an extract from many part files. The damaged files here are made up for the tests."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -105,3 +106,13 @@ def test_a_header_of_any_length_is_read_to_its_end(spark, tmp_path, raw):
     (tmp_path / "landing" / "wide.csv").write_text(f'{names[0]},"{names[1]}",last\n1,2,3\n')
     load_extracts(spark, str(tmp_path / "landing"), raw.root)
     assert raw.read("wide").columns[:3] == names and raw.read("wide").first()[:3] == ("1", "2", "3")
+
+
+def test_the_audit_bounds_the_hashes_without_shuffling_them_as_text(load, raw, monkeypatch):
+    steps, materialise = {}, parts.materialise
+    monkeypatch.setattr(parts, "materialise", lambda rows, name: materialise(steps.setdefault(name, rows), name))
+    audit = load({"a.csv": "id,note\n" + "".join(f"{number % 300},x\n" for number in range(400))})
+    hashes = [row_hash for (row_hash,) in tuples(raw.read("sales"), "_row_hash")]
+    assert tuples(audit, "rows_loaded distinct_hashes least_hash greatest_hash") == [(400, 300, hashes[0], hashes[-1])]
+    plan = steps["part_audit"]._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange .*_row_hash", plan)
