@@ -86,3 +86,11 @@ def test_reconciling_compares_only_repeated_lines(spark, messy_dir):
     reconciled = document_ledger_reconciliation(spark, messy_dir)
     assert compares_only_repeated_lines(reconciled)
     assert_same_rows(rows_of(reconciled), SecondOpinion(messy_dir).rows("document_ledger_reconciliation"))
+
+
+def test_the_ledger_fact_compares_only_repeated_lines_and_a_run_seeks_them_once(spark, messy_dir, written):
+    warehouse = plans.Warehouse(spark, messy_dir)
+    fact = warehouse.frame(FCT_GL_ACTUALS)
+    warehouse.frame(LEDGER.stated())
+    assert compares_only_repeated_lines(fact) and len(written) == 1
+    assert_same_rows(rows_of(fact), SecondOpinion(messy_dir).rows("fct_gl_actuals"))
