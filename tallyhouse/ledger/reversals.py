@@ -12,7 +12,7 @@ from tallyhouse.operators.checks import repeated_keys
 from tallyhouse.operators.frames import summarise
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.stacks import pair_latest_first
-from tallyhouse.plans.tables import Check, Keep, Table
+from tallyhouse.plans.tables import Check, Keep, Table, ties_to
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import LEDGER
 
@@ -105,7 +105,10 @@ JOURNAL_REVERSALS = Table(
     key="journal_id",
     columns="""journal_id string, document_id string, journal_date date, posting_period date, line_count bigint,
         amount_gbp money, original_journal_id string, original_period date, days_standing int, status string""",
-    checks=[Check("no journal is reversed twice", _reversed_twice)],
+    checks=[
+        Check("no journal is reversed twice", _reversed_twice),
+        ties_to(JOURNAL_FINGERPRINTS, {"amount_gbp": "amount_gbp", "line_count": "line_count"}, where="is_reversal"),
+    ],
 )
 
 
