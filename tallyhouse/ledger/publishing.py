@@ -1,18 +1,18 @@
 """Publishing the ledger month by month: write a draft, audit it as it is written, and show only what passes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime
-from itertools import batched
+from itertools import accumulate, batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_months, period_or_undated
-from tallyhouse.functions.sql import holds, literal, or_zero, total
+from tallyhouse.functions.sql import holds, literal, or_zero, quoted, total
 from tallyhouse.ledger import accounts
 from tallyhouse.operators.expectations import Expectation, accepted_values, any_failure, failed_tests, not_null, rule
-from tallyhouse.operators.frames import assign, constant_rows, lay_out, stack, summarise
+from tallyhouse.operators.frames import assign, constant_rows, stack, summarise
 from tallyhouse.operators.gauges import Gauge
-from tallyhouse.operators.months import list_months
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import LEDGER
 from tallyhouse.sources.store import Draft, TableStore
@@ -24,6 +24,9 @@ AUDIT = "ledger_publish_audit"
 # Every line is compared with each month that its pass measures, so a longer history is written in several passes.
 MONTHS_PER_PASS = 64
 
+# A task sorts all its lines before it writes them, so it gets no more than about this many.
+LINES_PER_TASK = 2**19
+
 _MONTH = "posting_period"
 _IS_ON_WRONG_SIDE = holds("(dc_indicator = 'D' AND credit_gbp <> 0) OR (dc_indicator = 'C' AND debit_gbp <> 0)")
 
@@ -44,10 +47,32 @@ RULES: Rules = {
 }
 
 
+def _count_by_month(lines: DataFrame) -> list[tuple[date | None, int]]:
+    """Each month with its number of lines, in order and with None last. The calendar bounds their number."""
+    return sorted(map(tuple, summarise(lines, _MONTH, "count(*)").collect()), key=lambda size: size[0] or date.max)
+
+
+def _deal_by_month(lines: DataFrame, sizes: Mapping[date | None, int]) -> DataFrame:
+    """Lay these months end to end and give each task an equal stretch, so that a month gets few large files.
+
+    Adaptive execution cannot divide what one scan task read of one month. In date order, that is all that it read.
+    """
+
+    def by_month(values: Iterable[int]) -> str:
+        cases = (f"WHEN {_MONTH} <=> {literal(month)} THEN {value}" for month, value in zip(sizes, values, strict=True))
+        return f"CASE {' '.join(cases)} END"
+
+    *starts, line_count = accumulate(sizes.values(), initial=0)
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, line_count // LINES_PER_TASK + 1)
+    place = f"{by_month(starts)} + pmod(xxhash64({', '.join(map(quoted, lines.columns))}), {by_month(sizes.values())})"
+    task = F.expr(f"int(({place}) * {tasks} DIV {line_count})")
+    return lines.where(in_months(_MONTH, sizes)).repartitionById(tasks, task)
+
+
 def _write_drafts(
-    store: TableStore, lines: DataFrame, months: Sequence[date | None], rules: Rules
+    store: TableStore, lines: DataFrame, sizes: Mapping[date | None, int], rules: Rules
 ) -> tuple[Draft, dict[date | None, Row]]:
-    """Write a folder for each of the months, and take each one's audit figures in the same pass."""
+    """Write a folder for each month in ``sizes``, and take each one's audit figures in the same pass."""
     counted = {name: name for name in rules} | {"failing_rows": " OR ".join(rules)}
 
     def figures(month: date | None) -> str:
@@ -56,9 +81,9 @@ def _write_drafts(
         failures = (f"count_if({is_own} AND ({broken})) AS {name}" for name, broken in counted.items())
         return f"struct(count_if({is_own}), {', '.join([*amounts, *failures])})"
 
-    placed = lay_out(lines.where(in_months(_MONTH, months)), _MONTH)
+    placed = _deal_by_month(lines, sizes)
     flagged = assign(placed, **{name: any_failure(tests) for name, tests in rules.items()})
-    gauge = Gauge(flagged, {month: figures(month) for month in months})
+    gauge = Gauge(flagged, {month: figures(month) for month in sizes})
     return store.draft(PUBLISHED_LEDGER, gauge.rows.drop(*rules), _MONTH), gauge.read()
 
 
@@ -73,7 +98,7 @@ def publish_ledger(
     if not store.exists(PUBLISHED_LEDGER):
         store.commit(store.draft(PUBLISHED_LEDGER, lines.limit(0), _MONTH))
     audits, refused = [], [lines.limit(0)]
-    for months in batched(list_months(lines, _MONTH), months_per_pass):
+    for months in map(dict, batched(_count_by_month(lines), months_per_pass)):
         draft, measured = _write_drafts(store, lines, months, rules)
         passing = [month for month in months if not measured[month].failing_rows]
         store.commit_months(draft, _MONTH, passing)
