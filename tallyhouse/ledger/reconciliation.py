@@ -1,17 +1,19 @@
 """Tracing each invoice, receipt, supplier bill and supplier payment to its lines in the general ledger."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.keys import or_unassigned
 from tallyhouse.functions.money import beyond
-from tallyhouse.functions.sql import first_fit, literal, one_of, total
+from tallyhouse.functions.sql import first_fit, literal, one_of, total, totals
 from tallyhouse.ledger import accounts
-from tallyhouse.operators.frames import stack, summarise
+from tallyhouse.operators.frames import assign, stack, summarise
 from tallyhouse.operators.matching import Side, match_sides
 from tallyhouse.plans.tables import Table
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.session import task_count
 from tallyhouse.sources.extracts import INVOICES, LEDGER, PAYMENTS, VENDOR_INVOICES, VENDOR_PAYMENTS
 from tallyhouse.sources.staging import Extract
 
@@ -19,6 +21,10 @@ DOCUMENT = "document_type, document_id"
 POSTING_COLUMNS = """journal_id, source_document_type, source_document_id, account_code, debit_gbp, credit_gbp,
     is_reversal"""
 
+# A task holds a total for each of its journals and documents, so it gets no more than about this many rows.
+ROWS_PER_TASK = 2**19
+
+_POSTED = ("line_count", "reversals", "ledger_gbp")
 _DEBITED, _CREDITED = "debit_gbp - credit_gbp", "credit_gbp - debit_gbp"
 _CASH, _PAYABLES = tuple(accounts.CASH.values()), (accounts.PAYABLES,)
 
@@ -44,8 +50,8 @@ SUBLEDGERS = {
 }
 
 
-def total_by_journal(ledger: DataFrame, *measures: str) -> DataFrame:
-    """What each journal posts for each document, with any further ``measures``.
+def total_by_journal(ledger: DataFrame, *measures: str, within: Sequence[str] = ()) -> DataFrame:
+    """What each journal posts for each document, with any further ``measures`` and ``within`` any further keys.
 
     All lines that name no document share one id. Grouping by journal first spreads them over the cluster, and leaves
     a plain count where a distinct count would be needed.
@@ -58,6 +64,7 @@ def total_by_journal(ledger: DataFrame, *measures: str) -> DataFrame:
     return summarise(
         ledger.where(one_of("source_document_type", SUBLEDGERS)),
         [
+            *within,
             "source_document_type AS document_type",
             f"{or_unassigned('source_document_id')} AS document_id",
             "journal_id",
@@ -69,6 +76,17 @@ def total_by_journal(ledger: DataFrame, *measures: str) -> DataFrame:
     )
 
 
+def _total_in_tasks(lines: DataFrame, tasks: int) -> DataFrame:
+    """Totals that add up to each document's, at most one from every task, however many journals a document has.
+
+    A journal's lines for a document meet in one task, so that it counts once. Lines without a journal go anywhere.
+    """
+    draw = f"xxhash64({or_unassigned('source_document_id')}, coalesce(journal_id, journal_line_id))"
+    dealt = assign(lines, _task=f"int(pmod({draw}, {tasks}))").repartitionById(tasks, "_task")
+    journals = total_by_journal(dealt, within=["_task"])
+    return summarise(journals, f"_task, {DOCUMENT}", *totals(*_POSTED), "count(journal_id) AS journal_count")
+
+
 def reconcile_documents(ledger: DataFrame, *subledgers: DataFrame) -> DataFrame:
     """One row per document that a subledger or the ledger knows. Takes the subledgers in the order of ``SUBLEDGERS``.
 
@@ -85,11 +103,13 @@ def reconcile_documents(ledger: DataFrame, *subledgers: DataFrame) -> DataFrame:
             for rows, (kind, each) in zip(subledgers, SUBLEDGERS.items(), strict=True)
         )
     )
-    posted = {name: name for name in ("line_count", "reversals", "ledger_gbp")}
+    lines = ledger.where(one_of("source_document_type", SUBLEDGERS))
+    tasks = max(task_count(ledger.sparkSession), (lines.count() + documents.count()) // ROWS_PER_TASK + 1)
     matched = match_sides(
         DOCUMENT,
+        tasks,
         document=Side(documents, {"document_gbp": "document_gbp", "defects": "int(is_defect_flag)"}),
-        posting=Side(total_by_journal(ledger), posted | {"journal_count": "int(journal_id IS NOT NULL)"}),
+        posting=Side(_total_in_tasks(lines, tasks), {name: name for name in (*_POSTED, "journal_count")}),
     )
     status = {
         "No Document": "NOT has_document",

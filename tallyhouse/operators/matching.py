@@ -20,17 +20,20 @@ class Side(NamedTuple):
     """The expressions to total, by the name of their total."""
 
 
-def match_sides(by: str, **sides: Side) -> DataFrame:
+def match_sides(by: str, tasks: int = 0, /, **sides: Side) -> DataFrame:
     """One row per key that any side holds, with all sides' totals.
 
     A side without rows for the key totals 0, and ``has_<side>`` tells that apart from rows that add up to 0.
+    Where every key has few rows, totalling them before the shuffle only takes memory. They can then be dealt out to a
+    number of ``tasks`` first.
     """
     tagged = (
         rows.selectExpr(*names(by), f"{number} AS _side", *(f"{amount} AS {name}" for name, amount in amounts.items()))
         for number, (rows, amounts) in enumerate(sides.values())
     )
+    stacked = stack(*tagged)
     return summarise(
-        stack(*tagged),
+        stacked.repartition(tasks, *names(by)) if tasks else stacked,
         by,
         *(f"bool_or(_side = {number}) AS has_{name}" for number, name in enumerate(sides)),
         *totals(*(name for side in sides.values() for name in side.amounts)),

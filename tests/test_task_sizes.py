@@ -1,9 +1,12 @@
 """Steps that hold their rows in memory get more tasks as the rows grow, not larger ones."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.ledger import publishing
+from tallyhouse.ledger.reconciliation import DOCUMENT_LEDGER_RECONCILIATION
 from tallyhouse.sources.extracts import LEDGER
 from tests.support import records, tuples
 
@@ -27,3 +30,26 @@ def test_a_large_month_from_one_scan_task_is_published_by_many(warehouse_of, wri
     tasks = drafts.rdd.glom().map(len).collect()
     assert max(tasks) < 150
     assert len(warehouse.store.read(publishing.PUBLISHED_LEDGER).inputFiles()) <= len(tasks) + 2
+
+
+def tasks_of_aggregates(frame, key: str) -> set[int]:
+    """The numbers of tasks that rows are dealt out to before they are grouped by the key; 0 where they are not."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    feeds = re.findall(rf"Aggregate\(keys=\[[^\]]*{key}(?=(?s:.*?)((?:Exchange|FileScan).*))", plan)
+    return {int(dealt[1]) if (dealt := re.search(r"(\d+)\), REPARTITION_BY_NUM", feed)) else 0 for feed in feeds}
+
+
+def test_reconciling_totals_in_bounded_tasks_and_counts_each_journal_once(warehouse_of, monkeypatch):
+    monkeypatch.setattr("tallyhouse.ledger.reconciliation.ROWS_PER_TASK", 20)
+    rows = [(f"L{n}", f"J{n % 50}" if n % 50 else None, ("I1", None, "unassigned")[n % 3]) for n in range(600)]
+    shared = dict(source_document_type="Invoice", account_code="1100", debit_gbp="1")
+    traced = warehouse_of(
+        gl_journal_lines=records("journal_line_id journal_id source_document_id", *rows, *rows[:9], **shared),
+        billing_invoices=records("invoice_id total_gbp", ("I1", "200"), ("I2", "5")),
+    ).frame(DOCUMENT_LEDGER_RECONCILIATION)
+    assert min(tasks_of_aggregates(traced, r"(?:\bdocument_id|_groupingexpression)")) > 30
+    assert tuples(traced, "document_id line_count journal_count ledger_gbp status") == [
+        ("I1", 200, 49, 200, "Matched"),
+        ("I2", 0, 0, 0, "Not Posted"),
+        ("UNASSIGNED", 400, 49, 400, "No Document"),
+    ]
