@@ -20,6 +20,10 @@ BROADCAST_IDS = 2**21
 ROWS_PER_TASK = 2**19
 
 
+def _tasks_for(rows: DataFrame) -> int:
+    return max(task_count(rows.sparkSession), rows.count() // ROWS_PER_TASK + 1)
+
+
 class SourceFolder:
     """Holds either ``<extract>.parquet`` files or the raw tables of the CSV loader.
 
@@ -53,8 +57,7 @@ class SourceFolder:
             return extract.stage(raw)
         repeated, count = self._repeated_ids(extract)
         if count > BROADCAST_IDS:
-            tasks = max(task_count(raw.sparkSession), raw.count() // ROWS_PER_TASK + 1)
-            return extract.stage(raw.repartition(tasks, F.expr(extract.typed_id)))
+            return extract.stage(raw.repartition(_tasks_for(raw), F.expr(extract.typed_id)))
         is_repeated = F.expr(f"xxhash64({extract.typed_id}) = _id_hash")
         single, others = (raw.join(F.broadcast(repeated), is_repeated, how) for how in ("left_anti", "left_semi"))
         return extract.stage_apart(single, others)
@@ -68,7 +71,9 @@ class SourceFolder:
         with self._searching[extract.name]:
             if extract.name not in self._repeated:
                 ids = extract.only("").typed().stage(self.read(extract))
-                counted = summarise(ids, [f"xxhash64({extract.id_column}) AS _id_hash"], "count(*) AS copies")
+                hashes = ids.selectExpr(f"xxhash64({extract.id_column}) AS _id_hash")
+                # Nearly all ids differ, so counting them before the shuffle would hold a whole split and save nothing.
+                counted = summarise(hashes.repartition(_tasks_for(ids), "_id_hash"), "_id_hash", "count(*) AS copies")
                 repeated = materialise(counted.where("copies > 1").drop("copies"), "repeated_ids")
                 self._repeated[extract.name] = repeated, repeated.count()
             return self._repeated[extract.name]

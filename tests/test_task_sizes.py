@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.ledger import publishing
+from tallyhouse.ledger.actuals import FCT_GL_ACTUALS
 from tallyhouse.ledger.reconciliation import DOCUMENT_LEDGER_RECONCILIATION
 from tallyhouse.sources.extracts import LEDGER
 from tests.support import records, tuples
@@ -53,3 +54,12 @@ def test_reconciling_totals_in_bounded_tasks_and_counts_each_journal_once(wareho
         ("I2", 0, 0, 0, "Not Posted"),
         ("UNASSIGNED", 400, 49, 400, "No Document"),
     ]
+
+
+def test_repeated_ids_are_sought_in_bounded_tasks(warehouse_of, written, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.folder.SMALL_EXTRACT_BYTES", 0)
+    monkeypatch.setattr("tallyhouse.sources.folder.ROWS_PER_TASK", 20)
+    rows = records("journal_line_id", *((f"L{number % 590}",) for number in range(600)))
+    fact = warehouse_of(gl_journal_lines=rows).frame(FCT_GL_ACTUALS)
+    assert min(tasks_of_aggregates(*written, "(?:_id_hash|_groupingexpression)")) > 30
+    assert tuples(fact, "journal_line_id") == sorted((f"L{number}",) for number in range(590))
